@@ -1,0 +1,19 @@
+"""Fetching some sessions' rows from a large table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_LISTED_SESSIONS = 100
+
+
+def of_sessions(rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LISTED_SESSIONS) -> DataFrame:
+    """The rows whose ``session_id`` occurs in ``wanted``.
+
+    A few ids become a filter, which lets Parquet skip the row groups of all other sessions.
+    More than ``max_listed`` are matched by a semi-join.
+    """
+    ids = wanted.select("session_id").distinct()
+    listed = [row.session_id for row in ids.limit(max_listed + 1).collect()]
+    if len(listed) <= max_listed:
+        return rows.filter(F.col("session_id").isin(listed))
+    return rows.join(ids, "session_id", "left_semi")
