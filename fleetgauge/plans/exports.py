@@ -10,7 +10,7 @@ from fleetgauge.operators.drilldown import focus_rows, telemetry_slice, time_win
 from fleetgauge.runtime import materialize
 from fleetgauge.schemas import LOG_COLUMNS, SESSION_LOG, WINDOW_EXPORT, column_names
 from fleetgauge.sources.csv_files import read_csv, write_series_csvs
-from fleetgauge.sources.files import literal_path
+from fleetgauge.sources.files import literal_path, path_of
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import Tables
 
@@ -53,9 +53,12 @@ def publish_raw_folder(source: Tables, out: Store, generated_at: str) -> DataFra
 
     The manifest is made from the logs as they read back, so it lists what was really written.
     """
+    telemetry = source.read("telemetry")
+    if "received_at" in telemetry.columns:
+        telemetry = unique_seconds(telemetry)
     with out.commit() as commit:
         folder = commit.folder("raw_folder")
-        write_session_csvs(unique_seconds(source.read("telemetry")), f"{folder}/logs")
+        write_session_csvs(telemetry, f"{folder}/logs")
         logs = read_session_csvs(out.spark, f"{folder}/logs")
         write_manifest(logs, f"{folder}/manifest.json", generated_at)
     manifest = out.spark.read.schema(_MANIFEST).json(literal_path(f"{folder}/manifest.json"))
@@ -72,8 +75,7 @@ def write_session_csvs(telemetry: DataFrame, path: str) -> None:
 def read_session_csvs(spark: SparkSession, path: str) -> DataFrame:
     """The rows that ``write_session_csvs`` wrote, each with the ``file`` that locates its log."""
     rows = read_csv(spark, path, f"{SESSION_LOG}, log string")
-    escaped = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1)
-    file = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    file = F.regexp_extract(path_of(F.col("_metadata.file_path")), r"/([^/]+/[^/]+)/[^/]+\z", 1)
     return rows.select(*column_names(SESSION_LOG), file.alias("file")).fillna(
         "", ["session_id", "fail_reason"]
     )

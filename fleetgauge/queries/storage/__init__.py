@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.plans import exports, maintenance
+from fleetgauge.operators import raw_logs
+from fleetgauge.operators.sessions import build_sessions
+from fleetgauge.plans import etl, exports, maintenance
 from fleetgauge.schemas import LOG_COLUMNS
 from fleetgauge.sources.raw_folders import read_uploads
 from fleetgauge.sources.store import scratch_store
@@ -28,3 +30,22 @@ def publish_raw_folder(
     """Write a CSV log per session and a manifest, and return the manifest's entries."""
     out = scratch_store(spark, "raw-folder")
     return exports.publish_raw_folder(DataFolder(spark, data_dir), out, generated_at)
+
+
+def normalize_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row in standard form: unusable readings as null, a null reason as ''."""
+    return raw_logs.normalize_telemetry(read_telemetry(spark, data_dir))
+
+
+def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows known from radio and from uploads, aligned by column name, repeats kept."""
+    uploaded = raw_logs.read_raw_logs(read_uploads(spark, data_dir).log_files)
+    return raw_logs.union_logs(read_telemetry(spark, data_dir), uploaded)
+
+
+def etl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivered rows and their sessions, load both back, and count them."""
+    store, delivered = scratch_store(spark, "tables"), read_telemetry(spark, data_dir)
+    etl.write_tables(delivered, build_sessions(delivered), store)
+    telemetry, sessions = etl.load_tables(store)
+    return etl.table_counts(telemetry_rows=telemetry, sessions=sessions)

@@ -3,7 +3,8 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -11,6 +12,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def path_of(uri: Column) -> Column:
+    """The plain path in a file URI as Spark reports it, without scheme, host and escapes."""
+    escaped = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 class Files:
     """The few Hadoop file system calls that the DataFrame API has no counterpart for."""
 

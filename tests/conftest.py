@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 from fleetgauge import build_session
 from fleetgauge.sources.store import Store
-from tests.support import spark_settings
+from tests.odd_fleet import odd_tables
+from tests.support import spark_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,21 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request: pytest.FixtureRequest, test_data: Path, odd_data: str) -> str:
+    return odd_data if request.param == "odd" else str(test_data / "sf0.01")
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))

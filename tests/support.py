@@ -7,11 +7,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.config import SENSORS
 from fleetgauge.schemas import INPUT_TABLES
 
 START = datetime(2024, 5, 1)
@@ -39,7 +41,7 @@ def second(session_id: str, t_s: int, event: str | None = "OK", **values: object
         "link_q": 0.9,
         "event": event,
         "fail_reason": "",
-        "received_at": values.get("received_at") or START + timedelta(seconds=t_s),
+        "received_at": START + timedelta(seconds=t_s),
     } | values
 
 
@@ -79,6 +81,20 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def delivered_rows(data_dir: str, finite_only: bool = True) -> pd.DataFrame:
+    """All telemetry in pandas, with its session's ``fail_t`` and, by default, infinities as NaN."""
+    rows = pd.read_parquet(Path(data_dir, "telemetry.parquet"))
+    if finite_only:
+        rows[list(SENSORS)] = rows[list(SENSORS)].where(np.isfinite)
+    return _with_fail_t(rows)
+
+
+def latest_rows(data_dir: str) -> pd.DataFrame:
+    """Like ``delivered_rows``, but only the last delivery of each second, in time order."""
+    in_order = delivered_rows(data_dir).sort_values(["t_s", "received_at"])
+    return _with_fail_t(in_order.drop_duplicates(["session_id", "t_s"], keep="last"))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, frame.select(*(columns or frame.columns)).collect())
@@ -117,6 +133,11 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
             spark.conf.set(key, value)
 
 
+def _with_fail_t(rows: pd.DataFrame) -> pd.DataFrame:
+    failing = rows.t_s.where(rows.event == "FAIL")
+    return rows.assign(fail_t=failing.groupby(rows.session_id).transform("min"))
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
