@@ -7,8 +7,8 @@ from fleetgauge.functions.readings import is_finite
 
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
-# One field and the comma after it: group 1 if it is quoted, else group 2.
-_FIELD = r'\G(?:"([^"]*+(?:""[^"]*+)*+)"|([^,]*+)),'
+# A comma and the field after it: group 1 if it is quoted, else group 2.
+_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
 
 def or_empty(column: str | Column) -> Column:
@@ -27,16 +27,12 @@ def has_visible_text(text: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, however many it has.
 
-    ``from_csv`` needs the number of fields in advance, and each log has its own. Most lines
-    hold no quote at all and take a plain split.
+    ``from_csv`` needs the number of fields in advance, and each log has its own. Most lines hold
+    no quote and take a plain split. In the others, each field is first put on a line of its own.
     """
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, _FIELD, 1), F.lit('""'), F.lit('"'))
-        return F.concat(inner, F.regexp_extract(field, _FIELD, 2))
-
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 0)
-    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def to_number(text: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetgauge.config import VALID_RANGES
 from fleetgauge.functions.readings import clip, finite
 from fleetgauge.operators.deliveries import last_received
-from fleetgauge.partitioning.blocks import SESSION_BLOCK, with_block, within_block
+from fleetgauge.partitioning.blocks import SESSION_BLOCK, within_block
 from fleetgauge.runtime import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
@@ -119,9 +119,8 @@ def link_change_points(
 def _pieces(telemetry: DataFrame, max_gap_s: int) -> DataFrame:
     jumps = F.col("t_s") - F.lag("t_s").over(within_block()) > max_gap_s
     return (
-        last_received(telemetry, value=clip(finite("link_q"), *VALID_RANGES["link_q"]))
+        last_received(telemetry, {"value": clip(finite("link_q"), *VALID_RANGES["link_q"])})
         .dropna()
-        .transform(with_block)
         .withColumn("jumps", jumps)
         .withColumn("piece", F.count_if("jumps").over(within_block()))
         .groupBy(*SESSION_BLOCK, "piece")

@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,16 +11,21 @@ from fleetgauge.config import WATCHED_SENSORS
 from fleetgauge.functions.clock import timestamp
 from fleetgauge.functions.events import is_failure
 from fleetgauge.functions.readings import badness, clip, has_impossible_reading
-from fleetgauge.operators.deliveries import SECOND
-from fleetgauge.partitioning.blocks import SESSION_BLOCK, in_own_block, with_margins, within_block
+from fleetgauge.operators.deliveries import SECOND, last_received
+from fleetgauge.partitioning.blocks import attach_per_session, in_own_block, within_block
 from fleetgauge.partitioning.ordering import sorted_slices, with_running_total
 from fleetgauge.runtime import materialize, stage
 from fleetgauge.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_RECENT_S = 8
-_HISTORY_S = 40
+SIGNALS = [
+    *(f"{sensor}_{kind}" for kind in ("level", "trend") for sensor in WATCHED_SENSORS),
+    "glitches",
+]
+
+_RECENT_ROWS = 4
+_HISTORY_ROWS = 30
 
 # Signals are kept in steps of 1/16, so that equal examples collapse before training.
 _STEPS = 16
@@ -47,42 +52,20 @@ def predict_imminent_failures(
 
 
 def failure_examples(telemetry: DataFrame, horizon_s: int = 30) -> DataFrame:
-    """Every second before a session's failure, with its ``signals`` and ``fails_soon``.
-
-    The signals look only backwards: how bad each watched sensor is now, how much worse than a
-    little earlier, and how many impossible readings there were.
-    """
-    values = {sensor: badness(sensor) for sensor in WATCHED_SENSORS}
-    values |= {"failed": is_failure(), "glitched": has_impossible_reading().cast("int")}
-    recent, history = (within_block().rangeBetween(1 - span, 0) for span in (_RECENT_S, _HISTORY_S))
-    levels = [F.avg(sensor).over(recent) for sensor in WATCHED_SENSORS]
-    trends = [(F.avg(s).over(recent) - F.avg(s).over(history)) * 4 for s in WATCHED_SENSORS]
-    signals = (
-        F.rint(clip(F.coalesce(signal, F.lit(0.0)), 0, 1) * _STEPS).cast("tinyint")
-        for signal in [*levels, *trends, F.sum("glitched").over(history) / 8]
-    )
-    seconds = stage(
-        telemetry.groupBy(*SECOND)
-        .agg(
-            F.min("received_at").alias("heard"),
-            *(F.max_by(value, "received_at").alias(name) for name, value in values.items()),
-        )
-        .transform(with_margins, look_back=_HISTORY_S)
-        .select(*SESSION_BLOCK, "t_s", "heard", "failed", F.array(*signals).alias("signals"))
-        .filter(in_own_block()),
-        "failure-signals",
-    )
-    session = Window.partitionBy("session_id")
-    facts = seconds.groupBy(*SESSION_BLOCK).agg(
-        F.min(F.min("heard")).over(session).alias("first_heard"),
-        F.min(F.min(F.when(F.col("failed"), F.col("t_s")))).over(session).alias("fail_t"),
+    """Every second before a session's failure, with its ``SIGNALS`` and ``fails_soon``."""
+    seconds = stage(_signals(telemetry), "failure-signals")
+    failures = seconds.filter("failed").groupBy("session_id").agg(F.min("t_s").alias("fail_t"))
+    facts = materialize(
+        telemetry.groupBy("session_id")
+        .agg(F.min("received_at").alias("first_heard"))
+        .join(failures, "session_id", "left")
     )
     remaining = F.col("fail_t") - F.col("t_s")
     fails_soon = (remaining <= horizon_s).eqNullSafe(True).cast("bigint")
     return (
-        seconds.join(facts, SESSION_BLOCK)
+        attach_per_session(seconds, facts)
         .filter(remaining.isNull() | (remaining > 0))
-        .select(*SECOND, "first_heard", "signals", fails_soon.alias("fails_soon"))
+        .select(*SECOND, "first_heard", *SIGNALS, fails_soon.alias("fails_soon"))
     )
 
 
@@ -91,16 +74,19 @@ def train_failure_model(examples: DataFrame) -> LogisticRegressionModel:
 
     One neutral example of each outcome is added, so the fit exists even without failures.
     """
-    neutral = F.array_repeat(F.lit(0).cast("tinyint"), 2 * len(WATCHED_SENSORS) + 1)
-    prior = examples.sparkSession.range(2, numPartitions=1).select("id", neutral)
-    counted = examples.select("fails_soon", "signals").union(prior).groupBy("fails_soon", "signals").count()
+    prior = examples.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0) for _ in SIGNALS))
+    columns = ["fails_soon", *SIGNALS]
+    counted = materialize(examples.select(*columns).union(prior).groupBy(*columns).count())
+    features = array_to_vector(F.array(*SIGNALS).cast("array<double>"))
     learner = LogisticRegression(labelCol="fails_soon", weightCol="count", regParam=1e-4, tol=1e-4)
-    return learner.fit(_with_features(materialize(counted)))
+    return learner.fit(counted.withColumn("features", features))
 
 
 def score_examples(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(_with_features(examples)).select(*SECOND, "fails_soon", probability)
+    """Apply the model as a plain expression, which spares building a vector for every second."""
+    weights = zip(SIGNALS, model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(signal) * weight for signal, weight in weights), F.lit(model.intercept))
+    return examples.select(*SECOND, "fails_soon", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
@@ -118,5 +104,30 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("signals").cast("array<double>")))
+def _signals(telemetry: DataFrame) -> DataFrame:
+    """How bad each watched sensor is now, how much worse than half a minute ago, and how many
+    impossible readings came in between. Nothing looks ahead.
+    """
+    values = {sensor: badness(sensor) for sensor in WATCHED_SENSORS}
+    values |= {"failed": is_failure(), "glitched": has_impossible_reading()}
+    recent = within_block().rowsBetween(1 - _RECENT_ROWS, 0)
+    running = {sensor: F.avg(sensor).over(recent) for sensor in WATCHED_SENSORS}
+    running["glitched"] = F.count_if("glitched").over(within_block())
+
+    def growth(name: str) -> Column:
+        return F.col(name) - F.lag(name, _HISTORY_ROWS).over(within_block())
+
+    measures = [
+        *map(F.col, WATCHED_SENSORS),
+        *(growth(sensor) * 2 for sensor in WATCHED_SENSORS),
+        growth("glitched") / 8,
+    ]
+    stepped = (F.rint(clip(F.col(name), 0, 1) * _STEPS).cast("int").alias(name) for name in SIGNALS)
+    return (
+        last_received(telemetry, values, look_back=2 * _HISTORY_ROWS)
+        .withColumns(running)
+        .withColumns(dict(zip(SIGNALS, measures)))
+        .filter(in_own_block())
+        .fillna(0.0, SIGNALS)
+        .select(*SECOND, "failed", *stepped)
+    )

@@ -26,11 +26,10 @@ def battery_model_fit(
     It uses unfailed seconds with valid readings; the fit is null where it is not determined.
     """
     usable = ~is_failure() & in_valid_range("voltage_v") & in_valid_range("current_a")
-    seconds = last_received(
-        telemetry, v=F.when(usable, F.col("voltage_v")), c=F.col("current_a") - nominal_current_a
-    )
+    values = {"v": F.when(usable, F.col("voltage_v")), "c": F.col("current_a") - nominal_current_a}
     moments = (
-        seconds.dropna(subset="v")
+        last_received(telemetry, values)
+        .dropna(subset="v")
         .withColumnRenamed("t_s", "t")
         .groupBy("session_id")
         .agg(

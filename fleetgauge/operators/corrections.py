@@ -13,13 +13,12 @@ from fleetgauge.operators.scoring import classified_sessions
 from fleetgauge.operators.sessions import session_outcomes
 from fleetgauge.partitioning.blocks import (
     BLOCK,
-    BLOCK_BITS,
     SESSION_BLOCK,
     attach_per_session,
-    block_of,
-    covered_blocks,
+    cut_into_blocks,
     with_block,
 )
+from fleetgauge.runtime import measured
 
 Bounds = tuple[float, float]
 
@@ -46,7 +45,7 @@ def add_offsets(telemetry: DataFrame, offsets: DataFrame, sensors: Sequence[str]
     so that a row matches at most one and telemetry needs no aggregation after the join.
     """
     rows = with_block(telemetry)
-    steps = _offset_steps(offsets, sensors, rows.select(*SESSION_BLOCK).distinct())
+    steps = _offset_steps(offsets, sensors, telemetry)
     on_step = (
         (F.col("session_id") == F.col("step.session"))
         & (F.col(BLOCK) == F.col("step.block"))
@@ -56,7 +55,7 @@ def add_offsets(telemetry: DataFrame, offsets: DataFrame, sensors: Sequence[str]
         sensor: reading(sensor) + F.coalesce(f"step.{sensor}_delta", F.lit(0.0)) for sensor in sensors
     }
     applied = F.coalesce("step.offsets", F.lit(0)).alias("offsets_applied")
-    joined = rows.join(steps.alias("step"), on_step, "left")
+    joined = rows.join(measured(steps).alias("step"), on_step, "left")
     return joined.withColumns(shifted).select(*telemetry.columns, applied)
 
 
@@ -80,24 +79,20 @@ def earliest_reports(reports: DataFrame) -> DataFrame:
 
 def latch_failures(telemetry: DataFrame, reports: DataFrame) -> DataFrame:
     """Label rows FAIL from the earliest reported failure on; all others lose their reason."""
-    failed = F.col("t_s") >= F.col("reported_t")
-    labels = {
-        "event": F.when(failed, "FAIL").otherwise(F.col("event")),
-        "fail_reason": F.when(failed, F.col("reported_reason")).otherwise(""),
-    }
-    reported = attach_per_session(telemetry, earliest_reports(reports), block_of("t_s"))
-    return reported.withColumns(labels).drop("reported_t", "reported_reason")
+    return _latched(_with_reports(telemetry, reports))
 
 
 def relabel_telemetry(
     telemetry: DataFrame, offsets: DataFrame, reports: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
     """Apply offsets, clamp, derive the warnings anew, and latch the reported failures."""
+    # Both joins go by the same blocks, so the telemetry is shuffled once at most.
     return (
-        add_offsets(telemetry, offsets, SENSORS)
+        _with_reports(with_block(telemetry), reports)
+        .transform(add_offsets, offsets, SENSORS)
         .transform(clamp_readings)
         .transform(tag_events, limits)
-        .transform(latch_failures, reports)
+        .transform(_latched)
         .select(*telemetry.columns)
     )
 
@@ -140,7 +135,20 @@ def reconcile_reports(telemetry: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _offset_steps(offsets: DataFrame, sensors: Sequence[str], blocks: DataFrame) -> DataFrame:
+def _with_reports(telemetry: DataFrame, reports: DataFrame) -> DataFrame:
+    return attach_per_session(telemetry, earliest_reports(reports))
+
+
+def _latched(rows: DataFrame) -> DataFrame:
+    failed = F.col("t_s") >= F.col("reported_t")
+    labels = {
+        "event": F.when(failed, "FAIL").otherwise(F.col("event")),
+        "fail_reason": F.when(failed, F.col("reported_reason")).otherwise(""),
+    }
+    return rows.withColumns(labels).drop("reported_t", "reported_reason")
+
+
+def _offset_steps(offsets: DataFrame, sensors: Sequence[str], rows: DataFrame) -> DataFrame:
     """Stretches of a block over which the same offsets apply, with their summed deltas.
 
     A block has at most one step per second, however many offsets pile up on it.
@@ -148,13 +156,7 @@ def _offset_steps(offsets: DataFrame, sensors: Sequence[str], blocks: DataFrame)
     usable = offsets.filter(
         F.col("sensor").isin(list(sensors)) & is_finite("delta") & (F.col("start_s") < F.col("end_s"))
     ).withColumn("last_s", F.col("end_s") - 1)
-    block_start = F.shiftleft(BLOCK, BLOCK_BITS)
-    pieces = covered_blocks(usable, "start_s", "last_s", blocks).withColumns(
-        {
-            "start_s": F.greatest("start_s", block_start),
-            "end_s": F.least("end_s", block_start + 2**BLOCK_BITS),
-        }
-    )
+    pieces = cut_into_blocks(usable, "start_s", "last_s", rows).withColumn("end_s", F.col("last_s") + 1)
     next_edge = F.lead("first").over(Window.partitionBy(*SESSION_BLOCK).orderBy("first"))
     steps = (
         pieces.select(*SESSION_BLOCK, F.explode(F.array("start_s", "end_s")).alias("first"))

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from fleetgauge.config import SENSORS
 from fleetgauge.functions.readings import reading
 from fleetgauge.functions.text import or_empty
+from fleetgauge.partitioning.blocks import (
+    BLOCK,
+    split_off_floods,
+    with_block,
+    with_margins,
+    within_block,
+)
+from fleetgauge.runtime import materialize
 
 SECOND = ["session_id", "t_s"]
 
@@ -21,36 +29,44 @@ def stored_values() -> dict[str, Column]:
     }
 
 
-def last_received(telemetry: DataFrame, **values: Column) -> DataFrame:
+def last_received(
+    telemetry: DataFrame, values: dict[str, Column], *, look_back: int = 0, look_ahead: int = 0
+) -> DataFrame:
     """One row per session and second, with ``values`` computed from its last delivery.
 
-    Being an aggregate, this collapses copies before the shuffle. Ask for flags rather than
-    text where they suffice: Spark can then aggregate by hashing instead of sorting.
+    The result is partitioned by block and sorted by time, with margins as in ``with_margins``,
+    so windows ``within_block`` follow without another shuffle. Floods of repeats are aggregated
+    before that shuffle; elsewhere repeats are too rare for it to pay.
     """
-    return telemetry.groupBy(*SECOND).agg(
-        *(F.max_by(value, "received_at").alias(name) for name, value in values.items())
+    named = (value.alias(name) for name, value in values.items())
+    calm, flooded = split_off_floods(
+        telemetry.select(*SECOND, F.col("received_at").alias("_arrival"), *named)
+    )
+    thinned = flooded.groupBy(*SECOND).agg(
+        *(F.max_by(name, "_arrival").alias(name) for name in ["_arrival", *values])
+    )
+    superseded = F.lead("t_s").over(within_block("_arrival")).eqNullSafe(F.col("t_s"))
+    return (
+        with_margins(calm.unionByName(thinned), look_back=look_back, look_ahead=look_ahead)
+        .withColumn("_superseded", superseded)
+        .filter(~F.col("_superseded"))
+        .drop("_superseded", "_arrival")
     )
 
 
 def unique_seconds(telemetry: DataFrame) -> DataFrame:
-    """The last delivery of each second, whole, and the number of ``delivered_rows`` it had."""
-    return telemetry.groupBy(*SECOND).agg(
-        *(F.max_by(value, "received_at").alias(name) for name, value in stored_values().items()),
-        F.max("received_at").alias("received_at"),
-        F.count("*").alias("delivered_rows"),
-    )
+    """The last delivery of each second, whole and in its stored form."""
+    values = stored_values() | {"received_at": F.col("received_at")}
+    return last_received(telemetry, values).drop(BLOCK)
 
 
-def surplus_rows(telemetry: DataFrame, kept: DataFrame) -> DataFrame:
-    """What ``unique_seconds`` left out: each delivery as it came, with its surplus ``copies``."""
-    contested = kept.filter(F.col("delivered_rows") > 1).select(
-        *SECOND, F.col("received_at").alias("kept_at")
-    )
-    is_kept = F.col("received_at") == F.col("kept_at")
+def surplus_rows(telemetry: DataFrame) -> DataFrame:
+    """What ``unique_seconds`` leaves out: each delivery as it came, with its surplus ``copies``."""
+    deliveries = materialize(_maybe_repeated(telemetry).groupBy(*telemetry.columns).count())
+    latest = deliveries.groupBy(*SECOND).agg(F.max("received_at").alias("received_at"))
+    is_kept = F.col("is_kept").isNotNull()
     return (
-        telemetry.groupBy(*telemetry.columns)
-        .count()
-        .join(contested, SECOND)
+        deliveries.join(latest.withColumn("is_kept", F.lit(True)), latest.columns, "left")
         .select(
             *telemetry.columns,
             (F.col("count") - is_kept.cast("int")).alias("copies"),
@@ -67,10 +83,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_keys(telemetry: DataFrame) -> DataFrame:
     """Seconds delivered more than once; several ``variants`` mean that the values conflict."""
-    deliveries = telemetry.groupBy(
-        *SECOND, "received_at", *(value.alias(name) for name, value in stored_values().items())
-    ).count()
-    variants = deliveries.groupBy(*SECOND, *stored_values()).agg(
+    values = stored_values()
+    deliveries = _maybe_repeated(telemetry).withColumns(values).groupBy(*SECOND, *values, "received_at")
+    variants = deliveries.count().groupBy(*SECOND, *values).agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("deliveries"),
         F.min("received_at").alias("first_received_at"),
@@ -87,3 +102,11 @@ def duplicate_keys(telemetry: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") > 1)
     )
+
+
+def _maybe_repeated(telemetry: DataFrame) -> DataFrame:
+    """All rows that share their second with another, and the rest of any flooded block."""
+    calm, flooded = split_off_floods(telemetry)
+    neighbours = (offset("t_s").over(within_block()) for offset in (F.lag, F.lead))
+    marked = with_block(calm).withColumn("_repeated", F.col("t_s").isin(*neighbours))
+    return marked.filter("_repeated").select(*telemetry.columns).unionByName(flooded)

@@ -19,7 +19,7 @@ from fleetgauge.operators.sessions import session_time_bounds
 from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, covered_blocks, with_block
 from fleetgauge.partitioning.lookups import of_sessions
 from fleetgauge.partitioning.ordering import ranked
-from fleetgauge.runtime import materialize
+from fleetgauge.runtime import measured
 from fleetgauge.schemas import LOG_COLUMNS, WINDOW_EXPORT, column_names
 
 
@@ -42,17 +42,14 @@ def session_cards(metrics: DataFrame, requests: DataFrame) -> DataFrame:
 def worst_session_telemetry(telemetry: DataFrame, members: DataFrame) -> DataFrame:
     """All rows of each cohort's worst session, numbered by second and then by arrival.
 
-    A session is numbered once, however many cohorts it is worst in. An arbitrary id breaks the
-    ties between copies, so that even a flood of them can be split between tasks.
+    A session is numbered once, however many cohorts it is worst in. Copies are told apart by the
+    input partition that they came from, so that even a flood of them is split between tasks.
     """
     worst_id = F.min(F.struct(*WORST_FIRST))["session_id"].alias("session_id")
-    worst = materialize(members.groupBy("cohort_name").agg(worst_id))
-    rows = materialize(
-        of_sessions(telemetry, worst).withColumns(
-            stored_values() | {"copy_id": F.monotonically_increasing_id()}
-        )
-    )
-    numbered = ranked(rows, ["t_s", "received_at", "copy_id"], "row_no", ["session_id"])
+    worst = measured(members.groupBy("cohort_name").agg(worst_id))
+    values = stored_values() | {"origin": F.spark_partition_id()}
+    rows = of_sessions(telemetry, worst).withColumns(values)
+    numbered = ranked(rows, ["t_s", "received_at", "origin"], "row_no", ["session_id"])
     return numbered.join(worst, "session_id").select("cohort_name", "row_no", *LOG_COLUMNS)
 
 
@@ -181,7 +178,7 @@ def _blocks_with_bounds(telemetry: DataFrame) -> DataFrame:
 
 
 def _rows_inside(telemetry: DataFrame, window_blocks: DataFrame) -> DataFrame:
-    rows = with_block(telemetry).join(window_blocks, SESSION_BLOCK)
+    rows = with_block(telemetry).join(measured(window_blocks), SESSION_BLOCK)
     return rows.filter(_in_window("t_s")).drop(BLOCK, "t_min", "t_max", "fail_t")
 
 

@@ -14,11 +14,11 @@ from fleetgauge.partitioning.blocks import (
     BLOCK_BITS,
     SESSION_BLOCK,
     block_of,
-    rows_around,
+    in_own_block,
     with_block,
 )
 from fleetgauge.partitioning.ordering import sorted_slices, with_running_total
-from fleetgauge.runtime import materialize
+from fleetgauge.runtime import materialize, measured
 
 
 def logged_failures(telemetry: DataFrame) -> DataFrame:
@@ -27,29 +27,20 @@ def logged_failures(telemetry: DataFrame) -> DataFrame:
     return failing.groupBy("session_id").agg(F.min("t_s").alias("fail_t"))
 
 
-def confirmed_failures(telemetry: DataFrame) -> DataFrame:
-    """Like ``logged_failures``, but a FAIL that a later delivery took back does not count."""
-    failing = last_received(telemetry, failed=is_failure()).filter("failed")
-    return failing.groupBy("session_id").agg(F.min("t_s").alias("fail_t"))
-
-
 def with_first_failure(telemetry: DataFrame) -> DataFrame:
     """Add the session's ``fail_t`` to every delivered row, and whether it is ``before_failure``."""
     first = F.min(first_failure_time()).over(Window.partitionBy("session_id"))
     rows = with_block(telemetry)
     failed_blocks = rows.groupBy(*SESSION_BLOCK).agg(first.alias("fail_t")).dropna(subset="fail_t")
     before = F.col("fail_t").isNull() | (F.col("t_s") < F.col("fail_t"))
-    joined = rows.join(failed_blocks, SESSION_BLOCK, "left")
+    joined = rows.join(measured(failed_blocks), SESSION_BLOCK, "left")
     return joined.withColumn("before_failure", before).drop(BLOCK)
 
 
 def warning_lead_time(telemetry: DataFrame) -> DataFrame:
     """For each failed session, how many seconds before it the first and last warning came."""
-    seconds = last_received(
-        telemetry,
-        failed=is_failure(),
-        label=F.when(is_failure(), or_empty("fail_reason")).when(is_warning(), F.col("event")),
-    )
+    label = F.when(is_failure(), or_empty("fail_reason")).when(is_warning(), F.col("event"))
+    seconds = last_received(telemetry, {"failed": is_failure(), "label": label})
     warned = ~F.col("failed")
     blocks = _blocks_until_failure(
         seconds.filter(F.col("label").isNotNull()),
@@ -89,7 +80,7 @@ def degradation_slopes(telemetry: DataFrame) -> DataFrame:
             F.regr_sxy(value, clock).alias("sxy"),
         )
 
-    seconds = last_received(telemetry, failed=is_failure(), **finite_readings(WATCHED_SENSORS))
+    seconds = last_received(telemetry, finite_readings(WATCHED_SENSORS) | {"failed": is_failure()})
     series = Window.partitionBy("session_id", "sensor")
     n, time, value = F.col("n"), F.col("time"), F.col("value")
 
@@ -115,18 +106,22 @@ def degradation_slopes(telemetry: DataFrame) -> DataFrame:
 
 
 def failure_signature(telemetry: DataFrame, span: int = 60) -> DataFrame:
-    """The course of each sensor over ``span`` seconds around the first failure, per reason."""
-    nearby = rows_around(telemetry, confirmed_failures(telemetry), "fail_t", before=span, after=span)
-    seconds = last_received(
-        nearby,
-        offset_s=F.col("t_s") - F.col("fail_t"),
-        fail_reason=F.when(F.col("t_s") == F.col("fail_t"), or_empty("fail_reason")),
-        **finite_readings(),
-    )
-    # A session is down to 2 * span + 1 rows here, so it can be one window partition.
-    reason = F.max("fail_reason").over(Window.partitionBy("session_id"))
+    """The course of each sensor over ``span`` seconds around the first failure, per reason.
+
+    Each block offers the seconds around its own first failure. Keeping a session's earliest offer
+    is a rank filter, which Spark applies before the shuffle as well.
+    """
+    values = finite_readings() | {"fail_reason": F.when(is_failure(), or_empty("fail_reason"))}
+    failing = F.col("fail_reason").isNotNull() & in_own_block()
+    first = F.min(F.when(failing, F.struct("t_s", "fail_reason"))).over(Window.partitionBy(*SESSION_BLOCK))
     return (
-        seconds.withColumn("fail_reason", reason)
+        last_received(telemetry, values, look_back=span, look_ahead=span)
+        .withColumn("first", first)
+        .withColumns({"fail_t": F.col("first.t_s"), "fail_reason": F.col("first.fail_reason")})
+        .withColumn("offset_s", F.col("t_s") - F.col("fail_t"))
+        .filter(F.abs("offset_s") <= span)
+        .withColumn("offer", F.rank().over(Window.partitionBy("session_id").orderBy("fail_t")))
+        .filter(F.col("offer") == 1)
         .unpivot(["fail_reason", "offset_s"], list(SENSORS), "sensor", "value")
         .filter(F.col("value").isNotNull())
         .groupBy("fail_reason", "sensor", "offset_s")
@@ -179,8 +174,7 @@ def _blocks_until_failure(seconds: DataFrame, *aggregates: Column) -> DataFrame:
     failing = F.when(F.col("failed"), F.col("t_s"))
     first = F.min(F.min("fail_t")).over(Window.partitionBy("session_id"))
     return (
-        with_block(seconds)
-        .withColumn("fail_t", F.min(failing).over(Window.partitionBy(*SESSION_BLOCK)))
+        seconds.withColumn("fail_t", F.min(failing).over(Window.partitionBy(*SESSION_BLOCK)))
         .filter(F.col("fail_t").isNull() | (F.col("t_s") <= F.col("fail_t")))
         .groupBy(*SESSION_BLOCK)
         .agg(first.alias("first_fail_t"), *aggregates)

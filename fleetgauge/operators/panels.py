@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.statistics import pearson, place_within, share_within
 from fleetgauge.operators.scoring import WORST_FIRST
 from fleetgauge.partitioning.blocks import BLOCK, in_own_block, with_margins
-from fleetgauge.partitioning.ordering import quantiles, ranked, value_counts, with_group_values
+from fleetgauge.partitioning.ordering import (
+    counted_in_value_order,
+    quantile,
+    ranked,
+    with_group_values,
+)
 from fleetgauge.schemas import RATIOS
 
 COHORT = "cohort_name"
@@ -73,9 +78,11 @@ def failure_reason_share(members: DataFrame) -> DataFrame:
 def median_ttf_by_reason(members: DataFrame) -> DataFrame:
     """The exact median time to first failure for each reason."""
     groups, time = [COHORT, "fail_reason"], "time_to_first_fail_s"
-    counts = value_counts(_explained_failures(members), groups, time)
-    medians = quantiles(counts, groups, time, {"median_ttf_s": 0.5})
-    return medians.withColumnRenamed("occurrences", "failures")
+    return (
+        counted_in_value_order(_explained_failures(members), groups, time)
+        .groupBy(*groups)
+        .agg(F.sum("count").alias("failures"), quantile(time, 0.5).alias("median_ttf_s"))
+    )
 
 
 def failure_correlation(members: DataFrame, features: Sequence[str] = RATIOS) -> DataFrame:

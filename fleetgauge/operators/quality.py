@@ -1,6 +1,6 @@
 """How far the delivered telemetry can be trusted: coverage, lateness and label quality."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.config import KNOWN_EVENTS, SENSORS, Limits
@@ -10,66 +10,55 @@ from fleetgauge.functions.readings import in_valid_range, reading
 from fleetgauge.functions.statistics import share_within
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.deliveries import SECOND, last_received
+from fleetgauge.operators.failures import with_first_failure
 from fleetgauge.partitioning.blocks import (
-    BLOCK,
-    SESSION_BLOCK,
     after_jumps,
     attach_per_session,
-    block_of,
-    with_block,
+    split_off_floods,
     with_running_extremes,
 )
-from fleetgauge.partitioning.ordering import quantiles, value_counts
+from fleetgauge.partitioning.ordering import in_value_order, quantile
 
 
 def session_data_quality(telemetry: DataFrame) -> DataFrame:
     """Per session: coverage, missing and impossible readings, odd labels, and rows that carry on
-    after a failure without saying FAIL. One scan is rolled up by second, block and session.
+    after a failure without saying FAIL.
+
+    Distinct seconds are counted as bits, 64 to a word, so that they aggregate in the scan.
     """
-    present = [reading(sensor).isNotNull() for sensor in SENSORS]
     counts = {
-        "rows_total": F.lit(1),
-        "missing_readings": sum(_flag(~has_value) for has_value in present),
-        "out_of_range": sum(_flag(~in_valid_range(sensor)) for sensor in SENSORS),
-        "unknown_events": 1 - _flag(F.col("event").isin(*KNOWN_EVENTS)),
-        "other_rows": _flag(~is_failure()),
+        "rows_total": F.count("*"),
+        "out_of_range": sum(F.count_if(~in_valid_range(sensor)) for sensor in SENSORS),
+        "unknown_events": F.count("*") - F.count_if(F.col("event").isin(*KNOWN_EVENTS)),
+        "unlatched_rows": F.count_if((F.col("t_s") > F.col("fail_t")) & ~is_failure()),
+        **{sensor: F.count(reading(sensor)) for sensor in SENSORS},
     }
-    live_bits = sum(_flag(has_value) * 2**bit for bit, has_value in enumerate(present))
-    rolled_up = [*(F.sum(name).alias(name) for name in counts), F.bit_or("live").alias("live")]
-
-    seconds = telemetry.withColumns(counts | {"live": live_bits}).groupBy(*SECOND).agg(*rolled_up)
-    failing = F.when(F.col("other_rows") < F.col("rows_total"), F.col("t_s"))
-    blocks = (
-        with_block(seconds)
-        .withColumn("fail_t", F.min(failing).over(Window.partitionBy(*SESSION_BLOCK)))
-        .groupBy(*SESSION_BLOCK)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("t_s", F.lit(64)).cast("int"))
+    words = (
+        with_first_failure(telemetry)
+        .groupBy("session_id", F.shiftright("t_s", 6))
         .agg(
-            *rolled_up,
-            F.count("*").alias("seconds_logged"),
+            *(count.alias(name) for name, count in counts.items()),
+            F.bit_count(F.bit_or(bit)).alias("seconds"),
             F.min("t_s").alias("t_min"),
             F.max("t_s").alias("t_max"),
-            F.sum(F.when(F.col("t_s") > F.col("fail_t"), F.col("other_rows"))).alias("unlatched"),
-            block_of(F.min(F.min("fail_t")).over(Window.partitionBy("session_id"))).alias("fail_block"),
         )
     )
-    unlatched = F.when(F.col(BLOCK) > F.col("fail_block"), F.col("other_rows")).otherwise(
-        F.coalesce("unlatched", F.lit(0))
-    )
-    return blocks.groupBy("session_id").agg(
+    return words.groupBy("session_id").agg(
         F.sum("rows_total").alias("rows_total"),
-        F.sum("seconds_logged").alias("seconds_logged"),
-        (F.sum("seconds_logged") / (F.max("t_max") - F.min("t_min") + 1)).alias("coverage"),
-        F.sum("missing_readings").alias("missing_readings"),
+        F.sum("seconds").alias("seconds_logged"),
+        (F.sum("seconds") / (F.max("t_max") - F.min("t_min") + 1)).alias("coverage"),
+        sum(F.sum("rows_total") - F.sum(sensor) for sensor in SENSORS).alias("missing_readings"),
         F.sum("out_of_range").alias("out_of_range"),
-        (len(SENSORS) - F.bit_count(F.bit_or("live"))).cast("bigint").alias("dead_sensors"),
+        sum((F.sum(sensor) == 0).cast("bigint") for sensor in SENSORS).alias("dead_sensors"),
         F.sum("unknown_events").alias("unknown_events"),
-        F.sum(unlatched).alias("unlatched_rows"),
+        F.sum("unlatched_rows").alias("unlatched_rows"),
     )
 
 
 def telemetry_gaps(telemetry: DataFrame) -> DataFrame:
     """Every run of missing seconds from second 0 on, with the link quality on both sides."""
-    seconds = last_received(telemetry, link_q=reading("link_q"))
+    seconds = last_received(telemetry, {"link_q": reading("link_q")})
     gap_start = F.greatest(F.col("previous.t_s") + 1, F.lit(0))
     return (
         after_jumps(seconds, ["link_q"])
@@ -103,45 +92,47 @@ def late_arrival_report(
 
     The delay columns are null for a session whose start is unknown.
     """
-    order = _out_of_order_rows(telemetry)
-    return order.join(_delay_summary(telemetry, register, late_after_s), "session_id", "left")
-
-
-def _out_of_order_rows(telemetry: DataFrame) -> DataFrame:
-    deliveries = telemetry.groupBy(*SECOND, "received_at").count()
-    seconds = deliveries.groupBy(*SECOND).agg(F.min("received_at").alias("first_at"))
-    overtaken = with_running_extremes(seconds, "t_s", least_after={"overtaken_at": "first_at"})
-    return (
-        deliveries.join(overtaken, SECOND)
+    since_start = to_micros(F.col("received_at")) - F.col("start_us")
+    delay = (since_start - F.col("t_s") * float(MICROS_PER_SECOND)) / MICROS_PER_SECOND
+    starts = register.select("session_id", to_micros(F.col("started_at")).alias("start_us"))
+    delays = attach_per_session(telemetry, starts).select("session_id", delay.alias("delay"))
+    summaries = (
+        in_value_order(delays, ["session_id"], "delay")
         .groupBy("session_id")
         .agg(
-            F.sum("count").alias("rows_total"),
-            F.sum(F.col("count") * _flag(F.col("overtaken_at") < F.col("received_at"))).alias(
-                "out_of_order_rows"
-            ),
+            F.count("*").alias("rows_total"),
+            F.sum((F.col("delay") > late_after_s).cast("int")).alias("late_rows"),
+            quantile("delay", 0.5).alias("median_delay_s"),
+            F.max("delay").alias("max_delay_s"),
         )
     )
+    return summaries.join(_out_of_order_rows(telemetry), "session_id", "left").select(
+        "session_id",
+        "rows_total",
+        F.coalesce("count", F.lit(0)).alias("out_of_order_rows"),
+        "late_rows",
+        "median_delay_s",
+        "max_delay_s",
+    )
 
 
-def _delay_summary(telemetry: DataFrame, register: DataFrame, late_after_s: float) -> DataFrame:
-    since_start = to_micros(F.col("received_at")) - to_micros(F.col("started_at"))
-    delay = (since_start - F.col("t_s") * float(MICROS_PER_SECOND)) / MICROS_PER_SECOND
-    delays = (
-        attach_per_session(telemetry, register, block_of("t_s"))
-        .filter(F.col("started_at").isNotNull())
-        .withColumn("delay", delay)
-    )
-    counts = value_counts(delays, ["session_id"], "delay")
-    extremes = counts.groupBy("session_id").agg(
-        F.sum(F.col("occurrences") * _flag(F.col("delay") > late_after_s)).alias("late_rows"),
-        F.max("delay").alias("max_delay_s"),
+def _out_of_order_rows(telemetry: DataFrame) -> DataFrame:
+    """Per session, the ``count`` of rows that arrived after a row of a later second.
+
+    A flooded block takes part with the first arrival of each second, and its rows then look up
+    when their second was overtaken.
+    """
+    calm, flooded = split_off_floods(telemetry.select(*SECOND, "received_at"))
+    stand_ins = flooded.groupBy(*SECOND).agg(
+        F.min("received_at").alias("received_at"), F.lit(True).alias("stands_in")
     )
+    rows = calm.withColumn("stands_in", F.lit(False)).unionByName(stand_ins)
+    overtaken = with_running_extremes(rows, "t_s", least_after={"overtaken_at": "received_at"})
+    looked_up = flooded.join(overtaken.filter("stands_in").drop("received_at"), SECOND)
     return (
-        quantiles(counts, ["session_id"], "delay", {"median_delay_s": 0.5})
-        .join(extremes, "session_id")
-        .select("session_id", "late_rows", "median_delay_s", "max_delay_s")
+        overtaken.filter(~F.col("stands_in"))
+        .unionByName(looked_up)
+        .filter(F.col("overtaken_at") < F.col("received_at"))
+        .groupBy("session_id")
+        .count()
     )
-
-
-def _flag(test: Column) -> Column:
-    return F.when(test, 1).otherwise(0)

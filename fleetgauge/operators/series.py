@@ -1,6 +1,7 @@
 """Second-by-second patterns within sessions, on the last delivery of each second."""
 
 from collections.abc import Mapping
+from itertools import starmap
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,10 +12,10 @@ from fleetgauge.functions.events import is_failure, operating_state
 from fleetgauge.functions.readings import breaches, finite_readings, high_is_bad
 from fleetgauge.functions.statistics import share_within
 from fleetgauge.operators.deliveries import last_received
-from fleetgauge.operators.failures import confirmed_failures
-from fleetgauge.partitioning.blocks import in_own_block, with_margins, within_block
-from fleetgauge.partitioning.ordering import quantiles, value_counts
+from fleetgauge.partitioning.blocks import in_own_block, within_block
+from fleetgauge.partitioning.ordering import counted_in_value_order, quantile
 from fleetgauge.partitioning.spans import merge_spans
+from fleetgauge.runtime import materialize, stage
 
 # How far a reading may lie from the median around it before it counts as a glitch.
 SPIKE_LIMITS = MappingProxyType(
@@ -45,8 +46,7 @@ def fill_short_gaps(telemetry: DataFrame, max_distance: int = 10) -> DataFrame:
     from_t, to_t, from_value = F.col("from_t"), F.col("to_t"), F.col("from_value")
     filled = from_value + (F.col("to_value") - from_value) * (t_s - from_t) / (to_t - from_t)
     return (
-        last_received(telemetry, **finite_readings())
-        .transform(with_margins, look_back=max_distance)
+        last_received(telemetry, finite_readings(), look_back=max_distance)
         .withColumns({"gaps": F.array(*map(gap_before, SENSORS)), "recent_rows": recent_rows})
         .filter(in_own_block())
         .select("session_id", t_s.alias("to_t"), "recent_rows", F.inline("gaps"))
@@ -73,27 +73,38 @@ def sensor_spikes(
     A spike is far from its neighbourhood's least or greatest value too, so only those few
     neighbourhoods are sorted for a median.
     """
-    around = within_block().rangeBetween(-radius, radius)
-    candidates = (
-        F.struct(
+    offsets = [offset for offset in range(-radius, radius + 1) if offset]
+    neighbours = {
+        f"neighbour_{number}": F.lead(F.struct("t_s", *limits), offset).over(within_block())
+        for number, offset in enumerate(offsets)
+    }
+    in_reach = {
+        name: F.when(F.abs(F.col(f"{name}.t_s") - F.col("t_s")) <= radius, F.col(name))
+        for name in neighbours
+    }
+
+    def candidate(sensor: str, limit: float) -> Column:
+        nearby = [sensor, *(f"{name}.{sensor}" for name in neighbours)]
+        furthest = F.greatest(F.col(sensor) - F.least(*nearby), F.greatest(*nearby) - F.col(sensor))
+        described = F.struct(
             F.lit(sensor).alias("sensor"),
             F.lit(float(limit)).alias("limit"),
             F.col(sensor).alias("reading"),
-            F.collect_list(sensor).over(around).alias("nearby"),
+            F.array(*nearby).alias("nearby"),
         )
-        for sensor, limit in limits.items()
-    )
-    value, limit, size = F.col("reading"), F.col("limit"), F.size("nearby")
-    stands_out = F.greatest(value - F.array_min("nearby"), F.array_max("nearby") - value) > limit
+        return F.when(furthest > limit, described)
+
+    known = F.array_compact("nearby")
+    median = F.get(F.sort_array(known), F.shiftright(F.size(known) - 1, 1))
     return (
-        last_received(telemetry, **finite_readings(tuple(limits)))
-        .transform(with_margins, look_back=radius, look_ahead=radius)
-        .withColumn("candidates", F.array(*candidates))
+        last_received(telemetry, finite_readings(tuple(limits)), look_back=radius, look_ahead=radius)
+        .withColumns(neighbours)
         .filter(in_own_block())
-        .select("session_id", "t_s", F.inline("candidates"))
-        .filter((size >= min_values) & stands_out)
-        .withColumn("local_median", F.get(F.sort_array("nearby"), F.shiftright(size - 1, 1)))
-        .filter(F.abs(value - F.col("local_median")) > limit)
+        .withColumns(in_reach)
+        .select("session_id", "t_s", F.inline(F.array(*starmap(candidate, limits.items()))))
+        .filter(F.col("reading").isNotNull())
+        .withColumn("local_median", F.when(F.size(known) >= min_values, median))
+        .filter(F.abs(F.col("reading") - F.col("local_median")) > F.col("limit"))
         .select("session_id", "sensor", "t_s", "reading", "local_median")
     )
 
@@ -106,17 +117,21 @@ def breach_episodes(telemetry: DataFrame, limits: Limits = Limits()) -> DataFram
         kind: F.when(breaches(sensor, limits), F.col(sensor) * signs[kind])
         for kind, sensor in BREACH_SENSORS.items()
     }
+    # Failing seconds travel along as one more kind, so that one pass also finds the first failure.
+    kinds = breaching | {"failure": F.when(is_failure(), 0.0)}
     moments = (
-        last_received(telemetry, **breaching)
-        .unpivot(["session_id", "t_s"], list(breaching), "kind", "worst")
+        last_received(telemetry, kinds)
+        .unpivot(["session_id", "t_s"], list(kinds), "kind", "worst")
         .filter(F.col("worst").isNotNull())
         .withColumns({"start": F.col("t_s"), "end": F.col("t_s")})
     )
+    runs = materialize(merge_spans(moments, ["session_id", "kind"], 1, {"worst": F.min("worst")}))
+    start, end, failing = F.col("start"), F.col("end"), F.col("kind") == "failure"
+    failures = runs.filter(failing).groupBy("session_id").agg(F.min(start).alias("fail_t"))
     sign = F.create_map(*(F.lit(part) for pair in signs.items() for part in pair))[F.col("kind")]
-    start, end = F.col("start"), F.col("end")
     return (
-        merge_spans(moments, ["session_id", "kind"], 1, {"worst": F.min("worst")})
-        .join(confirmed_failures(telemetry), "session_id", "left")
+        runs.filter(~failing)
+        .join(failures, "session_id", "left")
         .select(
             "session_id",
             "kind",
@@ -133,8 +148,7 @@ def event_transitions(telemetry: DataFrame) -> DataFrame:
     """How often, and how likely, one operating state follows another a second later."""
     following = F.lead(F.struct("t_s", "state")).over(within_block())
     return (
-        last_received(telemetry, state=operating_state())
-        .transform(with_margins, look_ahead=1)
+        last_received(telemetry, {"state": operating_state()}, look_ahead=1)
         .withColumn("following", following)
         .filter(F.col("following.t_s") - 1 == F.col("t_s"))
         .groupBy(F.col("state").alias("from_state"), F.col("following.state").alias("to_state"))
@@ -146,16 +160,26 @@ def event_transitions(telemetry: DataFrame) -> DataFrame:
 def fleet_sensor_envelope(telemetry: DataFrame) -> DataFrame:
     """The fleet's exact 5th, 50th and 95th percentile per sensor and minute of unfailed flight."""
     groups = ["sensor", "flight_minute"]
-    values = (
-        last_received(telemetry, failed=is_failure(), **finite_readings())
+    seconds = stage(
+        last_received(telemetry, finite_readings() | {"failed": is_failure()})
         .filter(~F.col("failed"))
-        .withColumn("flight_minute", F.floor(F.col("t_s") / 60))
-        .unpivot(["session_id", "flight_minute"], list(SENSORS), "sensor", "value")
-        .filter(F.col("value").isNotNull())
+        .select("session_id", F.floor(F.col("t_s") / 60).alias("flight_minute"), *SENSORS),
+        "sound-seconds",
+    )
+    values = seconds.unpivot("flight_minute", list(SENSORS), "sensor", "value").dropna()
+    sessions = (
+        seconds.groupBy("session_id", "flight_minute")
+        .agg(*(F.count(sensor).alias(sensor) for sensor in SENSORS))
+        .groupBy("flight_minute")
+        .agg(*(F.count_if(F.col(sensor) > 0).alias(sensor) for sensor in SENSORS))
+        .unpivot("flight_minute", list(SENSORS), "sensor", "sessions")
     )
     wanted = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    bands = quantiles(value_counts(values, groups, "value"), groups, "value", wanted)
-    sessions = values.groupBy(*groups).agg(F.count_distinct("session_id").alias("sessions"))
-    return bands.join(sessions, groups).select(
-        *groups, F.col("occurrences").alias("readings"), "sessions", *wanted
+    bands = (quantile("value", fraction).alias(name) for name, fraction in wanted.items())
+    return (
+        counted_in_value_order(values, groups, "value")
+        .groupBy(*groups)
+        .agg(F.sum("count").alias("readings"), *bands)
+        .join(sessions, groups)
+        .select(*groups, "readings", "sessions", *wanted)
     )

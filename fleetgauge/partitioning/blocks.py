@@ -5,15 +5,24 @@ joined by ``session_id`` alone. Rows go by session and block, and only one summa
 block, about 31,000 for each year that a session lasts, ever meets the rest of its session.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetgauge.runtime import measured
+
 BLOCK = "_block"
 BLOCK_BITS = 10
 SESSION_BLOCK = ["session_id", BLOCK]
 
+# A block with more rows than this is too large to sort in one task as it is.
+MAX_BLOCK_ROWS = 20_000
+MAX_LISTED_FLOODS = 1_000
+
+# A table of this many sessions with a few values each takes some tens of megabytes.
+MAX_BROADCAST_SESSIONS = 500_000
+
 # Intervals that span more blocks than this are matched against the blocks that hold data.
 _MAX_LISTED_BLOCKS = 64
 _ANY_BLOCK = 2**62
@@ -25,12 +34,27 @@ def block_of(position: str | Column, bits: int = BLOCK_BITS) -> Column:
 
 
 def with_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(BLOCK, block_of("t_s"))
+    """Rows that already have their block keep it, and with it their partitioning."""
+    return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, block_of("t_s"))
+
 
+def within_block(*tie_breaks: str) -> WindowSpec:
+    """The rows of one block of one session, in time order."""
+    return Window.partitionBy(*SESSION_BLOCK).orderBy("t_s", *tie_breaks)
 
-def within_block() -> WindowSpec:
-    """The seconds of one block of one session, in time order."""
-    return Window.partitionBy(*SESSION_BLOCK).orderBy("t_s")
+
+def split_off_floods(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary blocks, and those of blocks that are flooded with repeated seconds.
+
+    Blocks are counted in a scan of the two key columns. Flooded ones become a filter, so the
+    second result is empty, and vanishes from the plan, when there is none. If there are too many
+    to list, all rows count as flooded.
+    """
+    key = F.xxhash64("session_id", block_of("t_s"))
+    crowded = rows.groupBy(key).count().filter(F.col("count") > MAX_BLOCK_ROWS)
+    listed = [row[0] for row in crowded.limit(MAX_LISTED_FLOODS + 1).collect()]
+    flooded = key.isin(listed) if 0 < len(listed) <= MAX_LISTED_FLOODS else F.lit(bool(listed))
+    return rows.filter(~flooded), rows.filter(flooded)
 
 
 def with_margins(
@@ -42,6 +66,8 @@ def with_margins(
     its own rows. Filter by ``in_own_block`` afterwards to remove the borrowed copies.
     """
     at = F.col(position)
+    if look_back == look_ahead == 0:
+        return rows.withColumn(BLOCK, block_of(at))
     reach = F.sequence(block_of(at - look_ahead), block_of(at + look_back))
     return rows.withColumn(BLOCK, F.explode(reach))
 
@@ -50,16 +76,18 @@ def in_own_block(position: str = "t_s") -> Column:
     return F.col(BLOCK) == block_of(position)
 
 
-def attach_per_session(rows: DataFrame, facts: DataFrame, part: Column) -> DataFrame:
-    """Left-join one row of ``facts`` per session, salted by the ``part`` that each row is in.
+def attach_per_session(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Left-join ``facts``, which has one row per session, to telemetry rows.
 
-    The facts are repeated only for the parts that a session has, so a short session costs one
-    copy and a long one is joined in as many tasks as it has parts.
+    Few facts are broadcast. Otherwise they are repeated for each block that their session has,
+    so a short session costs one copy and a long one is joined in many tasks.
     """
-    keys = ["session_id", "_part"]
-    parted = rows.withColumn("_part", part)
-    repeated = parted.select(*keys).distinct().join(facts, "session_id")
-    return parted.join(repeated, keys, "left").drop("_part")
+    if facts.count() <= MAX_BROADCAST_SESSIONS:
+        return rows.join(F.broadcast(facts), "session_id", "left")
+    blocked = with_block(rows)
+    repeated = blocked.select(*SESSION_BLOCK).distinct().join(facts, "session_id")
+    joined = blocked.join(repeated, SESSION_BLOCK, "left")
+    return joined if BLOCK in rows.columns else joined.drop(BLOCK)
 
 
 def rows_around(
@@ -68,7 +96,7 @@ def rows_around(
     """Pair each anchor with its session's rows from ``before`` to ``after`` seconds around it."""
     reached = with_margins(anchors, look_back=after, look_ahead=before, position=anchor)
     near = F.col("t_s").between(F.col(anchor) - before, F.col(anchor) + after)
-    return with_block(rows).join(reached, SESSION_BLOCK).filter(near).drop(BLOCK)
+    return with_block(rows).join(measured(reached), SESSION_BLOCK).filter(near).drop(BLOCK)
 
 
 def covered_blocks(intervals: DataFrame, first: str, last: str, blocks: DataFrame) -> DataFrame:
@@ -78,14 +106,29 @@ def covered_blocks(intervals: DataFrame, first: str, last: str, blocks: DataFram
     those. A wide one is checked against the blocks that exist, so a bound far beyond the data
     costs nothing.
     """
-    low, high = block_of(first), block_of(last)
-    wanted = F.when(high - low < _MAX_LISTED_BLOCKS, F.sequence(low, high))
-    probes = intervals.filter(F.coalesce(F.col(first) <= F.col(last), F.lit(True))).withColumn(
-        "_probe", F.explode(F.coalesce(wanted, F.array(F.lit(_ANY_BLOCK))))
-    )
+    wanted = F.coalesce(_listed_blocks(first, last), F.array(F.lit(_ANY_BLOCK)))
+    forwards = intervals.filter(F.coalesce(F.col(first) <= F.col(last), F.lit(True)))
+    probes = forwards.withColumn("_probe", F.explode(wanted))
     offered = blocks.withColumn("_probe", F.explode(F.array(BLOCK, F.lit(_ANY_BLOCK))))
-    overlaps = F.col(BLOCK).between(F.coalesce(low, BLOCK), F.coalesce(high, BLOCK))
-    return offered.join(probes, ["session_id", "_probe"]).filter(overlaps).drop("_probe")
+    low, high = (F.coalesce(block_of(bound), BLOCK) for bound in (first, last))
+    matched = offered.join(probes, ["session_id", "_probe"])
+    return matched.filter(F.col(BLOCK).between(low, high)).drop("_probe")
+
+
+def cut_into_blocks(intervals: DataFrame, first: str, last: str, rows: DataFrame) -> DataFrame:
+    """Cut closed, non-empty intervals at block borders, for a join with ``rows``.
+
+    ``rows`` is only scanned if some interval is too wide to list its blocks.
+    """
+    listed = _listed_blocks(first, last)
+    if intervals.filter(listed.isNull()).isEmpty():
+        pieces = intervals.withColumn(BLOCK, F.explode(listed))
+    else:
+        blocks = with_block(rows).select(*SESSION_BLOCK).distinct()
+        pieces = covered_blocks(intervals, first, last, blocks)
+    block_start = F.shiftleft(BLOCK, BLOCK_BITS)
+    block_end = block_start + (2**BLOCK_BITS - 1)
+    return pieces.withColumns({first: F.greatest(first, block_start), last: F.least(last, block_end)})
 
 
 def after_jumps(seconds: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -121,26 +164,26 @@ def with_running_extremes(
     least_after: dict[str, str] | None = None,
     bits: int = BLOCK_BITS,
 ) -> DataFrame:
-    """Add running extremes along each session; ``position`` is unique within a session.
+    """Add running extremes along each session, which ``position`` orders and cuts into blocks.
 
-    Both mappings go from new column to source column. ``greatest_so_far`` includes the row
-    itself; ``least_after`` covers only later rows and is null on the last.
+    Both mappings go from new column to source column. ``greatest_so_far`` includes the row's own
+    position; ``least_after`` covers only later ones and is null at the last.
     """
-    scans: list[tuple[str, str, Callable, Callable, Callable, int]] = [
-        *((new, old, F.max, F.greatest, F.asc, 0) for new, old in (greatest_so_far or {}).items()),
-        *((new, old, F.min, F.least, F.desc, -1) for new, old in (least_after or {}).items()),
-    ]
-    per_block, carried, combined = [], [], {}
-    for new, old, extreme, pick, direction, until in scans:
-        others = Window.partitionBy("session_id").orderBy(direction(BLOCK))
-        own = Window.partitionBy(*SESSION_BLOCK).orderBy(direction(position))
-        per_block.append(extreme(old).alias(new))
-        carried.append(
-            extreme(new).over(others.rowsBetween(Window.unboundedPreceding, -1)).alias(new)
-        )
-        combined[new] = pick(
-            new, extreme(old).over(own.rowsBetween(Window.unboundedPreceding, until))
-        )
+    scans = [(*pair, F.max, F.greatest, F.asc, 0) for pair in (greatest_so_far or {}).items()]
+    scans += [(*pair, F.min, F.least, F.desc, -1) for pair in (least_after or {}).items()]
+    carried, combined = [], {}
+    for new, source, extreme, pick, direction, until in scans:
+        blocks = Window.partitionBy("session_id").orderBy(direction(BLOCK))
+        inside = Window.partitionBy(*SESSION_BLOCK).orderBy(direction(position))
+        other_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        own_block = inside.rangeBetween(Window.unboundedPreceding, until)
+        carried.append(extreme(extreme(source)).over(other_blocks).alias(new))
+        combined[new] = pick(new, extreme(source).over(own_block))
     blocked = rows.withColumn(BLOCK, block_of(position, bits))
-    carry = blocked.groupBy(*SESSION_BLOCK).agg(*per_block).select(*SESSION_BLOCK, *carried)
+    carry = blocked.groupBy(*SESSION_BLOCK).agg(*carried)
     return blocked.join(carry, SESSION_BLOCK).withColumns(combined).drop(BLOCK)
+
+
+def _listed_blocks(first: str, last: str) -> Column:
+    low, high = block_of(first), block_of(last)
+    return F.when(high - low < _MAX_LISTED_BLOCKS, F.sequence(low, high))

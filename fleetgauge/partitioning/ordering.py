@@ -59,37 +59,32 @@ def with_running_total(
     return placed.withColumns(totals).drop("_before", "_total")
 
 
-def value_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """The ``occurrences`` of each value in each group, in sorted slices, for ``quantiles``."""
-    counted = rows.groupBy(*groups, value).agg(F.count("*").alias("occurrences"))
-    return sorted_slices(counted, *groups, value)
+def in_value_order(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Every row with its ``place`` by ``value`` and its ``group_size``, ready for ``quantile``.
 
+    Equal values are told apart by their input partition, so that they too can be split.
+    """
+    return ranked(rows.withColumn("_source", F.spark_partition_id()), [value, "_source"], "place", groups)
 
-def quantiles(
-    counts: DataFrame, groups: Sequence[str], value: str, wanted: dict[str, float]
-) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group, with its total ``occurrences``.
 
-    ``counts`` comes from ``value_counts``, and ``wanted`` maps result columns to fractions.
+def counted_in_value_order(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Like ``in_value_order`` for values that repeat a lot: one row for each, at its last place."""
+    counted = rows.groupBy(*groups, value).count()
+    placed = with_running_total(sorted_slices(counted, *groups, value), "count", value, groups)
+    return placed.withColumnsRenamed({"count_so_far": "place", "count_total": "group_size"})
+
+
+def quantile(value: str, fraction: float) -> Column:
+    """Aggregate: a group's exact, linearly interpolated quantile, from rows that have a ``place``.
+
     The built-in ``percentile`` would hold all of a group's distinct values in one buffer.
     """
-
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("occurrences_so_far") > index, F.col(value))).cast("double")
-
-    def interpolated(fraction: float) -> Column:
-        position = (F.col("occurrences_total") - 1) * fraction
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    return (
-        with_running_total(counts, "occurrences", value, groups)
-        .groupBy(*groups)
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            *(interpolated(fraction).alias(name) for name, fraction in wanted.items()),
-        )
+    position = (F.col("group_size") - 1) * fraction
+    below, above = (
+        F.min(F.when(F.col("place") > whole(position), F.col(value))).cast("double")
+        for whole in (F.floor, F.ceil)
     )
+    return below + (above - below) * F.max(position - F.floor(position))
 
 
 def with_group_values(rows: DataFrame, groups: Sequence[str], **aggregates: Column) -> DataFrame:

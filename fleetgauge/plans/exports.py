@@ -14,7 +14,6 @@ from fleetgauge.sources.files import literal_path, path_of
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import Tables
 
-_ENTRIES_PER_MANIFEST = 100_000
 _MANIFEST = """
     generated_at string,
     sessions array<struct<
@@ -48,7 +47,9 @@ def export_focus_windows(
     return written.fillna("", "fail_reason").withColumn("session_id", session_id).select(*rows.columns)
 
 
-def publish_raw_folder(source: Tables, out: Store, generated_at: str) -> DataFrame:
+def publish_raw_folder(
+    source: Tables, out: Store, generated_at: str, entries_per_document: int = 100_000
+) -> DataFrame:
     """Replace ``raw_folder`` with a log per session and a manifest; return the manifest's entries.
 
     The manifest is made from the logs as they read back, so it lists what was really written.
@@ -60,7 +61,7 @@ def publish_raw_folder(source: Tables, out: Store, generated_at: str) -> DataFra
         folder = commit.folder("raw_folder")
         write_session_csvs(telemetry, f"{folder}/logs")
         logs = read_session_csvs(out.spark, f"{folder}/logs")
-        write_manifest(logs, f"{folder}/manifest.json", generated_at)
+        write_manifest(logs, f"{folder}/manifest.json", generated_at, entries_per_document)
     manifest = out.spark.read.schema(_MANIFEST).json(literal_path(f"{folder}/manifest.json"))
     entries = manifest.select("generated_at", F.inline("sessions"))
     return entries.select("session_id", "duration_s", "file", "generated_at", "rows_written")
@@ -81,16 +82,14 @@ def read_session_csvs(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_manifest(
-    logs: DataFrame, path: str, generated_at: str, entries_per_document: int = _ENTRIES_PER_MANIFEST
-) -> None:
+def write_manifest(logs: DataFrame, path: str, generated_at: str, per_document: int) -> None:
     """List each session's duration and file. A large fleet's list is split over several documents."""
     entries = materialize(
         logs.groupBy("session_id", "file").agg(
             (F.max("t_s") + 1).alias("duration_s"), F.count("*").alias("rows_written")
         )
     )
-    documents = max(1, math.ceil(entries.count() / entries_per_document))
+    documents = max(1, math.ceil(entries.count() / per_document))
     entry = F.struct("session_id", "duration_s", "file", "rows_written")
     (
         entries.groupBy(F.pmod(F.xxhash64("session_id"), F.lit(documents)))

@@ -35,7 +35,7 @@ def rebuild_store(delivered: DataFrame, store: Store) -> DataFrame:
     }
     with store.commit() as commit:
         kept = commit.replace("telemetry", unique_seconds(delivered).withColumns(provenance), SECOND)
-        set_aside = commit.replace("set_aside", surplus_rows(delivered, kept))
+        set_aside = commit.replace("set_aside", surplus_rows(delivered))
         commit.replace("sessions", _sessions(kept, set_aside), ["session_id"])
     _, sessions = load_tables(store)
     totals = sessions.agg(F.count("*"), F.sum("rows_kept"), F.sum("rows_set_aside")).fillna(0)
@@ -58,7 +58,7 @@ def upsert_uploads(raw: RawFolders, store: Store) -> DataFrame:
             .agg(F.max(F.struct(*_UPLOAD_ORDER, *values)).alias("latest"))
             .select(*SECOND, "latest.*")
         )
-        existing = of_sessions(stored, uploads).select(*SECOND, "outcome", "delivered_rows")
+        existing = of_sessions(stored, uploads).select(*SECOND, "outcome")
         changes = latest.join(existing, SECOND, "left").withColumns(
             {
                 "outcome": F.when(F.col("outcome").isNull(), "inserted").otherwise("updated"),

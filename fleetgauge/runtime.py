@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetgauge.sources.files import Files
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,6 +32,8 @@ _SESSION_DEFAULTS = {
 
 _CONCURRENT_JOBS = 8
 
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works with any other."""
@@ -69,17 +75,31 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
+    _staged.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""
-    rows.persist()
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``stage`` makes inside the ``with`` block once it ends."""
+    paths: list[str] = []
+    token = _staged.set(paths)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _staged.reset(token)
+        for path in paths:
+            Files(spark, path).remove_own_folder(path)
+
+
+def measured(side: DataFrame) -> DataFrame:
+    """The smaller side of a join with telemetry, staged so that Spark knows its true size.
+
+    Spark guesses that a summary is about as large as its input, and would shuffle the telemetry
+    before learning better. Now it broadcasts a side that is under its threshold, and only
+    shuffles otherwise.
+    """
+    return stage(side, "join-side")
 
 
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:

@@ -62,3 +62,7 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} was written by another job")
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Only for a scratch folder that this very run has created."""
+        self._system.delete(self._path(folder), True)

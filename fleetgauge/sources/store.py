@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.runtime import scratch_folder
+from fleetgauge.runtime import scratch_folder, staging_scope
 from fleetgauge.sources.files import Files, literal_path
 
 _REMOVED = "_removed"
@@ -177,10 +177,14 @@ class Store:
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Publish everything written in the ``with`` block at once, unless the block raises."""
+        """Publish everything written in the ``with`` block at once, unless the block raises.
+
+        Intermediate results that were staged inside the block do not outlive it.
+        """
         commit = Commit(self.spark, self.root, **self._latest())
         path = self._commit_path(self._seen + 1)
-        yield commit
+        with staging_scope(self.spark):
+            yield commit
         record = {"outputs": commit.outputs, "progress": commit.progress}
         self._files.create_text(path, json.dumps(record, indent=1))
 

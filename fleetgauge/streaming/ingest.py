@@ -37,8 +37,7 @@ def upsert_telemetry(telemetry: DataFrame, store: Store, every: str | None = Non
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        latest = unique_seconds(batch).drop("delivered_rows")
-        commit.upsert("telemetry", latest, SECOND, version=["received_at"])
+        commit.upsert("telemetry", unique_seconds(batch), SECOND, version=["received_at"])
 
     return start(telemetry, store, apply, every)
 

@@ -16,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # On tiny tables the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }

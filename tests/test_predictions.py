@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from fleetgauge.models.failure_reasons import CAUSES, suggest_failure_reasons
-from fleetgauge.models.imminent_failure import failure_examples, predict_imminent_failures
+from fleetgauge.models.imminent_failure import SIGNALS, failure_examples, predict_imminent_failures
 from fleetgauge.models.motifs import failure_precursor_motifs
 from fleetgauge.queries import estimates
 from fleetgauge.queries.catalog import sql_definitions
@@ -43,7 +43,7 @@ def test_every_second_before_a_later_session_fails_is_scored(spark, data_dir):
 
 def test_signals_do_not_look_into_the_future(spark, odd_data):
     flights, so_far = read_telemetry(spark, odd_data), F.col("t_s") <= 1030
-    shown = ("session_id", "t_s", "signals")
+    shown = ("session_id", "t_s", *SIGNALS)
     with_future = rows_of(failure_examples(flights).filter(so_far), *shown)
     assert with_future == rows_of(failure_examples(flights.filter(so_far)), *shown)
 

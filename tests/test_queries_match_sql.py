@@ -1,9 +1,11 @@
 """Every query that has a SQL definition returns what DuckDB makes of that SQL."""
 
+import re
+
 import pytest
 
 from fleetgauge.queries.catalog import all_queries, sql_definitions
-from tests.support import assert_same_rows, run_sql, spark_settings
+from tests.support import assert_same_rows, physical_plan, run_sql, spark_settings
 
 QUERIES = all_queries()
 SQL = sql_definitions()
@@ -13,7 +15,9 @@ NEED_LOGS = {"read_raw_logs", "union_logs", "etl_rebuild", "raw_logs_to_risk_cla
 @pytest.mark.parametrize("name", SQL)
 def test_sample_fleet(spark, test_data, name):
     data_dir = str(test_data / "sf0.01")
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name]))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_same_rows(result, run_sql(data_dir, SQL[name]))
 
 
 @pytest.mark.parametrize("name", SQL)
