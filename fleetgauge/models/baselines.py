@@ -22,12 +22,33 @@ _MAX_DRIFT = 100
 class _Band:
     """The values of one sensor that are still kept, which always form an interval."""
 
+    sensor: str
     centre: float
     low: float = -math.inf
     high: float = math.inf
     readings: int = 0
     clips: int = 0
     recentred: bool = False
+    result: tuple | None = None
+
+    def narrow(self, found: Row, deviations: float, max_clips: int) -> None:
+        """Take one measurement of the band: shrink it, ask to measure again, or settle."""
+        self.readings = self.readings or found.kept
+        mean = self.centre + found.drift
+        spread = math.sqrt(max(found.square - found.drift * found.drift, 0))
+        if found.least == found.greatest:
+            mean, spread = found.least, 0.0
+        elif abs(found.drift) > _MAX_DRIFT * spread and not self.recentred:
+            self.centre, self.recentred = found.mean, True
+            return
+        low, high = mean - deviations * spread, mean + deviations * spread
+        if self.clips < max_clips and (found.least < low or found.greatest > high):
+            self.low, self.high = max(low, found.least), min(high, found.greatest)
+            self.centre, self.recentred = mean, False
+            self.clips += 1
+        else:
+            sizes = (self.readings, found.kept, self.clips)
+            self.result = (self.sensor, *sizes, mean, spread, found.least, found.greatest)
 
 
 def clipped_sensor_baselines(
@@ -44,35 +65,21 @@ def clipped_sensor_baselines(
         .groupBy("sensor_no", "value")
         .agg(F.count("*").alias("occurrences"))
     )
-    bands = {number: _Band(sum(VALID_RANGES[sensor]) / 2) for number, sensor in enumerate(SENSORS)}
-    settled = []
-    while bands:
-        measured, bands = [(bands[row.sensor_no], row) for row in _measure(counts, bands)], {}
-        for band, row in measured:
-            band.readings = band.readings or row.kept
-            mean, spread = band.centre + row.drift, math.sqrt(max(row.square - row.drift**2, 0))
-            if row.least == row.greatest:
-                mean, spread = row.least, 0.0
-            elif abs(row.drift) > _MAX_DRIFT * spread and not band.recentred:
-                band.centre, band.recentred = row.mean, True
-                bands[row.sensor_no] = band
-                continue
-            low, high = mean - deviations * spread, mean + deviations * spread
-            if band.clips < max_clips and (row.least < low or row.greatest > high):
-                low, high = max(low, row.least), min(high, row.greatest)
-                bands[row.sensor_no] = _Band(mean, low, high, band.readings, band.clips + 1)
-            else:
-                sizes = (band.readings, row.kept, band.clips)
-                settled.append((SENSORS[row.sensor_no], *sizes, mean, spread, row.least, row.greatest))
-    return small_table(telemetry.sparkSession, settled, _SCHEMA)
+    bands = [_Band(sensor, centre=sum(VALID_RANGES[sensor]) / 2) for sensor in SENSORS]
+    unsettled = list(range(len(bands)))
+    while unsettled:
+        measurements = _measure(counts.filter(F.col("sensor_no").isin(unsettled)), bands)
+        for found in measurements:
+            bands[found.sensor_no].narrow(found, deviations, max_clips)
+        unsettled = [found.sensor_no for found in measurements if not bands[found.sensor_no].result]
+    results = [band.result for band in bands if band.result]
+    return small_table(telemetry.sparkSession, results, _SCHEMA)
 
 
-def _measure(counts: DataFrame, bands: dict[int, _Band]) -> list[Row]:
+def _measure(counts: DataFrame, bands: list[_Band]) -> list[Row]:
     """Size, extremes and moments around its centre of the values inside each band."""
-    nothing = _Band(0.0, math.inf, -math.inf)
-    listed = [bands.get(number, nothing) for number in range(len(SENSORS))]
     centre, low, high = (
-        F.get(F.lit([getattr(band, field) for band in listed]), F.col("sensor_no"))
+        F.get(F.lit([getattr(band, field) for band in bands]), F.col("sensor_no"))
         for field in ("centre", "low", "high")
     )
     value, weight = F.col("value"), F.col("occurrences")

@@ -7,6 +7,7 @@ is cut once per pass, each piece scoring its own cuts, until its parts are small
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ ship_with_tasks(__name__)
 _TIE = 1e-9
 _SEGMENT = ["session_id", "segment"]
 _PIECE = ["session_id", "start_s"]
+_ARRAYS = ["times", "values"]
 _RESULT = "session_id string, start_s bigint, end_s bigint, readings bigint, mean_link_q double"
 _CUT = "session_id string, segment bigint, cut_s bigint, gain double"
 
@@ -38,27 +40,35 @@ class Segmentation:
     min_size: int = 5
     max_gap_s: int = 60
 
-    def gains(self, values: np.ndarray, size: int, total: float, before: tuple = (0, 0.0)) -> np.ndarray:
-        """The gain of cutting a segment in front of each of ``values``.
+    def best_cuts(
+        self, sums: np.ndarray, first: int, size: int, total: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The indices and gains of the worthwhile cuts that tie for the best among those offered.
 
-        ``before`` is the count and the sum of the segment's earlier values.
+        The cut at index ``i`` leaves ``first + i`` values, which add up to ``sums[i]``, on the left
+        of a segment with this ``size`` and ``total``.
         """
-        left = before[0] + np.arange(len(values), dtype=float)
-        excess = before[1] + np.cumsum(values) - values - left * (total / size)
-        allowed = (left >= self.min_size) & (size - left >= self.min_size)
-        gains = np.full(len(values), -np.inf)
-        return np.divide(excess**2 * size, left * (size - left), out=gains, where=allowed)
+        low = max(self.min_size - first, 0)
+        high = max(min(size - self.min_size - first + 1, len(sums)), low)
+        left = np.arange(first + low, first + high, dtype=float)
+        gains = (sums[low:high] - left * (total / size)) ** 2 * size / (left * (size - left))
+        tied = np.flatnonzero(gains >= gains.max(initial=self.min_gain) - _TIE)
+        return low + tied, gains[tied]
 
     def cut_completely(self, pieces: pa.Table) -> pa.Table:
+        """All final segments of one segment whose pieces are at hand."""
         pieces = pieces.sort_by("start_s")
-        times, values = (pieces[name].combine_chunks().flatten().to_numpy() for name in ("times", "values"))
+        times, values = (pieces[name].combine_chunks().flatten().to_numpy() for name in _ARRAYS)
+        # Centring changes no gain and keeps the running sums small, and so precise.
+        sums = np.concatenate([[0], np.cumsum(values - values.mean())])
         pending, starts = [(0, len(values))], []
         while pending:
             low, high = pending.pop()
-            gains = self.gains(values[low:high], high - low, values[low:high].sum())
-            best = int(np.argmax(gains >= gains.max() - _TIE))
-            if gains[best] > self.min_gain + _TIE:
-                pending += [(low + best, high), (low, low + best)]
+            cuts, gains = self.best_cuts(
+                sums[low:high] - sums[low], 0, high - low, sums[high] - sums[low]
+            )
+            if len(cuts) and gains[0] > self.min_gain + _TIE:
+                pending += [(low + cuts[0], high), (low, low + cuts[0])]
             else:
                 starts.append(low)
         sizes = np.diff([*starts, len(values)])
@@ -72,21 +82,22 @@ class Segmentation:
             }
         )
 
-    def best_cuts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The worthwhile cuts of each piece that tie for its best."""
+    def offer_cuts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each piece's best cuts of the large segment that it belongs to."""
         for batch in batches:
-            rows, cuts, found = [], [], []
-            for row, piece in enumerate(batch.drop_columns(["times", "values"]).to_pylist()):
-                times, values = (batch[name][row].values.to_numpy() for name in ("times", "values"))
-                before = (piece["size_before"], piece["total_before"])
-                gains = self.gains(values, piece["segment_size"], piece["segment_total"], before)
-                tied = np.flatnonzero(gains >= max(gains.max() - _TIE, self.min_gain))
-                rows += [row] * len(tied)
-                cuts += times[tied].tolist()
-                found += gains[tied].tolist()
-            if rows:
-                keys = batch.select(_SEGMENT).take(rows)
-                yield keys.append_column("cut_s", pa.array(cuts)).append_column("gain", pa.array(found))
+            offers = []
+            for row, piece in enumerate(batch.drop_columns(_ARRAYS).to_pylist()):
+                times, values = (batch[name][row].values.to_numpy() for name in _ARRAYS)
+                sums = piece["total_before"] + np.cumsum(values) - values
+                cuts, gains = self.best_cuts(
+                    sums, piece["size_before"], piece["segment_size"], piece["segment_total"]
+                )
+                segment = {key: piece[key] for key in _SEGMENT}
+                offers += [
+                    segment | {"cut_s": t_s, "gain": gain} for t_s, gain in zip(times[cuts], gains)
+                ]
+            if offers:
+                yield pa.RecordBatch.from_pylist(offers)
 
 
 def link_change_points(
@@ -94,26 +105,32 @@ def link_change_points(
 ) -> DataFrame:
     """One row per segment of steady link quality; together they cover every finite value once."""
     pieces = stage(_pieces(telemetry, rule.max_gap_s), "link-pieces")
-    in_order = Window.partitionBy("session_id").orderBy("start_s")
-    continues = F.col("start_s") - F.lag("end_s").over(in_order) <= rule.max_gap_s
-    opening = F.when(~continues.eqNullSafe(True), F.col("start_s"))
-    outline = pieces.withColumn("opening", opening).withColumn("segment", F.max("opening").over(in_order))
+    outline, finished = _cut_at_gaps(pieces, rule.max_gap_s), []
+
+    def cut_completely(segment: pa.Table) -> pa.Table:
+        return rule.cut_completely(segment)
 
-    result = None
     while True:
-        outline = _with_segment_sums(outline)
-        arrays = pieces.select(*_PIECE, "times", "values")
+        outline, arrays = _with_segment_sums(outline), pieces.select(*_PIECE, *_ARRAYS)
         fits = F.col("segment_size") <= max_task_values
         small = outline.filter(fits).select(*_PIECE, "segment").join(arrays, _PIECE)
-        done = small.groupBy(*_SEGMENT).applyInArrow(lambda table: rule.cut_completely(table), _RESULT)
-        result = done if result is None else result.unionByName(done)
+        finished.append(small.groupBy(*_SEGMENT).applyInArrow(cut_completely, _RESULT))
         large = outline.filter(~fits)
         if large.isEmpty():
-            return result
+            return reduce(DataFrame.unionByName, finished)
         cuts = _chosen_cuts(large.join(arrays, _PIECE), rule)
-        large = stage(large.join(cuts, _SEGMENT, "left"), "link-cuts")
-        result = result.unionByName(_as_segments(large.filter(F.col("cut_s").isNull())))
-        outline = pieces = stage(_split(large.dropna(subset="cut_s").join(arrays, _PIECE)), "link-pieces")
+        decided = stage(large.join(cuts, _SEGMENT, "left"), "link-cuts")
+        finished.append(_as_segments(decided.filter(F.col("cut_s").isNull())))
+        parts = _split(decided.dropna(subset="cut_s").join(arrays, _PIECE))
+        outline = pieces = stage(parts, "link-pieces")
+
+
+def _cut_at_gaps(pieces: DataFrame, max_gap_s: int) -> DataFrame:
+    """Name each piece's ``segment`` after the first second since the last long gap."""
+    in_order = Window.partitionBy("session_id").orderBy("start_s")
+    continues = F.col("start_s") - F.lag("end_s").over(in_order) <= max_gap_s
+    opened = pieces.withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("start_s")))
+    return opened.withColumn("segment", F.max("opening").over(in_order))
 
 
 def _pieces(telemetry: DataFrame, max_gap_s: int) -> DataFrame:
@@ -125,7 +142,9 @@ def _pieces(telemetry: DataFrame, max_gap_s: int) -> DataFrame:
         .withColumn("piece", F.count_if("jumps").over(within_block()))
         .groupBy(*SESSION_BLOCK, "piece")
         .agg(F.sort_array(F.collect_list(F.struct("t_s", "value"))).alias("points"))
-        .select("session_id", F.col("points.t_s").alias("times"), F.col("points.value").alias("values"))
+        .select(
+            "session_id", F.col("points.t_s").alias("times"), F.col("points.value").alias("values")
+        )
         .transform(_described)
     )
 
@@ -142,7 +161,7 @@ def _described(pieces: DataFrame) -> DataFrame:
 
 
 def _with_segment_sums(outline: DataFrame) -> DataFrame:
-    """Each piece's place within its segment. The arrays stay behind, so one row is a few numbers."""
+    """Each piece's place within its segment. The arrays stay behind, so a row is small."""
     segment = Window.partitionBy(*_SEGMENT)
     earlier = segment.orderBy("start_s").rowsBetween(Window.unboundedPreceding, -1)
     sums = {}
@@ -155,7 +174,7 @@ def _with_segment_sums(outline: DataFrame) -> DataFrame:
 def _chosen_cuts(pieces: DataFrame, rule: Segmentation) -> DataFrame:
     earliest = F.min(F.struct("cut_s", "gain"))
     return (
-        pieces.mapInArrow(rule.best_cuts, _CUT)
+        pieces.mapInArrow(rule.offer_cuts, _CUT)
         .withColumn("best", F.max("gain").over(Window.partitionBy(*_SEGMENT)))
         .filter(F.col("gain") >= F.col("best") - _TIE)
         .groupBy(*_SEGMENT)
@@ -169,7 +188,7 @@ def _split(pieces: DataFrame) -> DataFrame:
     sides = (
         F.struct(
             F.col(segment).alias("segment"),
-            *(F.slice(name, first, count).alias(name) for name in ("times", "values")),
+            *(F.slice(name, first, count).alias(name) for name in _ARRAYS),
         )
         for segment, first, count in (("segment", 1, left), ("cut_s", left + 1, F.col("size")))
     )

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.config import WATCHED_SENSORS
@@ -74,7 +74,8 @@ def train_failure_model(examples: DataFrame) -> LogisticRegressionModel:
 
     One neutral example of each outcome is added, so the fit exists even without failures.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0) for _ in SIGNALS))
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.withColumns(dict.fromkeys(SIGNALS, F.lit(0)))
     columns = ["fails_soon", *SIGNALS]
     counted = materialize(examples.select(*columns).union(prior).groupBy(*columns).count())
     features = array_to_vector(F.array(*SIGNALS).cast("array<double>"))

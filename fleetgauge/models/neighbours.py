@@ -34,7 +34,10 @@ def similar_failures(
     A failure is the point of its sensors' means over the last ``span`` seconds, each divided by
     the width of the sensor's range. One that lacks a sensor there is left out.
     """
-    means = [(F.avg(finite(name)) / (high - low)).alias(name) for name, (low, high) in VALID_RANGES.items()]
+    means = [
+        (F.avg(finite(name)) / (high - low)).alias(name)
+        for name, (low, high) in VALID_RANGES.items()
+    ]
     points = (
         rows_around(telemetry, logged_failures(telemetry), "fail_t", before=span, after=0)
         .groupBy("session_id")
@@ -63,7 +66,8 @@ def nearest_sessions(points: DataFrame, axes: int, count: int, cell_size: int) -
     found = _search(sites, sites, wanted)
     if levels:
         found = materialize(found)
-        found = found.unionByName(_search(_visits(sites, found, levels, axes, wanted), sites, wanted))
+        visits = _visits(sites, found, levels, axes, wanted)
+        found = found.unionByName(_search(visits, sites, wanted))
     ranking = F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))), 1, wanted)
     nearest = (
         found.withColumn("place", place_within("site", "distance", "neighbour_id"))
@@ -85,7 +89,9 @@ def nearest_sessions(points: DataFrame, axes: int, count: int, cell_size: int) -
     )
 
 
-def _split_into_cells(sites: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+def _split_into_cells(
+    sites: DataFrame, axes: int, cell_size: int
+) -> tuple[DataFrame, list[DataFrame]]:
     """Cut every cell that is too large at the quartiles of its widest axis, until none is."""
     coordinates = [F.col("point")[axis] for axis in range(axes)]
     options = [
@@ -133,12 +139,15 @@ def _visits(
     )
     value, radius, slab = F.col("point")[F.col("axis")], F.col("radius"), F.col("slab")
     gap = F.greatest(F.get("cuts", slab - 1) - value, value - F.get("cuts", slab))
-    outside = F.transform("outside", lambda old, axis: F.greatest(old, F.when(axis == F.col("axis"), gap)))
+    outside = F.transform(
+        "outside", lambda old, axis: F.greatest(old, F.when(axis == F.col("axis"), gap))
+    )
     distance = F.aggregate("outside", F.lit(0.0), lambda length, part: F.hypot(length, part))
+    slabs = F.sequence(_slab_of(value - radius), _slab_of(value + radius))
     for splits in levels:
         visits = (
             visits.join(splits, "cell", "left")
-            .withColumn("slab", F.explode_outer(F.sequence(_slab_of(value - radius), _slab_of(value + radius))))
+            .withColumn("slab", F.explode_outer(slabs))
             .withColumns({"cell": _child_cell(slab), "outside": outside})
             .filter(distance <= radius)
             .drop("axis", "cuts", "slab")
@@ -147,7 +156,8 @@ def _visits(
 
 
 def _search(visitors: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
-    asking = visitors.select(F.col("cell").alias("visited"), "site", "point").toDF("visited", "visitor", "at")
+    """Each visitor's ``wanted`` nearest sessions in the cell that it visits."""
+    asking = visitors.selectExpr("cell AS visited", "site AS visitor", "point AS at")
     residents = sites.select("cell", "point", F.explode("members").alias("session_id"))
     return (
         asking.groupBy("visited")

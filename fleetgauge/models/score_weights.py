@@ -26,7 +26,9 @@ def learned_score_weights(
         with_first_failure(telemetry)
         .filter("before_failure")
         .groupBy("session_id")
-        .agg(F.max("fail_t").isNotNull().cast("int").alias("label"), F.array(*ratios).alias("ratios"))
+        .agg(
+            F.max("fail_t").isNotNull().cast("int").alias("label"), F.array(*ratios).alias("ratios")
+        )
         .groupBy("label", "ratios")
         .agg(F.count("*").alias("sessions"))
     )
@@ -34,9 +36,15 @@ def learned_score_weights(
     rows = []
     if both_labels:
         model = LogisticRegression(
-            weightCol="sessions", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
+            weightCol="sessions",
+            regParam=2 * penalty,
+            standardization=False,
+            tol=1e-12,
+            maxIter=1000,
         ).fit(examples.withColumn("features", array_to_vector(F.col("ratios"))))
-        terms = zip([*RATIOS, "intercept"], [*model.coefficients.toArray().tolist(), model.intercept])
+        terms = zip(
+            [*RATIOS, "intercept"], [*model.coefficients.toArray().tolist(), model.intercept]
+        )
         rows = [(term, coefficient, sessions) for term, coefficient in terms]
     schema = "term string, coefficient double, sessions bigint"
     return small_table(telemetry.sparkSession, rows, schema)

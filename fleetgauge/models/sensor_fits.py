@@ -26,32 +26,31 @@ def battery_model_fit(
     It uses unfailed seconds with valid readings; the fit is null where it is not determined.
     """
     usable = ~is_failure() & in_valid_range("voltage_v") & in_valid_range("current_a")
-    values = {"v": F.when(usable, F.col("voltage_v")), "c": F.col("current_a") - nominal_current_a}
-    moments = (
+    values = {
+        "volts": F.when(usable, F.col("voltage_v")),
+        "load": F.col("current_a") - nominal_current_a,
+    }
+    time_var, load_var, volts_var = (F.var_pop(name) for name in ("t_s", "load", "volts"))
+    time_load = F.covar_pop("t_s", "load")
+    time_volts = F.covar_pop("t_s", "volts")
+    load_volts = F.covar_pop("load", "volts")
+    separable = varies("load") & (time_load**2 <= time_var * load_var * _MAX_COLLINEARITY)
+    determinant = F.when(separable, time_var * load_var - time_load**2)
+    drain = F.try_divide(time_load * load_volts - load_var * time_volts, determinant)
+    sag = F.try_divide(time_load * time_volts - time_var * load_volts, determinant)
+    residual = volts_var + drain * time_volts + sag * load_volts
+    return (
         last_received(telemetry, values)
-        .dropna(subset="v")
-        .withColumnRenamed("t_s", "t")
+        .dropna(subset="volts")
         .groupBy("session_id")
         .agg(
             F.count("*").alias("readings"),
-            varies("c").alias("load_varies"),
-            *(F.avg(name).alias(name) for name in "tcv"),
-            *(F.covar_pop(*pair).alias(pair) for pair in ("tt", "tc", "cc", "tv", "cv", "vv")),
+            (F.avg("volts") + drain * F.avg("t_s") + sag * F.avg("load")).alias("base_v"),
+            drain.alias("drain_v_per_s"),
+            sag.alias("sag_v_per_a"),
+            F.when(residual <= volts_var * _NOISE, 0.0).otherwise(F.sqrt(residual)).alias("rmse_v"),
         )
-    )
-    t, c, v, tt, tc, cc, tv, cv, vv = map(F.col, ("t", "c", "v", "tt", "tc", "cc", "tv", "cv", "vv"))
-    separable = F.col("load_varies") & (tc * tc <= tt * cc * _MAX_COLLINEARITY)
-    determinant = F.when(separable, tt * cc - tc * tc)
-    drain = F.try_divide(tc * cv - cc * tv, determinant)
-    sag = F.try_divide(tc * tv - tt * cv, determinant)
-    residual = vv + drain * tv + sag * cv
-    return moments.filter(F.col("readings") >= min_readings).select(
-        "session_id",
-        "readings",
-        (v + drain * t + sag * c).alias("base_v"),
-        drain.alias("drain_v_per_s"),
-        sag.alias("sag_v_per_a"),
-        F.when(residual <= vv * _NOISE, 0.0).otherwise(F.sqrt(residual)).alias("rmse_v"),
+        .filter(F.col("readings") >= min_readings)
     )
 
 
@@ -59,7 +58,10 @@ def sensor_correlation_matrix(telemetry: DataFrame) -> DataFrame:
     """The correlation of each two sensors in OK, WARN and FAIL operation, over complete pairs."""
     names = list(combinations(sorted(SENSORS), 2))
     values = F.array(
-        *(F.when(is_finite(a) & is_finite(b), F.struct(F.col(a).alias("a"), F.col(b).alias("b"))) for a, b in names)
+        *(
+            F.when(is_finite(a) & is_finite(b), F.struct(F.col(a).alias("a"), F.col(b).alias("b")))
+            for a, b in names
+        )
     )
     first, second = (F.lit(list(side))[F.col("pair_no")] for side in zip(*names))
     return (

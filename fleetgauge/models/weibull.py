@@ -2,18 +2,47 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.config import KNOWN_REASONS
 from fleetgauge.operators.sessions import session_outcomes
 from fleetgauge.runtime import materialize, small_table
 
-_TOLERANCE = 1e-12
+_SCHEMA = "cause string, failures bigint, censored bigint, shape double, scale_s double"
+_TOLERANCE = 1e-11
 _MAX_PASSES = 200
 
 
+@dataclass
+class _ShapeSearch:
+    """Newton's method on one cause's profile likelihood.
+
+    Log lives are measured down from the longest, so that no power can overflow; ``gap`` is how
+    far below it the failures lie on average. The equation rises with the shape, so a step that
+    leaves the bracket ``low..high`` is replaced by the bracket's middle.
+    """
+
+    gap: float
+    shape: float
+    low: float = 0.0
+    high: float = math.inf
+    power_sum: float | None = None
+
+    def step(self, total: float, first: float, second: float) -> None:
+        """Move on from the moments at the current shape, or settle by keeping their ``total``."""
+        mean = first / total
+        excess = mean + self.gap - 1 / self.shape
+        target = self.shape - excess / (second / total - mean**2 + self.shape**-2)
+        if math.isclose(target, self.shape, rel_tol=_TOLERANCE):
+            self.power_sum = total
+            return
+        self.low, self.high = (self.shape, self.high) if excess < 0 else (self.low, self.shape)
+        self.shape = target if self.low < target < self.high else (self.low + self.high) / 2
+
+
 def weibull_life_fit(telemetry: DataFrame, reasons: Sequence[str] = KNOWN_REASONS) -> DataFrame:
     """Maximum-likelihood shape and scale for each reason and for 'ALL' failures.
 
@@ -28,55 +57,43 @@ def weibull_life_fit(telemetry: DataFrame, reasons: Sequence[str] = KNOWN_REASON
         .agg(F.count("*").alias("sessions"))
     )
     failed = F.col("had_fail") == 1
-    causes = {reason: failed & (F.col("fail_reason") == reason) for reason in reasons}
-    summaries = []
-    for is_cause in [*causes.values(), failed]:
-        log_life, sessions = F.when(is_cause, F.col("log_life")), F.when(is_cause, F.col("sessions"))
-        mean = F.when(F.min(log_life) < F.max(log_life), F.sum(sessions * log_life) / F.sum(sessions))
-        summaries.append(F.struct(F.coalesce(F.sum(sessions), F.lit(0)), mean))
-    total, longest, *found = lives.agg(F.sum("sessions"), F.max("log_life"), *summaries).first()
-    found = dict(zip([*causes, "ALL"], found))
-
-    gaps = {cause: longest - mean for cause, (_, mean) in found.items() if mean is not None}
-    fits = _solve_shapes(lives.withColumn("log_life", F.col("log_life") - F.lit(longest)), gaps)
+    causes = {name: failed & (F.col("fail_reason") == name) for name in reasons} | {"ALL": failed}
+    summaries = (_failure_summary(test) for test in causes.values())
+    sessions, longest, *found = lives.agg(F.sum("sessions"), F.max("log_life"), *summaries).first()
+
+    searches = {
+        cause: _ShapeSearch(gap=longest - mean, shape=1 / (longest - mean))
+        for cause, (_, mean) in zip(causes, found)
+        if mean is not None
+    }
+    _solve(lives.withColumn("log_life", F.col("log_life") - F.lit(longest)), [*searches.values()])
     rows = []
-    for cause, (failures, _) in found.items():
+    for cause, (failures, _) in zip(causes, found):
         shape = scale = None
-        if cause in fits:
-            shape, power_sum = fits[cause]
-            scale = math.exp(longest + math.log(power_sum / failures) / shape)
-        rows.append((cause, failures, (total or 0) - failures, shape, scale))
-    schema = "cause string, failures bigint, censored bigint, shape double, scale_s double"
-    return small_table(telemetry.sparkSession, rows, schema)
+        if fit := searches.get(cause):
+            shape = fit.shape
+            scale = math.exp(longest + math.log(fit.power_sum / failures) / shape)
+        rows.append((cause, failures, (sessions or 0) - failures, shape, scale))
+    return small_table(telemetry.sparkSession, rows, _SCHEMA)
 
 
-def _solve_shapes(lives: DataFrame, gaps: dict[str, float]) -> dict[str, tuple[float, float]]:
-    """Newton's method on the profile likelihood, one aggregate per step for all causes together.
+def _failure_summary(is_cause: Column) -> Column:
+    """Aggregate: a cause's failures, and their mean log life unless it is the same for all."""
+    log_life = F.when(is_cause, F.col("log_life"))
+    failures = F.sum(F.when(is_cause, F.col("sessions")))
+    mean = F.sum(F.col("sessions") * log_life) / failures
+    return F.struct(F.coalesce(failures, F.lit(0)), F.when(F.min(log_life) < F.max(log_life), mean))
 
-    ``log_life`` is measured down from the longest life, so no power can overflow, and ``gaps``
-    holds how far each cause's mean lies below that. The equation rises with the shape, so a step
-    that leaves the known bracket is replaced by its middle. Returns shape and sum of powers.
-    """
-    searches = {cause: (1 / gap, 1 / gap, math.inf) for cause, gap in gaps.items()}
-    fits = {}
+
+def _solve(lives: DataFrame, searches: list[_ShapeSearch]) -> None:
+    """Step all searches together, with one aggregate per pass, until each has settled."""
+    weight = F.col("sessions") * F.exp(F.col("shape") * F.col("log_life"))
+    moments = [F.sum(weight * F.pow("log_life", power)) for power in range(3)]
     for _ in range(_MAX_PASSES):
+        searches = [search for search in searches if search.power_sum is None]
         if not searches:
-            return fits
-        shapes = F.lit([shape for shape, _, _ in searches.values()])
-        weight = F.col("sessions") * F.exp(F.col("shape") * F.col("log_life"))
-        moments = (
-            lives.select("*", F.posexplode(shapes).alias("search", "shape"))
-            .groupBy("search")
-            .agg(*(F.sum(weight * F.pow("log_life", power)) for power in range(3)))
-        )
-        for cause, (_, total, first, second) in zip(list(searches), sorted(moments.collect())):
-            shape, low, high = searches.pop(cause)
-            mean = first / total
-            excess = mean + gaps[cause] - 1 / shape
-            step = excess / (second / total - mean**2 + shape**-2)
-            if abs(step) <= _TOLERANCE * shape:
-                fits[cause] = (shape, total)
-                continue
-            low, high = (shape, high) if excess < 0 else (low, shape)
-            searches[cause] = (shape - step if low < shape - step < high else (low + high) / 2, low, high)
-    raise ArithmeticError(f"the Weibull fit did not converge for {sorted(searches)}")
+            return
+        shapes = F.posexplode(F.lit([search.shape for search in searches])).alias("search", "shape")
+        for number, *sums in lives.select("*", shapes).groupBy("search").agg(*moments).collect():
+            searches[number].step(*sums)
+    raise ArithmeticError(f"the Weibull fit did not converge in {_MAX_PASSES} passes")

@@ -31,7 +31,8 @@ def tag_events(telemetry: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def clamp_readings(telemetry: DataFrame, bounds: Mapping[str, Bounds] = VALID_RANGES) -> DataFrame:
     """Limit each sensor to its range; ``clamped`` counts the readings of a row that moved."""
     moved = (
-        F.when(~reading(sensor).between(*limits), 1).otherwise(0) for sensor, limits in bounds.items()
+        F.when(~reading(sensor).between(*limits), 1).otherwise(0)
+        for sensor, limits in bounds.items()
     )
     return telemetry.withColumn("clamped", sum(moved, F.lit(0)).cast("bigint")).withColumns(
         {sensor: clip(reading(sensor), *limits) for sensor, limits in bounds.items()}
@@ -52,7 +53,8 @@ def add_offsets(telemetry: DataFrame, offsets: DataFrame, sensors: Sequence[str]
         & F.col("t_s").between(F.col("step.first"), F.col("step.last"))
     )
     shifted = {
-        sensor: reading(sensor) + F.coalesce(f"step.{sensor}_delta", F.lit(0.0)) for sensor in sensors
+        sensor: reading(sensor) + F.coalesce(f"step.{sensor}_delta", F.lit(0.0))
+        for sensor in sensors
     }
     applied = F.coalesce("step.offsets", F.lit(0)).alias("offsets_applied")
     joined = rows.join(measured(steps).alias("step"), on_step, "left")
@@ -153,10 +155,13 @@ def _offset_steps(offsets: DataFrame, sensors: Sequence[str], rows: DataFrame) -
 
     A block has at most one step per second, however many offsets pile up on it.
     """
-    usable = offsets.filter(
-        F.col("sensor").isin(list(sensors)) & is_finite("delta") & (F.col("start_s") < F.col("end_s"))
-    ).withColumn("last_s", F.col("end_s") - 1)
-    pieces = cut_into_blocks(usable, "start_s", "last_s", rows).withColumn("end_s", F.col("last_s") + 1)
+    pieces = (
+        offsets.filter(F.col("sensor").isin(list(sensors)) & is_finite("delta"))
+        .filter(F.col("start_s") < F.col("end_s"))
+        .withColumn("last_s", F.col("end_s") - 1)
+        .transform(cut_into_blocks, "start_s", "last_s", rows)
+        .withColumn("end_s", F.col("last_s") + 1)
+    )
     next_edge = F.lead("first").over(Window.partitionBy(*SESSION_BLOCK).orderBy("first"))
     steps = (
         pieces.select(*SESSION_BLOCK, F.explode(F.array("start_s", "end_s")).alias("first"))

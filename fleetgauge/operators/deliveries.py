@@ -84,8 +84,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicate_keys(telemetry: DataFrame) -> DataFrame:
     """Seconds delivered more than once; several ``variants`` mean that the values conflict."""
     values = stored_values()
-    deliveries = _maybe_repeated(telemetry).withColumns(values).groupBy(*SECOND, *values, "received_at")
-    variants = deliveries.count().groupBy(*SECOND, *values).agg(
+    rows = _maybe_repeated(telemetry).withColumns(values)
+    deliveries = rows.groupBy(*SECOND, *values, "received_at").count()
+    variants = deliveries.groupBy(*SECOND, *values).agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("deliveries"),
         F.min("received_at").alias("first_received_at"),

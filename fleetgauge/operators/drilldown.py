@@ -18,7 +18,7 @@ from fleetgauge.operators.scoring import WORST_FIRST
 from fleetgauge.operators.sessions import session_time_bounds
 from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, covered_blocks, with_block
 from fleetgauge.partitioning.lookups import of_sessions
-from fleetgauge.partitioning.ordering import ranked
+from fleetgauge.partitioning.ordering import in_value_order
 from fleetgauge.runtime import measured
 from fleetgauge.schemas import LOG_COLUMNS, WINDOW_EXPORT, column_names
 
@@ -42,14 +42,16 @@ def session_cards(metrics: DataFrame, requests: DataFrame) -> DataFrame:
 def worst_session_telemetry(telemetry: DataFrame, members: DataFrame) -> DataFrame:
     """All rows of each cohort's worst session, numbered by second and then by arrival.
 
-    A session is numbered once, however many cohorts it is worst in. Copies are told apart by the
-    input partition that they came from, so that even a flood of them is split between tasks.
+    A session is numbered once, however many cohorts it is worst in.
     """
     worst_id = F.min(F.struct(*WORST_FIRST))["session_id"].alias("session_id")
     worst = measured(members.groupBy("cohort_name").agg(worst_id))
-    values = stored_values() | {"origin": F.spark_partition_id()}
-    rows = of_sessions(telemetry, worst).withColumns(values)
-    numbered = ranked(rows, ["t_s", "received_at", "origin"], "row_no", ["session_id"])
+    numbered = (
+        of_sessions(telemetry, worst)
+        .withColumns(stored_values())
+        .transform(in_value_order, ["session_id"], "t_s", "received_at")
+        .withColumnRenamed("place", "row_no")
+    )
     return numbered.join(worst, "session_id").select("cohort_name", "row_no", *LOG_COLUMNS)
 
 

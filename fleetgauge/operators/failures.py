@@ -113,10 +113,10 @@ def failure_signature(telemetry: DataFrame, span: int = 60) -> DataFrame:
     """
     values = finite_readings() | {"fail_reason": F.when(is_failure(), or_empty("fail_reason"))}
     failing = F.col("fail_reason").isNotNull() & in_own_block()
-    first = F.min(F.when(failing, F.struct("t_s", "fail_reason"))).over(Window.partitionBy(*SESSION_BLOCK))
+    first = F.min(F.when(failing, F.struct("t_s", "fail_reason")))
     return (
         last_received(telemetry, values, look_back=span, look_ahead=span)
-        .withColumn("first", first)
+        .withColumn("first", first.over(Window.partitionBy(*SESSION_BLOCK)))
         .withColumns({"fail_t": F.col("first.t_s"), "fail_reason": F.col("first.fail_reason")})
         .withColumn("offset_s", F.col("t_s") - F.col("fail_t"))
         .filter(F.abs("offset_s") <= span)

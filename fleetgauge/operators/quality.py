@@ -33,7 +33,9 @@ def session_data_quality(telemetry: DataFrame) -> DataFrame:
         "unlatched_rows": F.count_if((F.col("t_s") > F.col("fail_t")) & ~is_failure()),
         **{sensor: F.count(reading(sensor)) for sensor in SENSORS},
     }
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("t_s", F.lit(64)).cast("int"))
+    bit = F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), F.pmod("t_s", F.lit(64)).cast("int")
+    )
     words = (
         with_first_failure(telemetry)
         .groupBy("session_id", F.shiftright("t_s", 6))

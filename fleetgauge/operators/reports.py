@@ -25,7 +25,10 @@ SECTION_TITLES = {
 def fleet_summary(classified: DataFrame, fleet: Sequence[str] = (), worst: int = 10) -> DataFrame:
     """The report lines of each fleet: KPIs, class sizes, thresholds and the worst sessions."""
     sections = F.array(
-        *(F.struct(F.lit(name).alias("section"), F.col(name).alias("lines")) for name in SECTION_TITLES)
+        *(
+            F.struct(F.lit(name).alias("section"), F.col(name).alias("lines"))
+            for name in SECTION_TITLES
+        )
     )
     return (
         _sections(classified, fleet, worst)
@@ -107,7 +110,9 @@ def _sections(classified: DataFrame, fleet: Sequence[str], worst: int) -> DataFr
     card = F.struct(F.struct(*WORST_FIRST).alias("order"), *CARD_COLUMNS).alias("card")
     with_cards = classified.unionByName(lowest.select(*fleet, card), allowMissingColumns=True)
     class_sizes = (
-        F.struct((-F.count_if(F.col("risk_class") == name)).alias("order"), F.lit(name).alias("name"))
+        F.struct(
+            (-F.count_if(F.col("risk_class") == name)).alias("order"), F.lit(name).alias("name")
+        )
         for name in RISK_CLASSES
     )
     totals = with_cards.groupBy(*fleet).agg(

@@ -42,7 +42,9 @@ def fill_short_gaps(telemetry: DataFrame, max_distance: int = 10) -> DataFrame:
             F.col(sensor).alias("to_value"),
         )
 
-    recent_rows = F.array(*(F.lag(t_s, back).over(within_block()) for back in range(1, max_distance)))
+    recent_rows = F.array(
+        *(F.lag(t_s, back).over(within_block()) for back in range(1, max_distance))
+    )
     from_t, to_t, from_value = F.col("from_t"), F.col("to_t"), F.col("from_value")
     filled = from_value + (F.col("to_value") - from_value) * (t_s - from_t) / (to_t - from_t)
     return (
@@ -97,7 +99,9 @@ def sensor_spikes(
     known = F.array_compact("nearby")
     median = F.get(F.sort_array(known), F.shiftright(F.size(known) - 1, 1))
     return (
-        last_received(telemetry, finite_readings(tuple(limits)), look_back=radius, look_ahead=radius)
+        last_received(
+            telemetry, finite_readings(tuple(limits)), look_back=radius, look_ahead=radius
+        )
         .withColumns(neighbours)
         .filter(in_own_block())
         .withColumns(in_reach)

@@ -47,7 +47,7 @@ def count_rows(
 def merge_counters(partials: DataFrame, fleet: Sequence[str] = ()) -> DataFrame:
     """Combine counters of disjoint sets of rows. Of FAIL rows that tie, the least reason wins."""
     keys = [*fleet, "session_id"]
-    sums = [c for c in partials.columns if c not in (*keys, "t_max", "first_fail_t_s", "fail_reason")]
+    sums = partials.drop(*keys, "t_max", "first_fail_t_s", "fail_reason").columns
     failure = F.when(F.col("first_fail_t_s").isNotNull(), F.struct("first_fail_t_s", "fail_reason"))
     return partials.groupBy(*keys).agg(
         F.max("t_max").alias("t_max"),
@@ -116,5 +116,7 @@ def session_metrics(
 def session_time_bounds(telemetry: DataFrame) -> DataFrame:
     """Each session's first and last second and, as ``fail_t``, its first failure."""
     return telemetry.groupBy("session_id").agg(
-        F.min("t_s").alias("t_min"), F.max("t_s").alias("t_max"), first_failure_time().alias("fail_t")
+        F.min("t_s").alias("t_min"),
+        F.max("t_s").alias("t_max"),
+        first_failure_time().alias("fail_t"),
     )

@@ -55,7 +55,9 @@ def score_profile_sweep(
     while batch := next_batch():
         classes = classes.unionByName(_classes_under(telemetry, batch))
     is_base = F.col("profile_name").isNull()
-    base_classes = first.filter(is_base).select("session_id", F.col("risk_class").alias("base_class"))
+    base_classes = first.filter(is_base).select(
+        "session_id", F.col("risk_class").alias("base_class")
+    )
     return (
         classes.filter(~is_base)
         .join(base_classes, "session_id")
@@ -128,7 +130,9 @@ def _scoring(profile: Row) -> Scoring:
 
 def _classes_under(telemetry: DataFrame, settings: dict[str | None, Scoring]) -> DataFrame:
     """Score and class of every session under each named setting, from one scan and one sort."""
-    limits = sorted({pair for scoring in settings.values() for pair in vars(scoring.limits).items()})
+    limits = sorted(
+        {pair for scoring in settings.values() for pair in vars(scoring.limits).items()}
+    )
     counters = {pair: f"breaches_{number}" for number, pair in enumerate(limits)}
     tests = {"warn_rows": is_warning()} | {name: beyond(*pair) for pair, name in counters.items()}
     variants = (

@@ -128,7 +128,9 @@ def cut_into_blocks(intervals: DataFrame, first: str, last: str, rows: DataFrame
         pieces = covered_blocks(intervals, first, last, blocks)
     block_start = F.shiftleft(BLOCK, BLOCK_BITS)
     block_end = block_start + (2**BLOCK_BITS - 1)
-    return pieces.withColumns({first: F.greatest(first, block_start), last: F.least(last, block_end)})
+    return pieces.withColumns(
+        {first: F.greatest(first, block_start), last: F.least(last, block_end)}
+    )
 
 
 def after_jumps(seconds: DataFrame, carry: Sequence[str]) -> DataFrame:

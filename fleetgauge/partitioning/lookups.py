@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 MAX_LISTED_SESSIONS = 100
 
 
-def of_sessions(rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LISTED_SESSIONS) -> DataFrame:
+def of_sessions(
+    rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LISTED_SESSIONS
+) -> DataFrame:
     """The rows whose ``session_id`` occurs in ``wanted``.
 
     A few ids become a filter, which lets Parquet skip the row groups of all other sessions.

@@ -59,12 +59,13 @@ def with_running_total(
     return placed.withColumns(totals).drop("_before", "_total")
 
 
-def in_value_order(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Every row with its ``place`` by ``value`` and its ``group_size``, ready for ``quantile``.
+def in_value_order(rows: DataFrame, groups: Sequence[str], *values: str) -> DataFrame:
+    """Every row with its ``place`` by ``values`` and its ``group_size``, ready for ``quantile``.
 
-    Equal values are told apart by their input partition, so that they too can be split.
+    Equal rows are told apart by their input partition, so that a flood of them is split too.
     """
-    return ranked(rows.withColumn("_source", F.spark_partition_id()), [value, "_source"], "place", groups)
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    return ranked(sourced, [*values, "_source"], "place", groups).drop("_source")
 
 
 def counted_in_value_order(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

@@ -42,9 +42,13 @@ def export_focus_windows(
     rows = telemetry_slice(focus_rows(source.read("telemetry"), span), "session_id", important_only)
     with out.commit() as commit:
         write_series_csvs(rows.drop("session_id"), commit.folder("focus_exports"), ["export_name"])
-    written = read_csv(out.spark, out.location("focus_exports"), f"{WINDOW_EXPORT}, export_name string")
     session_id = F.regexp_replace("export_name", r"_telemetry_window_-?\d+_-?\d+\z", "")
-    return written.fillna("", "fail_reason").withColumn("session_id", session_id).select(*rows.columns)
+    return (
+        read_csv(out.spark, out.location("focus_exports"), f"{WINDOW_EXPORT}, export_name string")
+        .fillna("", "fail_reason")
+        .withColumn("session_id", session_id)
+        .select(*rows.columns)
+    )
 
 
 def publish_raw_folder(
@@ -83,7 +87,7 @@ def read_session_csvs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_manifest(logs: DataFrame, path: str, generated_at: str, per_document: int) -> None:
-    """List each session's duration and file. A large fleet's list is split over several documents."""
+    """List each session's duration and file, in several documents if the fleet is large."""
     entries = materialize(
         logs.groupBy("session_id", "file").agg(
             (F.max("t_s") + 1).alias("duration_s"), F.count("*").alias("rows_written")

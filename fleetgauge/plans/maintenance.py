@@ -17,10 +17,6 @@ from fleetgauge.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Of two uploads of one second, the later file stands. Rows that came by radio have neither
-# value, and so give way to any upload.
-_UPLOAD_ORDER = ["landed_at", "file_path"]
-
 
 def rebuild_store(delivered: DataFrame, store: Store) -> DataFrame:
     """Replace the stored tables so that each second and session is there once; return sessions.
@@ -34,7 +30,9 @@ def rebuild_store(delivered: DataFrame, store: Store) -> DataFrame:
         "file_path": F.lit(None).cast("string"),
     }
     with store.commit() as commit:
-        kept = commit.replace("telemetry", unique_seconds(delivered).withColumns(provenance), SECOND)
+        kept = commit.replace(
+            "telemetry", unique_seconds(delivered).withColumns(provenance), SECOND
+        )
         set_aside = commit.replace("set_aside", surplus_rows(delivered))
         commit.replace("sessions", _sessions(kept, set_aside), ["session_id"])
     _, sessions = load_tables(store)
@@ -49,25 +47,9 @@ def upsert_uploads(raw: RawFolders, store: Store) -> DataFrame:
     Only the uploaded seconds and their sessions' summaries are written. Which upload stands
     depends on the files alone, so they may be merged again, or in any order.
     """
-    values = [column for column in LOG_COLUMNS if column not in SECOND]
     with store.commit() as commit:
-        stored = commit.read("telemetry")
-        uploads = accepted_rows(raw, commit)
-        latest = (
-            uploads.groupBy(*SECOND)
-            .agg(F.max(F.struct(*_UPLOAD_ORDER, *values)).alias("latest"))
-            .select(*SECOND, "latest.*")
-        )
-        existing = of_sessions(stored, uploads).select(*SECOND, "outcome")
-        changes = latest.join(existing, SECOND, "left").withColumns(
-            {
-                "outcome": F.when(F.col("outcome").isNull(), "inserted").otherwise("updated"),
-                "received_at": F.col("landed_at"),
-            }
-        )
-        written = commit.upsert(
-            "telemetry", changes.select(*stored.columns), SECOND, version=_UPLOAD_ORDER
-        )
+        changes = _changes(commit.read("telemetry"), accepted_rows(raw, commit))
+        written = commit.upsert("telemetry", changes, SECOND)
         touched = of_sessions(commit.read("telemetry"), written)
         commit.upsert("sessions", _sessions(touched, commit.read("set_aside")), ["session_id"])
         log.info("merged the uploads; refused %d folders", commit.read("refused_folders").count())
@@ -87,6 +69,28 @@ def write_corrected_telemetry(
         return commit.replace("corrected_telemetry", corrected)
 
 
+def _changes(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The latest upload of each second, unless the stored row comes from one as late or later.
+
+    Files go by landing time, then path. A row that came by radio gives way to any upload.
+    """
+    values = [column for column in LOG_COLUMNS if column not in SECOND]
+    upload = F.struct("landed_at", "file_path")
+    latest = uploads.groupBy(*SECOND).agg(
+        F.max(F.struct("landed_at", "file_path", *values)).alias("row")
+    )
+    existing = of_sessions(stored, uploads).select(*SECOND, upload.alias("stored_from"))
+    is_new = F.col("stored_from").isNull()
+    return (
+        latest.select(*SECOND, "row.*")
+        .join(existing, SECOND, "left")
+        .filter(is_new | (upload > F.col("stored_from")))
+        .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
+        .withColumn("received_at", F.col("landed_at"))
+        .select(*stored.columns)
+    )
+
+
 def _sessions(telemetry: DataFrame, set_aside: DataFrame) -> DataFrame:
     surplus = set_aside.groupBy("session_id").agg(F.sum("copies").alias("surplus"))
     return (

@@ -33,11 +33,11 @@ def run_report(metrics: DataFrame, out: Store) -> DataFrame:
 
 
 def run_profile_sweep(telemetry: DataFrame, profiles: DataFrame, out: Store) -> DataFrame:
-    """Replace and return ``profile_sweep``; ``refused_profiles`` says which were invalid and why."""
+    """Replace and return ``profile_sweep``; ``refused_profiles`` lists the invalid ones."""
     invalid = validate_profiles(profiles).filter(F.col("status") != "ok")
     with out.commit() as commit:
         if refused := commit.replace("refused_profiles", invalid).count():
-            log.warning("refused %d score profiles; see %s", refused, commit.location("refused_profiles"))
+            log.warning("refused %d score profiles; see the table refused_profiles", refused)
         return commit.replace("profile_sweep", score_profile_sweep(telemetry, profiles))
 
 

@@ -51,4 +51,6 @@ def correction_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ground crew's reports and the aircraft's logs agree and differ."""
-    return corrections.reconcile_reports(*read_tables(spark, data_dir, "telemetry", "failure_reports"))
+    return corrections.reconcile_reports(
+        *read_tables(spark, data_dir, "telemetry", "failure_reports")
+    )

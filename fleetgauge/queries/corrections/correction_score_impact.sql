@@ -14,7 +14,8 @@ WITH scored AS (
            greatest(1, round_even(0.3e0 * count(*) OVER (), 0)) AS medium
     FROM scored
 )
-SELECT session_id, had_fail AS old_had_fail, new_had_fail, reliability_score AS old_score, new_score,
+SELECT session_id, had_fail AS old_had_fail, new_had_fail, reliability_score AS old_score,
+       new_score,
        risk_class AS old_class,
        CASE WHEN place <= high THEN 'HIGH' WHEN place <= high + medium THEN 'MEDIUM'
             ELSE 'LOW' END AS new_class

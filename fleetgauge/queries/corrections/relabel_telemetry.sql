@@ -1,7 +1,8 @@
 -- uses: delivered second_offsets first_reports
 WITH shifted AS (
     SELECT session_id, t_s, received_at, voltage_v + coalesce(voltage_delta, 0) AS volts,
-           current_a + coalesce(current_delta, 0) AS amps, temp_c + coalesce(temp_delta, 0) AS degrees,
+           current_a + coalesce(current_delta, 0) AS amps,
+           temp_c + coalesce(temp_delta, 0) AS degrees,
            cpu_load_pct + coalesce(cpu_delta, 0) AS cpu, link_q + coalesce(link_delta, 0) AS link
     FROM delivered LEFT JOIN second_offsets USING (session_id, t_s)
 )

@@ -1,7 +1,8 @@
 -- Each saved filter with the metrics of the sessions that pass it.
 -- uses: metrics_export
 SELECT cohort_name, m.*,
-       row_number() OVER (PARTITION BY cohort_name ORDER BY reliability_score, session_id) AS worst_rank
+       row_number() OVER (PARTITION BY cohort_name ORDER BY reliability_score, session_id)
+           AS worst_rank
 FROM cohort_filters JOIN metrics_export m
   ON (risk_classes IS NULL OR list_contains(risk_classes, risk_class))
  AND (min_score IS NULL OR reliability_score >= min_score)

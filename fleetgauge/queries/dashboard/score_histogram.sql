@@ -3,7 +3,8 @@ WITH binned AS (
     SELECT cohort_name, min(reliability_score) OVER cohort AS lo,
            max(reliability_score) OVER cohort AS hi,
            CASE WHEN hi = lo THEN 0
-                ELSE least(24, floor((reliability_score - lo) / (hi - lo) * 25)) END::BIGINT AS bin_no
+                ELSE least(24, floor((reliability_score - lo) / (hi - lo) * 25)) END::BIGINT
+                    AS bin_no
     FROM members
     WINDOW cohort AS (PARTITION BY cohort_name)
 )

@@ -51,7 +51,9 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 def drilldown_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every requested window as CSV, and return the exports read back."""
     source = DataFolder(spark, data_dir)
-    return exports.export_windows(source, source.read("window_requests"), scratch_store(spark, "windows"))
+    return exports.export_windows(
+        source, source.read("window_requests"), scratch_store(spark, "windows")
+    )
 
 
 def focus_window_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each session's rows arrive."""
-    return quality.late_arrival_report(*read_tables(spark, data_dir, "telemetry", "flight_register"))
+    return quality.late_arrival_report(
+        *read_tables(spark, data_dir, "telemetry", "flight_register")
+    )
 
 
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 WITH timed AS (
-    SELECT session_id, (epoch_us(received_at) - epoch_us(started_at) - t_s * 1000000) / 1e6 AS delay,
+    SELECT session_id, (epoch_us(received_at) - epoch_us(started_at) - t_s * 1000000) / 1e6
+               AS delay,
            received_at > min(received_at) OVER (
-               PARTITION BY session_id ORDER BY t_s RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+               PARTITION BY session_id ORDER BY t_s
+               RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
            ) AS overtaken
     FROM telemetry LEFT JOIN flight_register USING (session_id)
 )

@@ -11,8 +11,8 @@ SELECT session_id, count(*) AS rows_total, count(DISTINCT t_s) AS seconds_logged
        sum(len([inside FOR inside IN valid IF NOT inside]))::BIGINT AS out_of_range,
        5 - list_count([min(voltage_v), min(current_a), min(temp_c), min(cpu_load_pct), min(link_q)])
            AS dead_sensors,
-       count(*) - count(*) FILTER (event IN ('OK', 'WARN_BATTERY', 'WARN_LINK', 'WARN_TEMP', 'FAIL'))
-           AS unknown_events,
+       count(*) - count(*) FILTER (
+           event IN ('OK', 'WARN_BATTERY', 'WARN_LINK', 'WARN_TEMP', 'FAIL')) AS unknown_events,
        count(*) FILTER (t_s > fail_t AND event IS DISTINCT FROM 'FAIL') AS unlatched_rows
 FROM checked
 GROUP BY session_id

@@ -9,5 +9,6 @@ WITH months AS (
 )
 SELECT coalesce(strftime(month, '%Y-%m'), 'unknown') AS flight_month, * EXCLUDE (month),
        (SELECT sum(failures) / sum(sessions) FROM months recent
-        WHERE recent.month BETWEEN months.month - INTERVAL 2 MONTH AND months.month) AS failure_rate_3m
+        WHERE recent.month BETWEEN months.month - INTERVAL 2 MONTH AND months.month)
+            AS failure_rate_3m
 FROM months

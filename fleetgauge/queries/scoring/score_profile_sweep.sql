@@ -24,6 +24,7 @@ WITH scored AS (
 SELECT profile_name, base.risk_class AS base_class,
        CASE WHEN place <= high THEN 'HIGH' WHEN place <= high + medium THEN 'MEDIUM'
             ELSE 'LOW' END AS risk_class,
-       count(*) AS sessions, min(score) AS min_score, avg(score) AS mean_score, max(score) AS max_score
+       count(*) AS sessions, min(score) AS min_score, avg(score) AS mean_score,
+       max(score) AS max_score
 FROM placed JOIN metrics_export base USING (session_id)
 GROUP BY 1, 2, 3

@@ -2,7 +2,8 @@
 -- uses: delivered
 SELECT session_id, max(t_s) + 1 AS duration_s,
        (count(*) FILTER (event = 'FAIL') > 0)::BIGINT AS had_fail,
-       coalesce(first(fail_reason ORDER BY t_s, fail_reason) FILTER (event = 'FAIL'), '') AS fail_reason,
+       coalesce(first(fail_reason ORDER BY t_s, fail_reason) FILTER (event = 'FAIL'), '')
+           AS fail_reason,
        min(t_s) FILTER (event = 'FAIL') AS first_fail_t_s,
        '' AS generated_at,
        count(*) AS rows_total,

@@ -26,7 +26,13 @@ def stream_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's current ratios, score and class."""
     stored = _catch_up(health.track_session_scores, "session_metrics", _telemetry(spark, data_dir))
     return stored.select(
-        "session_id", "rows_total", "had_fail", "first_fail_t_s", *RATIOS, "reliability_score", "risk_class"
+        "session_id",
+        "rows_total",
+        "had_fail",
+        "first_fail_t_s",
+        *RATIOS,
+        "reliability_score",
+        "risk_class",
     )
 
 

@@ -12,7 +12,8 @@ SELECT coalesce(array_to_string(names, ','), '') AS layout,
        count(*) AS file_count,
        count(DISTINCT folder) AS folder_count,
        sum(data_lines)::BIGINT AS data_lines,
-       coalesce(array_to_string([n FOR n IN standard IF n NOT IN names], ','), '') AS missing_columns,
+       coalesce(array_to_string([n FOR n IN standard IF n NOT IN names], ','), '')
+           AS missing_columns,
        coalesce(array_to_string([n FOR n IN names IF n NOT IN standard], ','), '') AS extra_columns,
        min(landed_at) AS first_seen,
        max(landed_at) AS last_seen

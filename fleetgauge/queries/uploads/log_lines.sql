@@ -3,7 +3,8 @@ WITH numbered AS (
     SELECT folder, file_path, landed_at, unnest(lines) AS line_text,
            generate_subscripts(lines, 1) AS line_no
     FROM (
-        SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS lines
+        SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n')
+                   AS lines
         FROM log_files
         WHERE file_name GLOB 'S*.csv'
     )

@@ -13,7 +13,8 @@ WITH ratios AS (
                               + 15 * link_drop_pct + 15 * overheat_pct)) AS reliability_score
     FROM etl_rebuild JOIN ratios USING (folder, session_id)
 ), placed AS (
-    SELECT *, row_number() OVER (PARTITION BY folder ORDER BY reliability_score, session_id) AS place,
+    SELECT *, row_number() OVER (PARTITION BY folder ORDER BY reliability_score, session_id)
+               AS place,
            greatest(1, round_even(0.2e0 * count(*) OVER (PARTITION BY folder), 0)) AS high,
            greatest(1, round_even(0.3e0 * count(*) OVER (PARTITION BY folder), 0)) AS medium
     FROM scored

@@ -20,7 +20,8 @@ WITH logs AS (
     GROUP BY ALL
 )
 SELECT folder,
-       CASE WHEN folder IN (SELECT folder FROM read_manifests WHERE NOT is_valid) THEN 'bad_manifest'
+       CASE WHEN folder IN (SELECT folder FROM read_manifests WHERE NOT is_valid)
+                THEN 'bad_manifest'
             WHEN logs.logs IS NULL THEN 'no_logs'
             WHEN NOT headers_ok THEN 'bad_header'
             WHEN bad > 0 THEN 'bad_lines'

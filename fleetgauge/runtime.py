@@ -18,7 +18,6 @@ from fleetgauge.sources.files import Files
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -117,4 +116,5 @@ def ship_with_tasks(module: str) -> None:
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A model's few result rows as a table. Going through Arrow needs no Python task to read it."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, r)) for r in rows], fields))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))

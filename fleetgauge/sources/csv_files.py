@@ -22,6 +22,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# On a local disk Hadoop puts a hidden checksum beside each file, which breaks once a receiver
+# edits the export. Other file systems ignore these options.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 # A series is only ever cut into several files at multiples of 2**16 seconds, about 18 hours.
 _FILE_BITS = 16
 
@@ -29,7 +36,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    rows.write.options(**_DIALECT, emptyValue="").partitionBy(*partition_by).csv(path)
+    writer = rows.write.options(**_DIALECT, **_NO_CHECKSUM_FILES, emptyValue="")
+    writer.partitionBy(*partition_by).csv(path)
 
 
 def write_series_csvs(rows: DataFrame, path: str, names: Sequence[str]) -> None:
@@ -38,7 +46,9 @@ def write_series_csvs(rows: DataFrame, path: str, names: Sequence[str]) -> None:
     A flight fits in one file. A series that lasts for days may come as several, written by
     different tasks, whose names sort in time order.
     """
-    spread = rows.repartitionByRange(*names, block_of("t_s", _FILE_BITS))
+    # The cost here is per file, so partitions must not be merged just because they hold few bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.repartitionByRange(tasks, *names, block_of("t_s", _FILE_BITS))
     write_csv(spread.sortWithinPartitions(*names, "t_s"), path, names)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,7 +59,8 @@ class Snapshot:
 
     def _merged(self, table: dict, parts: list[str]) -> DataFrame:
         """The rows of ``parts``; of a keyed table, only the one that stands for each key."""
-        schema, keys, version = StructType.fromJson(table["schema"]), table["keys"], table["version"]
+        schema = StructType.fromJson(table["schema"])
+        keys, version = table["keys"], table["version"]
         if not keys:
             return self._scan(schema, *parts)
         schema.add(_REMOVED, "boolean")
@@ -69,10 +70,12 @@ class Snapshot:
         )
         if not later:
             return base.drop(_PART_NO)
-        changes = reduce(DataFrame.unionByName, later)
-        rivals = changes.unionByName(base.join(changes, keys, "left_semi")) if version else changes
-        newest = Window.partitionBy(*keys).orderBy(*map(F.desc, [*version, _PART_NO]))
-        winners = rivals.withColumn(_PART_NO, F.row_number().over(newest)).filter(f"{_PART_NO} = 1")
+        changes = winners = reduce(DataFrame.unionByName, later)
+        if version:
+            winners = changes.unionByName(base.join(changes, keys, "left_semi"))
+        if version or len(later) > 1:
+            newest = Window.partitionBy(*keys).orderBy(*map(F.desc, [*version, _PART_NO]))
+            winners = _first_of_each(winners, newest)
         return base.join(changes, keys, "left_anti").unionByName(winners).select(*schema.names)
 
 
@@ -113,17 +116,12 @@ class Commit(Snapshot):
         greater. Keys of ``replacing`` that ``rows`` lacks leave the table.
         """
         change = rows.withColumn(_REMOVED, F.lit(None).cast("boolean"))
-        schema = rows.schema
         if replacing is not None:
             removals = replacing.select(*keys, F.lit(True).alias(_REMOVED))
-            rows_first = F.row_number().over(Window.partitionBy(*keys).orderBy(_REMOVED))
-            change = (
-                change.unionByName(removals, allowMissingColumns=True)
-                .withColumn(_PART_NO, rows_first)
-                .filter(f"{_PART_NO} = 1")
-                .drop(_PART_NO)
-            )
-        written = self._add(name, change, schema, list(keys), list(version))
+            both = change.unionByName(removals, allowMissingColumns=True)
+            rows_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(_REMOVED))
+            change = _first_of_each(both, rows_first)
+        written = self._add(name, change, rows.schema, list(keys), list(version))
         return written.filter(F.col(_REMOVED).isNull()).drop(_REMOVED)
 
     def _add(
@@ -143,7 +141,8 @@ class Commit(Snapshot):
         sizes = [files.size(f"{self.root}/{part}") for part in parts]
         for first, size in enumerate(sizes[:-1]):
             if size <= sum(sizes[first + 1 :]):
-                merged = self._merged(table, parts[first:])
+                # Removals only matter while an older part remains that they could hide.
+                merged = self._merged(table, parts[first:]) if first else self.read(name)
                 return [*parts[:first], self._write(name, merged, table["keys"])]
         return parts
 
@@ -160,7 +159,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
-        self._seen: int | None = None
+        self._seen = 0
 
     def snapshot(self) -> Snapshot:
         """The latest published state; empty if nothing was published yet."""
@@ -205,20 +204,27 @@ class Store:
         return f"{self.root}/_commits/{number:010d}.json"
 
     def _latest(self) -> dict:
-        if self._seen is None:
-            names = self._files.names_in(f"{self.root}/_commits")
-            self._seen = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        while self._files.exists(self._commit_path(self._seen + 1)):
-            self._seen += 1
+        # Commits are numbered without gaps, so doubling strides find the last without a listing.
+        stride = 1
+        while stride:
+            if self._files.exists(self._commit_path(self._seen + stride)):
+                self._seen += stride
+                stride *= 2
+            else:
+                stride //= 2
         if self._seen == 0:
             return {"outputs": {}, "progress": {}}
         return json.loads(self._files.read_text(self._commit_path(self._seen)))
 
 
+def scratch_store(spark: SparkSession, label: str) -> Store:
+    """A new, empty store in the cluster's shared folder."""
+    return Store(spark, scratch_folder(spark, label))
+
+
 def _new_part(name: str) -> str:
     return f"{name}/version-{uuid.uuid4().hex}"
 
 
-def scratch_store(spark: SparkSession, label: str) -> Store:
-    """A new, empty store in the cluster's shared folder."""
-    return Store(spark, scratch_folder(spark, label))
+def _first_of_each(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    return rows.withColumn("_place", F.row_number().over(order)).filter("_place = 1").drop("_place")

@@ -40,7 +40,11 @@ def raise_failure_alerts(
             (earliest["t_s"] < first_heard["t_s"]).alias("backdated"),
         )
     )
-    return start(alerts, store, lambda rows, commit: commit.upsert("alerts", rows, ["session_id"]), every)
+
+    def apply(changed: DataFrame, commit: Commit) -> None:
+        commit.upsert("alerts", changed, ["session_id"])
+
+    return start(alerts, store, apply, every)
 
 
 def attach_failure_context(
@@ -67,7 +71,9 @@ def attach_failure_context(
         commit.upsert("failure_context", _context(touched, seconds, span), ["report_id"])
 
     timed_reports = reports.filter(F.col("fail_t").isNotNull()).select(*_REPORT)
-    return start(telemetry.unionByName(timed_reports, allowMissingColumns=True), store, apply, every)
+    return start(
+        telemetry.unionByName(timed_reports, allowMissingColumns=True), store, apply, every
+    )
 
 
 def _second_summaries(telemetry: DataFrame) -> DataFrame:
@@ -89,7 +95,9 @@ def _worst_per(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _context(reports: DataFrame, seconds: DataFrame, span: int) -> DataFrame:
     """Reports of the same second share one context, which is worked out once."""
     moment = ["session_id", "fail_t"]
-    nearby = rows_around(seconds, reports.select(*moment).distinct(), "fail_t", before=span, after=span)
+    nearby = rows_around(
+        seconds, reports.select(*moment).distinct(), "fail_t", before=span, after=span
+    )
     figures = {
         "seconds_seen": F.count("*"),
         "warn_seconds": F.count_if("warned"),

@@ -19,7 +19,9 @@ def track_session_scores(
     """Keep ``session_metrics`` current: each batch upserts the sessions that it changes,
     including those whose class moved only because the fleet did.
     """
-    return start(telemetry, store, lambda batch, commit: add_to_metrics(batch, commit, scoring), every)
+    return start(
+        telemetry, store, lambda batch, commit: add_to_metrics(batch, commit, scoring), every
+    )
 
 
 def track_fleet_health(
@@ -43,24 +45,12 @@ def track_fleet_health(
     arrival = to_micros(F.col("received_at"))
     time = F.coalesce(F.col("start_us") + F.col("t_s") * float(MICROS_PER_SECOND), arrival)
     too_late = arrival - time > max_delay_s * MICROS_PER_SECOND
-    last_window = F.col("slide_no")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         timed = attach_per_session(batch, starts)
         commit.append("too_late", timed.filter(too_late).select(*batch.columns))
-        activity = (
-            timed.filter(~too_late)
-            .groupBy(F.floor(time / slide).alias("slide_no"), "session_id")
-            .agg(
-                F.count("*").alias("rows_total"),
-                F.count_if(is_warning()).alias("warn_rows"),
-                F.bool_or(is_failure()).alias("failing"),
-            )
-            .withColumn(
-                "window_no", F.explode(F.sequence(last_window - (slides_per_window - 1), last_window))
-            )
-            .sortWithinPartitions("window_no")
-        )
+        counted = timed.filter(~too_late).withColumn("slide_no", F.floor(time / slide))
+        activity = _session_activity(counted, slides_per_window)
         earlier = commit.read("session_activity") if "session_activity" in commit else None
         activity = commit.append("session_activity", activity)
         if earlier is not None:
@@ -70,6 +60,21 @@ def track_fleet_health(
     return start(telemetry, store, apply, every)
 
 
+def _session_activity(rows: DataFrame, slides_per_window: int) -> DataFrame:
+    """Counts per session and slide, repeated for each window that the slide belongs to."""
+    windows = F.sequence(F.col("slide_no") - (slides_per_window - 1), F.col("slide_no"))
+    return (
+        rows.groupBy("slide_no", "session_id")
+        .agg(
+            F.count("*").alias("rows_total"),
+            F.count_if(is_warning()).alias("warn_rows"),
+            F.bool_or(is_failure()).alias("failing"),
+        )
+        .withColumn("window_no", F.explode(windows))
+        .sortWithinPartitions("window_no")
+    )
+
+
 def _of_same_windows(earlier: DataFrame, activity: DataFrame) -> DataFrame:
     """Earlier activity in the touched windows. The range lets the scan skip older history."""
     first, last = activity.agg(F.min("window_no"), F.max("window_no")).first()

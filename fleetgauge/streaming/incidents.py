@@ -37,8 +37,9 @@ def track_warning_bursts(
         spans = warned.select(
             "session_id", F.col("t_s").alias("start"), F.col("t_s").alias("end"), *merge
         )
-        pieces = _bursts_near(commit.read("bursts"), warned, max_gap_s) if "bursts" in commit else None
-        if pieces is not None:
+        pieces = None
+        if "bursts" in commit:
+            pieces = _bursts_near(commit.read("bursts"), warned, max_gap_s)
             renamed = pieces.withColumnsRenamed({"start_s": "start", "end_s": "end"})
             spans = spans.unionByName(renamed.select(*spans.columns))
         bursts = (
@@ -71,17 +72,7 @@ def track_signal_loss(
         if "silences" in commit:
             reopened = _silences_reached(commit.read("silences"), heard)
             spans = heard.unionByName(_as_runs(reopened)).unionByName(commit.read("in_contact"))
-        runs = materialize(
-            with_running_extremes(
-                merge_spans(
-                    spans, ["session_id"], patience, {"last_t_s": F.max("last_t_s")}, _ARRIVAL_BLOCK_BITS
-                ),
-                "start",
-                greatest_so_far={"reached_t_s": "last_t_s"},
-                least_after={"next_start": "start"},
-                bits=_ARRIVAL_BLOCK_BITS,
-            ).withColumn("last_t_s", F.col("reached_t_s"))
-        )
+        runs = materialize(_contact_runs(spans, patience))
         silent = F.col("next_start").isNotNull() | (F.col("end") + patience < F.lit(clock))
         keys = ["session_id", "silent_from"]
         commit.upsert("silences", _as_silences(runs.filter(silent)), keys, replacing=reopened)
@@ -96,8 +87,9 @@ def _counted_once(warnings: DataFrame, commit: Commit) -> DataFrame:
     seconds = warnings.distinct().groupBy(*SECOND).agg(F.collect_set("event").alias("events"))
     if "warned_seconds" not in commit:
         return seconds.withColumn("warn_seconds", F.lit(1))
-    known = of_sessions(commit.read("warned_seconds"), warnings).withColumn("warn_seconds", F.lit(0))
-    return seconds.join(known, SECOND, "left").fillna(1, "warn_seconds")
+    known = of_sessions(commit.read("warned_seconds"), warnings)
+    counted = known.withColumn("warn_seconds", F.lit(0))
+    return seconds.join(counted, SECOND, "left").fillna(1, "warn_seconds")
 
 
 def _bursts_near(bursts: DataFrame, warned: DataFrame, max_gap_s: int) -> DataFrame:
@@ -118,6 +110,19 @@ def _contacts(telemetry: DataFrame, patience: int) -> DataFrame:
     return spans.drop("slot")
 
 
+def _contact_runs(spans: DataFrame, patience: int) -> DataFrame:
+    """Unbroken runs of contact, each with the next one's start and the greatest ``t_s`` so far."""
+    merge = {"last_t_s": F.max("last_t_s")}
+    runs = merge_spans(spans, ["session_id"], patience, merge, _ARRIVAL_BLOCK_BITS)
+    return with_running_extremes(
+        runs.withColumnRenamed("last_t_s", "own_t_s"),
+        "start",
+        greatest_so_far={"last_t_s": "own_t_s"},
+        least_after={"next_start": "start"},
+        bits=_ARRIVAL_BLOCK_BITS,
+    )
+
+
 def _silences_reached(silences: DataFrame, heard: DataFrame) -> DataFrame:
     """The silences that had not ended before their session's earliest new contact."""
     earliest = heard.groupBy("session_id").agg(from_micros(F.min("start")).alias("heard_at"))

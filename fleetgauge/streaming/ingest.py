@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.config import SENSORS
 from fleetgauge.functions.events import is_failure
 from fleetgauge.operators.deliveries import SECOND, unique_seconds
-from fleetgauge.operators.raw_logs import bad_lines, good_rows, parse_lines, session_logs, union_logs
+from fleetgauge.operators.raw_logs import (
+    bad_lines,
+    good_rows,
+    parse_lines,
+    session_logs,
+    union_logs,
+)
 from fleetgauge.runtime import stage
 from fleetgauge.sources.raw_folders import on_all_cores
 from fleetgauge.sources.store import Commit, Store
@@ -29,7 +35,9 @@ def ingest_raw_logs(log_files: DataFrame, store: Store, every: str | None = None
     return start(session_logs(log_files), store, apply, every)
 
 
-def upsert_telemetry(telemetry: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def upsert_telemetry(
+    telemetry: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep the stored ``telemetry`` at the last received row of each session and second.
 
     Arrival time is the row's version, so a batch is written without reading the table, and an

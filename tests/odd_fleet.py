@@ -15,7 +15,9 @@ from tests.support import HEADER, second, upload
 IDS = ["S9", "S10", "S1000", "S999", "s9", "S 1", "S,2", 'S"3', "S/4", "S%35", "S=6+", "#7", "007"]
 IDS += ["S_telemetry_window_1_2", "Sé", "S\uff21", "S\U0001f681", " S8 ", "S[*]", "null"]
 
-EVENTS = ["WARN_LINK", "WARN_TEMP", "WARN_BATTERY", "WARN_GPS", "WARN", "WARN,A", "warn", "FAILSAFE"]
+EVENTS = [
+    "WARN_LINK", "WARN_TEMP", "WARN_BATTERY", "WARN_GPS", "WARN", "WARN,A", "warn", "FAILSAFE"
+]
 EVENTS += ["fail", "OK ", "", None, "PRÜFUNG"]
 
 REASONS = [*KNOWN_REASONS, None, "", " ", "\t\u00a0\u2003", " link_drop", "Overheat", "fêlée ⚠"]
@@ -88,7 +90,9 @@ def _flight(rng: random.Random, name: str, start: datetime) -> list[dict]:
             label = rng.choice(["OK"] * 9 + EVENTS)
         for delay in {rng.random(), *rng.sample([30, 61, 3600, 9e6], rng.choice([0] * 9 + [1, 2]))}:
             values = {
-                sensor: rng.choice(ODD_VALUES) if rng.random() < 0.06 else round(level + rng.gauss(0, 0.03), 2)
+                sensor: rng.choice(ODD_VALUES) if rng.random() < 0.06 else round(
+                    level + rng.gauss(0, 0.03), 2
+                )
                 for sensor, level in levels.items()
             }
             if name == "S007" and 1020 <= t < 2060:
@@ -99,7 +103,9 @@ def _flight(rng: random.Random, name: str, start: datetime) -> list[dict]:
                     name,
                     t,
                     "FAIL" if failed else label if rng.random() < 0.95 else rng.choice(EVENTS),
-                    fail_reason=rng.choice([reason, reason, rng.choice(REASONS)] if failed else ["", None]),
+                    fail_reason=rng.choice(
+                        [reason, reason, rng.choice(REASONS)] if failed else ["", None]
+                    ),
                     received_at=start + timedelta(seconds=t + delay),
                     **values | ({dead: None} if dead else {}),
                 )
@@ -111,7 +117,9 @@ def _reports(rng: random.Random, moments: list[tuple]) -> list[tuple]:
     reports = []
     for number, (name, t) in enumerate(rng.sample(moments, 16) * 2):
         fail_t = rng.choice([t, t, t + 70, None, FAR])
-        reports += rng.choice([1, 1, 3]) * [(number, name, fail_t, rng.choice(REASONS), datetime(2025, 1, 1))]
+        reports += rng.choice([1, 1, 3]) * [
+            (number, name, fail_t, rng.choice(REASONS), datetime(2025, 1, 1))
+        ]
     return reports
 
 
@@ -119,7 +127,8 @@ def _offset(rng: random.Random, number: int, name: str, t: int) -> tuple:
     start = rng.choice([t] * 12 + [None, -(2**63)])
     end = rng.choice([t + rng.randint(1, 150)] * 12 + [t, t - 5, t + 100_000, None, 2**63 - 1])
     delta = rng.choice([rng.randint(-32, 32) / 64] * 12 + [None, math.nan, math.inf, 40.0])
-    return number, name, rng.choice([*SENSORS, "link_q", "link_q", "LINK_Q", None]), start, end, delta
+    sensor = rng.choice([*SENSORS, "link_q", "link_q", "LINK_Q", None])
+    return number, name, sensor, start, end, delta
 
 
 def _request(rng: random.Random, number: int, name: str, t: int) -> tuple:
@@ -130,22 +139,40 @@ def _request(rng: random.Random, number: int, name: str, t: int) -> tuple:
 
 def _uploads(rng: random.Random, moments: list[tuple]) -> tuple[list[dict], list[tuple]]:
     def log(name: str, times: list) -> str:
-        lines = (f"{name},{t},{rng.choice([16, 12.5])},18,30,55,0.9,{rng.choice(ends)}" for t in times)
+        lines = (
+            f"{name},{t},{rng.choice([16, 12.5])},18,30,55,0.9,{rng.choice(ends)}" for t in times
+        )
         return "\n".join([HEADER, *lines]) + "\n"
 
     ends = ["OK,", "OK", "WARN_LINK,", "FAIL,overheat", 'FAIL,"a, ""b"""', ", \t", '"",""']
     known = sorted({t for name, t in moments if name == "S007"})[:30]
-    junk = ["ERR", "NaN", "inf", "1e999", '"15,7"', "98.6F", "1d", "0x1p3", " 7 ", "\t7", "+.5", "5.", "1E1"]
+    junk = [
+        "ERR",
+        "NaN",
+        "inf",
+        "1e999",
+        '"15,7"',
+        "98.6F",
+        "1d",
+        "0x1p3",
+        " 7 ",
+        "\t7",
+        "+.5",
+        "5.",
+        "1E1",
+    ]
     texts = {
         "plain/S1.csv": log("S1", range(9)),
-        "plain/S1_b.csv": log("S1", [9.9, "1.1e1", -1.5, " 14 ", "+15"]) + log("S2", [0])[len(HEADER) :],
+        "plain/S1_b.csv": log("S1", [9.9, "1.1e1", -1.5, " 14 ", "+15"])
+        + log("S2", [0]).removeprefix(HEADER),
         "plain/S007.csv": log("S007", [*known, 10**9]),
         "plain/S3.csv": HEADER,
         "plain/s4.csv": "no log",
         "plain/S5.CSV": "no log",
         "again/S007.csv": "\ufeff\r\n\r\n" + log("S007", known[10:]).replace("\n", "\r\n\r\n"),
         "tie/S007.csv": log("S007", known[20:]),
-        "mixed/S1.csv": 'z,"t_s",a b,link_q,event,session_id,temp_c,current_a,voltage_v,cpu_load_pct,"a,é"\n'
+        "mixed/S1.csv": 'z,"t_s",a b,link_q,event,session_id,temp_c,current_a,voltage_v,'
+        + 'cpu_load_pct,"a,é"\n'
         + "".join(f'{n},{n},,{v},OK,"S,1",{v},{v},{v},{v},"x;""y"""\n' for n, v in enumerate(junk))
         + ",99,,1,,S1",
         "faulty/S1.csv": log("S1", [0, "", "00:41", "1e19", "-1e30", "NaN", "1e-400", '"2"'])
@@ -160,9 +187,14 @@ def _uploads(rng: random.Random, moments: list[tuple]) -> tuple[list[dict], list
     }
     texts |= {f"many/S{n}.csv": log(f"S{n}", range(n % 4 + 1)) for n in range(15)}
     entries = [{"session_id": "S1", "duration_s": 16, "file": "a"}, {"session_id": "S1"}, None, {}]
-    entries += [{"session_id": "S2", "duration_s": 7, "x": [1]}, {"session_id": "lost", "Duration_s": 1}]
+    entries += [
+        {"session_id": "S2", "duration_s": 7, "x": [1]}, {"session_id": "lost", "Duration_s": 1}
+    ]
     manifests = [
-        ("plain", json.dumps({"crew": {}, "generated_at": " 1 May, é ", "sessions": entries}, indent=2)),
+        (
+            "plain",
+            json.dumps({"crew": {}, "generated_at": " 1 May, é ", "sessions": entries}, indent=2),
+        ),
         ("again", '\n {"generated_at": null, "sessions": []}\n'),
         ("faulty", '{"Generated_At": "x", "sessions": null}'),
         ("broken", '{"generated_at": "x", "sessions": [{"session_id": "S1"}'),
@@ -174,5 +206,8 @@ def _uploads(rng: random.Random, moments: list[tuple]) -> tuple[list[dict], list
         ("blank", ""),
     ]
     landed = {"plain": datetime(2024, 1, 1)}
-    files = [upload(path, text, landed.get(path[:5], datetime(2024, 2, 1))) for path, text in texts.items()]
+    files = [
+        upload(path, text, landed.get(path[:5], datetime(2024, 2, 1)))
+        for path, text in texts.items()
+    ]
     return files, manifests

@@ -78,7 +78,8 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return pa.table(connection.sql(sql).arrow())
 
 

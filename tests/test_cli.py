@@ -20,7 +20,8 @@ def run(spark, capsys):
 def test_from_a_raw_folder_to_the_dashboard(run, store, odd_data, tmp_path):
     raw = write_raw_folder(tmp_path / "raw")
     assert "rows=18, sessions=8, refused_folders=0" in run("load", raw, store.root)
-    assert Path(run("score", store.root, store.root, "--scoring", '{"weights": {"fail": 50}}').strip()).is_dir()
+    exported = run("score", store.root, store.root, "--scoring", '{"weights": {"fail": 50}}')
+    assert Path(exported.strip()).is_dir()
     assert "MEDIUM: 50.000" in run("report", store.root)
     assert "MEDIUM: 40.000" in run("run", raw, store.root)
     assert "0.625" in run("dashboard", store.root, odd_data, store.root)
@@ -37,7 +38,15 @@ def test_jobs_on_a_data_folder(run, store, test_data, tmp_path):
     run("export-windows", store.root, data, store.root)
     run("publish", store.root, store.root)
     run("stream", "health", data, store.root)
-    written = {"set_aside", "quarantine", "session_metrics", "corrected_telemetry", "window_exports", "raw_folder", "health_windows"}
+    written = {
+        "set_aside",
+        "quarantine",
+        "session_metrics",
+        "corrected_telemetry",
+        "window_exports",
+        "raw_folder",
+        "health_windows",
+    }
     assert written <= store.snapshot().outputs.keys()
     run("query", "fleet_kpis", data, "--out", tmp_path / "kpis")
     assert store.spark.read.parquet(str(tmp_path / "kpis")).count() == 1

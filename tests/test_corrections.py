@@ -8,17 +8,25 @@ from tests.support import START, rows_of, second, table, telemetry
 
 
 def test_heat_outranks_link_outranks_battery(spark):
-    readings = [{}, {"voltage_v": 13.0}, {"voltage_v": 13.0, "link_q": 0.4}, {"link_q": 0.4, "temp_c": 90.0}]
+    readings = [
+        {}, {"voltage_v": 13.0}, {"voltage_v": 13.0, "link_q": 0.4}, {"link_q": 0.4, "temp_c": 90.0}
+    ]
     readings += [{"voltage_v": 13.2, "link_q": 0.45, "temp_c": float("nan")}]
-    rows = telemetry(spark, [second("S1", t, "FAIL", **values) for t, values in enumerate(readings)])
+    rows = telemetry(
+        spark, [second("S1", t, "FAIL", **values) for t, values in enumerate(readings)]
+    )
     events = [event for _, event in rows_of(corrections.tag_events(rows), "t_s", "event")]
     assert events == ["OK", "WARN_BATTERY", "WARN_LINK", "WARN_TEMP", "OK"]
 
 
-@pytest.mark.parametrize("bounds, expected", [(None, [1, 0.5, 0, 0.25, 1]), ((-1, 0.9), [0.9, 0.5, -0.25, 0.25, 0.9])])
+@pytest.mark.parametrize(
+    "bounds, expected", [(None, [1, 0.5, 0, 0.25, 1]), ((-1, 0.9), [0.9, 0.5, -0.25, 0.25, 0.9])]
+)
 def test_overlapping_offsets_add_up_and_are_clipped_once(spark, bounds, expected):
     rows = telemetry(spark, [second("S1", t, link_q=1.0) for t in range(5)])
-    offsets = table(spark, "sensor_offsets", [(1, "S1", "link_q", 1, 3, -0.5), (2, "S1", "link_q", 2, 4, -0.75)])
+    offsets = table(
+        spark, "sensor_offsets", [(1, "S1", "link_q", 1, 3, -0.5), (2, "S1", "link_q", 2, 4, -0.75)]
+    )
     corrected = corrections.apply_interval_offsets(rows, offsets, "link_q", bounds)
     assert [value for _, value in rows_of(corrected, "t_s", "link_q")] == expected
 
@@ -27,15 +35,21 @@ def test_the_earliest_report_latches(spark):
     rows = telemetry(spark, [second("S1", t, "WARN_LINK", fail_reason="old") for t in (1, 3)])
     reports = [(3, "S1", 2, "b", START), (2, "S1", 2, "c", START), (1, "S1", 3, "a", START)]
     latched = corrections.latch_failures(rows, table(spark, "failure_reports", reports))
-    assert rows_of(latched, "t_s", "event", "fail_reason") == [(1, "WARN_LINK", ""), (3, "FAIL", "c")]
+    assert rows_of(latched, "t_s", "event", "fail_reason") == [
+        (1, "WARN_LINK", ""), (3, "FAIL", "c")
+    ]
 
 
 def test_focus_windows_stay_inside_the_session(spark):
     cases = {"a": (599, 300), "b": (599, 20), "c": (599, 590), "d": (599, None), "e": (99, None)}
     rows = [second(name, t) for name, (last, _) in cases.items() for t in (0, last)]
     rows += [second(name, fail_t, "FAIL") for name, (_, fail_t) in cases.items() if fail_t]
-    windows = rows_of(drilldown.focus_windows(telemetry(spark, rows)), "session_id", "win_start", "win_end")
-    assert windows == [("a", 240, 360), ("b", 0, 80), ("c", 530, 599), ("d", 479, 599), ("e", 0, 99)]
+    windows = rows_of(
+        drilldown.focus_windows(telemetry(spark, rows)), "session_id", "win_start", "win_end"
+    )
+    assert windows == [
+        ("a", 240, 360), ("b", 0, 80), ("c", 530, 599), ("d", 479, 599), ("e", 0, 99)
+    ]
     with pytest.raises(ValueError, match="span"):
         drilldown.focus_windows(telemetry(spark, rows), span=-1)
 

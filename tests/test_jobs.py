@@ -17,7 +17,15 @@ from fleetgauge.sources.raw_folders import RawFolders, read_uploads, scan_raw_fo
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import DataFolder, read_telemetry
 from tests.small_fleet import write_raw_folder
-from tests.support import HEADER, assert_same_rows, rows_of, run_sql, second, table, write_data_folder
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    second,
+    table,
+    write_data_folder,
+)
 
 SQL = sql_definitions()
 
@@ -32,9 +40,13 @@ def csv_rows(folder: Path) -> list[dict]:
 
 
 def test_loading_reports_refusals_keeps_extra_columns_and_can_be_repeated(spark, store, odd_data):
-    verdicts = run_sql(odd_data, f"SELECT * FROM ({SQL['validate_raw_folders']}) WHERE status <> 'ok'")
+    verdicts = run_sql(
+        odd_data, f"SELECT * FROM ({SQL['validate_raw_folders']}) WHERE status <> 'ok'"
+    )
     sessions = run_sql(odd_data, SQL["etl_rebuild"])
-    expected = etl.LoadReport(sum(sessions["rows_loaded"].to_pylist()), len(sessions), len(verdicts))
+    expected = etl.LoadReport(
+        sum(sessions["rows_loaded"].to_pylist()), len(sessions), len(verdicts)
+    )
     for _ in range(2):
         assert etl.run_etl(read_uploads(spark, odd_data), store) == expected
     assert_same_rows(store.read("sessions"), sessions)
@@ -51,7 +63,11 @@ def test_pipeline_resumes_and_redoes_only_what_is_out_of_date(spark, store, tmp_
         before = store.snapshot().outputs
         pipeline.run_pipeline(scan_raw_folders(spark, str(folder.parent)), store, **options)
         after = store.snapshot().outputs
-        return [name for name in ("telemetry", "metrics_csv", "report") if before.get(name) != after[name]]
+        return [
+            name
+            for name in ("telemetry", "metrics_csv", "report")
+            if before.get(name) != after[name]
+        ]
 
     def stop_after_writing(*arguments):
         metrics.export_metrics(*arguments)
@@ -68,7 +84,9 @@ def test_pipeline_resumes_and_redoes_only_what_is_out_of_date(spark, store, tmp_
     assert run() == ["telemetry", "metrics_csv", "report"]
 
     exported = csv_rows(Path(store.location("metrics_csv")))
-    assert len(exported) == 9 and {row["generated_at"] for row in exported} == {"2024-05-01T10:00:00"}
+    assert len(exported) == 9 and {
+        row["generated_at"] for row in exported
+    } == {"2024-05-01T10:00:00"}
     report = "".join(path.read_text() for path in Path(store.location("report")).glob("*.txt"))
     assert report.startswith("== monday ==\nFleet\n  sessions: 9\n")
 
@@ -87,7 +105,10 @@ def test_jobs_refuse_to_run_on_missing_input(spark, store, odd_data, tmp_path):
 def test_dashboard_replaces_every_panel(spark, store, odd_data):
     source = DataFolder(spark, odd_data)
     metrics.run_metrics(source, store)
-    for filters in (table(spark, "cohort_filters", [("old", None, None, None, False)]), source.read("cohort_filters")):
+    for filters in (
+        table(spark, "cohort_filters", [("old", None, None, None, False)]),
+        source.read("cohort_filters"),
+    ):
         dashboard.refresh_dashboard(source, store, filters, store)
     for name in ["filter_options", *(panel.__name__ for panel in dashboard.COHORT_PANELS)]:
         assert_same_rows(store.read(name), run_sql(odd_data, SQL[name]))
@@ -107,9 +128,12 @@ def test_refreshes_count_each_row_once_however_they_are_split(spark, store, odd_
     delivered = read_telemetry(spark, odd_data)
     for cutoff in ("2020-01-01", "2024-11-03 01:07:00", "2025-01-01", "2024-12-01", None):
         refresh.refresh_metrics(delivered, store, cutoff)
-    assert set(rows_of(refresh.refresh_metrics(delivered, store), "rows_added", "outcome")) == {(0, "unchanged")}
+    repeated = refresh.refresh_metrics(delivered, store)
+    assert set(rows_of(repeated, "rows_added", "outcome")) == {(0, "unchanged")}
     expected = run_sql(odd_data, SQL["metrics_export"])
-    expected = expected.drop_columns(["generated_at", "risk_threshold_high", "risk_threshold_medium"])
+    expected = expected.drop_columns(
+        ["generated_at", "risk_threshold_high", "risk_threshold_medium"]
+    )
     assert_same_rows(store.read(refresh.METRICS_TABLE).select(*expected.column_names), expected)
     with pytest.raises(ValueError, match="use a new store"):
         refresh.refresh_metrics(delivered, store, scoring=Scoring(fractions=RiskFractions(0.1)))
@@ -136,18 +160,25 @@ def test_uploads_can_be_merged_again_and_out_of_order(spark, store, odd_data):
     expected = run_sql(odd_data, SQL["telemetry_upsert"]).drop_columns("outcome")
     assert_same_rows(merged.select(*expected.column_names), expected)
     summary = f"""SELECT session_id, max(t_s) + 1 AS duration_s, count(*) AS rows_kept,
-        min(t_s) FILTER (event = 'FAIL') AS first_fail_t_s FROM ({SQL["telemetry_upsert"]}) GROUP BY 1"""
+        min(t_s) FILTER (event = 'FAIL') AS first_fail_t_s
+        FROM ({SQL["telemetry_upsert"]}) GROUP BY 1"""
     expected = run_sql(odd_data, summary)
     assert_same_rows(store.read("sessions").select(*expected.column_names), expected)
 
 
-def test_equal_requests_get_ordered_exports_of_their_own_and_reruns_replace_them(spark, store, odd_data):
+def test_equal_requests_get_ordered_exports_of_their_own_and_reruns_replace_them(
+    spark, store, odd_data
+):
     def export(*requests: tuple) -> list[Path]:
-        exports.export_windows(DataFolder(spark, odd_data), table(spark, "window_requests", list(requests)), store)
+        exports.export_windows(
+            DataFolder(spark, odd_data), table(spark, "window_requests", list(requests)), store
+        )
         return sorted(Path(store.location("window_exports")).glob("*/*"))
 
     first, twin = export((1, "S007", 1000, 3100, False), (2, "S007", 1000, 3100, False))
-    assert first.parent == twin.parent and first.parent.name.endswith("=S007_telemetry_window_1000_3100")
+    assert first.parent == twin.parent and first.parent.name.endswith(
+        "=S007_telemetry_window_1000_3100"
+    )
     times = [int(row["t_s"]) for row in csv_rows(first)]
     assert times == sorted(times) and len(times) == len(csv_rows(twin))
     assert list(csv_rows(first)[0]) == column_names(WINDOW_EXPORT)
@@ -158,16 +189,27 @@ def test_focus_span_and_hiding_are_parameters(spark, store, tmp_path):
     rows = [second("S1", t, "FAIL" if t == 5 else "OK") for t in range(10)]
     source = DataFolder(spark, write_data_folder(tmp_path / "data", {"telemetry": rows}))
     shown = exports.export_focus_windows(source, store, span=1, important_only=False)
-    assert rows_of(shown, "export_name", "t_s") == [("S1_telemetry_window_4_6", t) for t in (4, 5, 6)]
+    assert rows_of(shown, "export_name", "t_s") == [
+        ("S1_telemetry_window_4_6", t) for t in (4, 5, 6)
+    ]
     assert rows_of(exports.export_focus_windows(source, store), "t_s") == [(5,)]
 
 
 def test_published_logs_give_back_every_kept_row(spark, like_a_cluster, store, odd_data):
     entries = exports.publish_raw_folder(DataFolder(spark, odd_data), store, "noon")
-    expected = run_sql(odd_data, SQL["store_rebuild"]).select(["session_id", "duration_s", "rows_kept"])
-    assert_same_rows(entries.select("session_id", "duration_s", F.col("rows_written").alias("rows_kept")), expected)
+    expected = run_sql(odd_data, SQL["store_rebuild"]).select(
+        ["session_id", "duration_s", "rows_kept"]
+    )
+    assert_same_rows(
+        entries.select("session_id", "duration_s", F.col("rows_written").alias("rows_kept")),
+        expected,
+    )
     folder = Path(store.location("raw_folder"))
-    (document,) = (json.loads(path.read_text()) for path in folder.glob("manifest.json/*.json") if path.stat().st_size)
+    (document,) = (
+        json.loads(path.read_text())
+        for path in folder.glob("manifest.json/*.json")
+        if path.stat().st_size
+    )
     assert document["generated_at"] == "noon" and len(document["sessions"]) == len(expected)
     for entry in document["sessions"]:
         rows = csv_rows(folder / entry["file"])
@@ -175,13 +217,18 @@ def test_published_logs_give_back_every_kept_row(spark, like_a_cluster, store, o
         assert times == sorted(times) and len(rows) == entry["rows_written"]
         assert tuple(rows[0]) == LOG_COLUMNS and rows[0]["session_id"] == entry["session_id"]
     kept = unique_seconds(read_telemetry(spark, odd_data)).replace("", None, "event")
-    assert_same_rows(exports.read_session_csvs(spark, f"{folder}/logs").drop("file"), kept.drop("received_at"), 0)
+    assert_same_rows(
+        exports.read_session_csvs(spark, f"{folder}/logs").drop("file"), kept.drop("received_at"), 0
+    )
 
 
 def test_a_published_folder_can_be_loaded_again(spark, store, tmp_path):
     etl.run_etl(scan_raw_folders(spark, str(write_raw_folder(tmp_path / "raw"))), store)
     stamp, receiver = datetime(2026, 1, 1).isoformat(), Store(spark, str(tmp_path / "receiver"))
     exports.publish_raw_folder(store, store, stamp, entries_per_document=3)
-    assert etl.run_etl(scan_raw_folders(spark, store.location("raw_folder")), receiver) == etl.LoadReport(18, 8, 0)
-    assert_same_rows(receiver.read("telemetry").drop("extras"), store.read("telemetry").drop("extras"), 0)
+    published = scan_raw_folders(spark, store.location("raw_folder"))
+    assert etl.run_etl(published, receiver) == etl.LoadReport(18, 8, 0)
+    assert_same_rows(
+        receiver.read("telemetry").drop("extras"), store.read("telemetry").drop("extras"), 0
+    )
     assert set(rows_of(receiver.read("sessions"), "folder", "generated_at")) == {(".", stamp)}

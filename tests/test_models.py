@@ -9,12 +9,28 @@ import pandas as pd
 import pytest
 
 from fleetgauge.config import KNOWN_REASONS, SENSORS, VALID_RANGES
-from fleetgauge.models import baselines, change_points, markov, neighbours, profiles, sensor_fits, weibull
+from fleetgauge.models import (
+    baselines,
+    change_points,
+    markov,
+    neighbours,
+    profiles,
+    sensor_fits,
+    weibull,
+)
 from fleetgauge.models.score_weights import learned_score_weights
 from fleetgauge.queries import estimates
 from fleetgauge.queries.catalog import sql_definitions
 from fleetgauge.schemas import RATIOS
-from tests.support import assert_same_rows, delivered_rows, latest_rows, rows_of, run_sql, second, telemetry
+from tests.support import (
+    assert_same_rows,
+    delivered_rows,
+    latest_rows,
+    rows_of,
+    run_sql,
+    second,
+    telemetry,
+)
 
 SQL = sql_definitions()
 
@@ -31,7 +47,9 @@ def metrics_of(data_dir: str) -> pd.DataFrame:
 
 
 def test_battery_fit_is_ordinary_least_squares(spark, data_dir):
-    rows = latest_rows(data_dir).query("event != 'FAIL' and 12 <= voltage_v <= 16.8 and 5 <= current_a <= 35")
+    rows = latest_rows(data_dir).query(
+        "event != 'FAIL' and 12 <= voltage_v <= 16.8 and 5 <= current_a <= 35"
+    )
     expected = []
     for session_id, flight in rows.groupby("session_id"):
         if len(flight) >= 30:
@@ -44,7 +62,9 @@ def test_battery_fit_is_ordinary_least_squares(spark, data_dir):
 
 
 def test_battery_fit_is_exact_on_a_plane_and_null_where_undetermined(spark):
-    currents = {"plane": lambda t: 10.0 + t % 7, "steady": lambda t: 20.1, "ramp": lambda t: 5 + t / 2}
+    currents = {
+        "plane": lambda t: 10.0 + t % 7, "steady": lambda t: 20.1, "ramp": lambda t: 5 + t / 2
+    }
     rows = [
         second(name, t, current_a=current(t), voltage_v=16 - 0.01 * t - 0.02 * (current(t) - 18))
         for name, current in currents.items()
@@ -71,7 +91,9 @@ def test_baselines_match_sigma_clipping(spark, data_dir):
 @pytest.mark.parametrize("max_clips", [2, 100])
 def test_baselines_survive_huge_outliers_and_dead_sensors(spark, max_clips):
     temps = [30 + t % 5 / 100 for t in range(60)] + [1e3, 1e7, 1e15, 1e30]
-    rows = [second("S1", t, temp_c=temp, link_q=None, voltage_v=16.1) for t, temp in enumerate(temps)]
+    rows = [
+        second("S1", t, temp_c=temp, link_q=None, voltage_v=16.1) for t, temp in enumerate(temps)
+    ]
     found = baselines.clipped_sensor_baselines(telemetry(spark, rows), max_clips=max_clips)
     bands = {sensor: tuple(band) for sensor, *band in found.collect()}
     assert "link_q" not in bands
@@ -85,17 +107,20 @@ def weibull_by_bisection(lives: np.ndarray, failed: np.ndarray) -> tuple:
     ratio, low, high = lives / lives.max(), 1e-3, 1e9
     for _ in range(200):
         shape = math.sqrt(low * high)
-        slope = np.average(np.log(ratio), weights=ratio**shape) - 1 / shape - np.log(ratio[failed]).mean()
+        weighted_mean = np.average(np.log(ratio), weights=ratio**shape)
+        slope = weighted_mean - 1 / shape - np.log(ratio[failed]).mean()
         low, high = (shape, high) if slope < 0 else (low, shape)
     return shape, lives.max() * ((ratio**shape).sum() / failed.sum()) ** (1 / shape)
 
 
 def test_weibull_fit_maximises_the_likelihood(spark, data_dir):
     sessions = metrics_of(data_dir)
-    sessions = sessions.assign(life=(sessions.first_fail_t_s + 1).fillna(sessions.duration_s)).query("life >= 1")
+    sessions["life"] = (sessions.first_fail_t_s + 1).fillna(sessions.duration_s)
+    sessions = sessions.query("life >= 1")
     expected = []
     for cause in [*KNOWN_REASONS, "ALL"]:
-        failed = ((sessions.had_fail == 1) & ((sessions.fail_reason == cause) | (cause == "ALL"))).to_numpy()
+        has_cause = (sessions.fail_reason == cause) | (cause == "ALL")
+        failed = ((sessions.had_fail == 1) & has_cause).to_numpy()
         fit = weibull_by_bisection(sessions.life.to_numpy(), failed)
         expected.append((cause, failed.sum(), (~failed).sum(), *fit))
     assert rows_of(estimates.weibull_life_fit(spark, data_dir)) == close_to(expected)
@@ -111,7 +136,9 @@ def test_weibull_fit_reaches_a_very_steep_shape(spark):
 def test_clusters_match_k_means(spark, data_dir):
     sessions = metrics_of(data_dir)
     points = sessions[["had_fail", *RATIOS]].to_numpy()
-    names, centres = list(profiles.STARTING_CENTRES), np.array([*profiles.STARTING_CENTRES.values()])
+    names, centres = list(profiles.STARTING_CENTRES), np.array(
+        [*profiles.STARTING_CENTRES.values()]
+    )
     for _ in range(100):
         nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
         for centre in set(nearest):
@@ -140,7 +167,9 @@ def test_anomaly_scores_are_null_under_a_singular_covariance(spark, flaw):
     for number, t in itertools.product(range(10 if flaw == "ten_sessions" else 30), range(7)):
         values = {sensor: rng.uniform(*limits) for sensor, limits in VALID_RANGES.items()}
         flawed = {"constant_sensor": 33.3, "dependent_sensor": 3 * values["current_a"] + 1}
-        rows.append(second(f"S{number}", t, **values | {"temp_c": flawed.get(flaw, values["temp_c"])}))
+        rows.append(
+            second(f"S{number}", t, **values | {"temp_c": flawed.get(flaw, values["temp_c"])})
+        )
     scores = profiles.session_anomaly_scores(telemetry(spark, rows).repartition(5))
     assert set(rows_of(scores, "anomaly_score")) == {(None,)}
 
@@ -152,7 +181,11 @@ def test_horizon_probabilities_are_matrix_powers(spark, data_dir):
     for state, leaving in edges[edges.from_state != "FAIL"].groupby("from_state"):
         matrix.loc[state] = leaving.set_index("to_state").probability.reindex(states, fill_value=0)
     expected = [
-        (state, horizon, np.linalg.matrix_power(matrix.to_numpy(), horizon)[row, states.index("FAIL")])
+        (
+            state,
+            horizon,
+            np.linalg.matrix_power(matrix.to_numpy(), horizon)[row, states.index("FAIL")],
+        )
         for row, state in enumerate(states)
         for horizon in (1, 10, 60, 300, 600)
         if state != "FAIL"
@@ -172,14 +205,22 @@ def test_chains_of_any_size_absorb_failures_and_rest_in_dead_ends(spark, max_loc
 def test_learned_weights_minimise_the_penalised_loss(spark, data_dir):
     rows = delivered_rows(data_dir).query("fail_t.isna() or t_s < fail_t")
     raw = delivered_rows(data_dir, finite_only=False).loc[rows.index]
-    tests = [rows.event.fillna("").str.startswith("WARN"), raw.voltage_v < 13.2, raw.link_q < 0.45, raw.temp_c > 85]
-    sessions = pd.concat([*tests, rows.fail_t.notna()], axis=1).groupby(rows.session_id).mean().to_numpy()
+    tests = [
+        rows.event.fillna("").str.startswith("WARN"),
+        raw.voltage_v < 13.2,
+        raw.link_q < 0.45,
+        raw.temp_c > 85,
+    ]
+    flags = pd.concat([*tests, rows.fail_t.notna()], axis=1)
+    sessions = flags.groupby(rows.session_id).mean().to_numpy()
     design, label = np.column_stack([sessions[:, :4], np.ones(len(sessions))]), sessions[:, 4]
     weights, ridge = np.zeros(5), np.diag([0.001] * 4 + [0])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-design @ weights))
         curvature = design.T * (chance * (1 - chance)) @ design / len(label) + ridge
-        weights -= np.linalg.solve(curvature, design.T @ (chance - label) / len(label) + ridge @ weights)
+        weights -= np.linalg.solve(
+            curvature, design.T @ (chance - label) / len(label) + ridge @ weights
+        )
     expected = [(term, weight, len(label)) for term, weight in zip([*RATIOS, "intercept"], weights)]
     assert rows_of(estimates.learned_score_weights(spark, data_dir)) == close_to(expected, 1e-3)
 
@@ -193,20 +234,29 @@ def segments_by_trying_every_cut(times: np.ndarray, values: np.ndarray) -> list[
     def cost(part: np.ndarray) -> float:
         return part @ part - part.sum() ** 2 / len(part)
 
-    gains = {cut: cost(values) - cost(values[:cut]) - cost(values[cut:]) for cut in range(5, len(values) - 4)}
+    gains = {
+        cut: cost(values) - cost(values[:cut]) - cost(values[cut:])
+        for cut in range(5, len(values) - 4)
+    }
     best = max(gains.values(), default=0)
     cut = next((cut for cut, gain in gains.items() if gain >= best - 1e-9), None)
     if cut is None or gains[cut] <= 0.25 + 1e-9:
         return [(times[0], times[-1], len(values), values.mean())]
     sides = (slice(cut), slice(cut, None))
-    return [segment for side in sides for segment in segments_by_trying_every_cut(times[side], values[side])]
+    return [
+        segment
+        for side in sides
+        for segment in segments_by_trying_every_cut(times[side], values[side])
+    ]
 
 
 def test_change_points_match_binary_segmentation(spark, data_dir):
     expected = []
     for session_id, flight in latest_rows(data_dir).dropna(subset="link_q").groupby("session_id"):
         for _, stretch in flight.groupby((flight.t_s.diff() > 60).cumsum()):
-            found = segments_by_trying_every_cut(stretch.t_s.to_numpy(), stretch.link_q.clip(0, 1).to_numpy())
+            found = segments_by_trying_every_cut(
+                stretch.t_s.to_numpy(), stretch.link_q.clip(0, 1).to_numpy()
+            )
             expected += [(session_id, *segment) for segment in found]
     assert rows_of(estimates.link_change_points(spark, data_dir)) == close_to(expected)
 
@@ -225,7 +275,9 @@ def test_segments_too_long_for_one_task_are_cut_at_the_same_places(spark, like_a
 def nearest_by_comparing_all(points: dict[str, list[float]]) -> list[tuple]:
     expected = []
     for name, point in points.items():
-        distances = sorted((math.dist(point, at), other) for other, at in points.items() if other != name)
+        distances = sorted(
+            (math.dist(point, at), other) for other, at in points.items() if other != name
+        )
         expected += [(name, rank, other, far) for rank, (far, other) in enumerate(distances[:5], 1)]
     return expected
 
@@ -238,7 +290,9 @@ def test_similar_failures_are_the_true_nearest(spark, data_dir):
 
 
 @pytest.mark.parametrize("size", [1, 3, 400])
-def test_neighbour_search_is_exact_across_cells_with_copies_ties_and_outliers(spark, like_a_cluster, size):
+def test_neighbour_search_is_exact_across_cells_with_copies_ties_and_outliers(
+    spark, like_a_cluster, size
+):
     rng = random.Random(size)
     makers = [
         lambda: [0.5, 0.5, 0.5],

@@ -24,12 +24,18 @@ def early_sessions(data_dir: str) -> set[str]:
 
 
 @pytest.mark.parametrize("scale, least_auc", [("sf0.01", 0.85), ("sf0.1", 0.9)])
-def test_imminent_failures_are_ranked_above_sound_seconds(spark, store, test_data, scale, least_auc):
-    scored = predict_imminent_failures(read_telemetry(spark, str(test_data / scale)), store, CUTOFF).toPandas()
+def test_imminent_failures_are_ranked_above_sound_seconds(
+    spark, store, test_data, scale, least_auc
+):
+    flights = read_telemetry(spark, str(test_data / scale))
+    scored = predict_imminent_failures(flights, store, CUTOFF).toPandas()
     positives, negatives = scored.fails_soon.sum(), (1 - scored.fails_soon).sum()
-    auc = (scored.probability.rank()[scored.fails_soon == 1].mean() - (positives + 1) / 2) / negatives
+    mean_rank = scored.probability.rank()[scored.fails_soon == 1].mean()
+    auc = (mean_rank - (positives + 1) / 2) / negatives
     assert auc >= least_auc
-    assert rows_of(store.read("failure_model_quality")) == [(len(scored), positives, pytest.approx(auc))]
+    assert rows_of(store.read("failure_model_quality")) == [
+        (len(scored), positives, pytest.approx(auc))
+    ]
 
 
 def test_every_second_before_a_later_session_fails_is_scored(spark, data_dir):
@@ -50,12 +56,15 @@ def test_signals_do_not_look_into_the_future(spark, odd_data):
 
 def test_seconds_are_scored_even_if_nothing_trains(spark, store):
     rows = [second("S1", 0, received_at=LATER, voltage_v=None, temp_c=None, link_q=None)]
-    assert rows_of(predict_imminent_failures(telemetry(spark, rows), store, CUTOFF)) == [("S1", 0, 0, 0.5)]
+    scored = predict_imminent_failures(telemetry(spark, rows), store, CUTOFF)
+    assert rows_of(scored) == [("S1", 0, 0, 0.5)]
 
 
 @pytest.mark.parametrize("scale, least_accuracy", [("sf0.01", 0.7), ("sf0.1", 0.85)])
 def test_suggested_reasons_match_the_later_labels(spark, store, test_data, scale, least_accuracy):
-    suggested = suggest_failure_reasons(read_telemetry(spark, str(test_data / scale)), store, CUTOFF)
+    suggested = suggest_failure_reasons(
+        read_telemetry(spark, str(test_data / scale)), store, CUTOFF
+    )
     labelled = suggested.toPandas().query("labelled")
     accuracy = (labelled.predicted_reason == labelled.fail_reason).mean()
     assert accuracy >= least_accuracy
@@ -64,16 +73,21 @@ def test_suggested_reasons_match_the_later_labels(spark, store, test_data, scale
 
 
 def test_every_failure_that_did_not_train_gets_a_suggestion(spark, data_dir):
-    failed = run_sql(data_dir, sql_definitions()["metrics_export"]).to_pandas().query("had_fail == 1")
+    sessions = run_sql(data_dir, sql_definitions()["metrics_export"]).to_pandas()
+    failed = sessions.query("had_fail == 1")
     failed = failed.assign(labelled=failed.fail_reason.isin(CAUSES))
     others = failed[~(failed.labelled & failed.session_id.isin(early_sessions(data_dir)))]
     suggested = estimates.failure_reason_classifier(spark, data_dir)
     expected = zip(others.session_id, others.first_fail_t_s, others.fail_reason, others.labelled)
     assert rows_of(suggested, "session_id", "fail_t", "fail_reason", "labelled") == sorted(expected)
-    assert all(row.predicted_reason in CAUSES and 0 <= row.confidence <= 1 for row in suggested.collect())
+    assert all(
+        row.predicted_reason in CAUSES and 0 <= row.confidence <= 1 for row in suggested.collect()
+    )
 
 
-@pytest.mark.parametrize("taught, expected", [(None, (None, None)), *((c, (c, 1.0)) for c in CAUSES[::3])])
+@pytest.mark.parametrize(
+    "taught, expected", [(None, (None, None)), *((c, (c, 1.0)) for c in CAUSES[::3])]
+)
 def test_suggestions_with_one_example_or_none(spark, store, taught, expected):
     rows = [second("S1", 0, "FAIL", fail_reason=taught), second("S2", 0, "FAIL", link_q=None)]
     suggested = suggest_failure_reasons(telemetry(spark, rows), store, CUTOFF)
@@ -90,7 +104,9 @@ def test_motifs_find_the_planted_precursor_and_not_the_shared_shape(spark):
             rows.append(second(f"S{number}", t, temp_c=30 + heat + rng.random(), cpu_load_pct=load))
         rows += [second(f"S{number}", 1100, "FAIL", fail_reason="overheat")] * fails
     motifs = {row.motif: row for row in failure_precursor_motifs(telemetry(spark, rows)).collect()}
-    assert set(motifs) == {"temp_c:flat>flat>rise", "temp_c:flat>rise>rise", "temp_c:rise>rise>rise"}
+    assert set(motifs) == {
+        "temp_c:flat>flat>rise", "temp_c:flat>rise>rise", "temp_c:rise>rise>rise"
+    }
     assert tuple(motifs["temp_c:flat>flat>rise"])[1:] == (4, 0, 1.0, 1.0, 9.0, 41.0, "overheat")
 
 

@@ -22,20 +22,31 @@ QUERIES = all_queries()
 SQL = sql_definitions()
 
 few_examples = settings(
-    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 
 
 @pytest.mark.parametrize("listed", [1_000, 1])
-@pytest.mark.parametrize("name", ["store_rebuild", "duplicate_keys", "late_arrival_report", "fill_short_gaps"])
+@pytest.mark.parametrize(
+    "name", ["store_rebuild", "duplicate_keys", "late_arrival_report", "fill_short_gaps"]
+)
 def test_flooded_blocks_give_the_same_answers(spark, odd_data, monkeypatch, name, listed):
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 150)
     monkeypatch.setattr(blocks, "MAX_LISTED_FLOODS", listed)
     assert_same_rows(QUERIES[name](spark, odd_data), run_sql(odd_data, SQL[name]))
 
 
-@pytest.mark.parametrize("name", ["latch_failures", "relabel_telemetry", "late_arrival_report", "stream_fleet_health_windows"])
-def test_sessions_too_many_to_broadcast_give_the_same_answers(spark, like_a_cluster, odd_data, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name",
+    ["latch_failures", "relabel_telemetry", "late_arrival_report", "stream_fleet_health_windows"],
+)
+def test_sessions_too_many_to_broadcast_give_the_same_answers(
+    spark, like_a_cluster, odd_data, monkeypatch, name
+):
     monkeypatch.setattr(blocks, "MAX_BROADCAST_SESSIONS", 0)
     assert_same_rows(QUERIES[name](spark, odd_data), run_sql(odd_data, SQL[name]))
 
@@ -43,31 +54,44 @@ def test_sessions_too_many_to_broadcast_give_the_same_answers(spark, like_a_clus
 def test_only_the_flooded_block_is_split_off(spark):
     rows = spark.range(90_000).selectExpr("'S007' AS session_id", "if(id % 3 = 0, 5, id) AS t_s")
     calm, flooded = blocks.split_off_floods(rows)
-    assert rows_of(flooded.agg(F.max("t_s"))) == [(1022,)] and rows_of(calm.agg(F.min("t_s"))) == [(1024,)]
+    assert rows_of(flooded.agg(F.max("t_s"))) == [(1022,)]
+    assert rows_of(calm.agg(F.min("t_s"))) == [(1024,)]
 
 
 def test_a_long_tie_is_ranked_in_slices_of_even_size(spark, like_a_cluster):
-    tied = spark.range(40_000).selectExpr("format_string('S%05d', id) AS session_id", "least(id, 100) AS score")
+    tied = spark.range(40_000).selectExpr(
+        "format_string('S%05d', id) AS session_id", "least(id, 100) AS score"
+    )
     sizes = ordering.sorted_slices(tied, "score", "session_id").groupBy(ordering.SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 2 * 40_000 / 8
     in_order = ordering.ranked(tied, ["score", "session_id"], "place")
-    assert in_order.filter("place <> int(substr(session_id, 2)) + 1 OR group_size <> 40000").isEmpty()
+    assert in_order.filter(
+        "place <> int(substr(session_id, 2)) + 1 OR group_size <> 40000"
+    ).isEmpty()
 
 
 @few_examples
-@given(rows=st.lists(st.tuples(st.sampled_from("aab"), st.integers(-5, 30)), min_size=3, max_size=60))
+@given(
+    rows=st.lists(st.tuples(st.sampled_from("aab"), st.integers(-5, 30)), min_size=3, max_size=60)
+)
 def test_quantiles_match_numpy(spark, like_a_cluster, rows):
     frame = small_table(spark, rows, "name string, value bigint")
     groups = {name: [value for other, value in rows if other == name] for name, _ in rows}
     expected = {name: np.quantile(values, 0.3) for name, values in groups.items()}
     for arrange in (ordering.in_value_order, ordering.counted_in_value_order):
-        found = arrange(frame, ["name"], "value").groupBy("name").agg(ordering.quantile("value", 0.3))
+        found = arrange(frame, ["name"], "value").groupBy("name").agg(
+            ordering.quantile("value", 0.3)
+        )
         assert dict(found.collect()) == pytest.approx(expected)
 
 
 @few_examples
 @given(
-    spans=st.lists(st.tuples(st.integers(-300, 300), st.sampled_from([0, 0, 1, 3, 40])), min_size=20, max_size=80),
+    spans=st.lists(
+        st.tuples(st.integers(-300, 300), st.sampled_from([0, 0, 1, 3, 40])),
+        min_size=20,
+        max_size=80,
+    ),
     reach=st.sampled_from([1, 3, 8, 20]),
 )
 def test_spans_merge_as_in_one_sorted_pass(spark, spans, reach):

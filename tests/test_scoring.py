@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.config import Limits, RiskFractions, Scoring, Weights
-from fleetgauge.operators import cohorts, drilldown, panels, raw_logs, reports, scoring, sessions, tuning
+from fleetgauge.operators import (
+    cohorts,
+    drilldown,
+    panels,
+    raw_logs,
+    reports,
+    scoring,
+    sessions,
+    tuning,
+)
 from fleetgauge.queries.catalog import sql_definitions
 from fleetgauge.queries.scoring import fleet_summary_report
 from fleetgauge.runtime import materialize
@@ -48,7 +57,8 @@ def test_sessions_table(flights):
 
 
 def test_ratios_scores_and_classes(metrics):
-    assert rows_of(metrics, "session_id", "rows_total", *RATIOS, "reliability_score", "risk_class") == [
+    shown = ("session_id", "rows_total", *RATIOS, "reliability_score", "risk_class")
+    assert rows_of(metrics, *shown) == [
         ("S001", 2, 0, 0, 0, 0, 100, "LOW"),
         ("S002", 4, 0.75, 0.75, 0.5, 0.25, 43.75, "LOW"),
         ("S003", 4, 0.25, 0, 0.5, 0, 22.5, "HIGH"),
@@ -72,7 +82,9 @@ def test_limits_weights_and_fractions_are_parameters(flights):
 
 
 def test_class_sizes_go_to_even_however_many_scores_tie(spark, like_a_cluster):
-    sizes = {1: (1, 0), 2: (1, 1), 3: (1, 1), 5: (1, 2), 15: (3, 4), 25: (5, 8), 30: (6, 9), 35: (7, 10)}
+    sizes = {
+        1: (1, 0), 2: (1, 1), 3: (1, 1), 5: (1, 2), 15: (3, 4), 25: (5, 8), 30: (6, 9), 35: (7, 10)
+    }
     rows = [(size, f"S{number}", 100.0) for size in sizes for number in range(size)]
     tied = spark.createDataFrame(rows, "size int, session_id string, reliability_score double")
     classified = scoring.assign_risk(tied, fleet=["size"])
@@ -110,13 +122,17 @@ def test_root_causes_leave_out_blank_reasons(fleet):
 
 def test_correlations(fleet):
     found = dict(rows_of(panels.failure_correlation(fleet), "feature", "correlation"))
-    assert found == pytest.approx(dict(zip(RATIOS, [-0.177705, -0.063036, 0.182574, 0.17155])), abs=1e-6)
+    assert found == pytest.approx(
+        dict(zip(RATIOS, [-0.177705, -0.063036, 0.182574, 0.17155])), abs=1e-6
+    )
     all_failed = panels.failure_correlation(cohorts.filter_failed(fleet))
     assert rows_of(all_failed, "correlation") == [(None,)] * 4
 
 
 def test_histogram(fleet):
-    assert rows_of(panels.score_histogram(fleet), "bin_no", "sessions") == [(0, 1), (5, 1), (10, 4), (24, 2)]
+    assert rows_of(panels.score_histogram(fleet), "bin_no", "sessions") == [
+        (0, 1), (5, 1), (10, 4), (24, 2)
+    ]
 
 
 def test_rolling_failure_rate(fleet):
@@ -132,14 +148,18 @@ def test_rolling_failure_rate(fleet):
 
 def test_rolling_failure_rate_runs_on_across_blocks(spark, like_a_cluster):
     members = spark.range(3000).selectExpr(
-        "'c' AS cohort_name", "format_string('S%04d', id) AS session_id", "int(id % 7 = 0) AS had_fail"
+        "'c' AS cohort_name",
+        "format_string('S%04d', id) AS session_id",
+        "int(id % 7 = 0) AS had_fail",
     )
     settled = panels.rolling_failure_rate(members).filter("session_index >= 7")
     assert rows_of(settled.groupBy("rolling_fail_rate").count()) == [(1 / 7, 2994)]
 
 
 def test_one_session_up_close(flights, metrics):
-    assert [row.t_s for row in drilldown.session_telemetry(flights, "S003").collect()] == [0, 1, 2, 3]
+    assert [
+        row.t_s for row in drilldown.session_telemetry(flights, "S003").collect()
+    ] == [0, 1, 2, 3]
     assert drilldown.session_telemetry(flights, "S999").isEmpty()
     card = drilldown.session_card(metrics, "S003")
     assert rows_of(card) == [("S003", "HIGH", 22.5, 1, "link_drop", 2, 0.25, 0, 0.5, 0)]
@@ -162,7 +182,8 @@ def test_report_text(metrics):
         "  MEDIUM: 40.000",
         "Least reliable sessions",
         "  S005: 0.00  HIGH  had_fail=1  fail_reason='overheat'  first_failure=1 s"
-        "  warning_density=0.5000  battery_sag_pct=1.0000  link_drop_pct=1.0000  overheat_pct=1.0000",
+        "  warning_density=0.5000  battery_sag_pct=1.0000"
+        "  link_drop_pct=1.0000  overheat_pct=1.0000",
     ]
 
 
@@ -182,8 +203,12 @@ def test_report_lines_follow_from_the_metrics(spark, data_dir):
     worst = exact.sort_values(["reliability_score", "session_id"]).head(10)
     sections = {
         "kpi": zip(["sessions", "failures", "failure_rate", "mttf_s"], kpis),
-        "risk": sorted(exact.risk_class.value_counts().items(), key=lambda pair: (-pair[1], pair[0])),
-        "threshold": [("HIGH", exact.risk_threshold_high[0]), ("MEDIUM", exact.risk_threshold_medium[0])],
+        "risk": sorted(
+            exact.risk_class.value_counts().items(), key=lambda pair: (-pair[1], pair[0])
+        ),
+        "threshold": [
+            ("HIGH", exact.risk_threshold_high[0]), ("MEDIUM", exact.risk_threshold_medium[0])
+        ],
         "worst": zip(worst.session_id, worst.reliability_score),
     }
     assert rows_of(fleet_summary_report(spark, data_dir).drop("shown")) == [
@@ -194,7 +219,9 @@ def test_report_lines_follow_from_the_metrics(spark, data_dir):
 
 
 def test_profile_sweep_takes_more_profiles_than_one_scan_does(spark, flights):
-    rows = [(f"p{n:02}", 13.2, 0.45, 85.0, float(n), 0.0, 0.0, 0.0, 0.0, 0.2, 0.3) for n in range(30)]
+    rows = [
+        (f"p{n:02}", 13.2, 0.45, 85.0, float(n), 0.0, 0.0, 0.0, 0.0, 0.2, 0.3) for n in range(30)
+    ]
     swept = tuning.score_profile_sweep(flights, table(spark, "score_profiles", rows))
     totals = swept.groupBy("profile_name").agg(F.sum("sessions"), F.min("min_score"))
     assert rows_of(totals) == [(f"p{n:02}", 8, 100 - n) for n in range(30)]

@@ -18,12 +18,18 @@ def assert_rank_within(estimate: float, values: pd.Series, fraction: float, erro
 
 def test_sensor_quantiles(spark, data_dir):
     rows = delivered_rows(data_dir).fillna({"event": ""})
-    rows["bucket"] = np.select([rows.event == "FAIL", rows.event.str.startswith("WARN")], ["FAIL", "WARN"], "OK")
-    exact = dict(list(rows.melt("bucket", SENSORS, "sensor").dropna().groupby(["bucket", "sensor"]).value))
+    rows["bucket"] = np.select(
+        [rows.event == "FAIL", rows.event.str.startswith("WARN")], ["FAIL", "WARN"], "OK"
+    )
+    exact = dict(
+        list(rows.melt("bucket", SENSORS, "sensor").dropna().groupby(["bucket", "sensor"]).value)
+    )
     found = estimates.approx_sensor_quantiles(spark, data_dir).toPandas().sort_values("pct")
     assert len(found) == 7 * len(exact)
     for key, group in found.groupby(["bucket", "sensor"]):
-        assert list(group.pct) == [1, 5, 25, 50, 75, 95, 99] and group.estimate.is_monotonic_increasing
+        assert list(group.pct) == [
+            1, 5, 25, 50, 75, 95, 99
+        ] and group.estimate.is_monotonic_increasing
         for row in group.itertuples():
             assert row.readings == len(exact[key])
             assert_rank_within(row.estimate, exact[key], row.pct / 100, 0.001)
@@ -31,39 +37,51 @@ def test_sensor_quantiles(spark, data_dir):
 
 def test_sensor_quantiles_hold_when_many_sketches_merge(spark):
     size = 2_000_000
-    rows = spark.range(size, numPartitions=200).selectExpr(
-        "'OK' AS event", *(f"CAST(id * {step} % {size} AS double) AS {s}" for s, step in zip(SENSORS, (1, 3, 7, 7919, 999_983)))
-    )
+    strides = dict(zip(SENSORS, (1, 3, 7, 7919, 999_983)))
+    shuffled = (f"double(id * {stride} % {size}) AS {name}" for name, stride in strides.items())
+    rows = spark.range(size, numPartitions=200).selectExpr("'OK' AS event", *shuffled)
     for row in sketches.approx_sensor_quantiles(rows).collect():
         assert abs(row.estimate / size - row.pct / 100) <= 0.001
 
 
 def test_risk_thresholds(spark, data_dir):
-    scores = run_sql(data_dir, sql_definitions()["metrics_export"]).to_pandas().set_index("session_id").reliability_score
+    sessions = run_sql(data_dir, sql_definitions()["metrics_export"]).to_pandas()
+    scores = sessions.set_index("session_id").reliability_score
     quarters = delivered_rows(data_dir).groupby("session_id").received_at.min().dt.to_period("Q")
     exact = dict(list(scores.groupby(quarters.dt.strftime("%Y-Q%q")))) | {"ALL": scores}
     found = estimates.approx_risk_thresholds(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((p, b) for p in exact for b in ("HIGH", "MEDIUM"))
+    assert sorted(row[:2] for row in found) == sorted(
+        (p, b) for p in exact for b in ("HIGH", "MEDIUM")
+    )
     for row in found:
         assert row.sessions == len(exact[row.period])
-        assert_rank_within(row.estimate, exact[row.period], {"HIGH": 0.2, "MEDIUM": 0.5}[row.boundary], 0.005)
+        assert_rank_within(
+            row.estimate, exact[row.period], {"HIGH": 0.2, "MEDIUM": 0.5}[row.boundary], 0.005
+        )
 
 
 def test_affected_sessions(spark, data_dir):
-    rows = delivered_rows(data_dir).dropna(subset="event").query("event == 'FAIL' or event.str.startswith('WARN')")
+    rows = delivered_rows(data_dir).dropna(subset="event").query(
+        "event == 'FAIL' or event.str.startswith('WARN')"
+    )
     rows = rows.assign(month=rows.received_at.dt.strftime("%Y-%m"))
     rows = pd.concat([rows, rows.assign(month="ALL")])
-    exact = pd.concat([rows, rows.assign(event="ALL")]).groupby(["month", "event"]).session_id.agg(["size", "nunique"])
+    rows = pd.concat([rows, rows.assign(event="ALL")])
+    exact = rows.groupby(["month", "event"]).session_id.agg(["size", "nunique"])
     found = estimates.approx_affected_sessions(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted(exact.index)
     for month, event, row_count, estimate in found:
         size, distinct = exact.loc[month, event]
-        assert row_count == size and estimate >= 1 and abs(estimate - distinct) <= max(2, 0.05 * distinct)
+        assert row_count == size and estimate >= 1 and abs(
+            estimate - distinct
+        ) <= max(2, 0.05 * distinct)
 
 
 def test_affected_sessions_of_a_large_fleet(spark):
     rows = spark.range(600_000).selectExpr(
-        "concat('S', id % 300000) AS session_id", "'FAIL' AS event", "TIMESTAMP_NTZ '2024-01-01' AS received_at"
+        "concat('S', id % 300000) AS session_id",
+        "'FAIL' AS event",
+        "TIMESTAMP_NTZ '2024-01-01' AS received_at",
     )
     for row in sketches.approx_affected_sessions(rows).collect():
         assert abs(row.sessions_estimate / 300_000 - 1) <= 0.05

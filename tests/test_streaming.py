@@ -52,7 +52,9 @@ def feed(spark, store, tmp_path):
 
 @pytest.mark.parametrize("order", ["shuffled", "by_arrival"])
 @pytest.mark.parametrize("name", SQL)
-def test_batches_and_stops_do_not_change_the_result(spark, store, tmp_path, monkeypatch, name, order):
+def test_batches_and_stops_do_not_change_the_result(
+    spark, store, tmp_path, monkeypatch, name, order
+):
     tables = odd_tables(seed=2)
     expected = run_sql(write_data_folder(tmp_path / "whole", tables), SQL[name])
     arriving = tmp_path / "arriving"
@@ -77,7 +79,9 @@ def test_batches_and_stops_do_not_change_the_result(spark, store, tmp_path, monk
             size = len(tables[source]) // len(stops) + 1
             deliver(arriving, source, tables[source][number * size :][:size])
         if order == "shuffled":
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="stopped"
+            ):
                 patch.setattr(Files, "create_text", stop)
                 query(spark, str(arriving))
         result = query(spark, str(arriving))
@@ -93,14 +97,19 @@ def test_an_older_delivery_never_replaces_a_newer_one(feed, store):
 def test_a_late_earlier_failure_corrects_the_alert(feed, store):
     feed(failures.raise_failure_alerts, second("S1", 50, "FAIL", fail_reason="overheat"))
     assert rows_of(store.read("alerts")) == [("S1", at(50), 50, 50, "overheat", False)]
-    feed(failures.raise_failure_alerts, second("S1", 40, "FAIL", fail_reason=None, received_at=at(99)))
+    feed(
+        failures.raise_failure_alerts,
+        second("S1", 40, "FAIL", fail_reason=None, received_at=at(99)),
+    )
     assert rows_of(store.read("alerts")) == [("S1", at(50), 50, 40, "", True)]
 
 
 def test_a_late_warning_joins_two_bursts(feed, store):
     shown = ("start_s", "end_s", "warn_seconds", "warnings")
     feed(incidents.track_warning_bursts, second("S1", 1010, "WARN_B"), second("S1", 1030, "WARN_A"))
-    assert rows_of(store.read("bursts"), *shown) == [(1010, 1010, 1, "WARN_B"), (1030, 1030, 1, "WARN_A")]
+    assert rows_of(store.read("bursts"), *shown) == [
+        (1010, 1010, 1, "WARN_B"), (1030, 1030, 1, "WARN_A")
+    ]
     feed(incidents.track_warning_bursts, second("S1", 1020, "WARN_A"), second("S1", 1030, "WARN_C"))
     assert rows_of(store.read("bursts"), *shown) == [(1010, 1030, 3, "WARN_A,WARN_B,WARN_C")]
 
@@ -125,7 +134,9 @@ def test_rows_over_an_hour_late_go_to_the_side_table(spark, feed, store):
     rows = [second("S1", 0, received_at=at(3600)), second("S1", 1, received_at=at(3601.000001))]
     feed(health.track_fleet_health, *rows, inputs=[register])
     assert rows_of(store.read("too_late"), "t_s") == [(1,)]
-    assert rows_of(store.read("health_windows"), "window_start", "rows_total") == [(at(-300), 1), (at(0), 1)]
+    assert rows_of(store.read("health_windows"), "window_start", "rows_total") == [
+        (at(-300), 1), (at(0), 1)
+    ]
 
 
 def test_a_missing_table_cannot_be_streamed(spark, tmp_path):
