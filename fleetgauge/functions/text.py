@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.readings import is_finite
-
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 # A comma and the field after it: group 1 if it is quoted, else group 2.
@@ -36,9 +34,8 @@ def csv_fields(line: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """A finite decimal as a double, else null. A plain cast would accept 'NaN' and '98.6F'."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL), F.when(is_finite(number), number))
+    """A decimal as a double, else null. A plain cast would accept 'NaN' and '98.6F'."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def to_whole_number(text: Column) -> Column:

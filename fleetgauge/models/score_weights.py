@@ -20,11 +20,12 @@ def learned_score_weights(
     It minimises the mean log loss plus ``penalty`` times the squared coefficients. There are no
     rows unless some sessions failed and some did not.
     """
-    ratios = (F.count_if(test) / F.count("*") for test in ratio_tests(limits).values())
+    tests = ratio_tests(limits)
+    ratios = (F.count_if(name) / F.count("*") for name in tests)
     # Spotless sessions are all the same example, so equal examples are trained on as one weight.
     examples = materialize(
-        with_first_failure(telemetry)
-        .filter("before_failure")
+        with_first_failure(telemetry, tests)
+        .filter(F.col("fail_t").isNull() | (F.col("t_s") < F.col("fail_t")))
         .groupBy("session_id")
         .agg(
             F.max("fail_t").isNotNull().cast("int").alias("label"), F.array(*ratios).alias("ratios")

@@ -27,14 +27,16 @@ def logged_failures(telemetry: DataFrame) -> DataFrame:
     return failing.groupBy("session_id").agg(F.min("t_s").alias("fail_t"))
 
 
-def with_first_failure(telemetry: DataFrame) -> DataFrame:
-    """Add the session's ``fail_t`` to every delivered row, and whether it is ``before_failure``."""
+def with_first_failure(telemetry: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Every delivered row as its second and ``values``, with its session's ``fail_t``.
+
+    The values are computed ahead of the join, so that a shuffle carries flags, not readings.
+    """
     first = F.min(first_failure_time()).over(Window.partitionBy("session_id"))
     rows = with_block(telemetry)
     failed_blocks = rows.groupBy(*SESSION_BLOCK).agg(first.alias("fail_t")).dropna(subset="fail_t")
-    before = F.col("fail_t").isNull() | (F.col("t_s") < F.col("fail_t"))
-    joined = rows.join(measured(failed_blocks), SESSION_BLOCK, "left")
-    return joined.withColumn("before_failure", before).drop(BLOCK)
+    narrow = rows.withColumns(values).select(*SESSION_BLOCK, "t_s", *values)
+    return narrow.join(measured(failed_blocks), SESSION_BLOCK, "left").drop(BLOCK)
 
 
 def warning_lead_time(telemetry: DataFrame) -> DataFrame:
@@ -62,6 +64,29 @@ def warning_lead_time(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def warning_precision(telemetry: DataFrame, horizon_s: int = 60) -> DataFrame:
+    """How far each kind of warning can be trusted to announce a failure.
+
+    Of the sessions in which it came before any failure, ``announced`` failed within ``horizon_s``
+    of one such warning, ``failed_later`` failed after that, and ``false_alarms`` never did.
+    """
+    lead = F.col("lead_s")
+    warnings = with_first_failure(telemetry, {"warning": F.when(is_warning(), F.col("event"))})
+    return (
+        warnings.dropna(subset="warning")
+        .filter(F.col("fail_t").isNull() | (F.col("t_s") < F.col("fail_t")))
+        .groupBy("warning", "session_id")
+        .agg(F.min(F.col("fail_t") - F.col("t_s")).alias("lead_s"))
+        .groupBy("warning")
+        .agg(
+            F.count_if(lead <= horizon_s).alias("announced"),
+            F.count_if(lead > horizon_s).alias("failed_later"),
+            F.count_if(lead.isNull()).alias("false_alarms"),
+            (F.count_if(lead <= horizon_s) / F.count("*")).alias("precision"),
+        )
+    )
+
+
 def degradation_slopes(telemetry: DataFrame) -> DataFrame:
     """The least-squares drift per minute of each watched sensor before a session's failure.
 

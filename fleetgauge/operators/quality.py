@@ -26,18 +26,20 @@ def session_data_quality(telemetry: DataFrame) -> DataFrame:
 
     Distinct seconds are counted as bits, 64 to a word, so that they aggregate in the scan.
     """
+    flags = {sensor: in_valid_range(sensor) for sensor in SENSORS}
+    flags |= {"known": F.col("event").isin(*KNOWN_EVENTS), "failed": is_failure()}
     counts = {
         "rows_total": F.count("*"),
-        "out_of_range": sum(F.count_if(~in_valid_range(sensor)) for sensor in SENSORS),
-        "unknown_events": F.count("*") - F.count_if(F.col("event").isin(*KNOWN_EVENTS)),
-        "unlatched_rows": F.count_if((F.col("t_s") > F.col("fail_t")) & ~is_failure()),
-        **{sensor: F.count(reading(sensor)) for sensor in SENSORS},
+        "out_of_range": sum(F.count_if(~F.col(sensor)) for sensor in SENSORS),
+        "unknown_events": F.count("*") - F.count_if("known"),
+        "unlatched_rows": F.count_if((F.col("t_s") > F.col("fail_t")) & ~F.col("failed")),
+        **{sensor: F.count(sensor) for sensor in SENSORS},
     }
     bit = F.call_function(
         "shiftleft", F.lit(1).cast("bigint"), F.pmod("t_s", F.lit(64)).cast("int")
     )
     words = (
-        with_first_failure(telemetry)
+        with_first_failure(telemetry, flags)
         .groupBy("session_id", F.shiftright("t_s", 6))
         .agg(
             *(count.alias(name) for name, count in counts.items()),
@@ -118,6 +120,34 @@ def late_arrival_report(
     )
 
 
+def start_clock_audit(
+    telemetry: DataFrame, register: DataFrame, tolerance_s: float = 5
+) -> DataFrame:
+    """Check each session's registered start against the start that its quickest row implies.
+
+    No row arrives before it is sent, so a negative ``lag_s`` proves the registered clock 'ahead'.
+    A large one means that it is 'behind', or that the whole session was uploaded afterwards.
+    """
+    sent_after = F.try_multiply("t_s", F.lit(MICROS_PER_SECOND))
+    implied = F.min(F.try_subtract(to_micros(F.col("received_at")), sent_after))
+    lag = F.col("lag_s")
+    status = (
+        F.when(lag < 0, "ahead")
+        .when(lag <= tolerance_s, "ok")
+        .when(lag > tolerance_s, "behind")
+        .otherwise("unknown")
+    )
+    return (
+        telemetry.groupBy("session_id")
+        .agg(implied.alias("implied_us"))
+        .join(register, "session_id", "left")
+        .withColumn(
+            "lag_s", (F.col("implied_us") - to_micros(F.col("started_at"))) / MICROS_PER_SECOND
+        )
+        .select("session_id", "started_at", "lag_s", status.alias("status"))
+    )
+
+
 def _out_of_order_rows(telemetry: DataFrame) -> DataFrame:
     """Per session, the ``count`` of rows that arrived after a row of a later second.
 

@@ -11,7 +11,9 @@ from fleetgauge.config import SENSORS, Limits
 from fleetgauge.functions.events import is_failure, operating_state
 from fleetgauge.functions.readings import breaches, finite_readings, high_is_bad
 from fleetgauge.functions.statistics import share_within
+from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.deliveries import last_received
+from fleetgauge.operators.sessions import session_time_bounds
 from fleetgauge.partitioning.blocks import in_own_block, within_block
 from fleetgauge.partitioning.ordering import counted_in_value_order, quantile
 from fleetgauge.partitioning.spans import merge_spans
@@ -148,6 +150,35 @@ def breach_episodes(telemetry: DataFrame, limits: Limits = Limits()) -> DataFram
     )
 
 
+def failure_episodes(telemetry: DataFrame, max_gap_s: int = 10) -> DataFrame:
+    """Every spell of FAIL seconds at most ``max_gap_s`` apart, not only a session's first.
+
+    ``flew_on_s`` is how long the session went on after the spell, which tells a recovery from a
+    failure that ended the flight. First and last reason differ if the cause changed on the way.
+    """
+    moment = F.struct("t_s", "reason")
+    failing = (
+        last_received(telemetry, {"reason": F.when(is_failure(), or_empty("fail_reason"))})
+        .dropna(subset="reason")
+        .withColumns({"start": F.col("t_s"), "end": F.col("t_s"), "seconds": F.lit(1)})
+        .withColumns({"first": moment, "last": moment})
+    )
+    merge = {"seconds": F.sum("seconds"), "first": F.min("first"), "last": F.max("last")}
+    return (
+        merge_spans(failing, ["session_id"], max_gap_s, merge)
+        .join(session_time_bounds(telemetry), "session_id")
+        .select(
+            "session_id",
+            F.col("start").alias("start_s"),
+            F.col("end").alias("end_s"),
+            F.col("seconds").alias("fail_seconds"),
+            F.col("first.reason").alias("first_reason"),
+            F.col("last.reason").alias("last_reason"),
+            (F.col("t_max") - F.col("end")).alias("flew_on_s"),
+        )
+    )
+
+
 def event_transitions(telemetry: DataFrame) -> DataFrame:
     """How often, and how likely, one operating state follows another a second later."""
     following = F.lead(F.struct("t_s", "state")).over(within_block())

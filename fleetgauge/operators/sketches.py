@@ -15,6 +15,9 @@ from fleetgauge.operators.sessions import ratio_tests, with_features
 # A quantile sketch's rank error is at most the inverse of its accuracy.
 _QUANTILE_ACCURACY = 4_000
 
+# Each scan task sends a sketch to the one task that merges its group, so there must be few enough.
+_MAX_SCAN_TASKS = 10_000
+
 # 2**14 registers estimate distinct counts with a standard error of 0.8%.
 _HLL_PRECISION = 14
 
@@ -34,7 +37,8 @@ def approx_sensor_quantiles(
     )
     pct = F.lit(list(percents))[F.col("index")].cast("bigint")
     return (
-        telemetry.groupBy(event_bucket().alias("bucket"))
+        telemetry.coalesce(_MAX_SCAN_TASKS)
+        .groupBy(event_bucket().alias("bucket"))
         .agg(F.array(*summaries).alias("summaries"))
         .select("bucket", F.inline("summaries"))
         .select("*", F.posexplode("estimates").alias("index", "estimate"))

@@ -4,13 +4,12 @@ from functools import reduce
 from itertools import islice
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.config import Limits, RiskFractions, Scoring, Weights
-from fleetgauge.functions.events import is_warning
+from fleetgauge.functions.events import first_failure_time, is_warning
 from fleetgauge.functions.readings import beyond, high_is_bad, is_finite, reading
-from fleetgauge.operators.failures import with_first_failure
 from fleetgauge.operators.scoring import FACTORS, WORST_FIRST, class_from_rank, score_from
 from fleetgauge.operators.sessions import count_rows, with_features
 from fleetgauge.partitioning.ordering import ranked
@@ -76,34 +75,33 @@ def threshold_sweep(
 ) -> DataFrame:
     """For each candidate limit: failures it would announce, and false alarms it would raise.
 
-    A session is flagged by a limit if its worst reading before any failure is, so each session
-    is reduced to its extremes first.
+    A limit flags a session if a reading went beyond it before any failure. The scan keeps only the
+    first second at which a session reached each level, where a level is the number of candidates
+    that a reading trips, so no row has to be joined to its session's failure.
     """
     candidates = candidates or CANDIDATE_LIMITS
-
-    def worst(sensor: str) -> Column:
-        extreme = F.max if high_is_bad(sensor) else F.min
-        return extreme(F.when(F.col("before_failure"), reading(sensor))).alias(sensor)
-
+    levels = (_tripped(sensor, limits).alias(sensor) for sensor, limits in candidates.items())
+    fail_t = F.min(first_failure_time()).over(Window.partitionBy("session_id"))
+    in_time = F.col("fail_t").isNull() | (F.col("reached_t") < F.col("fail_t"))
     sessions = (
-        with_first_failure(telemetry)
-        .groupBy("session_id")
-        .agg(F.max("fail_t").isNotNull().alias("failed"), *map(worst, candidates))
+        telemetry.select("session_id", "t_s", "event", *levels)
+        .groupBy("session_id", *candidates)
+        .agg(F.min("t_s").alias("reached_t"), fail_t.alias("fail_t"))
+        .groupBy("session_id", F.col("fail_t").isNotNull().alias("failed"))
+        .agg(*(F.max(F.when(in_time, F.col(sensor))).alias(sensor) for sensor in candidates))
     )
     # A row of nulls counts nowhere, but keeps every candidate in the result of an empty fleet.
     padded = sessions.unionByName(telemetry.sparkSession.range(1), allowMissingColumns=True)
     per_sensor = (
         F.struct(
             F.lit(sensor).alias("sensor"),
-            F.col(sensor).alias("worst"),
-            F.lit(high_is_bad(sensor)).alias("high_is_bad"),
+            F.coalesce(sensor, F.lit(0)).alias("level"),
             F.lit([float(limit) for limit in limits]).alias("limits"),
+            F.lit([_by_severity(sensor, limits).index(limit) for limit in limits]).alias("passed"),
         )
         for sensor, limits in candidates.items()
     )
-    value, threshold, failed = F.col("worst"), F.col("threshold"), F.col("failed")
-    flagged = F.when(F.col("high_is_bad"), value > threshold).otherwise(value < threshold)
-    flagged = flagged.eqNullSafe(True)
+    flagged, failed = F.col("level") > F.col("passed")[F.col("step")], F.col("failed")
     caught = F.count_if(failed & flagged)
     return (
         padded.select("failed", F.inline(F.array(*per_sensor)))
@@ -120,6 +118,18 @@ def threshold_sweep(
     )
 
 
+def _by_severity(sensor: str, limits: list[float]) -> list[float]:
+    """The limits in the order in which a worsening reading trips them."""
+    return sorted(limits, reverse=not high_is_bad(sensor))
+
+
+def _tripped(sensor: str, limits: list[float]) -> Column:
+    level = F.when(reading(sensor).isNull(), 0)
+    for passed, limit in enumerate(_by_severity(sensor, limits)):
+        level = level.when(~beyond(sensor, limit), passed)
+    return level.otherwise(len(limits))
+
+
 def _scoring(profile: Row) -> Scoring:
     return Scoring(
         Limits(profile.battery_limit, profile.link_limit, profile.temp_limit),

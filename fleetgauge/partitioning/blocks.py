@@ -68,7 +68,7 @@ def with_margins(
     at = F.col(position)
     if look_back == look_ahead == 0:
         return rows.withColumn(BLOCK, block_of(at))
-    reach = F.sequence(block_of(at - look_ahead), block_of(at + look_back))
+    reach = F.sequence(block_of(_moved(at, -look_ahead)), block_of(_moved(at, look_back)))
     return rows.withColumn(BLOCK, F.explode(reach))
 
 
@@ -95,7 +95,7 @@ def rows_around(
 ) -> DataFrame:
     """Pair each anchor with its session's rows from ``before`` to ``after`` seconds around it."""
     reached = with_margins(anchors, look_back=after, look_ahead=before, position=anchor)
-    near = F.col("t_s").between(F.col(anchor) - before, F.col(anchor) + after)
+    near = F.col("t_s").between(_moved(F.col(anchor), -before), _moved(F.col(anchor), after))
     return with_block(rows).join(measured(reached), SESSION_BLOCK).filter(near).drop(BLOCK)
 
 
@@ -186,6 +186,12 @@ def with_running_extremes(
     return blocked.join(carry, SESSION_BLOCK).withColumns(combined).drop(BLOCK)
 
 
+def _moved(position: Column, distance: int) -> Column:
+    """``position + distance``, stopping at the ends of the bigint range instead of failing."""
+    end = 2**63 - 1 if distance > 0 else -(2**63)
+    return F.coalesce(F.try_add(position, F.lit(distance)), F.lit(end))
+
+
 def _listed_blocks(first: str, last: str) -> Column:
     low, high = block_of(first), block_of(last)
     return F.when(high - low < _MAX_LISTED_BLOCKS, F.sequence(low, high))

@@ -39,3 +39,13 @@ def degradation_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a flight is still sound after each failure time."""
     return failures.survival_curve(read_telemetry(spark, data_dir))
+
+
+def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of failure, with its reasons and how long the session flew on after it."""
+    return series.failure_episodes(read_telemetry(spark, data_dir))
+
+
+def warning_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of warning was followed by a failure within a minute."""
+    return failures.warning_precision(read_telemetry(spark, data_dir))

@@ -41,3 +41,8 @@ def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single readings far from those of the surrounding seconds."""
     return series.sensor_spikes(read_telemetry(spark, data_dir))
+
+
+def start_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each session's registered start agrees with the arrival times of its rows."""
+    return quality.start_clock_audit(*read_tables(spark, data_dir, "telemetry", "flight_register"))

@@ -12,6 +12,8 @@ from fleetgauge.plans.refresh import add_to_metrics
 from fleetgauge.sources.store import Commit, Store
 from fleetgauge.streaming.runner import start
 
+_YEAR_10000_US = 253_402_300_800 * MICROS_PER_SECOND
+
 
 def track_session_scores(
     telemetry: DataFrame, store: Store, every: str | None = None, scoring: Scoring = Scoring()
@@ -38,13 +40,14 @@ def track_fleet_health(
 
     A row's time is its session's start plus ``t_s``, or its arrival if the start is unknown. One
     that arrives more than ``max_delay_s`` after its time goes to ``too_late`` instead. That test
-    looks at the row alone, unlike a watermark, so batching cannot change the result.
+    looks at the row alone, unlike a watermark, so batching cannot change the result. A row whose
+    ``t_s`` points beyond the calendar goes there too, rather than stopping the stream for good.
     """
     slide = slide_s * MICROS_PER_SECOND
     starts = register.select("session_id", to_micros(F.col("started_at")).alias("start_us"))
     arrival = to_micros(F.col("received_at"))
     time = F.coalesce(F.col("start_us") + F.col("t_s") * float(MICROS_PER_SECOND), arrival)
-    too_late = arrival - time > max_delay_s * MICROS_PER_SECOND
+    too_late = (arrival - time > max_delay_s * MICROS_PER_SECOND) | (time >= _YEAR_10000_US)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         timed = attach_per_session(batch, starts)

@@ -120,7 +120,8 @@ def _reports(rng: random.Random, moments: list[tuple]) -> list[tuple]:
         reports += rng.choice([1, 1, 3]) * [
             (number, name, fail_t, rng.choice(REASONS), datetime(2025, 1, 1))
         ]
-    return reports
+    unset = [(98, "never", 2**63 - 1), (99, "always", -(2**63))]
+    return reports + [(*report, "unknown", datetime(2025, 1, 1)) for report in unset]
 
 
 def _offset(rng: random.Random, number: int, name: str, t: int) -> tuple:

@@ -139,6 +139,13 @@ def test_rows_over_an_hour_late_go_to_the_side_table(spark, feed, store):
     ]
 
 
+def test_absurd_seconds_do_not_stop_a_stream(spark, feed, store):
+    register = table(spark, "flight_register", [("S1", START)])
+    rows = [second("S1", 0), second("S1", 0) | {"t_s": 2**63 - 1}]
+    feed(health.track_fleet_health, *rows, inputs=[register])
+    assert rows_of(store.read("too_late"), "t_s") == [(2**63 - 1,)]
+
+
 def test_a_missing_table_cannot_be_streamed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "telemetry")
