@@ -5,9 +5,10 @@ enough for one task is cut up there completely. A larger one stays spread over t
 is cut once per pass, each piece scoring its own cuts, until its parts are small enough.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from fleetgauge.functions.readings import clip, finite
 from fleetgauge.operators.deliveries import last_received
 from fleetgauge.partitioning.blocks import SESSION_BLOCK, within_block
 from fleetgauge.runtime import ship_with_tasks, stage
+from fleetgauge.schemas import column_names
 
 ship_with_tasks(__name__)
 
@@ -28,6 +30,7 @@ _PIECE = ["session_id", "start_s"]
 _ARRAYS = ["times", "values"]
 _RESULT = "session_id string, start_s bigint, end_s bigint, readings bigint, mean_link_q double"
 _CUT = "session_id string, segment bigint, cut_s bigint, gain double"
+_RESULT_COLUMNS, _CUT_COLUMNS = column_names(_RESULT), column_names(_CUT)
 
 
 @dataclass(frozen=True)
@@ -55,49 +58,41 @@ class Segmentation:
         tied = np.flatnonzero(gains >= gains.max(initial=self.min_gain) - _TIE)
         return low + tied, gains[tied]
 
-    def cut_completely(self, pieces: pa.Table) -> pa.Table:
-        """All final segments of one segment whose pieces are at hand."""
-        pieces = pieces.sort_by("start_s")
-        times, values = (pieces[name].combine_chunks().flatten().to_numpy() for name in _ARRAYS)
+    def segment_starts(self, values: np.ndarray) -> list[int]:
+        """The index at which each final segment of ``values`` begins, in order."""
         # Centring changes no gain and keeps the running sums small, and so precise.
-        sums = np.concatenate([[0], np.cumsum(values - values.mean())])
+        running = np.concatenate([[0], np.cumsum(values - values.mean())])
         pending, starts = [(0, len(values))], []
         while pending:
             low, high = pending.pop()
-            cuts, gains = self.best_cuts(
-                sums[low:high] - sums[low], 0, high - low, sums[high] - sums[low]
-            )
+            sums = running[low : high + 1] - running[low]
+            cuts, gains = self.best_cuts(sums, 0, high - low, sums[-1])
             if len(cuts) and gains[0] > self.min_gain + _TIE:
                 pending += [(low + cuts[0], high), (low, low + cuts[0])]
             else:
                 starts.append(low)
-        sizes = np.diff([*starts, len(values)])
-        return pa.table(
-            {
-                "session_id": pa.repeat(pieces["session_id"][0], len(starts)),
-                "start_s": times[starts],
-                "end_s": times[starts + sizes - 1],
-                "readings": sizes,
-                "mean_link_q": np.add.reduceat(values, starts) / sizes,
-            }
-        )
+        return starts
+
+    def cut_completely(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The final segments of rows that each hold one whole segment."""
+
+        def segments(row: dict, times: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+            for low, high in pairwise([*self.segment_starts(values), len(values)]):
+                part = values[low:high]
+                yield row["session_id"], times[low], times[high - 1], len(part), part.mean()
+
+        return _flat_map(batches, segments, _RESULT_COLUMNS)
 
     def offer_cuts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each piece's best cuts of the large segment that it belongs to."""
-        for batch in batches:
-            offers = []
-            for row, piece in enumerate(batch.drop_columns(_ARRAYS).to_pylist()):
-                times, values = (batch[name][row].values.to_numpy() for name in _ARRAYS)
-                sums = piece["total_before"] + np.cumsum(values) - values
-                cuts, gains = self.best_cuts(
-                    sums, piece["size_before"], piece["segment_size"], piece["segment_total"]
-                )
-                segment = {key: piece[key] for key in _SEGMENT}
-                offers += [
-                    segment | {"cut_s": t_s, "gain": gain} for t_s, gain in zip(times[cuts], gains)
-                ]
-            if offers:
-                yield pa.RecordBatch.from_pylist(offers)
+
+        def offers(row: dict, times: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+            sums = row["total_before"] + np.cumsum(values) - values
+            whole = (row["segment_size"], row["segment_total"])
+            for cut, gain in zip(*self.best_cuts(sums, row["size_before"], *whole)):
+                yield row["session_id"], row["segment"], times[cut], gain
+
+        return _flat_map(batches, offers, _CUT_COLUMNS)
 
 
 def link_change_points(
@@ -106,15 +101,11 @@ def link_change_points(
     """One row per segment of steady link quality; together they cover every finite value once."""
     pieces = stage(_pieces(telemetry, rule.max_gap_s), "link-pieces")
     outline, finished = _cut_at_gaps(pieces, rule.max_gap_s), []
-
-    def cut_completely(segment: pa.Table) -> pa.Table:
-        return rule.cut_completely(segment)
-
     while True:
         outline, arrays = _with_segment_sums(outline), pieces.select(*_PIECE, *_ARRAYS)
         fits = F.col("segment_size") <= max_task_values
         small = outline.filter(fits).select(*_PIECE, "segment").join(arrays, _PIECE)
-        finished.append(small.groupBy(*_SEGMENT).applyInArrow(cut_completely, _RESULT))
+        finished.append(_joined_up(small).mapInArrow(rule.cut_completely, _RESULT))
         large = outline.filter(~fits)
         if large.isEmpty():
             return reduce(DataFrame.unionByName, finished)
@@ -171,6 +162,13 @@ def _with_segment_sums(outline: DataFrame) -> DataFrame:
     return outline.select(*_SEGMENT, "start_s", "end_s", "size", "total").withColumns(sums)
 
 
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("start_s", *_ARRAYS)))
+    return pieces.groupBy(*_SEGMENT).agg(
+        *(F.flatten(in_order[name]).alias(name) for name in _ARRAYS)
+    )
+
+
 def _chosen_cuts(pieces: DataFrame, rule: Segmentation) -> DataFrame:
     earliest = F.min(F.struct("cut_s", "gain"))
     return (
@@ -207,3 +205,14 @@ def _as_segments(outline: DataFrame) -> DataFrame:
         )
         .drop("segment")
     )
+
+
+def _flat_map(
+    batches: Iterator[pa.RecordBatch], expand: Callable, columns: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Call ``expand`` with each row's other values and its two arrays, and batch what it yields."""
+    for batch in batches:
+        arrays = ((cell.values.to_numpy() for cell in batch[name]) for name in _ARRAYS)
+        rows = zip(batch.drop_columns(_ARRAYS).to_pylist(), *arrays)
+        if results := [result for row in rows for result in expand(*row)]:
+            yield pa.record_batch([pa.array(column) for column in zip(*results)], names=columns)

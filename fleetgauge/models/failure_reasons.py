@@ -11,7 +11,7 @@ from fleetgauge.config import SENSORS, WATCHED_SENSORS
 from fleetgauge.functions.clock import timestamp
 from fleetgauge.functions.readings import badness, has_impossible_reading
 from fleetgauge.operators.sessions import session_outcomes
-from fleetgauge.partitioning.blocks import rows_around
+from fleetgauge.partitioning.joins import rows_around
 from fleetgauge.runtime import materialize
 from fleetgauge.sources.store import Store
 

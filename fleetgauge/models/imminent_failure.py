@@ -12,7 +12,8 @@ from fleetgauge.functions.clock import timestamp
 from fleetgauge.functions.events import is_failure
 from fleetgauge.functions.readings import badness, clip, has_impossible_reading
 from fleetgauge.operators.deliveries import SECOND, last_received
-from fleetgauge.partitioning.blocks import attach_per_session, in_own_block, within_block
+from fleetgauge.partitioning.blocks import in_own_block, within_block
+from fleetgauge.partitioning.joins import attach_per_session
 from fleetgauge.partitioning.ordering import sorted_slices, with_running_total
 from fleetgauge.runtime import materialize, stage
 from fleetgauge.sources.store import Store

@@ -14,7 +14,7 @@ from fleetgauge.config import VALID_RANGES
 from fleetgauge.functions.readings import finite
 from fleetgauge.functions.statistics import place_within
 from fleetgauge.operators.failures import logged_failures
-from fleetgauge.partitioning.blocks import rows_around
+from fleetgauge.partitioning.joins import rows_around
 from fleetgauge.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)

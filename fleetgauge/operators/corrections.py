@@ -11,14 +11,8 @@ from fleetgauge.functions.readings import clip, is_finite, reading
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.scoring import classified_sessions
 from fleetgauge.operators.sessions import session_outcomes
-from fleetgauge.partitioning.blocks import (
-    BLOCK,
-    SESSION_BLOCK,
-    attach_per_session,
-    cut_into_blocks,
-    with_block,
-)
-from fleetgauge.runtime import measured
+from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, with_block
+from fleetgauge.partitioning.joins import attach_per_session, cut_into_blocks, measured
 
 Bounds = tuple[float, float]
 

@@ -16,10 +16,10 @@ from fleetgauge.operators.deliveries import stored_values
 from fleetgauge.operators.panels import CARD_COLUMNS
 from fleetgauge.operators.scoring import WORST_FIRST
 from fleetgauge.operators.sessions import session_time_bounds
-from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, covered_blocks, with_block
-from fleetgauge.partitioning.lookups import of_sessions
+from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, with_block
+from fleetgauge.partitioning.joins import covered_blocks, measured, of_sessions
 from fleetgauge.partitioning.ordering import in_value_order
-from fleetgauge.runtime import measured
+from fleetgauge.runtime import materialize
 from fleetgauge.schemas import LOG_COLUMNS, WINDOW_EXPORT, column_names
 
 
@@ -45,14 +45,15 @@ def worst_session_telemetry(telemetry: DataFrame, members: DataFrame) -> DataFra
     A session is numbered once, however many cohorts it is worst in.
     """
     worst_id = F.min(F.struct(*WORST_FIRST))["session_id"].alias("session_id")
-    worst = measured(members.groupBy("cohort_name").agg(worst_id))
+    worst = materialize(members.groupBy("cohort_name").agg(worst_id))
     numbered = (
         of_sessions(telemetry, worst)
         .withColumns(stored_values())
         .transform(in_value_order, ["session_id"], "t_s", "received_at")
         .withColumnRenamed("place", "row_no")
     )
-    return numbered.join(worst, "session_id").select("cohort_name", "row_no", *LOG_COLUMNS)
+    cohort_rows = numbered.join(measured(worst), "session_id")
+    return cohort_rows.select("cohort_name", "row_no", *LOG_COLUMNS)
 
 
 def focus_bounds(span: int) -> dict[str, Column]:

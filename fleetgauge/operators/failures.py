@@ -17,8 +17,9 @@ from fleetgauge.partitioning.blocks import (
     in_own_block,
     with_block,
 )
+from fleetgauge.partitioning.joins import measured
 from fleetgauge.partitioning.ordering import sorted_slices, with_running_total
-from fleetgauge.runtime import materialize, measured
+from fleetgauge.runtime import materialize
 
 
 def logged_failures(telemetry: DataFrame) -> DataFrame:

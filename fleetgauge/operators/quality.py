@@ -11,12 +11,8 @@ from fleetgauge.functions.statistics import share_within
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.deliveries import SECOND, last_received
 from fleetgauge.operators.failures import with_first_failure
-from fleetgauge.partitioning.blocks import (
-    after_jumps,
-    attach_per_session,
-    split_off_floods,
-    with_running_extremes,
-)
+from fleetgauge.partitioning.blocks import after_jumps, split_off_floods, with_running_extremes
+from fleetgauge.partitioning.joins import attach_per_session
 from fleetgauge.partitioning.ordering import in_value_order, quantile
 
 

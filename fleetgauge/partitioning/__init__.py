@@ -1,4 +1,4 @@
 """Windows, ranks and joins that stay spread over the cluster when one key holds most rows.
 
-``blocks`` and ``spans`` cut a session by time; ``ordering`` cuts any sort order by range.
+``blocks``, ``spans`` and ``joins`` cut a session by time; ``ordering`` cuts a sort order by range.
 """

@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgauge.runtime import measured
-
 BLOCK = "_block"
 BLOCK_BITS = 10
 SESSION_BLOCK = ["session_id", BLOCK]
@@ -20,19 +18,18 @@ SESSION_BLOCK = ["session_id", BLOCK]
 MAX_BLOCK_ROWS = 20_000
 MAX_LISTED_FLOODS = 1_000
 
-# A table of this many sessions with a few values each takes some tens of megabytes.
-MAX_BROADCAST_SESSIONS = 500_000
-
-# Intervals that span more blocks than this are matched against the blocks that hold data.
-_MAX_LISTED_BLOCKS = 64
-_ANY_BLOCK = 2**62
-
 
 def block_of(position: str | Column, bits: int = BLOCK_BITS) -> Column:
     """The block number of a whole-number position, rounded down for negative ones too."""
     return F.shiftright(position, bits)
 
 
+def moved(position: Column, distance: int) -> Column:
+    """``position + distance``, stopping at the ends of the bigint range instead of failing."""
+    end = 2**63 - 1 if distance > 0 else -(2**63)
+    return F.coalesce(F.try_add(position, F.lit(distance)), F.lit(end))
+
+
 def with_block(rows: DataFrame) -> DataFrame:
     """Rows that already have their block keep it, and with it their partitioning."""
     return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, block_of("t_s"))
@@ -68,7 +65,7 @@ def with_margins(
     at = F.col(position)
     if look_back == look_ahead == 0:
         return rows.withColumn(BLOCK, block_of(at))
-    reach = F.sequence(block_of(_moved(at, -look_ahead)), block_of(_moved(at, look_back)))
+    reach = F.sequence(block_of(moved(at, -look_ahead)), block_of(moved(at, look_back)))
     return rows.withColumn(BLOCK, F.explode(reach))
 
 
@@ -76,63 +73,6 @@ def in_own_block(position: str = "t_s") -> Column:
     return F.col(BLOCK) == block_of(position)
 
 
-def attach_per_session(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Left-join ``facts``, which has one row per session, to telemetry rows.
-
-    Few facts are broadcast. Otherwise they are repeated for each block that their session has,
-    so a short session costs one copy and a long one is joined in many tasks.
-    """
-    if facts.count() <= MAX_BROADCAST_SESSIONS:
-        return rows.join(F.broadcast(facts), "session_id", "left")
-    blocked = with_block(rows)
-    repeated = blocked.select(*SESSION_BLOCK).distinct().join(facts, "session_id")
-    joined = blocked.join(repeated, SESSION_BLOCK, "left")
-    return joined if BLOCK in rows.columns else joined.drop(BLOCK)
-
-
-def rows_around(
-    rows: DataFrame, anchors: DataFrame, anchor: str, *, before: int, after: int
-) -> DataFrame:
-    """Pair each anchor with its session's rows from ``before`` to ``after`` seconds around it."""
-    reached = with_margins(anchors, look_back=after, look_ahead=before, position=anchor)
-    near = F.col("t_s").between(_moved(F.col(anchor), -before), _moved(F.col(anchor), after))
-    return with_block(rows).join(measured(reached), SESSION_BLOCK).filter(near).drop(BLOCK)
-
-
-def covered_blocks(intervals: DataFrame, first: str, last: str, blocks: DataFrame) -> DataFrame:
-    """One row per interval and each of its session's ``blocks`` that it overlaps.
-
-    Bounds are inclusive and null is open. A narrow interval names its blocks, so it meets only
-    those. A wide one is checked against the blocks that exist, so a bound far beyond the data
-    costs nothing.
-    """
-    wanted = F.coalesce(_listed_blocks(first, last), F.array(F.lit(_ANY_BLOCK)))
-    forwards = intervals.filter(F.coalesce(F.col(first) <= F.col(last), F.lit(True)))
-    probes = forwards.withColumn("_probe", F.explode(wanted))
-    offered = blocks.withColumn("_probe", F.explode(F.array(BLOCK, F.lit(_ANY_BLOCK))))
-    low, high = (F.coalesce(block_of(bound), BLOCK) for bound in (first, last))
-    matched = offered.join(probes, ["session_id", "_probe"])
-    return matched.filter(F.col(BLOCK).between(low, high)).drop("_probe")
-
-
-def cut_into_blocks(intervals: DataFrame, first: str, last: str, rows: DataFrame) -> DataFrame:
-    """Cut closed, non-empty intervals at block borders, for a join with ``rows``.
-
-    ``rows`` is only scanned if some interval is too wide to list its blocks.
-    """
-    listed = _listed_blocks(first, last)
-    if intervals.filter(listed.isNull()).isEmpty():
-        pieces = intervals.withColumn(BLOCK, F.explode(listed))
-    else:
-        blocks = with_block(rows).select(*SESSION_BLOCK).distinct()
-        pieces = covered_blocks(intervals, first, last, blocks)
-    block_start = F.shiftleft(BLOCK, BLOCK_BITS)
-    block_end = block_start + (2**BLOCK_BITS - 1)
-    return pieces.withColumns(
-        {first: F.greatest(first, block_start), last: F.least(last, block_end)}
-    )
-
-
 def after_jumps(seconds: DataFrame, carry: Sequence[str]) -> DataFrame:
     """The rows whose previous second is absent, with the session's row before them.
 
@@ -184,14 +124,3 @@ def with_running_extremes(
     blocked = rows.withColumn(BLOCK, block_of(position, bits))
     carry = blocked.groupBy(*SESSION_BLOCK).agg(*carried)
     return blocked.join(carry, SESSION_BLOCK).withColumns(combined).drop(BLOCK)
-
-
-def _moved(position: Column, distance: int) -> Column:
-    """``position + distance``, stopping at the ends of the bigint range instead of failing."""
-    end = 2**63 - 1 if distance > 0 else -(2**63)
-    return F.coalesce(F.try_add(position, F.lit(distance)), F.lit(end))
-
-
-def _listed_blocks(first: str, last: str) -> Column:
-    low, high = block_of(first), block_of(last)
-    return F.when(high - low < _MAX_LISTED_BLOCKS, F.sequence(low, high))

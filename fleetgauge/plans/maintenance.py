@@ -9,7 +9,7 @@ from fleetgauge.config import Limits
 from fleetgauge.operators.corrections import relabel_telemetry
 from fleetgauge.operators.deliveries import SECOND, surplus_rows, unique_seconds
 from fleetgauge.operators.sessions import session_outcomes
-from fleetgauge.partitioning.lookups import of_sessions
+from fleetgauge.partitioning.joins import of_sessions
 from fleetgauge.plans.etl import accepted_rows, load_tables
 from fleetgauge.schemas import LOG_COLUMNS
 from fleetgauge.sources.raw_folders import RawFolders

@@ -91,16 +91,6 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             Files(spark, path).remove_own_folder(path)
 
 
-def measured(side: DataFrame) -> DataFrame:
-    """The smaller side of a join with telemetry, staged so that Spark knows its true size.
-
-    Spark guesses that a summary is about as large as its input, and would shuffle the telemetry
-    before learning better. Now it broadcasts a side that is under its threshold, and only
-    shuffles otherwise.
-    """
-    return stage(side, "join-side")
-
-
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Submit independent Spark jobs side by side, so that small ones do not leave cores idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

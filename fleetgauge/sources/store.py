@@ -192,12 +192,13 @@ class Store:
 
         Ask while no job is writing: folders that await their commit are listed too.
         """
-        outputs = self.snapshot().outputs
+        in_use = {part for output in self.snapshot().outputs.values() for part in output["parts"]}
         return sorted(
             f"{self.root}/{name}/{entry}"
-            for name, output in outputs.items()
+            for name in self._files.names_in(self.root)
+            if not name.startswith("_")
             for entry in self._files.names_in(f"{self.root}/{name}")
-            if entry.startswith("version-") and f"{name}/{entry}" not in output["parts"]
+            if entry.startswith("version-") and f"{name}/{entry}" not in in_use
         )
 
     def _commit_path(self, number: int) -> str:

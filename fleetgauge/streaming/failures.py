@@ -10,8 +10,8 @@ from fleetgauge.functions.events import is_failure, is_warning
 from fleetgauge.functions.readings import reading
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.deliveries import SECOND
-from fleetgauge.partitioning.blocks import SESSION_BLOCK, rows_around, with_block, with_margins
-from fleetgauge.partitioning.lookups import of_sessions
+from fleetgauge.partitioning.blocks import SESSION_BLOCK, with_block, with_margins
+from fleetgauge.partitioning.joins import of_sessions, rows_around
 from fleetgauge.runtime import materialize
 from fleetgauge.sources.store import Commit, Store
 from fleetgauge.streaming.runner import start

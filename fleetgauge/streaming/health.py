@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.config import Scoring
 from fleetgauge.functions.clock import MICROS_PER_SECOND, from_micros, to_micros
 from fleetgauge.functions.events import is_failure, is_warning
-from fleetgauge.partitioning.blocks import attach_per_session
+from fleetgauge.partitioning.joins import attach_per_session
 from fleetgauge.plans.refresh import add_to_metrics
 from fleetgauge.sources.store import Commit, Store
 from fleetgauge.streaming.runner import start

@@ -13,7 +13,7 @@ from fleetgauge.functions.clock import MICROS_PER_SECOND, from_micros, to_micros
 from fleetgauge.functions.events import is_warning
 from fleetgauge.operators.deliveries import SECOND
 from fleetgauge.partitioning.blocks import block_of, with_running_extremes
-from fleetgauge.partitioning.lookups import of_sessions
+from fleetgauge.partitioning.joins import of_sessions
 from fleetgauge.partitioning.spans import merge_spans
 from fleetgauge.runtime import materialize
 from fleetgauge.sources.store import Commit, Store

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import drilldown, sessions
 from fleetgauge.operators.deliveries import unique_seconds
-from fleetgauge.partitioning import blocks, ordering
-from fleetgauge.partitioning.lookups import of_sessions
+from fleetgauge.partitioning import blocks, joins, ordering
+from fleetgauge.partitioning.joins import of_sessions
 from fleetgauge.partitioning.spans import merge_spans
 from fleetgauge.queries.catalog import all_queries, sql_definitions
 from fleetgauge.runtime import small_table
@@ -45,12 +45,20 @@ def test_flooded_blocks_give_the_same_answers(spark, odd_data, monkeypatch, name
     ["latch_failures", "relabel_telemetry", "late_arrival_report", "stream_fleet_health_windows"],
 )
 def test_sessions_too_many_to_broadcast_give_the_same_answers(
-    spark, like_a_cluster, odd_data, monkeypatch, name
+    spark, odd_data, monkeypatch, name
 ):
-    monkeypatch.setattr(blocks, "MAX_BROADCAST_SESSIONS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_same_rows(QUERIES[name](spark, odd_data), run_sql(odd_data, SQL[name]))
 
 
+@pytest.mark.parametrize(
+    "text_length, strategy", [(10, "BroadcastHashJoin"), (50_000, "SortMergeJoin")]
+)
+def test_a_side_is_broadcast_by_its_bytes_not_by_its_rows(spark, text_length, strategy):
+    side = spark.range(1_000).withColumn("text", F.repeat(F.lit("x"), text_length))
+    assert strategy in physical_plan(spark.range(10**9).join(joins.measured(side), "id"))
+
+
 def test_only_the_flooded_block_is_split_off(spark):
     rows = spark.range(90_000).selectExpr("'S007' AS session_id", "if(id % 3 = 0, 5, id) AS t_s")
     calm, flooded = blocks.split_off_floods(rows)
