@@ -57,6 +57,9 @@ _ARGUMENTS = {
         "default": Scoring(),
         "help": 'JSON such as {"limits": {"temp_c": 80}, "fractions": {"high": 0.1}}',
     },
+    "--strict": {
+        "action": "store_true", "help": "fail, and change nothing, if a folder is refused"
+    },
     "--cutoff": {"help": "count only rows received before this time"},
     "--span": {"type": int, "default": 60, "help": "seconds to each side of the failure"},
     "--all-rows": {"action": "store_true", "help": "keep the rows labelled OK"},
@@ -80,7 +83,7 @@ class Commands:
 
     def load(self) -> None:
         """Replace the stored telemetry and sessions with the valid raw folders."""
-        print(etl.run_etl(self._raw, self._store))
+        print(etl.run_etl(self._raw, self._store, self.options.strict))
 
     def score(self) -> None:
         """Score and class all sessions, and export the metrics as CSV."""
@@ -193,7 +196,7 @@ class Commands:
 
 _COMMANDS: dict[Callable[[Commands], None], str] = {
     Commands.run: "raw store --scoring",
-    Commands.load: "raw store",
+    Commands.load: "raw store --strict",
     Commands.score: "source store --scoring",
     Commands.report: "store",
     Commands.dashboard: "source data store",

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = "1970-01-01"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def timestamp(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
@@ -15,12 +18,11 @@ def to_micros(moment: Column) -> Column:
 
     ``unix_micros`` would go through the session zone and jump at daylight saving changes.
     """
-    seconds = (moment - timestamp("1970-01-01")).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", moment - timestamp(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(micros: Column) -> Column:
-    return timestamp("1970-01-01") + micros * F.expr("INTERVAL '0.000001' SECOND")
+    return timestamp(_EPOCH) + micros * F.expr(_MICROSECOND)
 
 
 def month_of(moment: str) -> Column:

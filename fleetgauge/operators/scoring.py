@@ -47,7 +47,7 @@ def scored_sessions(telemetry: DataFrame, scoring: Scoring = Scoring()) -> DataF
 
 
 def class_from_rank(high: float | Column, medium: float | Column) -> Column:
-    """The class at ``fleet_rank`` of ``group_size``. Class sizes round to even, to at least 1."""
+    """The class at ``fleet_rank`` of ``group_size``. A size is at least 1; halves go to even."""
 
     def places(fraction: float | Column) -> Column:
         return F.greatest(F.rint(F.col("group_size") * fraction), F.lit(1))

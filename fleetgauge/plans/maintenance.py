@@ -48,7 +48,10 @@ def upsert_uploads(raw: RawFolders, store: Store) -> DataFrame:
     depends on the files alone, so they may be merged again, or in any order.
     """
     with store.commit() as commit:
-        changes = _changes(commit.read("telemetry"), accepted_rows(raw, commit))
+        stored = commit.read("telemetry")
+        if "outcome" not in stored.columns:
+            raise ValueError(f"{store.root} takes no uploads; make it with rebuild_store")
+        changes = _changes(stored, accepted_rows(raw, commit))
         written = commit.upsert("telemetry", changes, SECOND)
         touched = of_sessions(commit.read("telemetry"), written)
         commit.upsert("sessions", _sessions(touched, commit.read("set_aside")), ["session_id"])

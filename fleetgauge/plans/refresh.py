@@ -1,5 +1,7 @@
 """Bringing stored session metrics up to date without reading old telemetry again."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,7 @@ def add_to_metrics(new_rows: DataFrame, commit: Commit, scoring: Scoring) -> Dat
     Returns every session with its old and new score and class, and an ``outcome`` of 'new',
     'updated', 'reclassed' (only the fleet around it changed) or 'unchanged'.
     """
-    if commit.progress.setdefault("scoring", repr(scoring)) != repr(scoring):
-        raise ValueError(f"the stored metrics follow {commit.progress['scoring']}; use a new store")
+    commit.pin("scoring", asdict(scoring))
     added = session_counters(new_rows, scoring.limits)
     if METRICS_TABLE in commit:
         stored = commit.read(METRICS_TABLE)

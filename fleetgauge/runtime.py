@@ -39,7 +39,11 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     builder = SparkSession.builder.appName("fleetgauge")
     if master:
         builder = builder.master(master)
-    return builder.config(map=_SESSION_DEFAULTS | (conf or {})).getOrCreate()
+    spark = builder.config(map=_SESSION_DEFAULTS | (conf or {})).getOrCreate()
+    partitions = "spark.sql.shuffle.partitions"
+    if _on_one_machine(spark) and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fleetgauge-")
     if context.getCheckpointDir() is None:
@@ -108,3 +112,7 @@ def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

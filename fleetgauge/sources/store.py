@@ -45,6 +45,8 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table; ``FileNotFoundError`` if it was never published."""
         table = self._output(name)
+        if "schema" not in table:
+            raise ValueError(f"'{name}' is no table; its files are in {self.location(name)}")
         rows = self._merged(table, table["parts"])
         return rows.filter(F.col(_REMOVED).isNull()).drop(_REMOVED) if table["keys"] else rows
 
@@ -87,6 +89,11 @@ class Commit(Snapshot):
         self.outputs[name] = {"parts": [_new_part(name)]}
         return self.location(name)
 
+    def pin(self, name: str, settings: object) -> None:
+        """Remember the settings that stored results depend on, and refuse to go on with others."""
+        if self.progress.setdefault(name, settings) != settings:
+            raise ValueError(f"the store follows {self.progress[name]}; use a new store")
+
     def withdraw(self, name: str) -> None:
         """Stop publishing an output. Its files stay where they are."""
         self.outputs.pop(name, None)
@@ -127,8 +134,11 @@ class Commit(Snapshot):
     def _add(
         self, name: str, rows: DataFrame, schema: StructType, keys: list[str], version: list[str]
     ) -> DataFrame:
-        parts = self.outputs.get(name, {}).get("parts", [])
-        table = {"schema": schema.jsonValue(), "keys": keys, "version": version}
+        table = {"schema": schema.jsonValue(), "keys": keys, "version": version, "parts": []}
+        stored = self.outputs.get(name, table)
+        if _shape(stored) != _shape(table):
+            raise ValueError(f"'{name}' holds {_shape(stored)}, which {_shape(table)} does not fit")
+        parts = stored["parts"]
         if len(parts) >= _MAX_PARTS:
             parts = self._folded(name, table, parts)
         part = self._write(name, rows, keys)
@@ -227,5 +237,9 @@ def _new_part(name: str) -> str:
     return f"{name}/version-{uuid.uuid4().hex}"
 
 
+def _shape(table: dict) -> str:
+    return f"{StructType.fromJson(table['schema']).simpleString()} keyed by {table['keys']}"
+
+
 def _first_of_each(rows: DataFrame, order: WindowSpec) -> DataFrame:
     return rows.withColumn("_place", F.row_number().over(order)).filter("_place = 1").drop("_place")

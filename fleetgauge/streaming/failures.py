@@ -44,7 +44,7 @@ def raise_failure_alerts(
     def apply(changed: DataFrame, commit: Commit) -> None:
         commit.upsert("alerts", changed, ["session_id"])
 
-    return start(alerts, store, apply, every)
+    return start("alerts", alerts, store, apply, every)
 
 
 def attach_failure_context(
@@ -60,7 +60,7 @@ def attach_failure_context(
     def apply(batch: DataFrame, commit: Commit) -> None:
         is_report = F.col("report_id").isNotNull()
         known = commit.read("reports") if "reports" in commit else None
-        seconds = commit.append("seconds", _second_summaries(batch.filter(~is_report)))
+        seconds = commit.append("seconds", _evidence(batch.filter(~is_report)))
         touched = commit.append("reports", batch.filter(is_report).select(*_REPORT).distinct())
         if known is not None:
             near = with_margins(known, look_back=span, look_ahead=span, position="fail_t").join(
@@ -71,25 +71,15 @@ def attach_failure_context(
         commit.upsert("failure_context", _context(touched, seconds, span), ["report_id"])
 
     timed_reports = reports.filter(F.col("fail_t").isNotNull()).select(*_REPORT)
-    return start(
-        telemetry.unionByName(timed_reports, allowMissingColumns=True), store, apply, every
-    )
+    both = telemetry.unionByName(timed_reports, allowMissingColumns=True)
+    return start("context", both, store, apply, every, span=span)
 
 
-def _second_summaries(telemetry: DataFrame) -> DataFrame:
+def _evidence(telemetry: DataFrame) -> DataFrame:
+    """What a context needs of each row, sorted so that a later lookup can skip other sessions."""
     values = {sensor: reading(sensor) for sensor in WATCHED_SENSORS}
-    rows = telemetry.withColumns(values | {"warned": is_warning(), "failed": is_failure()})
-    return _worst_per(rows, SECOND).sortWithinPartitions(*SECOND)
-
-
-def _worst_per(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.bool_or("warned").alias("warned"),
-        F.bool_or("failed").alias("failed"),
-        F.min("voltage_v").alias("voltage_v"),
-        F.min("link_q").alias("link_q"),
-        F.max("temp_c").alias("temp_c"),
-    )
+    values |= {"warned": is_warning(), "failed": is_failure()}
+    return telemetry.withColumns(values).select(*SECOND, *values).sortWithinPartitions(*SECOND)
 
 
 def _context(reports: DataFrame, seconds: DataFrame, span: int) -> DataFrame:
@@ -107,7 +97,11 @@ def _context(reports: DataFrame, seconds: DataFrame, span: int) -> DataFrame:
         "max_temp_c": F.max("temp_c"),
     }
     contexts = (
-        _worst_per(nearby, [*moment, "t_s"])
+        nearby.groupBy(*moment, "t_s")
+        .agg(
+            *(F.max(name).alias(name) for name in ("warned", "failed", "temp_c")),
+            *(F.min(name).alias(name) for name in ("voltage_v", "link_q")),
+        )
         .groupBy(*moment)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )

@@ -1,5 +1,7 @@
 """Live scores per session, and live activity of the whole fleet."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,7 @@ def track_session_scores(
     """Keep ``session_metrics`` current: each batch upserts the sessions that it changes,
     including those whose class moved only because the fleet did.
     """
-    return start(
-        telemetry, store, lambda batch, commit: add_to_metrics(batch, commit, scoring), every
-    )
+    return start("scores", telemetry, store, partial(add_to_metrics, scoring=scoring), every)
 
 
 def track_fleet_health(
@@ -60,7 +60,8 @@ def track_fleet_health(
             activity = activity.unionByName(_of_same_windows(earlier, activity))
         commit.upsert("health_windows", _windows(activity, slide), ["window_start"])
 
-    return start(telemetry, store, apply, every)
+    settings = {"slide_s": slide_s, "slides": slides_per_window, "max_delay_s": max_delay_s}
+    return start("health", telemetry, store, apply, every, **settings)
 
 
 def _session_activity(rows: DataFrame, slides_per_window: int) -> DataFrame:

@@ -51,7 +51,8 @@ def track_warning_bursts(
         fresh = warned.filter(F.col("warn_seconds") == 1).select(*SECOND)
         commit.append("warned_seconds", fresh.sortWithinPartitions(*SECOND))
 
-    return start(telemetry.filter(is_warning()).select(*SECOND, "event"), store, apply, every)
+    warnings = telemetry.filter(is_warning()).select(*SECOND, "event")
+    return start("bursts", warnings, store, apply, every, max_gap_s=max_gap_s)
 
 
 def track_signal_loss(
@@ -79,7 +80,8 @@ def track_signal_loss(
         commit.replace("in_contact", runs.filter(~silent).select(*heard.columns))
         commit.progress["clock_us"] = clock
 
-    return start(telemetry.select(*SECOND, "received_at"), store, apply, every)
+    arrivals = telemetry.select(*SECOND, "received_at")
+    return start("silences", arrivals, store, apply, every, silent_after_s=silent_after_s)
 
 
 def _counted_once(warnings: DataFrame, commit: Commit) -> DataFrame:

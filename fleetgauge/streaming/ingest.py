@@ -32,7 +32,7 @@ def ingest_raw_logs(log_files: DataFrame, store: Store, every: str | None = None
         refused = commit.append("quarantine", bad_lines(lines))
         commit.append("loaded_files", _receipts(files, loaded, refused))
 
-    return start(session_logs(log_files), store, apply, every)
+    return start("raw_logs", session_logs(log_files), store, apply, every)
 
 
 def upsert_telemetry(
@@ -47,7 +47,7 @@ def upsert_telemetry(
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.upsert("telemetry", unique_seconds(batch), SECOND, version=["received_at"])
 
-    return start(telemetry, store, apply, every)
+    return start("telemetry", telemetry, store, apply, every)
 
 
 def _receipts(files: DataFrame, loaded: DataFrame, refused: DataFrame) -> DataFrame:

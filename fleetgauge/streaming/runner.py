@@ -9,28 +9,39 @@ from fleetgauge.sources.store import Commit, Store
 
 
 def start(
-    stream: DataFrame, store: Store, apply: Callable[[DataFrame, Commit], object], every: str | None
+    name: str,
+    stream: DataFrame,
+    store: Store,
+    apply: Callable[[DataFrame, Commit], object],
+    every: str | None,
+    **settings: int,
 ) -> StreamingQuery:
     """Run ``apply`` on each batch: at intervals such as '1 minute', or until nothing is left.
 
     A batch's writes are published together with its number, so one that Spark replays after a
-    stop is recognised and has no second effect. Each stream needs a store of its own, which also
-    holds its checkpoint. No job sets a watermark, because rows may be late by years.
+    stop is recognised and has no second effect. The store also holds the stream's checkpoint, and
+    refuses a restart with other ``settings``. No job sets a watermark, because rows may be late by
+    years.
     """
+    last_batch = f"{name}_batch"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.snapshot().progress.get("batch_id", -1):
+        published = store.snapshot().progress.get(last_batch, -1)
+        if batch_id == published:
             # A stateful stream must still see the replayed rows to rebuild its state.
             batch.write.format("noop").mode("append").save()
             return
+        if batch_id != published + 1:
+            raise RuntimeError(f"the checkpoint is at batch {batch_id}, the store at {published}")
         with store.commit() as commit:
+            commit.pin(f"{name}_settings", settings)
             apply(batch, commit)
-            commit.progress["batch_id"] = batch_id
+            commit.progress[last_batch] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_stream")
+        .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(commit_batch)
         .start()

@@ -90,9 +90,9 @@ def _flight(rng: random.Random, name: str, start: datetime) -> list[dict]:
             label = rng.choice(["OK"] * 9 + EVENTS)
         for delay in {rng.random(), *rng.sample([30, 61, 3600, 9e6], rng.choice([0] * 9 + [1, 2]))}:
             values = {
-                sensor: rng.choice(ODD_VALUES) if rng.random() < 0.06 else round(
-                    level + rng.gauss(0, 0.03), 2
-                )
+                sensor: rng.choice(ODD_VALUES)
+                if rng.random() < 0.06
+                else round(level + rng.gauss(0, 0.03), 2)
                 for sensor, level in levels.items()
             }
             if name == "S007" and 1020 <= t < 2060:

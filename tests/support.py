@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import io
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -20,6 +21,7 @@ from fleetgauge.schemas import INPUT_TABLES
 START = datetime(2024, 5, 1)
 HEADER = "session_id,t_s,voltage_v,current_a,temp_c,cpu_load_pct,link_q,event,fail_reason"
 
+_STDOUT = threading.Lock()
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -124,7 +126,7 @@ def assert_same_rows(
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT, redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 

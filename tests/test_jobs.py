@@ -56,6 +56,15 @@ def test_loading_reports_refusals_keeps_extra_columns_and_can_be_repeated(spark,
     assert stored.extras == {"a,é": 'x;"y"', "z": "3"}
 
 
+def test_a_strict_load_fails_on_a_repeated_second_and_keeps_the_old_tables(spark, store, tmp_path):
+    folder = write_raw_folder(tmp_path / "raw")
+    etl.run_etl(scan_raw_folders(spark, str(folder)), store, strict=True)
+    (folder / "S001 (1).csv").write_text((folder / "S001.csv").read_text())
+    with pytest.raises(ValueError, match="repeated_keys"):
+        etl.run_etl(scan_raw_folders(spark, str(folder)), store, strict=True)
+    assert store.read("telemetry").count() == 18
+
+
 def test_pipeline_resumes_and_redoes_only_what_is_out_of_date(spark, store, tmp_path, monkeypatch):
     folder = write_raw_folder(tmp_path / "raw" / "monday")
 

@@ -1,4 +1,7 @@
-"""Every query that has a SQL definition returns what DuckDB makes of that SQL."""
+"""Every query that has a SQL definition returns what DuckDB makes of that SQL.
+
+On the way, no plan may hold a step that would not scale.
+"""
 
 import re
 
@@ -11,12 +14,42 @@ QUERIES = all_queries()
 SQL = sql_definitions()
 NEED_LOGS = {"read_raw_logs", "union_logs", "etl_rebuild", "raw_logs_to_risk_classes"}
 
+UNSCALABLE = {
+    "a join without keys": "CartesianProduct|NestedLoopJoin",
+    "a window without a partition": r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)",
+    "a Python column function": "EvalPython",
+}
+
+
+def assert_scalable(frame) -> None:
+    plan = physical_plan(frame)
+    assert not [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)], plan
+
+
+@pytest.fixture(autouse=True)
+def check_intermediate_plans(spark, monkeypatch):
+    """Also check every plan that a query checkpoints or writes on its way."""
+    frame_class = type(spark.range(0))
+
+    def checked(action):
+        return lambda frame: assert_scalable(frame) or action(frame)
+
+    monkeypatch.setattr(frame_class, "checkpoint", checked(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "write", property(checked(frame_class.write.fget)))
+
+
+def test_the_plan_check_notices_flaws(spark):
+    numbers = spark.range(9)
+    for flawed in ("sum(id) OVER ()", "rank() OVER (ORDER BY id)"):
+        with pytest.raises(AssertionError):
+            numbers.selectExpr(flawed).checkpoint()
+
 
 @pytest.mark.parametrize("name", SQL)
 def test_sample_fleet(spark, test_data, name):
     data_dir = str(test_data / "sf0.01")
     result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_scalable(result)
     assert_same_rows(result, run_sql(data_dir, SQL[name]))
 
 
@@ -29,6 +62,7 @@ def test_odd_fleet_in_many_partitions_across_clock_changes(spark, like_a_cluster
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_LOGS))
 def test_empty_tables(spark, empty_data, name):
     result = QUERIES[name](spark, empty_data)
+    assert_scalable(result)
     if name in SQL:
         assert_same_rows(result, run_sql(empty_data, SQL[name]))
     else:

@@ -53,6 +53,15 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert store.snapshot().progress == {"writer": "other"}
 
 
+def test_rows_of_another_shape_are_refused(spark, store):
+    with store.commit() as commit:
+        commit.append("a", pairs(spark, (1, 1)))
+        with pytest.raises(ValueError, match="does not fit"):
+            commit.append("a", spark.range(1))
+        with pytest.raises(ValueError, match="does not fit"):
+            commit.upsert("a", pairs(spark, (1, 2)), ["key"])
+
+
 def test_many_small_changes_fold_into_few_parts(spark, store):
     rng, latest, greatest, appended = random.Random(0), {}, {}, []
     for _ in range(12):

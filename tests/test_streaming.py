@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -32,7 +33,8 @@ ARRIVING = ("telemetry", "log_files", "failure_reports")
 def deliver(data_dir: Path, name: str, rows: list) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_uploading")
+    (folder / "_uploading").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def at(seconds: float):
@@ -146,6 +148,27 @@ def test_absurd_seconds_do_not_stop_a_stream(spark, feed, store):
     assert rows_of(store.read("too_late"), "t_s") == [(2**63 - 1,)]
 
 
+def test_a_restart_with_other_settings_is_refused(feed):
+    feed(incidents.track_warning_bursts, second("S1", 0, "WARN_LINK"))
+    with pytest.raises(StreamingQueryException, match="use a new store"):
+        feed(partial(incidents.track_warning_bursts, max_gap_s=99), second("S1", 50, "WARN_LINK"))
+
+
+def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
+    deliver(tmp_path, "telemetry", [second("S1", 5, "FAIL")])
+    arriving = stream_table(spark, str(tmp_path), "telemetry")
+    query = failures.raise_failure_alerts(arriving, store, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, "telemetry", [second("S2", 7, "FAIL")])
+        # The first wait can end on a listing that began just before the file appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.read("alerts"), "session_id", "alert_t_s") == [("S1", 5), ("S2", 7)]
+
+
 def test_a_missing_table_cannot_be_streamed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "telemetry")
