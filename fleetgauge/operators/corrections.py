@@ -11,8 +11,8 @@ from fleetgauge.functions.readings import clip, is_finite, reading
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.scoring import classified_sessions
 from fleetgauge.operators.sessions import session_outcomes
-from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, with_block
-from fleetgauge.partitioning.joins import attach_per_session, cut_into_blocks, measured
+from fleetgauge.partitioning.blocks import SESSION_BLOCK, with_block
+from fleetgauge.partitioning.joins import attach_per_session, cut_into_blocks, join_by_block
 
 Bounds = tuple[float, float]
 
@@ -33,34 +33,12 @@ def clamp_readings(telemetry: DataFrame, bounds: Mapping[str, Bounds] = VALID_RA
     )
 
 
-def add_offsets(telemetry: DataFrame, offsets: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """Add to ``sensors`` the deltas whose half-open interval covers the row; nothing is clipped.
-
-    ``offsets_applied`` counts those offsets. Overlaps are first resolved into disjoint steps,
-    so that a row matches at most one and telemetry needs no aggregation after the join.
-    """
-    rows = with_block(telemetry)
-    steps = _offset_steps(offsets, sensors, telemetry)
-    on_step = (
-        (F.col("session_id") == F.col("step.session"))
-        & (F.col(BLOCK) == F.col("step.block"))
-        & F.col("t_s").between(F.col("step.first"), F.col("step.last"))
-    )
-    shifted = {
-        sensor: reading(sensor) + F.coalesce(f"step.{sensor}_delta", F.lit(0.0))
-        for sensor in sensors
-    }
-    applied = F.coalesce("step.offsets", F.lit(0)).alias("offsets_applied")
-    joined = rows.join(measured(steps).alias("step"), on_step, "left")
-    return joined.withColumns(shifted).select(*telemetry.columns, applied)
-
-
 def apply_interval_offsets(
     telemetry: DataFrame, offsets: DataFrame, sensor: str = "link_q", bounds: Bounds | None = None
 ) -> DataFrame:
     """Correct one sensor by its offsets and clip it once, by default to its valid range."""
     clipped = clip(F.col(sensor), *(bounds or VALID_RANGES[sensor]))
-    return add_offsets(telemetry, offsets, [sensor]).withColumn(sensor, clipped)
+    return _with_offsets(telemetry, offsets, [sensor], telemetry).withColumn(sensor, clipped)
 
 
 def earliest_reports(reports: DataFrame) -> DataFrame:
@@ -85,7 +63,7 @@ def relabel_telemetry(
     # Both joins go by the same blocks, so the telemetry is shuffled once at most.
     return (
         _with_reports(with_block(telemetry), reports)
-        .transform(add_offsets, offsets, SENSORS)
+        .transform(_with_offsets, offsets, SENSORS, telemetry)
         .transform(clamp_readings)
         .transform(tag_events, limits)
         .transform(_latched)
@@ -144,6 +122,22 @@ def _latched(rows: DataFrame) -> DataFrame:
     return rows.withColumns(labels).drop("reported_t", "reported_reason")
 
 
+def _with_offsets(
+    rows: DataFrame, offsets: DataFrame, sensors: Sequence[str], telemetry: DataFrame
+) -> DataFrame:
+    """Add to ``sensors`` the deltas whose half-open interval covers the row, and count them.
+
+    Overlaps are first resolved into disjoint steps, so that a row matches at most one and needs no
+    aggregation after the join. ``telemetry`` is the table that ``rows`` come from.
+    """
+    steps = _offset_steps(offsets, sensors, telemetry)
+    on_step = F.col("t_s").between(F.col("first"), F.col("last"))
+    shifted = {name: reading(name) + F.coalesce(f"{name}_delta", F.lit(0.0)) for name in sensors}
+    applied = F.coalesce("offsets", F.lit(0)).alias("offsets_applied")
+    joined = join_by_block(rows, steps, on_step, "left", scan=telemetry)
+    return joined.withColumns(shifted).select(*rows.columns, applied)
+
+
 def _offset_steps(offsets: DataFrame, sensors: Sequence[str], rows: DataFrame) -> DataFrame:
     """Stretches of a block over which the same offsets apply, with their summed deltas.
 
@@ -154,7 +148,8 @@ def _offset_steps(offsets: DataFrame, sensors: Sequence[str], rows: DataFrame) -
         .filter(F.col("start_s") < F.col("end_s"))
         .withColumn("last_s", F.col("end_s") - 1)
         .transform(cut_into_blocks, "start_s", "last_s", rows)
-        .withColumn("end_s", F.col("last_s") + 1)
+        .groupBy(*SESSION_BLOCK, "sensor", "start_s", (F.col("last_s") + 1).alias("end_s"))
+        .agg(F.count("*").alias("offsets"), F.sum("delta").alias("delta"))
     )
     next_edge = F.lead("first").over(Window.partitionBy(*SESSION_BLOCK).orderBy("first"))
     steps = (
@@ -169,6 +164,6 @@ def _offset_steps(offsets: DataFrame, sensors: Sequence[str], rows: DataFrame) -
     return (
         pieces.join(steps, SESSION_BLOCK)
         .filter((F.col("start_s") <= F.col("first")) & (F.col("first") < F.col("end_s")))
-        .groupBy(F.col("session_id").alias("session"), F.col(BLOCK).alias("block"), "first", "last")
-        .agg(F.count("*").alias("offsets"), *deltas)
+        .groupBy(*SESSION_BLOCK, "first", "last")
+        .agg(F.sum("offsets").alias("offsets"), *deltas)
     )

@@ -17,7 +17,7 @@ from fleetgauge.operators.panels import CARD_COLUMNS
 from fleetgauge.operators.scoring import WORST_FIRST
 from fleetgauge.operators.sessions import session_time_bounds
 from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, with_block
-from fleetgauge.partitioning.joins import covered_blocks, measured, of_sessions
+from fleetgauge.partitioning.joins import covered_blocks, join_by_block, measured, of_sessions
 from fleetgauge.partitioning.ordering import in_value_order
 from fleetgauge.runtime import materialize
 from fleetgauge.schemas import LOG_COLUMNS, WINDOW_EXPORT, column_names
@@ -181,8 +181,8 @@ def _blocks_with_bounds(telemetry: DataFrame) -> DataFrame:
 
 
 def _rows_inside(telemetry: DataFrame, window_blocks: DataFrame) -> DataFrame:
-    rows = with_block(telemetry).join(measured(window_blocks), SESSION_BLOCK)
-    return rows.filter(_in_window("t_s")).drop(BLOCK, "t_min", "t_max", "fail_t")
+    rows = join_by_block(telemetry, window_blocks, _in_window("t_s"))
+    return rows.drop(BLOCK, "t_min", "t_max", "fail_t")
 
 
 def _in_window(second: str) -> Column:

@@ -17,7 +17,7 @@ from fleetgauge.partitioning.blocks import (
     in_own_block,
     with_block,
 )
-from fleetgauge.partitioning.joins import measured
+from fleetgauge.partitioning.joins import join_by_block
 from fleetgauge.partitioning.ordering import sorted_slices, with_running_total
 from fleetgauge.runtime import materialize
 
@@ -37,7 +37,7 @@ def with_first_failure(telemetry: DataFrame, values: dict[str, Column]) -> DataF
     rows = with_block(telemetry)
     failed_blocks = rows.groupBy(*SESSION_BLOCK).agg(first.alias("fail_t")).dropna(subset="fail_t")
     narrow = rows.withColumns(values).select(*SESSION_BLOCK, "t_s", *values)
-    return narrow.join(measured(failed_blocks), SESSION_BLOCK, "left").drop(BLOCK)
+    return join_by_block(narrow, failed_blocks, how="left").drop(BLOCK)
 
 
 def warning_lead_time(telemetry: DataFrame) -> DataFrame:

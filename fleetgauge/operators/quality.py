@@ -12,7 +12,7 @@ from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.deliveries import SECOND, last_received
 from fleetgauge.operators.failures import with_first_failure
 from fleetgauge.partitioning.blocks import after_jumps, split_off_floods, with_running_extremes
-from fleetgauge.partitioning.joins import attach_per_session
+from fleetgauge.partitioning.joins import attach_per_session, measured
 from fleetgauge.partitioning.ordering import in_value_order, quantile
 
 
@@ -156,11 +156,9 @@ def _out_of_order_rows(telemetry: DataFrame) -> DataFrame:
     )
     rows = calm.withColumn("stands_in", F.lit(False)).unionByName(stand_ins)
     overtaken = with_running_extremes(rows, "t_s", least_after={"overtaken_at": "received_at"})
-    looked_up = flooded.join(overtaken.filter("stands_in").drop("received_at"), SECOND)
-    return (
-        overtaken.filter(~F.col("stands_in"))
-        .unionByName(looked_up)
-        .filter(F.col("overtaken_at") < F.col("received_at"))
-        .groupBy("session_id")
-        .count()
-    )
+    checked = overtaken.filter(~F.col("stands_in"))
+    if not flooded.isEmpty():
+        lookup = measured(overtaken.filter("stands_in").drop("received_at"))
+        checked = checked.unionByName(flooded.join(lookup, SECOND))
+    late = checked.filter(F.col("overtaken_at") < F.col("received_at"))
+    return late.groupBy("session_id").count()

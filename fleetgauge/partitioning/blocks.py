@@ -40,18 +40,32 @@ def within_block(*tie_breaks: str) -> WindowSpec:
     return Window.partitionBy(*SESSION_BLOCK).orderBy("t_s", *tie_breaks)
 
 
-def split_off_floods(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary blocks, and those of blocks that are flooded with repeated seconds.
+def in_crowded_group(rows: DataFrame, keys: Sequence[str | Column], max_rows: int) -> Column | None:
+    """A test for belonging to a group of more than ``max_rows``; None if there is no such group.
 
-    Blocks are counted in a scan of the two key columns. Flooded ones become a filter, so the
-    second result is empty, and vanishes from the plan, when there is none. If there are too many
-    to list, all rows count as flooded.
+    Groups are counted in a scan of the keys alone. If too many are crowded to list them, every
+    row passes the test.
     """
-    key = F.xxhash64("session_id", block_of("t_s"))
-    crowded = rows.groupBy(key).count().filter(F.col("count") > MAX_BLOCK_ROWS)
+    key = F.xxhash64(*keys)
+    crowded = rows.groupBy(key).count().filter(F.col("count") > max_rows)
     listed = [row[0] for row in crowded.limit(MAX_LISTED_FLOODS + 1).collect()]
-    flooded = key.isin(listed) if 0 < len(listed) <= MAX_LISTED_FLOODS else F.lit(bool(listed))
-    return rows.filter(~flooded), rows.filter(flooded)
+    if not listed:
+        return None
+    return key.isin(listed) if len(listed) <= MAX_LISTED_FLOODS else F.lit(True)
+
+
+def in_flooded_block(rows: DataFrame) -> Column | None:
+    """A test on session and block for the blocks that repeated seconds have flooded, if any."""
+    return in_crowded_group(with_block(rows), SESSION_BLOCK, MAX_BLOCK_ROWS)
+
+
+def split_off_floods(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary blocks and those of flooded ones, which usually vanish from the plan."""
+    flooded = in_flooded_block(rows)
+    if flooded is None:
+        return rows, rows.filter(F.lit(False))
+    blocked = with_block(rows)
+    return blocked.filter(~flooded).drop(BLOCK), blocked.filter(flooded).drop(BLOCK)
 
 
 def with_margins(

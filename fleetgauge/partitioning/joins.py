@@ -1,8 +1,7 @@
 """Joining telemetry with smaller tables that still grow with the fleet.
 
 A side is broadcast only after its bytes were counted. A larger one is joined by session and
-block, which spreads a long session over the cluster; adaptive execution splits a block that
-repeats have flooded.
+block, which spreads a long session over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from fleetgauge.partitioning.blocks import (
     BLOCK_BITS,
     SESSION_BLOCK,
     block_of,
+    in_flooded_block,
     moved,
     with_block,
     with_margins,
@@ -28,9 +28,7 @@ _ANY_BLOCK = 2**62
 
 
 def fits_broadcast(side: DataFrame) -> bool:
-    """Whether a flat table is small enough, uncompressed, and the session allows broadcasts."""
-    if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    """Whether a flat table, uncompressed, is small enough to send to every executor."""
     text = (F.sum(F.octet_length(name)) for name, kind in side.dtypes if kind == "string")
     sizes = side.agg(F.count("*") * 8 * (len(side.columns) + 1), *text).first()
     return sum(size or 0 for size in sizes) <= MAX_BROADCAST_BYTES
@@ -61,17 +59,47 @@ def of_sessions(
     return rows.join(ids, "session_id", "left_semi")
 
 
+def join_by_block(
+    rows: DataFrame,
+    side: DataFrame,
+    condition: Column | None = None,
+    how: str = "inner",
+    scan: DataFrame | None = None,
+) -> DataFrame:
+    """Join telemetry rows to a ``side`` on session, block and a further ``condition``.
+
+    If the side is too large to broadcast, both are shuffled, except for flooded blocks: their rows
+    stay where they are and get just their part of the side. Adaptive execution would not split
+    them, since it goes by bytes and copies compress to almost none. ``scan`` may name a table with
+    the same seconds as ``rows`` that is cheaper to count.
+    """
+    side, blocked = materialize(side), with_block(rows)
+    keys = {key: f"_side_{key}" for key in SESSION_BLOCK}
+    on = [F.col(key) == F.col(other) for key, other in keys.items()]
+    on += [] if condition is None else [condition]
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.withColumnsRenamed(keys), on, how).drop(*keys.values())
+
+    if _likes_broadcasts(rows) and fits_broadcast(side):
+        return joined(blocked, F.broadcast(side))
+    flooded = in_flooded_block(rows if scan is None else scan)
+    if flooded is None:
+        return joined(blocked, side.hint("merge"))
+    calm = joined(blocked.filter(~flooded), side.hint("merge"))
+    return calm.unionByName(joined(blocked.filter(flooded), measured(side.filter(flooded))))
+
+
 def attach_per_session(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Left-join ``facts``, which has one row per session, to telemetry rows.
 
     Facts that fit are broadcast. Otherwise they are repeated for each block that their session has,
     so a short session costs one copy and a long one is joined in many tasks.
     """
-    if fits_broadcast(facts):
+    if _likes_broadcasts(rows) and fits_broadcast(facts):
         return rows.join(F.broadcast(facts), "session_id", "left")
-    blocked = with_block(rows)
-    repeated = blocked.select(*SESSION_BLOCK).distinct().join(facts.hint("merge"), "session_id")
-    joined = blocked.join(repeated.hint("merge"), SESSION_BLOCK, "left")
+    blocks = with_block(rows).select(*SESSION_BLOCK).distinct()
+    joined = join_by_block(rows, blocks.join(facts.hint("merge"), "session_id"), how="left")
     return joined if BLOCK in rows.columns else joined.drop(BLOCK)
 
 
@@ -81,7 +109,7 @@ def rows_around(
     """Pair each anchor with its session's rows from ``before`` to ``after`` seconds around it."""
     reached = with_margins(anchors, look_back=after, look_ahead=before, position=anchor)
     near = F.col("t_s").between(moved(F.col(anchor), -before), moved(F.col(anchor), after))
-    return with_block(rows).join(measured(reached), SESSION_BLOCK).filter(near).drop(BLOCK)
+    return join_by_block(rows, reached, near).drop(BLOCK)
 
 
 def covered_blocks(intervals: DataFrame, first: str, last: str, blocks: DataFrame) -> DataFrame:
@@ -118,6 +146,11 @@ def cut_into_blocks(intervals: DataFrame, first: str, last: str, rows: DataFrame
     )
 
 
+def _likes_broadcasts(rows: DataFrame) -> bool:
+    """A session that has automatic broadcasts switched off is spared the optional ones too."""
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _listed_blocks(first: str, last: str) -> Column:
     low, high = block_of(first), block_of(last)
     return F.when(high - low < _MAX_LISTED_BLOCKS, F.sequence(low, high))

@@ -72,9 +72,12 @@ def publish_raw_folder(
 
 
 def write_session_csvs(telemetry: DataFrame, path: str) -> None:
-    """One log per session, in a folder ``log=<session_id>.csv``, with the id on every line."""
+    """One log per session, in a folder ``log=<session_id>.csv``, with the id on every line.
+
+    ``telemetry`` is unique by session and second.
+    """
     logs = telemetry.select(*LOG_COLUMNS, F.concat("session_id", F.lit(".csv")).alias("log"))
-    write_series_csvs(logs, path, ["log"])
+    write_series_csvs(logs, path, ["log"], has_repeats=False)
 
 
 def read_session_csvs(spark: SparkSession, path: str) -> DataFrame:

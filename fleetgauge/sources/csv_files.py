@@ -8,8 +8,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.partitioning.blocks import block_of
+from fleetgauge.partitioning.blocks import block_of, in_crowded_group
+from fleetgauge.runtime import materialize
 from fleetgauge.schemas import METRICS, column_names
 from fleetgauge.sources.files import literal_path
 
@@ -40,15 +42,26 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.partitionBy(*partition_by).csv(path)
 
 
-def write_series_csvs(rows: DataFrame, path: str, names: Sequence[str]) -> None:
+def write_series_csvs(
+    rows: DataFrame, path: str, names: Sequence[str], *, has_repeats: bool = True
+) -> None:
     """One sub-folder per value of the ``names`` columns, holding its rows in ``t_s`` order.
 
-    A flight fits in one file. A series that lasts for days may come as several, written by
-    different tasks, whose names sort in time order.
+    A flight fits in one file. A series that lasts for days, or is flooded with repeats, may come as
+    several, written by different tasks, whose names sort in time order.
     """
+    ranges = [*names, block_of("t_s", _FILE_BITS)]
+    if has_repeats:
+        rows = materialize(rows)
+        crowded = in_crowded_group(rows, ranges, 2**_FILE_BITS)
+        if crowded is not None:
+            rows = rows.withColumn(
+                "_piece", F.when(crowded, F.struct("t_s", F.spark_partition_id()))
+            )
+            ranges.append("_piece")
     # The cost here is per file, so partitions must not be merged just because they hold few bytes.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartitionByRange(tasks, *names, block_of("t_s", _FILE_BITS))
+    spread = rows.repartitionByRange(tasks, *ranges).drop("_piece")
     write_csv(spread.sortWithinPartitions(*names, "t_s"), path, names)
 
 

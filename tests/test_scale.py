@@ -15,6 +15,7 @@ from fleetgauge.partitioning.joins import of_sessions
 from fleetgauge.partitioning.spans import merge_spans
 from fleetgauge.queries.catalog import all_queries, sql_definitions
 from fleetgauge.runtime import small_table
+from fleetgauge.sources.csv_files import write_series_csvs
 from fleetgauge.sources.tables import read_telemetry
 from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
 
@@ -30,11 +31,22 @@ few_examples = settings(
 )
 
 
+MEET_FLOODS = [
+    "store_rebuild",
+    "duplicate_keys",
+    "late_arrival_report",
+    "fill_short_gaps",
+    "event_timeline",
+    "relabel_telemetry",
+    "session_data_quality",
+]
+
+
 @pytest.mark.parametrize("listed", [1_000, 1])
-@pytest.mark.parametrize(
-    "name", ["store_rebuild", "duplicate_keys", "late_arrival_report", "fill_short_gaps"]
-)
-def test_flooded_blocks_give_the_same_answers(spark, odd_data, monkeypatch, name, listed):
+@pytest.mark.parametrize("name", MEET_FLOODS)
+def test_flooded_blocks_give_the_same_answers(
+    spark, like_a_cluster, odd_data, monkeypatch, name, listed
+):
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 150)
     monkeypatch.setattr(blocks, "MAX_LISTED_FLOODS", listed)
     assert_same_rows(QUERIES[name](spark, odd_data), run_sql(odd_data, SQL[name]))
@@ -66,6 +78,27 @@ def test_only_the_flooded_block_is_split_off(spark):
     assert rows_of(calm.agg(F.min("t_s"))) == [(1024,)]
 
 
+def test_no_task_of_a_shuffled_join_gets_the_whole_flood(spark, like_a_cluster):
+    rows = spark.range(90_000, numPartitions=9).selectExpr(
+        "'S007' AS session_id", "if(id % 3 = 0, 5, id) AS t_s"
+    )
+    facts = small_table(spark, [("S007", 1)], "session_id string, fact bigint")
+    joined = joins.attach_per_session(rows, facts).withColumn("task", F.spark_partition_id())
+    loads = [load for _, load in joined.groupBy("task").sum("fact").collect()]
+    assert sum(loads) == 90_000 and max(loads) < 20_000
+
+
+def test_a_flooded_export_is_split_into_files_in_time_order(spark, tmp_path):
+    rows = spark.range(90_000, numPartitions=9).selectExpr(
+        "if(id < 500, 'calm', 'flooded') AS name", "if(id % 9 = 0, id % 100, 50) AS t_s"
+    )
+    write_series_csvs(rows, str(tmp_path / "out"), ["name"])
+    calm, flooded = (sorted(folder.glob("*.csv")) for folder in sorted(tmp_path.glob("out/name=*")))
+    times = [int(line) for path in flooded for line in path.read_text().split()[1:]]
+    assert len(calm) == 1 and len(flooded) > 4
+    assert len(times) == 89_500 and times == sorted(times)
+
+
 def test_a_long_tie_is_ranked_in_slices_of_even_size(spark, like_a_cluster):
     tied = spark.range(40_000).selectExpr(
         "format_string('S%05d', id) AS session_id", "least(id, 100) AS score"
