@@ -73,11 +73,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large results that are read back by column."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     _staged.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
