@@ -29,7 +29,8 @@ _ANY_BLOCK = 2**62
 
 def fits_broadcast(side: DataFrame) -> bool:
     """Whether a flat table, uncompressed, is small enough to send to every executor."""
-    text = (F.sum(F.octet_length(name)) for name, kind in side.dtypes if kind == "string")
+    varying = [name for name, kind in side.dtypes if kind in ("string", "binary")]
+    text = (F.sum(F.octet_length(name)) for name in varying)
     sizes = side.agg(F.count("*") * 8 * (len(side.columns) + 1), *text).first()
     return sum(size or 0 for size in sizes) <= MAX_BROADCAST_BYTES
 

@@ -82,17 +82,34 @@ def stage(rows: DataFrame, label: str, options: dict[str, str] | None = None) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class StagingScope:
+    """The folders that ``stage`` has made inside one ``with`` block."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.paths: list[str] = []
+        self._spark = spark
+        self._outer_paths = _staged.get([])
+
+    def keep_last(self) -> None:
+        """Hand the latest folder, the block's result, to the enclosing scope if there is one."""
+        self._outer_paths.append(self.paths.pop())
+
+    def remove_all_but_last(self, spared: int = 1) -> None:
+        while len(self.paths) > spared:
+            path = self.paths.pop(0)
+            Files(self._spark, path).remove_own_folder(path)
+
+
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
+def staging_scope(spark: SparkSession) -> Iterator[StagingScope]:
     """Remove the folders that ``stage`` makes inside the ``with`` block once it ends."""
-    paths: list[str] = []
-    token = _staged.set(paths)
+    scope = StagingScope(spark)
+    token = _staged.set(scope.paths)
     try:
-        yield
+        yield scope
     finally:
         _staged.reset(token)
-        for path in paths:
-            Files(spark, path).remove_own_folder(path)
+        scope.remove_all_but_last(0)
 
 
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
