@@ -7,7 +7,18 @@ audit a run or to compare two of them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import chat, credentials, packing, quality, token_files
+from fleetgauge.llm import (
+    chat,
+    credentials,
+    decontamination,
+    jaccard,
+    language_model,
+    main_text,
+    packing,
+    quality,
+    token_files,
+    toxicity,
+)
 from fleetgauge.llm.tables import read_corpus_table
 from fleetgauge.llm.tokenizing import tokenizer_file
 from fleetgauge.runtime import scratch_folder
@@ -51,6 +62,33 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from the labels of four folds out of five."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0)
+    labels = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
+    scores = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_hits")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds, verbatim or edited."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(_documents(spark, data_dir), benchmark).drop("text_hash")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page. Pages have no labels, so the model learns from composed ones."""
+    model = main_text.fit_extractor(main_text.composed_pages(spark))
+    pages = main_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"), model)
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of four folds out of five."""
+    return language_model.score_documents(_documents(spark, data_dir), held_out=_in_fold(1))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong findings, counted and hashed, and all its spans as text."""
 
@@ -76,6 +114,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(with_checksum(pieces).drop("ids"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies."""
+    groups = jaccard.near_duplicate_groups(_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and list each document as it is read back from them."""
     folder = scratch_folder(spark, "tokens")
@@ -90,3 +134,8 @@ def with_checksum(encoded: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
+
+
+def _in_fold(fold: int) -> Column:
+    """One of five folds, by a checksum of the id that any other tool can work out as well."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.partitioning.joins import measured
 from fleetgauge.runtime import stage
 from fleetgauge.sources.files import literal_path
 
@@ -40,6 +41,19 @@ def id_and_text(docs: DataFrame, **more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *named)
 
 
+def text_hash() -> Column:
+    """Tells apart the texts of rows that have the same ``doc_id``."""
+    return F.xxhash64("text")
+
+
+def matching_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi- or anti-join with rows of ``doc_id`` and ``text_hash``, which is computed now."""
+    side = measured(listed.select("doc_id", "text_hash").toDF("listed_id", "listed_hash"))
+    keyed = docs.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("document"))
+    same = F.expr("doc_id <=> listed_id AND text_hash = listed_hash")
+    return keyed.join(side, same, how).select("document.*")
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and give back the disk that their shuffles took.
 

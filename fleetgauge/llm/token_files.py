@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.tables import id_and_text
+from fleetgauge.llm.tables import id_and_text, text_hash
 from fleetgauge.llm.tokenizing import ID_TYPE, SharedTokenizer
 from fleetgauge.llm.words import blobs_of, in_chunks, offsets_of, run_starts
 from fleetgauge.runtime import small_table
@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         raise FileExistsError(f"{folder} is not empty")
     tokenizer = SharedTokenizer(spark, tokenizer_path)
     # Equal rows are interchangeable, so their origin may cut a flood of them into several shards.
-    rows = id_and_text(docs, tie=F.xxhash64("text"), origin=F.spark_partition_id())
+    rows = id_and_text(docs, tie=text_hash(), origin=F.spark_partition_id())
     order = F.asc_nulls_last("doc_id"), "tie", "origin"
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     write = partial(_write_shard, folder=folder, tokenizer=tokenizer, end_id=end_id)

@@ -6,7 +6,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
 CHUNK_BYTES = 4 * 2**20
 
@@ -24,11 +23,6 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for every word of every text."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
-
 
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space, in texts that are not null."""
@@ -81,6 +75,16 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return starts
 
 
+def ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and every value's place among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    starts = run_starts(ordered)
+    rank = np.empty(len(values), np.int32)
+    rank[order] = np.cumsum(starts, dtype=np.int32) - 1
+    return ordered[starts], rank
+
+
 def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of numbers below 2**31, in ascending order."""
     pairs = np.sort(major.astype(np.int64) << 32 | minor)
