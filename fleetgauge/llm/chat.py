@@ -108,7 +108,8 @@ def assemble(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     Rows that share a turn number go by role, then by text. An example is a single value, so this
     is for conversations that fit in one; the rows of ``format_turns`` serve for all others.
     """
-    ordered = F.sort_array(F.collect_list(F.struct(_turn_order(), "role", "segments")))
+    said = F.when(F.col("next_state") == UNKNOWN, unescape(F.element_at("segments", -2).text))
+    ordered = F.sort_array(F.collect_list(F.struct(_turn_order(), "role", said, "segments")))
     examples = formatted.groupBy("conv_id").agg(
         F.flatten(ordered.segments).alias("segments"), *_verdict(template)
     )
