@@ -38,7 +38,7 @@ def relabelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     lanes = hot_keys(members.groupBy("component").count(), ["component"])
     renames = labels.select(F.col("node").alias("component"), F.col("component").alias("renamed"))
     joined = salted_join(members, renames, ["component"], lanes, "node", "left")
-    return joined.withColumn("component", F.coalesce("renamed", "component")).drop("renamed")
+    return joined.withColumn("component", F.coalesce("renamed", "component")).select(members.columns)
 
 
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
