@@ -48,17 +48,27 @@ class _Layout:
         self._lines: list[str] = []
 
     def page(self) -> dict[str, str]:
+        (arrange,) = self._random.choices([self._boxes, self._grid, self._plain], [88, 8, 4])
+        return {"html": arrange(), "text": "\n".join(self._lines)}
+
+    def _plain(self) -> str:
+        return "<br>".join(self._main(200) for _ in range(self._count(4)))
+
+    def _grid(self) -> str:
+        top, bottom = self._blurb(6) * self._maybe(0.5), self._blurb(12)
+        middle = f"<td>{self._links()}<td>{self._article(loose=0.7)}"
+        return f"<table><tr><td>{top}<tr>{middle}<tr><td>{bottom}</table>"
+
+    def _boxes(self) -> str:
         middle = self._some("advert", "menu") + self._article()
         middle += self._some("byline", "sidebar", "advert", "comments", "comments", "form")
         for _ in range(self._random.choice([0, 0, 1, 1, 2, 3])):
             middle = self._box("wrapper", self._some("sidebar") + middle + self._some("sidebar"))
         top = self._some("notice", "header", "menu", "advert", "form", chance=0.5)
         body = top + middle + self._some("sidebar", "footer", "footer", "notice", chance=0.4)
-        if self._maybe(0.03):
-            body = f"<form>{body}</form>"
-        return {"html": body, "text": "\n".join(self._lines)}
+        return f"<form>{body}</form>" if self._maybe(0.03) else body
 
-    def _article(self) -> str:
+    def _article(self, loose: float = 0.05) -> str:
         title = f"<h1>{self._main(12)}</h1>" if self._maybe(0.85) else ""
         if self._maybe(0.15):
             title = self._box("headline", title + self._some("byline", chance=0.6, marked=True))
@@ -69,8 +79,10 @@ class _Layout:
         else:
             body = self._blocks(longest, tag)
         body += self._some("byline", "footer", "comments", "form", chance=0.12, marked=True)
-        if self._maybe(0.1):
-            return title + (body if self._maybe(0.4) else self._box("article", body))
+        if self._maybe(loose):
+            return title + body
+        if self._maybe(0.06):
+            return title + self._box("article", body)
         return self._box("article", title + body)
 
     def _blocks(self, longest: int, tag: str) -> str:
