@@ -30,7 +30,7 @@ _PADDING_WORDS = 100
 _STEM_LENGTHS = range(4, 9)
 _MIN_LIFT = 6
 _MIN_EVIDENCE = 6.0
-_WEIGHT_SPREAD = 8.0
+_WEIGHT_SPREAD = 20.0
 _FIT_STEPS = 400
 
 
@@ -97,7 +97,7 @@ def learn_lexicon(
             .select("toxic", "terms", "counts", _per_hundred_words().alias("scale"))
             .toArrow()
         )
-    doubt = [0.0 if term in starter.weights else 3 / evidence[term] for term in candidates.weights]
+    doubt = [0.0 if term in starter.weights else 0.5 / evidence[term] for term in candidates.weights]
     weights, bias = _fit(examples, np.array(list(candidates.weights.values())), np.array(doubt))
     useful = {term: float(w) for term, w in zip(candidates.weights, weights) if w >= 0.05}
     return replace(starter, weights=useful, bias=bias)
@@ -160,7 +160,10 @@ def _hits(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _telling_terms(labelled: DataFrame) -> DataFrame:
-    """Terms that are far more common in toxic documents, by their log-likelihood ratio."""
+    """Terms that are far more common in toxic documents, by their log-likelihood ratio.
+
+    A stem is a term only if words of toxic documents go on from it in different ways.
+    """
     table = letter_table()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +182,7 @@ def _telling_terms(labelled: DataFrame) -> DataFrame:
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     stems = (F.when(F.length(word) >= n, F.concat(word[1:n], F.lit("*"))) for n in _STEM_LENGTHS)
     spelled = F.explode(F.array_compact(F.array(F.when(F.length(word) <= 40, word), *stems)))
+    next_letter = F.when(toxic > 0, F.substring(word, F.length("term"), 1))
 
     def surprise(seen: Column, total: int) -> Column:
         expected = (toxic + clean) * (total / (all_toxic + all_clean))
@@ -187,7 +191,8 @@ def _telling_terms(labelled: DataFrame) -> DataFrame:
     return (
         words.withColumn("term", spelled)
         .groupBy("term")
-        .agg(*sums)
+        .agg(*sums, (F.min(next_letter) < F.max(next_letter)).alias("branches"))
+        .filter(F.col("branches") | ~F.col("term").endswith("*"))
         .filter(toxic / all_toxic >= _MIN_LIFT * clean / all_clean)
         .select("term", (surprise(toxic, all_toxic) + surprise(clean, all_clean)).alias("evidence"))
         .filter(F.col("evidence") >= _MIN_EVIDENCE)

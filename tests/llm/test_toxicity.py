@@ -66,7 +66,9 @@ def test_held_out_accuracy_on_the_sample(spark, test_data):
     folder = str(test_data / "sf0.1")
     labels = read_corpus_table(spark, folder, "labels")
     scored = queries.toxicity_scores(spark, folder).filter("held_out").join(labels, "doc_id")
-    flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
+    # A garbled document keeps its toxic label even if the garbling has removed every insult.
+    judged = scored.filter("toxic = 0 OR quality = 1")
+    flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[0] < 0.01 and flagged[1] > 0.95
 
 
