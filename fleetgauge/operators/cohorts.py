@@ -1,6 +1,7 @@
 """Filters on scored sessions. Classes come from the whole fleet and are never recalibrated."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from fleetgauge.config import RISK_CLASSES
 from fleetgauge.functions.statistics import place_within
 from fleetgauge.functions.text import has_visible_text
 from fleetgauge.operators.scoring import WORST_FIRST
+from fleetgauge.partitioning.joins import sized
 from fleetgauge.partitioning.ordering import ranked, with_group_values
 
 
@@ -38,14 +40,34 @@ def filter_fail_reason(metrics: DataFrame, reasons: list[str] | Column | None) -
     return metrics.filter(keeps_all | F.array_contains(listed, F.col("fail_reason")))
 
 
+@dataclass(frozen=True)
+class Filter:
+    """The values of one dashboard filter. Those that are left out restrict nothing."""
+
+    risk_classes: Sequence[str] = RISK_CLASSES
+    min_score: float | None = None
+    max_score: float | None = None
+    failed_only: bool = False
+    fail_reasons: Sequence[str] = ()
+
+    def apply(self, metrics: DataFrame) -> DataFrame:
+        return (
+            filter_risk_class(metrics, self.risk_classes)
+            .transform(filter_score_range, self.min_score, self.max_score)
+            .transform(filter_failed, self.failed_only)
+            .transform(filter_fail_reason, list(self.fail_reasons))
+        )
+
+
 def cohort_members(metrics: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per saved filter and session that passes it, with the filter's ``cohort_name``.
 
     Listing each filter under the classes that it admits makes this an equi-join.
     """
     classes = F.array_distinct(F.coalesce("risk_classes", F.lit(list(RISK_CLASSES))))
+    by_class = sized(filters.withColumn("risk_class", F.explode(classes)))
     return (
-        metrics.join(filters.withColumn("risk_class", F.explode(classes)), "risk_class")
+        metrics.join(by_class, "risk_class")
         .transform(filter_score_range, F.col("min_score"), F.col("max_score"))
         .transform(filter_failed, F.col("failed_only"))
         .transform(filter_fail_reason, F.col("fail_reasons"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.config import SENSORS, VALID_RANGES, Limits, Scoring
@@ -11,11 +11,15 @@ from fleetgauge.functions.readings import clip, is_finite, reading
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.scoring import classified_sessions
 from fleetgauge.operators.sessions import session_outcomes
-from fleetgauge.partitioning.blocks import SESSION_BLOCK, with_block
+from fleetgauge.partitioning.blocks import SESSION_BLOCK, elapsed, with_block
 from fleetgauge.partitioning.joins import attach_per_session, cut_into_blocks, join_by_block
 
 Bounds = tuple[float, float]
 
+# A delta is summed as whole numbers of two binary units. These hold any double from a millionth to
+# a million exactly.
+_COARSE_UNIT, _FINE_UNIT, _MAX_EXACT = 2.0**-32, 2.0**-72, 2.0**20
+
 
 def tag_events(telemetry: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Set ``event`` from each row's own readings, whatever was logged."""
@@ -104,7 +108,7 @@ def reconcile_reports(telemetry: DataFrame, reports: DataFrame) -> DataFrame:
     return (
         logged.join(earliest_reports(reports), "session_id", "full")
         .filter(F.col("logged_t").isNotNull() | F.col("reported_t").isNotNull())
-        .withColumns({"offset_s": F.col("reported_t") - F.col("logged_t"), "status": status})
+        .withColumns({"offset_s": elapsed("logged_t", "reported_t"), "status": status})
         .drop("had_fail")
     )
 
@@ -141,29 +145,49 @@ def _with_offsets(
 def _offset_steps(offsets: DataFrame, sensors: Sequence[str], rows: DataFrame) -> DataFrame:
     """Stretches of a block over which the same offsets apply, with their summed deltas.
 
-    A block has at most one step per second, however many offsets pile up on it.
+    Each offset adds its delta at one edge and takes it away at the other, and a block has at most
+    one edge per second however many offsets pile up on it. The running sums are exact, so an offset
+    that has ended leaves nothing behind that could tip a reading over a limit. The rare delta that
+    is too large or small for that is added anew at each of its seconds instead.
     """
+    delta = F.col("delta")
+    is_exact = (F.abs(delta) < _MAX_EXACT) & (delta % _FINE_UNIT == 0)
+    shares = {"coarse": (delta - delta % _COARSE_UNIT) / _COARSE_UNIT}
+    shares["fine"] = delta % _COARSE_UNIT / _FINE_UNIT
+    units = {name: F.when(is_exact, share.cast("bigint")) for name, share in shares.items()}
     pieces = (
-        offsets.filter(F.col("sensor").isin(list(sensors)) & is_finite("delta"))
+        offsets.filter(F.col("sensor").isin(list(sensors)) & is_finite(delta))
         .filter(F.col("start_s") < F.col("end_s"))
-        .withColumn("last_s", F.col("end_s") - 1)
+        .withColumns(units | {"last_s": F.col("end_s") - 1})
         .transform(cut_into_blocks, "start_s", "last_s", rows)
-        .groupBy(*SESSION_BLOCK, "sensor", "start_s", (F.col("last_s") + 1).alias("end_s"))
-        .agg(F.count("*").alias("offsets"), F.sum("delta").alias("delta"))
-    )
-    next_edge = F.lead("first").over(Window.partitionBy(*SESSION_BLOCK).orderBy("first"))
-    steps = (
-        pieces.select(*SESSION_BLOCK, F.explode(F.array("start_s", "end_s")).alias("first"))
-        .distinct()
-        .withColumn("last", next_edge - 1)
-    )
-    deltas = (
-        F.sum(F.when(F.col("sensor") == sensor, F.col("delta"))).alias(f"{sensor}_delta")
-        for sensor in sensors
     )
+
+    def edge(second: Column, sign: int) -> Column:
+        return F.struct(second.alias("first"), F.lit(sign).alias("sign"))
+
+    sign = F.col("sign")
+    ends = F.array(edge(F.col("start_s"), 1), edge(F.col("last_s") + 1, -1))
+    every_second = F.transform(F.sequence("start_s", "last_s"), lambda second: edge(second, 0))
+    edges = F.when(F.col("fine").isNull(), F.concat(ends, every_second)).otherwise(ends)
+    in_time = Window.partitionBy(*SESSION_BLOCK).orderBy("first")
+
+    def summed(sensor: str) -> Column:
+        own = F.col("sensor") == sensor
+
+        def running(name: str) -> Column:
+            change = F.when(own, sign * F.col(name)).cast("decimal(18,0)")
+            return F.sum(F.sum(change)).over(in_time).cast("double")
+
+        exact = running("coarse") * _COARSE_UNIT + running("fine") * _FINE_UNIT
+        return F.zeroifnull(exact) + F.zeroifnull(F.sum(F.when(own & (sign == 0), delta)))
+
     return (
-        pieces.join(steps, SESSION_BLOCK)
-        .filter((F.col("start_s") <= F.col("first")) & (F.col("first") < F.col("end_s")))
-        .groupBy(*SESSION_BLOCK, "first", "last")
-        .agg(F.sum("offsets").alias("offsets"), *deltas)
+        pieces.select("*", F.inline(edges))
+        .groupBy(*SESSION_BLOCK, "first")
+        .agg(
+            (F.lead("first").over(in_time) - 1).alias("last"),
+            F.sum(F.sum(sign)).over(in_time).alias("offsets"),
+            *(summed(sensor).alias(f"{sensor}_delta") for sensor in sensors),
+        )
+        .filter(F.col("offsets") > 0)
     )

@@ -30,6 +30,13 @@ def moved(position: Column, distance: int) -> Column:
     return F.coalesce(F.try_add(position, F.lit(distance)), F.lit(end))
 
 
+def elapsed(start: str | Column, end: str | Column) -> Column:
+    """``end - start``, stopping at the ends of the bigint range instead of failing."""
+    start, end = (F.col(time) if isinstance(time, str) else time for time in (start, end))
+    limit = F.when(end > start, 2**63 - 1).when(end < start, -(2**63))
+    return F.coalesce(F.try_subtract(end, start), limit)
+
+
 def with_block(rows: DataFrame) -> DataFrame:
     """Rows that already have their block keep it, and with it their partitioning."""
     return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, block_of("t_s"))
@@ -59,6 +66,11 @@ def in_flooded_block(rows: DataFrame) -> Column | None:
     return in_crowded_group(with_block(rows), SESSION_BLOCK, MAX_BLOCK_ROWS)
 
 
+def in_oversized_session(rows: DataFrame) -> Column | None:
+    """A test for the sessions with more rows than ten full blocks, if there are any."""
+    return in_crowded_group(rows, ["session_id"], 10 * MAX_BLOCK_ROWS)
+
+
 def split_off_floods(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary blocks and those of flooded ones, which usually vanish from the plan."""
     flooded = in_flooded_block(rows)

@@ -4,7 +4,10 @@ A side is broadcast only after its bytes were counted. A larger one is joined by
 block, which spreads a long session over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.partitioning.blocks import (
@@ -17,47 +20,81 @@ from fleetgauge.partitioning.blocks import (
     with_block,
     with_margins,
 )
+from fleetgauge.partitioning.salting import hot_keys, salted_join
 from fleetgauge.runtime import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-MAX_LISTED_SESSIONS = 100
+MAX_LISTED_SESSIONS = 10_000
+
+# A lookup tells Parquet which stretches of 2**6 blocks it wants, if there are not too many.
+_STRETCH_BITS = 6
+_MAX_LISTED_STRETCHES = 50
 
-# Intervals that span more blocks than this are matched against the blocks that hold data.
-_MAX_LISTED_BLOCKS = 64
-_ANY_BLOCK = 2**62
+# Wide intervals meet blocks in cells of 8, 64, 512... blocks: the finest of which they span 64.
+_LEVEL_BITS = 3
+_MAX_CELLS = 64
+
+# What one side row of a block join is taken to cost, in rows, when looking for hot blocks.
+_MATCHES_PER_SIDE_ROW = 50
 
 
 def fits_broadcast(side: DataFrame) -> bool:
-    """Whether a flat table, uncompressed, is small enough to send to every executor."""
-    varying = [name for name, kind in side.dtypes if kind in ("string", "binary")]
-    text = (F.sum(F.octet_length(name)) for name in varying)
-    sizes = side.agg(F.count("*") * 8 * (len(side.columns) + 1), *text).first()
+    """Whether a table, uncompressed, is small enough to send to every executor."""
+    flat = [name for name, kind in side.dtypes if kind in ("string", "binary")]
+    nested = [F.to_json(name) for name, kind in side.dtypes if "<" in kind]
+    lengths = [*map(F.octet_length, flat), *(8 * F.octet_length(text) for text in nested)]
+    sizes = side.agg(F.count("*") * 8 * (len(side.columns) + 1), *map(F.sum, lengths)).first()
     return sum(size or 0 for size in sizes) <= MAX_BROADCAST_BYTES
 
 
+def sized(side: DataFrame) -> DataFrame:
+    """A join side that is cheap to read twice, marked with the strategy that its size allows."""
+    return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")
+
+
 def measured(side: DataFrame) -> DataFrame:
     """The smaller side of a join, computed now and marked with the strategy that its size allows.
 
     Spark guesses that a summary is about as large as its input, and would shuffle all telemetry
     before learning better.
     """
-    side = materialize(side)
-    return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")
+    return sized(materialize(side))
 
 
-def of_sessions(
-    rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LISTED_SESSIONS
-) -> DataFrame:
-    """The rows whose ``session_id`` occurs in ``wanted``.
+def near_sessions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` behind a filter that lets Parquet skip sessions that do not occur in ``wanted``.
+
+    Other sessions may remain, so this is for rows that are joined or aggregated afterwards.
+    """
+    return rows.filter(_session_filter(wanted, MAX_LISTED_SESSIONS)[0])
+
+
+def of_sessions(rows: DataFrame, wanted: DataFrame, max_listed: int | None = None) -> DataFrame:
+    """Just the rows whose ``session_id`` occurs in ``wanted``.
+
+    Up to ``max_listed`` ids become a filter. More are matched by session and block.
+    """
+    test, is_exact = _session_filter(wanted, max_listed or MAX_LISTED_SESSIONS)
+    near = rows.filter(test)
+    if is_exact:
+        return near
+    blocks = _blocks_of(near).join(wanted.select("session_id").distinct(), "session_id")
+    return join_by_block(near, blocks, how="left_semi").select(rows.columns)
+
 
-    A few ids become a filter, which lets Parquet skip the row groups of all other sessions.
-    More than ``max_listed`` are matched by a semi-join.
+def of_blocks(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows in the sessions and blocks that ``wanted`` has rows in.
+
+    Sessions and times both reach the scan, so a lookup in a long session skips its old history.
     """
-    ids = wanted.select("session_id").distinct()
-    listed = [row.session_id for row in ids.limit(max_listed + 1).collect()]
-    if len(listed) <= max_listed:
-        return rows.filter(F.col("session_id").isin(listed))
-    return rows.join(ids, "session_id", "left_semi")
+    blocks = materialize(_blocks_of(wanted))
+    near = near_sessions(rows, blocks)
+    stretches = blocks.select(block_of(BLOCK, _STRETCH_BITS)).distinct()
+    listed, size = stretches.take(_MAX_LISTED_STRETCHES + 1), 2 ** (BLOCK_BITS + _STRETCH_BITS)
+    if len(listed) <= _MAX_LISTED_STRETCHES:
+        tests = (F.col("t_s").between(n * size, (n + 1) * size - 1) for (n,) in listed)
+        near = near.filter(reduce(or_, tests, F.lit(False)))
+    return _join_materialized(near, blocks, None, "left_semi", near).select(rows.columns)
 
 
 def join_by_block(
@@ -74,33 +111,41 @@ def join_by_block(
     them, since it goes by bytes and copies compress to almost none. ``scan`` may name a table with
     the same seconds as ``rows`` that is cheaper to count.
     """
-    side, blocked = materialize(side), with_block(rows)
-    keys = {key: f"_side_{key}" for key in SESSION_BLOCK}
-    on = [F.col(key) == F.col(other) for key, other in keys.items()]
-    on += [] if condition is None else [condition]
-
-    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.withColumnsRenamed(keys), on, how).drop(*keys.values())
+    counted = rows if scan is None else scan
+    return _join_materialized(rows, materialize(side), condition, how, counted)
 
-    if _likes_broadcasts(rows) and fits_broadcast(side):
-        return joined(blocked, F.broadcast(side))
-    flooded = in_flooded_block(rows if scan is None else scan)
-    if flooded is None:
-        return joined(blocked, side.hint("merge"))
-    calm = joined(blocked.filter(~flooded), side.hint("merge"))
-    return calm.unionByName(joined(blocked.filter(flooded), measured(side.filter(flooded))))
 
+def pair_by_block(rows: DataFrame, side: DataFrame, condition: Column) -> DataFrame:
+    """An inner ``join_by_block`` for a side that may have any number of rows on one block.
 
-def attach_per_session(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Left-join ``facts``, which has one row per session, to telemetry rows.
+    The side's rows on a crowded block are dealt over several tasks, which each get that block.
+    """
+    side = materialize(side)
+    pairs = F.col("count") * _MATCHES_PER_SIDE_ROW
+    lanes = hot_keys(side.groupBy(*SESSION_BLOCK).count(), SESSION_BLOCK, pairs)
+    if lanes is None:
+        return _join_materialized(rows, side, condition, "inner", rows)
+    crowded = lanes > 1
+    if (flooded := in_flooded_block(with_block(rows).filter(crowded))) is not None:
+        crowded &= ~flooded
+    sides = side.filter(crowded), with_block(rows).filter(crowded)
+    dealt = salted_join(*sides, SESSION_BLOCK, lanes, F.struct(*side.columns), multiplies=True)
+    calm = _join_materialized(rows, side.filter(~crowded), condition, "inner", rows)
+    return calm.unionByName(dealt.filter(condition))
+
+
+def attach_per_session(rows: DataFrame, facts: DataFrame, block: Column | None = None) -> DataFrame:
+    """Left-join ``facts``, which has one row per session, to rows of which a session has many.
 
     Facts that fit are broadcast. Otherwise they are repeated for each block that their session has,
-    so a short session costs one copy and a long one is joined in many tasks.
+    so a short session costs one copy and a long one is joined in many tasks. Rows without a ``t_s``
+    need an expression for their ``block``.
     """
     if _likes_broadcasts(rows) and fits_broadcast(facts):
         return rows.join(F.broadcast(facts), "session_id", "left")
-    blocks = with_block(rows).select(*SESSION_BLOCK).distinct()
-    joined = join_by_block(rows, blocks.join(facts.hint("merge"), "session_id"), how="left")
+    blocked = with_block(rows) if block is None else rows.withColumn(BLOCK, block)
+    repeated = _blocks_of(blocked).join(facts.hint("merge"), "session_id")
+    joined = join_by_block(blocked, repeated, how="left")
     return joined if BLOCK in rows.columns else joined.drop(BLOCK)
 
 
@@ -116,17 +161,40 @@ def rows_around(
 def covered_blocks(intervals: DataFrame, first: str, last: str, blocks: DataFrame) -> DataFrame:
     """One row per interval and each of its session's ``blocks`` that it overlaps.
 
-    Bounds are inclusive and null is open. A narrow interval names its blocks, so it meets only
-    those. A wide one is checked against the blocks that exist, so a bound far beyond the data
-    costs nothing.
+    Bounds are inclusive and null is open. An interval is first limited to its session's own blocks.
+    A narrow one then names its blocks, and a wide one up to 64 cells of many blocks each. So the
+    work follows the overlaps, a pause of years costs nothing, and wide intervals go to many tasks.
     """
-    wanted = F.coalesce(_listed_blocks(first, last), F.array(F.lit(_ANY_BLOCK)))
+    session = Window.partitionBy("session_id")
+    ends = {"_low": F.min(BLOCK).over(session), "_high": F.max(BLOCK).over(session)}
+    blocks = materialize(blocks.withColumns(ends))
+    extents = blocks.filter(F.col(BLOCK) == F.col("_low")).select("session_id", *ends)
+
     forwards = intervals.filter(F.coalesce(F.col(first) <= F.col(last), F.lit(True)))
-    probes = forwards.withColumn("_probe", F.explode(wanted))
-    offered = blocks.withColumn("_probe", F.explode(F.array(BLOCK, F.lit(_ANY_BLOCK))))
-    low, high = (F.coalesce(block_of(bound), BLOCK) for bound in (first, last))
-    matched = offered.join(probes, ["session_id", "_probe"])
-    return matched.filter(F.col(BLOCK).between(low, high)).drop("_probe")
+    lanes = hot_keys(forwards.groupBy("session_id").count(), ["session_id"])
+    salt, low, high = F.struct(*intervals.columns), F.col("_low"), F.col("_high")
+    excess = F.length(F.bin(high - low)) - (_MAX_CELLS - 1).bit_length()
+    level = F.greatest(F.ceil(excess / _LEVEL_BITS), F.lit(0)).cast("int")
+
+    def cell(block: Column) -> Column:
+        return F.call_function("shiftright", block, F.col("_level") * _LEVEL_BITS)
+
+    limited = {"_low": F.greatest(low, block_of(first)), "_high": F.least(high, block_of(last))}
+    probes = (
+        salted_join(forwards, extents, ["session_id"], lanes, salt)
+        .withColumns(limited)
+        .filter(low <= high)
+        .withColumn("_level", level)
+        .withColumn("_cell", F.explode(F.sequence(cell(low), cell(high))))
+    )
+    offered = (
+        blocks.withColumn("_level", F.explode(F.sequence(F.lit(0), level)))
+        .withColumn("_cell", cell(F.col(BLOCK)))
+        .drop(*ends)
+    )
+    keys = ["session_id", "_level", "_cell"]
+    matched = salted_join(probes, offered, keys, lanes, salt, multiplies=True)
+    return matched.filter(F.col(BLOCK).between(low, high)).drop("_level", "_cell", *ends)
 
 
 def cut_into_blocks(intervals: DataFrame, first: str, last: str, rows: DataFrame) -> DataFrame:
@@ -134,12 +202,11 @@ def cut_into_blocks(intervals: DataFrame, first: str, last: str, rows: DataFrame
 
     ``rows`` is only scanned if some interval is too wide to list its blocks.
     """
-    listed = _listed_blocks(first, last)
-    if intervals.filter(listed.isNull()).isEmpty():
-        pieces = intervals.withColumn(BLOCK, F.explode(listed))
+    low, high = block_of(first), block_of(last)
+    if intervals.filter(high - low >= _MAX_CELLS).isEmpty():
+        pieces = intervals.withColumn(BLOCK, F.explode(F.sequence(low, high)))
     else:
-        blocks = with_block(rows).select(*SESSION_BLOCK).distinct()
-        pieces = covered_blocks(intervals, first, last, blocks)
+        pieces = covered_blocks(intervals, first, last, _blocks_of(near_sessions(rows, intervals)))
     block_start = F.shiftleft(BLOCK, BLOCK_BITS)
     block_end = block_start + (2**BLOCK_BITS - 1)
     return pieces.withColumns(
@@ -147,11 +214,42 @@ def cut_into_blocks(intervals: DataFrame, first: str, last: str, rows: DataFrame
     )
 
 
+def _join_materialized(
+    rows: DataFrame, side: DataFrame, condition: Column | None, how: str, counted: DataFrame
+) -> DataFrame:
+    blocked = with_block(rows)
+    keys = {key: f"_side_{key}" for key in SESSION_BLOCK}
+    on = [F.col(key) == F.col(other) for key, other in keys.items()]
+    on += [] if condition is None else [condition]
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.withColumnsRenamed(keys), on, how).drop(*keys.values())
+
+    if _likes_broadcasts(rows) and fits_broadcast(side):
+        return joined(blocked, F.broadcast(side))
+    flooded = in_flooded_block(counted)
+    if flooded is None:
+        return joined(blocked, side.hint("merge"))
+    calm = joined(blocked.filter(~flooded), side.hint("merge"))
+    return calm.unionByName(joined(blocked.filter(flooded), sized(side.filter(flooded))))
+
+
+def _blocks_of(rows: DataFrame) -> DataFrame:
+    return with_block(rows).select(*SESSION_BLOCK).distinct()
+
+
+def _session_filter(wanted: DataFrame, max_listed: int) -> tuple[Column, bool]:
+    """A test that all wanted sessions pass, and whether only they do: a list, or else a range."""
+    ids = wanted.select("session_id").dropna().distinct()
+    listed = ids.take(max_listed + 1)
+    if len(listed) > max_listed:
+        bounds = ids.agg(F.min("session_id"), F.max("session_id")).first()
+        return F.col("session_id").between(*bounds), False
+    # One SQL text is far quicker to hand to Spark than thousands of literals.
+    literals = ", ".join(f"string(X'{row.session_id.encode().hex()}')" for row in listed)
+    return F.expr(f"session_id IN ({literals})" if listed else "false"), True
+
+
 def _likes_broadcasts(rows: DataFrame) -> bool:
     """A session that has automatic broadcasts switched off is spared the optional ones too."""
     return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
-def _listed_blocks(first: str, last: str) -> Column:
-    low, high = block_of(first), block_of(last)
-    return F.when(high - low < _MAX_LISTED_BLOCKS, F.sequence(low, high))

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.partitioning.joins import measured
 from fleetgauge.runtime import materialize
 
 SLICE = "_slice"
@@ -92,7 +93,7 @@ def with_group_values(rows: DataFrame, groups: Sequence[str], **aggregates: Colu
     """Repeat aggregates of each group, or of all rows if there are no groups, on every row."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if groups:
-        return rows.join(rows.groupBy(*groups).agg(*named), list(groups))
+        return rows.join(measured(rows.groupBy(*groups).agg(*named)), list(groups))
     overall = rows.agg(F.struct(*named)).scalar()
     return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
 

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.runtime import shuffle_tasks
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 
 _LANE = "_lane"
 
 
-def hot_keys(counted: DataFrame, keys: Sequence[str], rows: str | Column = "count") -> Column | None:
+def hot_keys(
+    counted: DataFrame, keys: Sequence[str], rows: str | Column = "count"
+) -> Column | None:
     """An expression for how many lanes a row's key needs, or ``None`` if no key is hot.
 
     ``counted`` has the number of ``rows`` of each key. Only the ``MAX_HOT_KEYS`` largest come to
@@ -25,8 +29,8 @@ def hot_keys(counted: DataFrame, keys: Sequence[str], rows: str | Column = "coun
         by_lanes.setdefault(2 ** int(size // HOT_KEY_ROWS).bit_length(), []).append(found)
     if not by_lanes:
         return None
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cases = (F.when(key.isin(found), min(lanes, 4 * tasks)) for lanes, found in by_lanes.items())
+    most = 4 * shuffle_tasks(counted.sparkSession)
+    cases = (F.when(key.isin(found), min(lanes, most)) for lanes, found in by_lanes.items())
     return F.coalesce(*cases, F.lit(1))
 
 
@@ -37,13 +41,19 @@ def salted_join(
     lanes: Column | None,
     salt: str | Column,
     how: str = "inner",
+    *,
+    multiplies: bool = False,
 ) -> DataFrame:
     """Join on ``keys``, with each hot key's ``rows`` dealt over its ``lanes`` by ``salt``.
 
     ``lanes`` comes from ``hot_keys``. The ``side`` rows of a hot key are repeated in every lane.
+    A join that ``multiplies`` rows keeps all its tasks, however few bytes go into it.
     """
-    if lanes is None:
-        return rows.join(side, list(keys), how)
-    dealt = rows.withColumn(_LANE, F.pmod(F.hash(salt), lanes))
-    repeated = side.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(repeated, [*keys, _LANE], how).drop(_LANE)
+    if lanes is not None:
+        rows = rows.withColumn(_LANE, F.pmod(F.hash(salt), lanes))
+        side = side.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        keys = [*keys, _LANE]
+    if multiplies:
+        tasks = shuffle_tasks(rows.sparkSession)
+        rows, side = rows.repartition(tasks, *keys), side.repartition(tasks, *keys)
+    return rows.join(side, list(keys), how).drop(_LANE)

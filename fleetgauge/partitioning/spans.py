@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.partitioning.blocks import BLOCK, BLOCK_BITS, block_of
+from fleetgauge.partitioning.blocks import BLOCK, BLOCK_BITS, block_of, moved
 
 
 def merge_spans(
@@ -45,7 +45,7 @@ def _chain(spans: DataFrame, keys: list[str], reach: int, merge: dict[str, Colum
     in_order = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_opens_run", F.col("start") - reach > reached)
+        spans.withColumn("_opens_run", moved(F.col("start"), -reach) > reached)
         .withColumn("_run", F.count_if("_opens_run").over(in_order))
         .groupBy(*keys, "_run")
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.partitioning.blocks import block_of, in_crowded_group
-from fleetgauge.runtime import materialize
+from fleetgauge.runtime import materialize, shuffle_tasks
 from fleetgauge.schemas import METRICS, column_names
 from fleetgauge.sources.files import literal_path
 
@@ -60,8 +60,7 @@ def write_series_csvs(
             )
             ranges.append("_piece")
     # The cost here is per file, so partitions must not be merged just because they hold few bytes.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartitionByRange(tasks, *ranges).drop("_piece")
+    spread = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *ranges).drop("_piece")
     write_csv(spread.sortWithinPartitions(*names, "t_s"), path, names)
 
 

@@ -32,6 +32,10 @@ _ARROW_TYPES = {
 }
 
 
+def at(seconds: float) -> datetime:
+    return START + timedelta(seconds=seconds)
+
+
 def second(session_id: str, t_s: int, event: str | None = "OK", **values: object) -> dict:
     """One healthy telemetry row that arrives on time, unless ``values`` say otherwise."""
     return {
@@ -44,7 +48,7 @@ def second(session_id: str, t_s: int, event: str | None = "OK", **values: object
         "link_q": 0.9,
         "event": event,
         "fail_reason": "",
-        "received_at": START + timedelta(seconds=t_s),
+        "received_at": values.get("received_at") or at(t_s),
     } | values
 
 
@@ -76,6 +80,14 @@ def write_data_folder(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: Path, name: str, rows: list) -> None:
+    """Add one file to a table that is a folder."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / "_uploading")
+    (folder / "_uploading").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

@@ -31,6 +31,17 @@ def test_overlapping_offsets_add_up_and_are_clipped_once(spark, bounds, expected
     assert [value for _, value in rows_of(corrected, "t_s", "link_q")] == expected
 
 
+def test_offsets_that_have_ended_leave_no_residue(spark):
+    spans = [(0, 9, 0.0), (1, 4, 0.1), (2, 5, 0.2), (3, 4, 1e300), (6, 8, 1e-30), (7, 8, -0.3)]
+    offsets = [(n, "S1", "link_q", *span) for n, span in enumerate(spans)]
+    rows = telemetry(spark, [second("S1", t, link_q=0.0) for t in range(9)])
+    corrected = corrections.apply_interval_offsets(
+        rows, table(spark, "sensor_offsets", offsets), bounds=(-9, 9)
+    )
+    found = [value for _, value in rows_of(corrected, "t_s", "link_q")]
+    assert found == [0, 0.1, 0.1 + 0.2, 9, 0.2, 0, 1e-30, -0.3, 0]
+
+
 def test_the_earliest_report_latches(spark):
     rows = telemetry(spark, [second("S1", t, "WARN_LINK", fail_reason="old") for t in (1, 3)])
     reports = [(3, "S1", 2, "b", START), (2, "S1", 2, "c", START), (1, "S1", 3, "a", START)]

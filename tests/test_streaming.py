@@ -1,11 +1,8 @@
 """Streams end with the batch answer, whatever the batching, the order and the stops."""
 
 import random
-from datetime import timedelta
 from functools import partial
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,8 +14,9 @@ from fleetgauge.streaming import failures, health, incidents, ingest
 from tests.odd_fleet import odd_tables
 from tests.support import (
     START,
-    arrow_table,
     assert_same_rows,
+    at,
+    deliver,
     rows_of,
     run_sql,
     second,
@@ -30,17 +28,6 @@ SQL = {name: sql for name, sql in sql_definitions().items() if name.startswith("
 ARRIVING = ("telemetry", "log_files", "failure_reports")
 
 
-def deliver(data_dir: Path, name: str, rows: list) -> None:
-    folder = data_dir / f"{name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / "_uploading")
-    (folder / "_uploading").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
-def at(seconds: float):
-    return START + timedelta(seconds=seconds)
-
-
 @pytest.fixture
 def feed(spark, store, tmp_path):
     """Deliver rows, and let a job catch up in the same store."""
