@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.config import SENSORS
@@ -10,12 +10,12 @@ from fleetgauge.functions.readings import reading
 from fleetgauge.functions.text import or_empty
 from fleetgauge.partitioning.blocks import (
     BLOCK,
+    SESSION_BLOCK,
     split_off_floods,
     with_block,
     with_margins,
     within_block,
 )
-from fleetgauge.runtime import materialize
 
 SECOND = ["session_id", "t_s"]
 
@@ -60,22 +60,42 @@ def unique_seconds(telemetry: DataFrame) -> DataFrame:
     return last_received(telemetry, values).drop(BLOCK)
 
 
-def surplus_rows(telemetry: DataFrame) -> DataFrame:
-    """What ``unique_seconds`` leaves out: each delivery as it came, with its surplus ``copies``."""
-    deliveries = materialize(_maybe_repeated(telemetry).groupBy(*telemetry.columns).count())
-    latest = deliveries.groupBy(*SECOND).agg(F.max("received_at").alias("received_at"))
-    is_kept = F.col("is_kept").isNotNull()
+def sorted_deliveries(telemetry: DataFrame) -> DataFrame:
+    """Each delivery once, as it came, with its ``copies`` and whether it ``is_latest``.
+
+    One shuffle finds both, and leaves every partition with a sorted range of sessions and time.
+    """
+    calm, flooded = split_off_floods(telemetry)
+    counted = calm.withColumn("count", F.lit(1)).unionByName(flooded.groupBy(*calm.columns).count())
+    in_order = within_block("received_at")
+    is_latest = ~F.lead("t_s").over(in_order).eqNullSafe(F.col("t_s"))
+    next_arrival = F.lead("received_at").over(in_order)
+    is_last_copy = is_latest | ~next_arrival.eqNullSafe(F.col("received_at"))
+    copies = F.sum("count").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
     return (
-        deliveries.join(latest.withColumn("is_kept", F.lit(True)), latest.columns, "left")
-        .select(
-            *telemetry.columns,
-            (F.col("count") - is_kept.cast("int")).alias("copies"),
-            F.when(is_kept, "copy").otherwise("superseded").alias("set_aside_as"),
-        )
-        .filter(F.col("copies") > 0)
+        with_block(counted)
+        .repartitionByRange(*SESSION_BLOCK)
+        .withColumns({"copies": copies, "is_latest": is_latest, "_is_last_copy": is_last_copy})
+        .filter("_is_last_copy")
+        .select(*telemetry.columns, "copies", "is_latest")
     )
 
 
+def kept_rows(deliveries: DataFrame) -> DataFrame:
+    """The rows of ``unique_seconds``, from ``sorted_deliveries``."""
+    return deliveries.filter("is_latest").withColumns(stored_values()).drop("copies", "is_latest")
+
+
+def surplus_rows(deliveries: DataFrame) -> DataFrame:
+    """What ``kept_rows`` leaves out: each delivery as it came, with its surplus ``copies``."""
+    is_latest = F.col("is_latest")
+    surplus = {
+        "copies": F.col("copies") - is_latest.cast("int"),
+        "set_aside_as": F.when(is_latest, "copy").otherwise("superseded"),
+    }
+    return deliveries.withColumns(surplus).filter(F.col("copies") > 0).drop("is_latest")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of ``keys`` that stand on several rows of any table, with their ``copies``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)

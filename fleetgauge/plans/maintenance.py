@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.config import Limits
 from fleetgauge.operators.corrections import relabel_telemetry
-from fleetgauge.operators.deliveries import SECOND, surplus_rows, unique_seconds
+from fleetgauge.operators.deliveries import SECOND, kept_rows, sorted_deliveries, surplus_rows
 from fleetgauge.operators.sessions import session_outcomes
-from fleetgauge.partitioning.joins import of_sessions
+from fleetgauge.partitioning.joins import near_sessions, of_blocks
 from fleetgauge.plans.etl import accepted_rows, load_tables
+from fleetgauge.runtime import held
 from fleetgauge.schemas import LOG_COLUMNS
 from fleetgauge.sources.raw_folders import RawFolders
 from fleetgauge.sources.store import Store
@@ -29,11 +30,10 @@ def rebuild_store(delivered: DataFrame, store: Store) -> DataFrame:
         "landed_at": F.lit(None).cast("timestamp_ntz"),
         "file_path": F.lit(None).cast("string"),
     }
-    with store.commit() as commit:
-        kept = commit.replace(
-            "telemetry", unique_seconds(delivered).withColumns(provenance), SECOND
-        )
-        set_aside = commit.replace("set_aside", surplus_rows(delivered))
+    sorted_once = held(sorted_deliveries(delivered.select(*LOG_COLUMNS, "received_at")))
+    with store.commit() as commit, sorted_once as deliveries:
+        kept = commit.replace("telemetry", kept_rows(deliveries).withColumns(provenance), SECOND)
+        set_aside = commit.replace("set_aside", surplus_rows(deliveries))
         commit.replace("sessions", _sessions(kept, set_aside), ["session_id"])
     _, sessions = load_tables(store)
     totals = sessions.agg(F.count("*"), F.sum("rows_kept"), F.sum("rows_set_aside")).fillna(0)
@@ -52,9 +52,9 @@ def upsert_uploads(raw: RawFolders, store: Store) -> DataFrame:
         if "outcome" not in stored.columns:
             raise ValueError(f"{store.root} takes no uploads; make it with rebuild_store")
         changes = _changes(stored, accepted_rows(raw, commit))
-        written = commit.upsert("telemetry", changes, SECOND)
-        touched = of_sessions(commit.read("telemetry"), written)
-        commit.upsert("sessions", _sessions(touched, commit.read("set_aside")), ["session_id"])
+        touched = commit.upsert("telemetry", changes, SECOND).select("session_id").distinct()
+        nearby = (near_sessions(commit.read(name), touched) for name in ("telemetry", "set_aside"))
+        commit.upsert("sessions", _sessions(*nearby).join(touched, "session_id"), ["session_id"])
         log.info("merged the uploads; refused %d folders", commit.read("refused_folders").count())
     return store.read("telemetry")
 
@@ -82,7 +82,7 @@ def _changes(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     latest = uploads.groupBy(*SECOND).agg(
         F.max(F.struct("landed_at", "file_path", *values)).alias("row")
     )
-    existing = of_sessions(stored, uploads).select(*SECOND, upload.alias("stored_from"))
+    existing = of_blocks(stored, uploads).select(*SECOND, upload.alias("stored_from"))
     is_new = F.col("stored_from").isNull()
     return (
         latest.select(*SECOND, "row.*")

@@ -62,23 +62,19 @@ class Snapshot:
     def _merged(self, table: dict, parts: list[str]) -> DataFrame:
         """The rows of ``parts``; of a keyed table, only the one that stands for each key."""
         schema = StructType.fromJson(table["schema"])
-        keys, version = table["keys"], table["version"]
+        keys = table["keys"]
         if not keys:
             return self._scan(schema, *parts)
         schema.add(_REMOVED, "boolean")
-        base, *later = (
-            self._scan(schema, part).withColumn(_PART_NO, F.lit(number))
-            for number, part in enumerate(parts)
-        )
+        base, *later = (self._scan(schema, part) for part in parts)
         if not later:
-            return base.drop(_PART_NO)
-        changes = winners = reduce(DataFrame.unionByName, later)
-        if version:
-            winners = changes.unionByName(base.join(changes, keys, "left_semi"))
-        if version or len(later) > 1:
-            newest = Window.partitionBy(*keys).orderBy(*map(F.desc, [*version, _PART_NO]))
-            winners = _first_of_each(winners, newest)
-        return base.join(changes, keys, "left_anti").unionByName(winners).select(*schema.names)
+            return base
+        numbered = (part.withColumn(_PART_NO, F.lit(number)) for number, part in enumerate(later))
+        changes = winners = reduce(DataFrame.unionByName, numbered)
+        if len(later) > 1:
+            winners = _first_of_each(changes, Window.partitionBy(*keys).orderBy(F.desc(_PART_NO)))
+        unchanged = base.join(changes, keys, "left_anti")
+        return unchanged.unionByName(winners.drop(_PART_NO)).select(*schema.names)
 
 
 class Commit(Snapshot):
@@ -105,7 +101,7 @@ class Commit(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return those rows as written."""
-        return self._add(name, rows, rows.schema, keys=[], version=[])
+        return self._add(name, rows, rows.schema, keys=[])
 
     def upsert(
         self,
@@ -114,27 +110,32 @@ class Commit(Snapshot):
         keys: Sequence[str],
         *,
         version: Sequence[str] = (),
+        rivals: DataFrame | None = None,
         replacing: DataFrame | None = None,
     ) -> DataFrame:
         """Insert or replace rows by non-null ``keys``, and return those rows as written.
 
         Only the change is written, whatever the size of the table. ``rows`` is unique by its
         keys. With ``version`` columns, a row gives way to a stored one whose values there are
-        greater. Keys of ``replacing`` that ``rows`` lacks leave the table.
+        greater. That is settled now, so readers never compare versions; ``rivals`` may narrow down
+        the stored rows to look at. Keys of ``replacing`` that ``rows`` lacks leave the table.
         """
+        if version and name in self:
+            stored = self.read(name) if rivals is None else rivals
+            versions = stored.select(*keys, F.struct(*version).alias("_stored"))
+            stands = ~(F.col("_stored") > F.struct(*version)).eqNullSafe(True)
+            rows = rows.join(versions, list(keys), "left").filter(stands).select(rows.columns)
         change = rows.withColumn(_REMOVED, F.lit(None).cast("boolean"))
         if replacing is not None:
             removals = replacing.select(*keys, F.lit(True).alias(_REMOVED))
             both = change.unionByName(removals, allowMissingColumns=True)
             rows_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(_REMOVED))
             change = _first_of_each(both, rows_first)
-        written = self._add(name, change, rows.schema, list(keys), list(version))
+        written = self._add(name, change, rows.schema, list(keys))
         return written.filter(F.col(_REMOVED).isNull()).drop(_REMOVED)
 
-    def _add(
-        self, name: str, rows: DataFrame, schema: StructType, keys: list[str], version: list[str]
-    ) -> DataFrame:
-        table = {"schema": schema.jsonValue(), "keys": keys, "version": version, "parts": []}
+    def _add(self, name: str, rows: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
+        table = {"schema": schema.jsonValue(), "keys": keys, "parts": []}
         stored = self.outputs.get(name, table)
         if _shape(stored) != _shape(table):
             raise ValueError(f"'{name}' holds {_shape(stored)}, which {_shape(table)} does not fit")

@@ -11,7 +11,7 @@ from fleetgauge.functions.readings import reading
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.deliveries import SECOND
 from fleetgauge.partitioning.blocks import SESSION_BLOCK, with_block, with_margins
-from fleetgauge.partitioning.joins import of_sessions, rows_around
+from fleetgauge.partitioning.joins import of_blocks, rows_around
 from fleetgauge.runtime import materialize
 from fleetgauge.sources.store import Commit, Store
 from fleetgauge.streaming.runner import start
@@ -57,17 +57,20 @@ def attach_failure_context(
     are new or near its seconds.
     """
 
+    def reach_of(reported: DataFrame) -> DataFrame:
+        return with_margins(reported, look_back=span, look_ahead=span, position="fail_t")
+
     def apply(batch: DataFrame, commit: Commit) -> None:
         is_report = F.col("report_id").isNotNull()
         known = commit.read("reports") if "reports" in commit else None
         seconds = commit.append("seconds", _evidence(batch.filter(~is_report)))
         touched = commit.append("reports", batch.filter(is_report).select(*_REPORT).distinct())
         if known is not None:
-            near = with_margins(known, look_back=span, look_ahead=span, position="fail_t").join(
+            near = reach_of(known).join(
                 with_block(seconds).select(*SESSION_BLOCK).distinct(), SESSION_BLOCK, "left_semi"
             )
             touched = materialize(touched.unionByName(near.select(*_REPORT)).distinct())
-            seconds = of_sessions(commit.read("seconds"), touched)
+            seconds = of_blocks(commit.read("seconds"), reach_of(touched))
         commit.upsert("failure_context", _context(touched, seconds, span), ["report_id"])
 
     timed_reports = reports.filter(F.col("fail_t").isNotNull()).select(*_REPORT)

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.functions.clock import MICROS_PER_SECOND, from_micros, to_micros
 from fleetgauge.functions.events import is_warning
 from fleetgauge.operators.deliveries import SECOND
-from fleetgauge.partitioning.blocks import block_of, with_running_extremes
-from fleetgauge.partitioning.joins import of_sessions
+from fleetgauge.partitioning.blocks import block_of, moved, with_running_extremes
+from fleetgauge.partitioning.joins import attach_per_session, near_sessions, of_blocks
 from fleetgauge.partitioning.spans import merge_spans
 from fleetgauge.runtime import materialize
 from fleetgauge.sources.store import Commit, Store
@@ -89,17 +89,19 @@ def _counted_once(warnings: DataFrame, commit: Commit) -> DataFrame:
     seconds = warnings.distinct().groupBy(*SECOND).agg(F.collect_set("event").alias("events"))
     if "warned_seconds" not in commit:
         return seconds.withColumn("warn_seconds", F.lit(1))
-    known = of_sessions(commit.read("warned_seconds"), warnings)
+    known = of_blocks(commit.read("warned_seconds"), warnings)
     counted = known.withColumn("warn_seconds", F.lit(0))
     return seconds.join(counted, SECOND, "left").fillna(1, "warn_seconds")
 
 
 def _bursts_near(bursts: DataFrame, warned: DataFrame, max_gap_s: int) -> DataFrame:
     reach = warned.groupBy("session_id").agg(
-        (F.min("t_s") - max_gap_s).alias("reach_from"), (F.max("t_s") + max_gap_s).alias("reach_to")
+        moved(F.min("t_s"), -max_gap_s).alias("reach_from"),
+        moved(F.max("t_s"), max_gap_s).alias("reach_to"),
     )
     in_reach = (F.col("end_s") >= F.col("reach_from")) & (F.col("start_s") <= F.col("reach_to"))
-    return materialize(bursts.join(reach, "session_id").filter(in_reach).select(*bursts.columns))
+    nearby = attach_per_session(near_sessions(bursts, reach), reach, block_of("start_s"))
+    return materialize(nearby.filter(in_reach).select(*bursts.columns))
 
 
 def _contacts(telemetry: DataFrame, patience: int) -> DataFrame:
@@ -129,7 +131,9 @@ def _silences_reached(silences: DataFrame, heard: DataFrame) -> DataFrame:
     """The silences that had not ended before their session's earliest new contact."""
     earliest = heard.groupBy("session_id").agg(from_micros(F.min("start")).alias("heard_at"))
     ended_before = (F.col("silent_until") < F.col("heard_at")).eqNullSafe(True)
-    return materialize(silences.join(earliest, "session_id").filter(~ended_before))
+    block = block_of(to_micros(F.col("silent_from")), _ARRIVAL_BLOCK_BITS)
+    nearby = attach_per_session(near_sessions(silences, earliest), earliest, block)
+    return materialize(nearby.filter(F.col("heard_at").isNotNull() & ~ended_before))
 
 
 def _as_silences(runs: DataFrame) -> DataFrame:

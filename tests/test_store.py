@@ -7,7 +7,7 @@ import pytest
 
 from fleetgauge.runtime import shared_folder, small_table, stage
 from fleetgauge.sources.store import Store
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def pairs(spark, *rows: tuple):
@@ -78,6 +78,8 @@ def test_many_small_changes_fold_into_few_parts(spark, store):
     assert rows_of(store.read("latest")) == sorted(latest.items())
     assert rows_of(store.read("greatest")) == sorted(greatest.items())
     assert rows_of(store.read("appended")) == sorted(appended)
+    scans = physical_plan(store.read("greatest")).count("ReadSchema")
+    assert scans == 2 * len(store.snapshot().outputs["greatest"]["parts"]) - 1
     assert all(len(table["parts"]) <= 8 for table in store.snapshot().outputs.values())
 
 
