@@ -32,3 +32,9 @@ def month_of(moment: str) -> Column:
 
 def month_label(month: str) -> Column:
     return F.date_format(month, "yyyy-MM")
+
+
+def flight_minute() -> Column:
+    """``t_s`` in whole minutes, rounded down, without a detour through doubles."""
+    truncated = F.call_function("div", F.col("t_s"), F.lit(60))
+    return (truncated - (F.col("t_s") % 60 < 0).cast("int")).alias("flight_minute")

@@ -53,6 +53,9 @@ def to_whole_number(text: Column) -> Column:
 
 
 def fixed(value: Column, decimals: int, suffix: str = "") -> Column:
-    """``value`` with a fixed number of decimals, ties to even; 'N/A' if it is null."""
-    digits = F.format_string(f"%.{decimals}f", F.bround(value.cast("double"), decimals))
+    """``value`` with a fixed number of decimals; 'N/A' if it is null.
+
+    The double's exact value is rounded, ties to even: 274.25 shows as 274.2, and 0.15 as 0.1.
+    """
+    digits = F.call_function("format_number", value.cast("double"), F.lit(f"{0:.{decimals}f}"))
     return F.when(value.isNull(), "N/A").otherwise(F.concat(digits, F.lit(suffix)))

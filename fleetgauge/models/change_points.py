@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from fleetgauge.config import VALID_RANGES
 from fleetgauge.functions.readings import clip, finite
 from fleetgauge.operators.deliveries import last_received
-from fleetgauge.partitioning.blocks import SESSION_BLOCK, within_block
-from fleetgauge.runtime import ship_with_tasks, stage
+from fleetgauge.partitioning.blocks import SESSION_BLOCK, elapsed, within_block
+from fleetgauge.runtime import materialize, ship_with_tasks, stage, staging_scope
 from fleetgauge.schemas import column_names
 
 ship_with_tasks(__name__)
@@ -99,6 +99,11 @@ def link_change_points(
     telemetry: DataFrame, rule: Segmentation = Segmentation(), max_task_values: int = 1_000_000
 ) -> DataFrame:
     """One row per segment of steady link quality; together they cover every finite value once."""
+    with staging_scope(telemetry.sparkSession):
+        return materialize(_steady_segments(telemetry, rule, max_task_values))
+
+
+def _steady_segments(telemetry: DataFrame, rule: Segmentation, max_task_values: int) -> DataFrame:
     pieces = stage(_pieces(telemetry, rule.max_gap_s), "link-pieces")
     outline, finished = _cut_at_gaps(pieces, rule.max_gap_s), []
     while True:
@@ -119,7 +124,7 @@ def link_change_points(
 def _cut_at_gaps(pieces: DataFrame, max_gap_s: int) -> DataFrame:
     """Name each piece's ``segment`` after the first second since the last long gap."""
     in_order = Window.partitionBy("session_id").orderBy("start_s")
-    continues = F.col("start_s") - F.lag("end_s").over(in_order) <= max_gap_s
+    continues = elapsed(F.lag("end_s").over(in_order), "start_s") <= max_gap_s
     opened = pieces.withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("start_s")))
     return opened.withColumn("segment", F.max("opening").over(in_order))
 

@@ -11,6 +11,7 @@ from fleetgauge.config import SENSORS, WATCHED_SENSORS
 from fleetgauge.functions.clock import timestamp
 from fleetgauge.functions.readings import badness, has_impossible_reading
 from fleetgauge.operators.sessions import session_outcomes
+from fleetgauge.partitioning.blocks import moved
 from fleetgauge.partitioning.joins import rows_around
 from fleetgauge.runtime import materialize
 from fleetgauge.sources.store import Store
@@ -81,7 +82,7 @@ def failure_symptoms(telemetry: DataFrame) -> DataFrame:
             "first_heard",
         )
     )
-    recent = F.col("t_s") >= F.col("fail_t") - _RECENT_S
+    recent = F.col("t_s") >= moved(F.col("fail_t"), -_RECENT_S)
     measures = [
         *(F.avg(F.when(recent, badness(sensor))) for sensor in WATCHED_SENSORS),
         *(F.stddev_pop(badness(sensor)) for sensor in SENSORS),

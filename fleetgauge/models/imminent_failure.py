@@ -12,7 +12,7 @@ from fleetgauge.functions.clock import timestamp
 from fleetgauge.functions.events import is_failure
 from fleetgauge.functions.readings import badness, clip, has_impossible_reading
 from fleetgauge.operators.deliveries import SECOND, last_received
-from fleetgauge.partitioning.blocks import in_own_block, within_block
+from fleetgauge.partitioning.blocks import elapsed, in_own_block, within_block
 from fleetgauge.partitioning.joins import attach_per_session
 from fleetgauge.partitioning.ordering import sorted_slices, with_running_total
 from fleetgauge.runtime import materialize, stage
@@ -40,9 +40,9 @@ def predict_imminent_failures(
     Publishes the model, its ``failure_predictions`` and their ``failure_model_quality``, and
     returns the predictions.
     """
-    examples = failure_examples(telemetry, horizon_s)
     trains = F.col("first_heard") < timestamp(cutoff)
     with store.commit() as commit:
+        examples = failure_examples(telemetry, horizon_s)
         path = commit.folder("failure_model")
         train_failure_model(examples.filter(trains)).save(path)
         scored = score_examples(examples.filter(~trains), LogisticRegressionModel.load(path))
@@ -61,7 +61,7 @@ def failure_examples(telemetry: DataFrame, horizon_s: int = 30) -> DataFrame:
         .agg(F.min("received_at").alias("first_heard"))
         .join(failures, "session_id", "left")
     )
-    remaining = F.col("fail_t") - F.col("t_s")
+    remaining = elapsed("t_s", "fail_t")
     fails_soon = (remaining <= horizon_s).eqNullSafe(True).cast("bigint")
     return (
         attach_per_session(seconds, facts)

@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 
 _CUTS = [0.25, 0.5, 0.75]
 _MAX_BROADCAST_SPLITS = 100_000
+_OFFSETS_AT_ONCE = 2_000_000
 
 # Each point is nudged by up to this fraction when cells are cut, so that equal values divide too.
 _NUDGE = 1e-9
@@ -170,18 +171,23 @@ def _search(visitors: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
 
 
 def _nearest_in_cell(visitors: pd.DataFrame, residents: pd.DataFrame, wanted: int) -> pd.DataFrame:
-    found = []
-    if len(residents):
-        residents = residents.sort_values("session_id")
-        ids, places = residents["session_id"].to_numpy(), np.stack(residents["point"])
-        last = min(wanted, len(ids)) - 1
-        for site, point in zip(visitors["visitor"], visitors["at"]):
-            offsets = places - point
-            distances = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
-            near = np.flatnonzero(distances <= np.partition(distances, last)[last])
-            near = near[np.argsort(distances[near], kind="stable")[:wanted]]
-            found += [(site, ids[index], distances[index]) for index in near]
-    return pd.DataFrame(found, columns=["site", "neighbour_id", "distance"])
+    if visitors.empty or residents.empty:
+        return pd.DataFrame(columns=["site", "neighbour_id", "distance"])
+    residents = residents.sort_values("session_id")
+    ids, places = residents["session_id"].to_numpy(), np.stack(residents["point"])
+    sites, points = visitors["visitor"].to_numpy(), np.stack(visitors["at"])
+    count, at_once, found = min(wanted, len(ids)), _OFFSETS_AT_ONCE // places.size + 1, []
+    for start in range(0, len(points), at_once):
+        offsets = places - points[start : start + at_once, None]
+        distances = np.sqrt(np.einsum("vrd,vrd->vr", offsets, offsets))
+        furthest = np.partition(distances, count - 1)[:, count - 1 : count]
+        visitor, resident = np.nonzero(distances <= furthest)
+        in_order = np.lexsort((distances[visitor, resident], visitor))
+        nearest = in_order[np.arange(len(visitor)) - np.searchsorted(visitor, visitor) < count]
+        visitor, resident = visitor[nearest], resident[nearest]
+        columns = {"site": sites[start + visitor], "neighbour_id": ids[resident]}
+        found.append(pd.DataFrame(columns | {"distance": distances[visitor, resident]}))
+    return pd.concat(found, ignore_index=True)
 
 
 def _nudged(value: Column) -> Column:

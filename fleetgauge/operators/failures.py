@@ -14,6 +14,7 @@ from fleetgauge.partitioning.blocks import (
     BLOCK_BITS,
     SESSION_BLOCK,
     block_of,
+    elapsed,
     in_own_block,
     with_block,
 )
@@ -58,8 +59,8 @@ def warning_lead_time(telemetry: DataFrame) -> DataFrame:
         .agg(
             F.max("fail_reason").alias("fail_reason"),
             F.sum("warn_seconds").alias("warn_seconds"),
-            (F.col("fail_t") - F.min("first_warned")).alias("first_lead_s"),
-            (F.col("fail_t") - F.max("last_warned")["t_s"]).alias("last_lead_s"),
+            elapsed(F.min("first_warned"), "fail_t").alias("first_lead_s"),
+            elapsed(F.max("last_warned")["t_s"], "fail_t").alias("last_lead_s"),
             F.max("last_warned")["label"].alias("last_warning"),
         )
     )
@@ -77,7 +78,7 @@ def warning_precision(telemetry: DataFrame, horizon_s: int = 60) -> DataFrame:
         warnings.dropna(subset="warning")
         .filter(F.col("fail_t").isNull() | (F.col("t_s") < F.col("fail_t")))
         .groupBy("warning", "session_id")
-        .agg(F.min(F.col("fail_t") - F.col("t_s")).alias("lead_s"))
+        .agg(F.min(elapsed("t_s", "fail_t")).alias("lead_s"))
         .groupBy("warning")
         .agg(
             F.count_if(lead <= horizon_s).alias("announced"),

@@ -1,6 +1,6 @@
 """How far the delivered telemetry can be trusted: coverage, lateness and label quality."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.config import KNOWN_EVENTS, SENSORS, Limits
@@ -11,7 +11,12 @@ from fleetgauge.functions.statistics import share_within
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.deliveries import SECOND, last_received
 from fleetgauge.operators.failures import with_first_failure
-from fleetgauge.partitioning.blocks import after_jumps, split_off_floods, with_running_extremes
+from fleetgauge.partitioning.blocks import (
+    after_jumps,
+    in_oversized_session,
+    split_off_floods,
+    with_running_extremes,
+)
 from fleetgauge.partitioning.joins import attach_per_session, measured
 from fleetgauge.partitioning.ordering import in_value_order, quantile
 
@@ -44,10 +49,12 @@ def session_data_quality(telemetry: DataFrame) -> DataFrame:
             F.max("t_s").alias("t_max"),
         )
     )
+    # A session may span more seconds than a bigint can count.
+    spanned = F.max("t_max").cast("decimal(20,0)") - F.min("t_min") + 1
     return words.groupBy("session_id").agg(
         F.sum("rows_total").alias("rows_total"),
         F.sum("seconds").alias("seconds_logged"),
-        (F.sum("seconds") / (F.max("t_max") - F.min("t_min") + 1)).alias("coverage"),
+        (F.sum("seconds") / spanned.cast("double")).alias("coverage"),
         sum(F.sum("rows_total") - F.sum(sensor) for sensor in SENSORS).alias("missing_readings"),
         F.sum("out_of_range").alias("out_of_range"),
         sum((F.sum(sensor) == 0).cast("bigint") for sensor in SENSORS).alias("dead_sensors"),
@@ -90,30 +97,16 @@ def late_arrival_report(
 ) -> DataFrame:
     """Per session: rows overtaken by later seconds, and delays against the registered start.
 
-    The delay columns are null for a session whose start is unknown.
+    The delay columns are null for a session whose start is unknown. An ordinary session takes one
+    shuffle; only oversized ones are cut into blocks and slices.
     """
-    since_start = to_micros(F.col("received_at")) - F.col("start_us")
-    delay = (since_start - F.col("t_s") * float(MICROS_PER_SECOND)) / MICROS_PER_SECOND
     starts = register.select("session_id", to_micros(F.col("started_at")).alias("start_us"))
-    delays = attach_per_session(telemetry, starts).select("session_id", delay.alias("delay"))
-    summaries = (
-        in_value_order(delays, ["session_id"], "delay")
-        .groupBy("session_id")
-        .agg(
-            F.count("*").alias("rows_total"),
-            F.sum((F.col("delay") > late_after_s).cast("int")).alias("late_rows"),
-            quantile("delay", 0.5).alias("median_delay_s"),
-            F.max("delay").alias("max_delay_s"),
-        )
-    )
-    return summaries.join(_out_of_order_rows(telemetry), "session_id", "left").select(
-        "session_id",
-        "rows_total",
-        F.coalesce("count", F.lit(0)).alias("out_of_order_rows"),
-        "late_rows",
-        "median_delay_s",
-        "max_delay_s",
-    )
+    oversized = in_oversized_session(telemetry)
+    if oversized is None:
+        return _lateness_by_session(telemetry, starts, late_after_s)
+    ordinary = _lateness_by_session(telemetry.filter(~oversized), starts, late_after_s)
+    sliced = _lateness_by_slice(telemetry.filter(oversized), starts.filter(oversized), late_after_s)
+    return ordinary.unionByName(sliced)
 
 
 def start_clock_audit(
@@ -144,6 +137,49 @@ def start_clock_audit(
     )
 
 
+def _delay() -> Column:
+    since_start = to_micros(F.col("received_at")) - F.col("start_us")
+    return (since_start - F.col("t_s") * float(MICROS_PER_SECOND)) / MICROS_PER_SECOND
+
+
+def _delay_figures(median: Column, late_after_s: float) -> list[Column]:
+    return [
+        F.sum((F.col("delay") > late_after_s).cast("int")).alias("late_rows"),
+        median.alias("median_delay_s"),
+        F.max("delay").alias("max_delay_s"),
+    ]
+
+
+def _lateness_by_session(telemetry: DataFrame, starts: DataFrame, late_after_s: float) -> DataFrame:
+    # Within a second the latest arrival comes first, so only later seconds can lower the minimum.
+    backwards = Window.partitionBy("session_id").orderBy(F.desc("t_s"), F.desc("received_at"))
+    overtaken = F.min("received_at").over(backwards) < F.col("received_at")
+    return (
+        telemetry.withColumn("overtaken", overtaken)
+        .join(starts, "session_id", "left")
+        .withColumn("delay", _delay())
+        .groupBy("session_id")
+        .agg(
+            F.count("*").alias("rows_total"),
+            F.count_if("overtaken").alias("out_of_order_rows"),
+            *_delay_figures(F.median("delay"), late_after_s),
+        )
+    )
+
+
+def _lateness_by_slice(telemetry: DataFrame, starts: DataFrame, late_after_s: float) -> DataFrame:
+    delays = attach_per_session(telemetry, starts).select("session_id", _delay().alias("delay"))
+    figures = _delay_figures(quantile("delay", 0.5), late_after_s)
+    return (
+        in_value_order(delays, ["session_id"], "delay")
+        .groupBy("session_id")
+        .agg(F.count("*").alias("rows_total"), *figures)
+        .join(_out_of_order_rows(telemetry), "session_id", "left")
+        .fillna(0, "count")
+        .withColumnRenamed("count", "out_of_order_rows")
+    )
+
+
 def _out_of_order_rows(telemetry: DataFrame) -> DataFrame:
     """Per session, the ``count`` of rows that arrived after a row of a later second.
 

@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.config import SENSORS, Limits
+from fleetgauge.functions.clock import flight_minute
 from fleetgauge.functions.events import is_failure, operating_state
 from fleetgauge.functions.readings import breaches, finite_readings, high_is_bad
 from fleetgauge.functions.statistics import share_within
 from fleetgauge.functions.text import or_empty
 from fleetgauge.operators.deliveries import last_received
 from fleetgauge.operators.sessions import session_time_bounds
-from fleetgauge.partitioning.blocks import in_own_block, within_block
+from fleetgauge.partitioning.blocks import block_of, elapsed, in_own_block, within_block
+from fleetgauge.partitioning.joins import attach_per_session
 from fleetgauge.partitioning.ordering import counted_in_value_order, quantile
 from fleetgauge.partitioning.spans import merge_spans
-from fleetgauge.runtime import materialize, stage
+from fleetgauge.runtime import materialize, stage, staging_scope
 
 # How far a reading may lie from the median around it before it counts as a glitch.
 SPIKE_LIMITS = MappingProxyType(
@@ -137,7 +139,7 @@ def breach_episodes(telemetry: DataFrame, limits: Limits = Limits()) -> DataFram
     sign = F.create_map(*(F.lit(part) for pair in signs.items() for part in pair))[F.col("kind")]
     return (
         runs.filter(~failing)
-        .join(failures, "session_id", "left")
+        .transform(attach_per_session, failures, block_of(start))
         .select(
             "session_id",
             "kind",
@@ -164,9 +166,11 @@ def failure_episodes(telemetry: DataFrame, max_gap_s: int = 10) -> DataFrame:
         .withColumns({"first": moment, "last": moment})
     )
     merge = {"seconds": F.sum("seconds"), "first": F.min("first"), "last": F.max("last")}
+    bounds = materialize(session_time_bounds(telemetry))
     return (
         merge_spans(failing, ["session_id"], max_gap_s, merge)
-        .join(session_time_bounds(telemetry), "session_id")
+        .transform(materialize)
+        .transform(attach_per_session, bounds, block_of("start"))
         .select(
             "session_id",
             F.col("start").alias("start_s"),
@@ -174,7 +178,7 @@ def failure_episodes(telemetry: DataFrame, max_gap_s: int = 10) -> DataFrame:
             F.col("seconds").alias("fail_seconds"),
             F.col("first.reason").alias("first_reason"),
             F.col("last.reason").alias("last_reason"),
-            (F.col("t_max") - F.col("end")).alias("flew_on_s"),
+            elapsed("end", "t_max").alias("flew_on_s"),
         )
     )
 
@@ -194,13 +198,17 @@ def event_transitions(telemetry: DataFrame) -> DataFrame:
 
 def fleet_sensor_envelope(telemetry: DataFrame) -> DataFrame:
     """The fleet's exact 5th, 50th and 95th percentile per sensor and minute of unfailed flight."""
-    groups = ["sensor", "flight_minute"]
-    seconds = stage(
+    sound = (
         last_received(telemetry, finite_readings() | {"failed": is_failure()})
         .filter(~F.col("failed"))
-        .select("session_id", F.floor(F.col("t_s") / 60).alias("flight_minute"), *SENSORS),
-        "sound-seconds",
+        .select("session_id", flight_minute(), *SENSORS)
     )
+    with staging_scope(telemetry.sparkSession):
+        return materialize(_envelope(stage(sound, "sound-seconds")))
+
+
+def _envelope(seconds: DataFrame) -> DataFrame:
+    groups = ["sensor", "flight_minute"]
     values = seconds.unpivot("flight_minute", list(SENSORS), "sensor", "value").dropna()
     sessions = (
         seconds.groupBy("session_id", "flight_minute")

@@ -110,6 +110,19 @@ def test_motifs_find_the_planted_precursor_and_not_the_shared_shape(spark):
     assert tuple(motifs["temp_c:flat>flat>rise"])[1:] == (4, 0, 1.0, 1.0, 9.0, 41.0, "overheat")
 
 
+def test_motifs_are_counted_in_the_whole_of_sound_flights(spark):
+    def flight(name: str, end: int) -> list[dict]:
+        return [second(name, t, temp_c=30 + max(0, t - 140) * 0.8) for t in range(200)] + [
+            second(name, end, "FAIL" if end == 200 else "OK")
+        ]
+
+    # The bench rig's shape lies a thousand frames before its end, across the border of a block.
+    rows = flight("S1", 200) + flight("S2", 200) + flight("S3", 999) + flight("S007", 20_639)
+    motifs = failure_precursor_motifs(telemetry(spark, rows), min_lift=0)
+    shown = "failed_sessions", "sound_sessions", "precision"
+    assert rows_of(motifs.filter("motif = 'temp_c:rise>rise>rise'"), *shown) == [(2, 2, 0.5)]
+
+
 def test_motifs_of_the_sample_fleet_point_to_the_failing_part(spark, test_data):
     motifs = estimates.failure_precursor_motifs(spark, str(test_data / "sf0.1"))
     reasons = dict(rows_of(motifs, "motif", "top_reason"))
