@@ -9,17 +9,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.config import Limits, RiskFractions, Scoring, Weights
-from fleetgauge.plans import dashboard, etl, exports, maintenance, metrics, pipeline, refresh
+from fleetgauge.config import RISK_CLASSES, Limits, RiskFractions, Scoring, Weights
+from fleetgauge.operators.cohorts import Filter
+from fleetgauge.plans import (
+    archive,
+    dashboard,
+    etl,
+    exports,
+    inquiries,
+    maintenance,
+    metrics,
+    pipeline,
+    refresh,
+)
 from fleetgauge.queries.catalog import all_queries
 from fleetgauge.runtime import build_session
 from fleetgauge.sources.files import literal_path
-from fleetgauge.sources.raw_folders import (
-    RawFolders,
-    read_uploads,
-    scan_raw_folders,
-    stream_raw_folders,
-)
+from fleetgauge.sources.raw_folders import RawFolders, read_uploads, scan_raw_folders
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import DataFolder, Tables, stream_table
 from fleetgauge.streaming import failures, health, incidents, ingest
@@ -36,6 +42,8 @@ _STREAMS = {
     "silences": (incidents.track_signal_loss, "telemetry"),
 }
 
+_PRINTED_LINES = 500
+
 
 def _scoring(text: str) -> Scoring:
     parts = {"limits": Limits, "weights": Weights, "fractions": RiskFractions}
@@ -52,6 +60,7 @@ _ARGUMENTS = {
     "store": {"help": "the store that receives or holds the results"},
     "job": {"choices": sorted(_STREAMS)},
     "name": {},
+    "cutoff": {"help": "rows received before this time may be rolled up"},
     "--scoring": {
         "type": _scoring,
         "default": Scoring(),
@@ -62,6 +71,16 @@ _ARGUMENTS = {
     },
     "--cutoff": {"help": "count only rows received before this time"},
     "--span": {"type": int, "default": 60, "help": "seconds to each side of the failure"},
+    "--sessions": {"nargs": "+", "metavar": "ID", "help": "which sessions; all by default"},
+    "--folder": {"help": "the raw folder of those sessions, if the store holds several"},
+    "--start": {"type": int, "help": "the first second of the window"},
+    "--end": {"type": int, "help": "the last second of the window"},
+    "--focus": {"type": int, "nargs": "?", "const": 60, "metavar": "SPAN", "help": "autofocus"},
+    "--classes": {"nargs": "*", "choices": RISK_CLASSES, "default": RISK_CLASSES},
+    "--min-score": {"type": float},
+    "--max-score": {"type": float},
+    "--failed-only": {"action": "store_true"},
+    "--reasons": {"nargs": "+", "default": (), "help": "the failure reasons to keep"},
     "--all-rows": {"action": "store_true", "help": "keep the rows labelled OK"},
     "--generated-at": {"help": "the batch time for the manifest; now by default"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -100,6 +119,35 @@ class Commands:
         filters = self._data.read("cohort_filters")
         dashboard.refresh_dashboard(self._source, self._store, filters, self._store).show()
 
+    def drilldown(self) -> None:
+        """Write the card, timeline, charts, event counts and rows of chosen sessions."""
+        given = self.options
+        view = inquiries.View(
+            given.sessions, given.start, given.end, given.focus, not given.all_rows, given.folder
+        )
+        inquiries.drill_down(self._source, self._store, self._store, view, given.scoring.limits)
+        self._store.read("drilldown_cards").show()
+        self._store.read("drilldown_events").orderBy("session_id", "count_rank").show()
+
+    def filter(self) -> None:
+        """List the exported sessions that pass a filter, worst first, with their KPIs."""
+        given = self.options
+        scores = given.min_score, given.max_score
+        wanted = Filter(given.classes, *scores, given.failed_only, given.reasons)
+        inquiries.run_filter(self._store, self._store, wanted).select("item", "shown").show()
+        self._store.read("filter_sessions").orderBy("worst_rank").show()
+
+    def history(self) -> None:
+        """Work out which risk class each session held in every past month."""
+        archive.backfill_risk_history(self._source, self._store, self.options.scoring)
+
+    def retain(self) -> None:
+        """Keep recent rows and focus windows in full, and the rest as minute summaries."""
+        given = self.options
+        archive.apply_retention(
+            self._source, given.cutoff, self._store, given.span, given.scoring.limits
+        )
+
     def rebuild(self) -> None:
         """Store delivered telemetry with each second once, setting surplus rows aside."""
         maintenance.rebuild_store(self._data.read("telemetry"), self._store)
@@ -110,8 +158,8 @@ class Commands:
 
     def refresh(self) -> None:
         """Add newly received rows to the stored session metrics."""
-        telemetry, options = self._data.read("telemetry"), self.options
-        changes = refresh.refresh_metrics(telemetry, self._store, options.cutoff, options.scoring)
+        options = self.options
+        changes = refresh.refresh_metrics(self._data, self._store, options.cutoff, options.scoring)
         changes.groupBy("outcome").count().show()
 
     def correct(self) -> None:
@@ -139,7 +187,11 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming job until it has caught up, or for good with --every."""
         job, *tables = _STREAMS[self.options.job]
-        job(*map(self._arriving, tables), self._store, self.options.every).awaitTermination()
+        if tables == ["log_files"] and "log_files" not in self._data:
+            job, inputs = ingest.ingest_raw_folders, [self.options.data]
+        else:
+            inputs = map(self._arriving, tables)
+        job(*inputs, self._store, self.options.every).awaitTermination()
 
     def query(self) -> None:
         """Run a ready-made query."""
@@ -178,8 +230,6 @@ class Commands:
     def _arriving(self, table: str) -> DataFrame:
         if table == "flight_register":
             return self._data.read(table)
-        if table == "log_files" and table not in self._data:
-            return stream_raw_folders(self.spark, self.options.data)
         return stream_table(self.spark, self.options.data, table)
 
     def _deliver(self, rows: DataFrame) -> None:
@@ -189,9 +239,11 @@ class Commands:
             rows.show(truncate=40)
 
     def _print_report(self) -> None:
-        lines = self.spark.read.text(literal_path(self._store.location("report")))
-        for line in lines.toLocalIterator():
-            print(line.value)
+        location = self._store.location("report")
+        lines = self.spark.read.text(literal_path(location)).take(_PRINTED_LINES + 1)
+        print("\n".join(line.value for line in lines[:_PRINTED_LINES]))
+        if len(lines) > _PRINTED_LINES:
+            print(f"... the whole report is in {location}")
 
 
 _COMMANDS: dict[Callable[[Commands], None], str] = {
@@ -200,6 +252,12 @@ _COMMANDS: dict[Callable[[Commands], None], str] = {
     Commands.score: "source store --scoring",
     Commands.report: "store",
     Commands.dashboard: "source data store",
+    Commands.drilldown: (
+        "source store --sessions --folder --start --end --focus --all-rows --scoring"
+    ),
+    Commands.filter: "store --classes --min-score --max-score --failed-only --reasons",
+    Commands.history: "source store --scoring",
+    Commands.retain: "source cutoff store --span --scoring",
     Commands.rebuild: "data store",
     Commands.upsert: "raw store",
     Commands.refresh: "data store --cutoff --scoring",

@@ -16,21 +16,31 @@ from fleetgauge.operators.deliveries import stored_values
 from fleetgauge.operators.panels import CARD_COLUMNS
 from fleetgauge.operators.scoring import WORST_FIRST
 from fleetgauge.operators.sessions import session_time_bounds
-from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, with_block
-from fleetgauge.partitioning.joins import covered_blocks, join_by_block, measured, of_sessions
+from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, moved, with_block
+from fleetgauge.partitioning.joins import (
+    covered_blocks,
+    join_by_block,
+    near_sessions,
+    of_sessions,
+    pair_by_block,
+    sized,
+)
 from fleetgauge.partitioning.ordering import in_value_order
 from fleetgauge.runtime import materialize
 from fleetgauge.schemas import LOG_COLUMNS, WINDOW_EXPORT, column_names
 
+_SESSION_FACTS = (BLOCK, "t_min", "t_max", "fail_t")
 
-def session_telemetry(telemetry: DataFrame, session_id: str) -> DataFrame:
-    """One session's rows in time order. The filter reaches the Parquet scan."""
-    return telemetry.filter(F.col("session_id") == session_id).select(*LOG_COLUMNS).orderBy("t_s")
 
+def session_telemetry(telemetry: DataFrame, *session_ids: str) -> DataFrame:
+    """The rows of some sessions in time order. The filter reaches the Parquet scan."""
+    chosen = telemetry.filter(F.col("session_id").isin(*session_ids))
+    return chosen.select(*LOG_COLUMNS).orderBy("session_id", "t_s")
 
-def session_card(metrics: DataFrame, session_id: str) -> DataFrame:
-    """One session's class and score, with the figures that explain them."""
-    return metrics.filter(F.col("session_id") == session_id).select(*CARD_COLUMNS)
+
+def session_card(metrics: DataFrame, *session_ids: str) -> DataFrame:
+    """The class and score of some sessions, with the figures that explain them."""
+    return metrics.filter(F.col("session_id").isin(*session_ids)).select(*CARD_COLUMNS)
 
 
 def session_cards(metrics: DataFrame, requests: DataFrame) -> DataFrame:
@@ -52,7 +62,7 @@ def worst_session_telemetry(telemetry: DataFrame, members: DataFrame) -> DataFra
         .transform(in_value_order, ["session_id"], "t_s", "received_at")
         .withColumnRenamed("place", "row_no")
     )
-    cohort_rows = numbered.join(measured(worst), "session_id")
+    cohort_rows = numbered.join(sized(worst), "session_id")
     return cohort_rows.select("cohort_name", "row_no", *LOG_COLUMNS)
 
 
@@ -60,10 +70,10 @@ def focus_bounds(span: int) -> dict[str, Column]:
     """``span`` seconds to each side of the first failure, or else the last ``2 * span``."""
     if span < 0:
         raise ValueError(f"span must not be negative, got {span}")
-    centre = F.coalesce("fail_t", F.col("t_max") - span)
+    centre = F.coalesce("fail_t", moved(F.col("t_max"), -span))
     return {
-        "win_start": F.greatest("t_min", centre - span),
-        "win_end": F.least("t_max", centre + span),
+        "win_start": F.greatest("t_min", moved(centre, -span)),
+        "win_end": F.least("t_max", moved(centre, span)),
     }
 
 
@@ -72,35 +82,43 @@ def focus_windows(telemetry: DataFrame, span: int = 60) -> DataFrame:
     return session_time_bounds(telemetry).withColumns(focus_bounds(span))
 
 
-def focus_rows(telemetry: DataFrame, span: int = 60) -> DataFrame:
-    """The rows inside each session's focus window, with the window's bounds."""
-    return _rows_inside(telemetry, _blocks_with_bounds(telemetry).withColumns(focus_bounds(span)))
+def given_bounds(start: int | None, end: int | None) -> dict[str, Column]:
+    """The same window for every session; ``None`` is a session's own first or last second."""
+    return {
+        "win_start": F.coalesce(F.lit(start).cast("bigint"), "t_min"),
+        "win_end": F.coalesce(F.lit(end).cast("bigint"), "t_max"),
+    }
+
+
+def session_windows(telemetry: DataFrame, bounds: dict[str, Column]) -> DataFrame:
+    """Like ``time_window`` with one window per session: ``focus_bounds`` or ``given_bounds``."""
+    windows = _with_marker(_blocks_with_bounds(telemetry).withColumns(bounds))
+    return join_by_block(telemetry, windows, _in_window("t_s")).drop(*_SESSION_FACTS)
 
 
 def time_window(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request and telemetry row inside its window.
 
     Open bounds are filled in, and ``fail_marker_t`` is the session's first failure if the window
-    holds it. A row is compared only with the requests that reach into its own block.
+    holds it. The requested sessions reach every scan as a filter, and a row is compared only with
+    the requests that reach into its own block.
     """
+    telemetry = near_sessions(telemetry, requests)
     windows = covered_blocks(requests, "win_start", "win_end", _blocks_with_bounds(telemetry))
     resolved = windows.withColumns(
         {"win_start": F.coalesce("win_start", "t_min"), "win_end": F.coalesce("win_end", "t_max")}
     )
-    marked = resolved.withColumn("fail_marker_t", F.when(_in_window("fail_t"), F.col("fail_t")))
-    return _rows_inside(telemetry, marked)
+    return pair_by_block(telemetry, _with_marker(resolved), _in_window("t_s")).drop(*_SESSION_FACTS)
 
 
-def event_timeline(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
-    """The OK, WARN and FAIL stripe of each window."""
-    return time_window(telemetry, requests).select(
-        "request_id", "session_id", "t_s", "event", event_bucket().alias("bucket"), "fail_marker_t"
+def event_timeline(window_rows: DataFrame) -> DataFrame:
+    """The OK, WARN and FAIL stripe of each window of ``time_window`` or ``session_windows``."""
+    return window_rows.select(
+        *_window_keys(window_rows), "t_s", "event", event_bucket().alias("bucket"), "fail_marker_t"
     )
 
 
-def threshold_overlay(
-    telemetry: DataFrame, requests: DataFrame, limits: Limits = Limits()
-) -> DataFrame:
+def threshold_overlay(window_rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The three watched series of each window, every reading beside its warning limit."""
     series = (
         F.struct(
@@ -110,24 +128,24 @@ def threshold_overlay(
         )
         for sensor in WATCHED_SENSORS
     )
-    return time_window(telemetry, requests).select(
-        "request_id", "session_id", "t_s", F.inline(F.array(*series)), "fail_marker_t"
+    return window_rows.select(
+        *_window_keys(window_rows), "t_s", F.inline(F.array(*series)), "fail_marker_t"
     )
 
 
-def event_counts(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
+def event_counts(window_rows: DataFrame) -> DataFrame:
     """Rows per logged event in each window, most frequent first."""
-    count_rank = place_within("request_id", F.desc("row_count"), F.asc_nulls_last("event"))
+    window, *rest = _window_keys(window_rows)
+    count_rank = place_within(window, F.desc("row_count"), F.asc_nulls_last("event"))
     return (
-        time_window(telemetry, requests)
-        .groupBy("request_id", "session_id", "event")
+        window_rows.groupBy(window, *rest, "event")
         .agg(F.count("*").alias("row_count"))
         .withColumn("count_rank", count_rank.cast("bigint"))
-        .select("request_id", "count_rank", "session_id", "event", "row_count")
+        .select(window, "count_rank", *rest, "event", "row_count")
     )
 
 
-def chart_downsample(telemetry: DataFrame, requests: DataFrame, points: int = 200) -> DataFrame:
+def chart_downsample(window_rows: DataFrame, points: int = 200) -> DataFrame:
     """At most ``points`` slots per window and sensor, each keeping its peak, dip and mean."""
     if points < 1:
         raise ValueError(f"points must be at least 1, got {points}")
@@ -135,13 +153,13 @@ def chart_downsample(telemetry: DataFrame, requests: DataFrame, points: int = 20
     start = F.col("win_start").cast("decimal(20,0)")
     width = F.call_function("div", F.col("win_end") - start, F.lit(points)) + 1
     into_slot = F.pmod(F.pmod("t_s", "width") - F.pmod("win_start", "width"), "width")
+    window = _window_keys(window_rows)[0]
     return (
-        time_window(telemetry, requests)
-        .withColumn("width", width)
+        window_rows.withColumn("width", width)
         .withColumn("slot_start", F.col("t_s") - into_slot)
-        .unpivot(["request_id", "slot_start"], list(WATCHED_SENSORS), "sensor", "value")
+        .unpivot([window, "slot_start"], list(WATCHED_SENSORS), "sensor", "value")
         .filter(is_finite("value"))
-        .groupBy("request_id", "sensor", "slot_start")
+        .groupBy(window, "sensor", "slot_start")
         .agg(
             F.count("*").alias("readings"),
             F.min("value").alias("min_value"),
@@ -180,9 +198,12 @@ def _blocks_with_bounds(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def _rows_inside(telemetry: DataFrame, window_blocks: DataFrame) -> DataFrame:
-    rows = join_by_block(telemetry, window_blocks, _in_window("t_s"))
-    return rows.drop(BLOCK, "t_min", "t_max", "fail_t")
+def _with_marker(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("fail_marker_t", F.when(_in_window("fail_t"), F.col("fail_t")))
+
+
+def _window_keys(window_rows: DataFrame) -> list[str]:
+    return [key for key in ("request_id", "session_id") if key in window_rows.columns]
 
 
 def _in_window(second: str) -> Column:

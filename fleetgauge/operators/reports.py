@@ -10,7 +10,7 @@ from fleetgauge.config import RISK_CLASSES, Weights
 from fleetgauge.functions.clock import month_label, month_of
 from fleetgauge.functions.statistics import share_within
 from fleetgauge.functions.text import fixed
-from fleetgauge.operators.panels import CARD_COLUMNS, kpi_aggregates
+from fleetgauge.operators.panels import CARD_COLUMNS, fleet_kpis, kpi_aggregates
 from fleetgauge.operators.scoring import WORST_FIRST, penalties, threshold_aggregates
 from fleetgauge.schemas import RATIOS
 
@@ -46,6 +46,14 @@ def fleet_summary(classified: DataFrame, fleet: Sequence[str] = (), worst: int =
     )
 
 
+def kpi_lines(metrics: DataFrame) -> DataFrame:
+    """The five KPIs of any set of sessions, even an empty one, as numbers and as text."""
+    lines = F.array(*_kpis(), _line("worst_score", F.col("worst_score"), 2))
+    listed = fleet_kpis(metrics).select(F.posexplode(lines).alias("index", "line"))
+    item_no = (F.col("index") + 1).cast("bigint").alias("item_no")
+    return listed.select(item_no, "line.item", "line.item_value", "line.shown")
+
+
 def summary_text(summary: DataFrame, fleet: Sequence[str] = ()) -> DataFrame:
     """The few lines of each fleet's ``fleet_summary`` as one printable ``report``."""
     titles = F.create_map(*(F.lit(text) for pair in SECTION_TITLES.items() for text in pair))
@@ -121,13 +129,6 @@ def _sections(classified: DataFrame, fleet: Sequence[str], worst: int) -> DataFr
         F.sort_array(F.array(*class_sizes)).alias("classes"),
         F.sort_array(F.collect_list("card")).alias("cards"),
     )
-    rate = F.col("failure_rate")
-    kpis = F.array(
-        _line("sessions", F.col("sessions"), 0),
-        _line("failures", F.col("failures"), 0),
-        _line("failure_rate", rate, 2).withField("shown", fixed(rate * 100, 2, "%")),
-        _line("mttf_s", F.col("mttf_s"), 1, " s"),
-    )
     thresholds = F.array(
         _line("HIGH", F.col("risk_threshold_high"), 3),
         _line("MEDIUM", F.col("risk_threshold_medium"), 3),
@@ -135,13 +136,23 @@ def _sections(classified: DataFrame, fleet: Sequence[str], worst: int) -> DataFr
     classes = F.transform("classes", lambda size: _line(size["name"], -size["order"], 0))
     return totals.select(
         *fleet,
-        kpis.alias("kpi"),
+        F.array(*_kpis()).alias("kpi"),
         F.filter(classes, lambda line: line["item_value"] > 0).alias("risk"),
         F.when(F.col("sessions") > 0, thresholds).alias("threshold"),
         F.transform("cards", _session_line).alias("worst"),
     )
 
 
+def _kpis() -> list[Column]:
+    rate = F.col("failure_rate")
+    return [
+        _line("sessions", F.col("sessions"), 0),
+        _line("failures", F.col("failures"), 0),
+        _line("failure_rate", rate, 2).withField("shown", fixed(rate * 100, 2, "%")),
+        _line("mttf_s", F.col("mttf_s"), 1, " s"),
+    ]
+
+
 def _line(item: str | Column, value: Column, decimals: int, unit: str = "") -> Column:
     return F.struct(
         F.lit(item).alias("item"),

@@ -1,23 +1,30 @@
 """Handing telemetry on as CSV: requested windows, focus windows and whole raw folders."""
 
-import math
+import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.deliveries import unique_seconds
-from fleetgauge.operators.drilldown import focus_rows, telemetry_slice, time_window
+from fleetgauge.operators.drilldown import (
+    focus_bounds,
+    session_windows,
+    telemetry_slice,
+    time_window,
+)
+from fleetgauge.partitioning.ordering import ranked
 from fleetgauge.runtime import materialize
 from fleetgauge.schemas import LOG_COLUMNS, SESSION_LOG, WINDOW_EXPORT, column_names
 from fleetgauge.sources.csv_files import read_csv, write_series_csvs
-from fleetgauge.sources.files import literal_path, path_of
+from fleetgauge.sources.files import Files, literal_path, source_path
+from fleetgauge.sources.raw_folders import MANIFEST, SESSION_LIST
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import Tables
 
-_MANIFEST = """
-    generated_at string,
-    sessions array<struct<
-        session_id: string, duration_s: bigint, file: string, rows_written: bigint>>"""
+log = logging.getLogger(__name__)
+
+_ENTRY = "entry_no bigint, session_id string, duration_s bigint, file string, rows_written bigint"
 
 
 def export_windows(source: Tables, requests: DataFrame, out: Store) -> DataFrame:
@@ -39,7 +46,8 @@ def export_focus_windows(
     source: Tables, out: Store, span: int = 60, important_only: bool = True
 ) -> DataFrame:
     """Replace ``focus_exports`` with one CSV export per session's focus window; read them back."""
-    rows = telemetry_slice(focus_rows(source.read("telemetry"), span), "session_id", important_only)
+    window_rows = session_windows(source.read("telemetry"), focus_bounds(span))
+    rows = telemetry_slice(window_rows, "session_id", important_only)
     with out.commit() as commit:
         write_series_csvs(rows.drop("session_id"), commit.folder("focus_exports"), ["export_name"])
     session_id = F.regexp_replace("export_name", r"_telemetry_window_-?\d+_-?\d+\z", "")
@@ -51,24 +59,33 @@ def export_focus_windows(
     )
 
 
-def publish_raw_folder(
-    source: Tables, out: Store, generated_at: str, entries_per_document: int = 100_000
-) -> DataFrame:
+def publish_raw_folder(source: Tables, out: Store, generated_at: str) -> DataFrame:
     """Replace ``raw_folder`` with a log per session and a manifest; return the manifest's entries.
 
     The manifest is made from the logs as they read back, so it lists what was really written.
+    Text with a line break is written quoted, which CSV allows but the loader does not take. Such
+    sessions are listed in ``unloadable_sessions``, with their ``multiline_rows``.
     """
     telemetry = source.read("telemetry")
     if "received_at" in telemetry.columns:
         telemetry = unique_seconds(telemetry)
+    has_break = F.concat_ws("", "session_id", "event", "fail_reason").contains("\n")
     with out.commit() as commit:
         folder = commit.folder("raw_folder")
         write_session_csvs(telemetry, f"{folder}/logs")
-        logs = read_session_csvs(out.spark, f"{folder}/logs")
-        write_manifest(logs, f"{folder}/manifest.json", generated_at, entries_per_document)
-    manifest = out.spark.read.schema(_MANIFEST).json(literal_path(f"{folder}/manifest.json"))
-    entries = manifest.select("generated_at", F.inline("sessions"))
-    return entries.select("session_id", "duration_s", "file", "generated_at", "rows_written")
+        logs = read_session_csvs(out.spark, f"{folder}/logs").groupBy("session_id", "file")
+        entries = materialize(
+            logs.agg(
+                F.try_add(F.max("t_s"), F.lit(1)).alias("duration_s"),
+                F.count("*").alias("rows_written"),
+                F.count_if(has_break).alias("multiline_rows"),
+                F.min(F.when(has_break, F.col("t_s"))).alias("first_multiline_t_s"),
+            )
+        )
+        unloadable = commit.replace("unloadable_sessions", entries.filter("multiline_rows > 0"))
+        if not unloadable.isEmpty():
+            log.warning("the folder cannot be loaded again; see the table unloadable_sessions")
+        return write_manifest(entries, folder, generated_at)
 
 
 def write_session_csvs(telemetry: DataFrame, path: str) -> None:
@@ -83,25 +100,24 @@ def write_session_csvs(telemetry: DataFrame, path: str) -> None:
 def read_session_csvs(spark: SparkSession, path: str) -> DataFrame:
     """The rows that ``write_session_csvs`` wrote, each with the ``file`` that locates its log."""
     rows = read_csv(spark, path, f"{SESSION_LOG}, log string")
-    file = F.regexp_extract(path_of(F.col("_metadata.file_path")), r"/([^/]+/[^/]+)/[^/]+\z", 1)
+    file = F.regexp_extract(source_path(), r"/([^/]+/[^/]+)/[^/]+\z", 1)
     return rows.select(*column_names(SESSION_LOG), file.alias("file")).fillna(
         "", ["session_id", "fail_reason"]
     )
 
 
-def write_manifest(logs: DataFrame, path: str, generated_at: str, per_document: int) -> None:
-    """List each session's duration and file, in several documents if the fleet is large."""
-    entries = materialize(
-        logs.groupBy("session_id", "file").agg(
-            (F.max("t_s") + 1).alias("duration_s"), F.count("*").alias("rows_written")
-        )
-    )
-    documents = max(1, math.ceil(entries.count() / per_document))
-    entry = F.struct("session_id", "duration_s", "file", "rows_written")
-    (
-        entries.groupBy(F.pmod(F.xxhash64("session_id"), F.lit(documents)))
-        .agg(F.sort_array(F.collect_list(entry)).alias("sessions"))
-        .select(F.lit(generated_at).alias("generated_at"), "sessions")
-        .write.option("maxRecordsPerFile", 1)
-        .json(path)
-    )
+def write_manifest(entries: DataFrame, folder: str, generated_at: str) -> DataFrame:
+    """Write one ``manifest.json`` and the list of sessions that it points to; read both back.
+
+    The list has one JSON object per line, in files that sort by session. So the layout is the same
+    for ten sessions and for a billion, and no task ever holds all of them.
+    """
+    spark, path = entries.sparkSession, f"{folder}/{SESSION_LIST}"
+    ranked(entries, ["session_id"], "entry_no").select(*column_names(_ENTRY)).write.json(path)
+    head = {"generated_at": generated_at, "session_count": entries.count()}
+    files = Files(spark, folder)
+    files.create_text(f"{folder}/{MANIFEST}", json.dumps(head | {"sessions_in": SESSION_LIST}))
+    written_at = json.loads(files.read_text(f"{folder}/{MANIFEST}"))["generated_at"]
+    listed = spark.read.schema(_ENTRY).json(literal_path(path))
+    stamp = F.lit(written_at).alias("generated_at")
+    return listed.select("session_id", "duration_s", "file", stamp, "rows_written")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.config import Scoring
+from fleetgauge.operators.raw_logs import log_digest, session_logs
 from fleetgauge.plans.etl import load_folders
 from fleetgauge.plans.metrics import export_metrics, exported_metrics, stored_metrics, write_summary
 from fleetgauge.sources.raw_folders import RawFolders
-from fleetgauge.sources.store import Store
+from fleetgauge.sources.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,8 @@ def run_pipeline(raw: RawFolders, store: Store, scoring: Scoring = Scoring()) ->
     for output, write in stages.items():
         note, wanted = f"{output}_made_from", [made_from, settings.get(output)]
         done = store.snapshot()
-        if output in done and done.progress.get(note) == [*wanted, done.location(output)]:
+        is_noted = output in done and done.progress.get(note) == [*wanted, done.location(output)]
+        if is_noted and (output != "telemetry" or _has_same_logs(raw, done)):
             log.info("%s is up to date", output)
         else:
             with store.commit() as commit:
@@ -40,9 +42,15 @@ def run_pipeline(raw: RawFolders, store: Store, scoring: Scoring = Scoring()) ->
     return exported_metrics(store.snapshot())
 
 
+def _has_same_logs(raw: RawFolders, loaded: Snapshot) -> bool:
+    """A load takes its digest in passing, so the logs are only scanned if it may be skipped."""
+    digest = session_logs(raw.log_files).agg(F.bit_xor(log_digest())).first()[0]
+    return digest == loaded.progress.get("logs_digest")
+
+
 def _fingerprint(raw: RawFolders) -> str:
-    """A digest of every upload's name and content that does not depend on their order."""
-    files = raw.log_files.select(F.xxhash64("file_path", "file_text").alias("hash"))
+    """A digest of the uploads' names and the manifests that does not depend on their order."""
+    files = raw.log_files.select(F.xxhash64("file_path").alias("hash"))
     hashes = files.union(raw.manifests.select(F.xxhash64("folder", "json_text")))
     count, digest = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
     return f"{count}:{digest}"

@@ -6,31 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.config import Scoring
-from fleetgauge.functions.clock import timestamp
+from fleetgauge.functions.clock import timestamp, to_micros
 from fleetgauge.operators.scoring import assign_risk, reliability_score
 from fleetgauge.operators.sessions import COUNTERS, merge_counters, session_counters, with_features
+from fleetgauge.partitioning.joins import sized
+from fleetgauge.runtime import materialize
+from fleetgauge.sources.files import Files, near_files, source_path
 from fleetgauge.sources.store import Commit, Store
+from fleetgauge.sources.tables import DataFolder
 
 METRICS_TABLE = "session_metrics"
+COUNTED_FILES = "counted_files"
+
+_NEVER, _FOR_GOOD = -(2**63), 2**63 - 1
 
 
 def refresh_metrics(
-    telemetry: DataFrame, store: Store, cutoff: str | None = None, scoring: Scoring = Scoring()
+    source: DataFolder, store: Store, cutoff: str | None = None, scoring: Scoring = Scoring()
 ) -> DataFrame:
-    """Count the rows received since the last refresh and before ``cutoff``; report per session.
+    """Count the uncounted telemetry that was received before ``cutoff``; report per session.
 
-    Without a cutoff, all rows received so far are taken. How far the metrics reach is published
-    with them, so a repeated or restarted refresh counts no row twice.
+    Progress is kept by input file, so a row counts whenever its file appears, however long ago it
+    was received. ``counted_files`` says up to which arrival time each file is counted. It is
+    published with the metrics, so a repeated or restarted refresh counts no row twice. Files must
+    only ever be added: one that has changed its size since it was counted is an error.
     """
-    received = F.col("received_at")
+    arrival = to_micros(F.col("received_at"))
+    until = to_micros(timestamp(cutoff)) if cutoff else F.lit(_FOR_GOOD)
     with store.commit() as commit:
-        reached = commit.progress.get("received_through")
-        pending = telemetry.filter(received > timestamp(reached)) if reached else telemetry
-        if cutoff:
-            pending = pending.filter(received < timestamp(cutoff))
-        reached = pending.agg(F.max(received).cast("string")).first()[0] or reached
-        commit.progress["received_through"] = reached
-        return add_to_metrics(pending.filter(received <= timestamp(reached)), commit, scoring)
+        due = materialize(_with_progress(source, commit).filter(F.col("counted_before") < until))
+        rows = near_files(source.read("telemetry"), due).select("*", source_path())
+        rows = rows.join(sized(due), "path")
+        pending = rows.filter((arrival >= F.col("counted_before")) & (arrival < until))
+        changes = add_to_metrics(pending, commit, scoring)
+
+        later = rows.filter(F.col("received_at") >= timestamp(cutoff))
+        unfinished = later.select("path", until.alias("counted_before")).distinct()
+        counted = due.select("path", "size").join(unfinished, "path", "left")
+        reached = F.coalesce("counted_before", F.lit(_FOR_GOOD))
+        commit.upsert(COUNTED_FILES, counted.withColumn("counted_before", reached), ["path"])
+    return changes
 
 
 def add_to_metrics(new_rows: DataFrame, commit: Commit, scoring: Scoring) -> DataFrame:
@@ -74,3 +89,19 @@ def add_to_metrics(new_rows: DataFrame, commit: Commit, scoring: Scoring) -> Dat
         "risk_class",
         outcome.alias("outcome"),
     )
+
+
+def _with_progress(source: DataFolder, commit: Commit) -> DataFrame:
+    """The telemetry's files, each with the arrival time that it is ``counted_before``."""
+    if "telemetry" not in source:
+        raise FileNotFoundError(f"{source.path} holds no telemetry")
+    commit.pin("counted_folder", Files(source.spark, source.path).absolute(source.path))
+    files = source.files("telemetry")
+    if COUNTED_FILES not in commit:
+        if METRICS_TABLE in commit:
+            raise ValueError("the stored metrics name no counted files; use a new store")
+        return files.withColumn("counted_before", F.lit(_NEVER))
+    known = files.join(commit.read(COUNTED_FILES).withColumnRenamed("size", "was"), "path", "left")
+    if rewritten := known.filter(F.col("size") != F.col("was")).first():
+        raise ValueError(f"{rewritten.path} has changed since it was counted; use a new store")
+    return known.withColumn("counted_before", F.coalesce("counted_before", F.lit(_NEVER)))

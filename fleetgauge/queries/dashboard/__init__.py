@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.operators import cohorts, panels
 from fleetgauge.operators.scoring import classified_sessions
 from fleetgauge.plans.dashboard import refresh_dashboard
+from fleetgauge.plans.inquiries import run_filter
 from fleetgauge.plans.metrics import run_metrics
 from fleetgauge.sources.store import scratch_store
 from fleetgauge.sources.tables import DataFolder, read_tables, read_telemetry
@@ -17,6 +18,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(source, store, source.read("cohort_filters"), store)
 
 
+def adhoc_filter_report(
+    spark: SparkSession,
+    data_dir: str,
+    wanted: cohorts.Filter = cohorts.Filter(("HIGH", "MEDIUM"), min_score=35, max_score=100),
+) -> DataFrame:
+    """Export the metrics, list the sessions that pass a filter, and return their KPI lines."""
+    store = scratch_store(spark, "filter")
+    run_metrics(DataFolder(spark, data_dir), store)
+    return run_filter(store, store, wanted)
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes, reasons and score range that the filters offer."""
     return cohorts.filter_options(classified_sessions(read_telemetry(spark, data_dir)))

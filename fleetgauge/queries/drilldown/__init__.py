@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.operators import drilldown
 from fleetgauge.operators.cohorts import cohort_members
 from fleetgauge.operators.scoring import classified_sessions
-from fleetgauge.plans import exports
+from fleetgauge.plans import exports, inquiries, metrics
 from fleetgauge.sources.store import scratch_store
 from fleetgauge.sources.tables import DataFolder, read_tables, read_telemetry
 
@@ -30,22 +30,22 @@ def focus_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OK, WARN and FAIL stripe of every requested window."""
-    return drilldown.event_timeline(*_telemetry_and_requests(spark, data_dir))
+    return drilldown.event_timeline(_requested_rows(spark, data_dir))
 
 
 def threshold_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voltage, temperature and link of every requested window, beside their limits."""
-    return drilldown.threshold_overlay(*_telemetry_and_requests(spark, data_dir))
+    return drilldown.threshold_overlay(_requested_rows(spark, data_dir))
 
 
 def window_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per logged event in every requested window."""
-    return drilldown.event_counts(*_telemetry_and_requests(spark, data_dir))
+    return drilldown.event_counts(_requested_rows(spark, data_dir))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested window in at most 200 points per chart, with peaks and dips kept."""
-    return drilldown.chart_downsample(*_telemetry_and_requests(spark, data_dir))
+    return drilldown.chart_downsample(_requested_rows(spark, data_dir))
 
 
 def drilldown_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +61,16 @@ def focus_window_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_focus_windows(DataFolder(spark, data_dir), scratch_store(spark, "focus"))
 
 
+def session_drilldown(spark: SparkSession, data_dir: str, span: int = 60) -> DataFrame:
+    """Write every session's drilldown panels on automatic focus, and return the rows they show."""
+    source, store = DataFolder(spark, data_dir), scratch_store(spark, "drilldown")
+    metrics.run_metrics(source, store)
+    return inquiries.drill_down(source, store, store, inquiries.View(focus_span=span))
+
+
+def _requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.time_window(*_telemetry_and_requests(spark, data_dir))
+
+
 def _telemetry_and_requests(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "telemetry", "window_requests")

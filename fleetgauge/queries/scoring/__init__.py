@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import reports, scoring, sessions, tuning
-from fleetgauge.plans import metrics, refresh
+from fleetgauge.plans import archive, metrics, refresh
 from fleetgauge.sources.store import scratch_store
 from fleetgauge.sources.tables import DataFolder, read_tables, read_telemetry
 
@@ -17,9 +17,15 @@ def metrics_incremental_refresh(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01"
 ) -> DataFrame:
     """Store the metrics as of ``cutoff``, add all later rows, and report what changed."""
-    telemetry, store = read_telemetry(spark, data_dir), scratch_store(spark, "refresh")
-    refresh.refresh_metrics(telemetry, store, cutoff)
-    return refresh.refresh_metrics(telemetry, store)
+    source, store = DataFolder(spark, data_dir), scratch_store(spark, "refresh")
+    refresh.refresh_metrics(source, store, cutoff)
+    return refresh.refresh_metrics(source, store)
+
+
+def risk_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each session held which class, going by the rows known at each month's end."""
+    source = DataFolder(spark, data_dir)
+    return archive.backfill_risk_history(source, scratch_store(spark, "history"))
 
 
 def fleet_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import raw_logs
 from fleetgauge.operators.sessions import build_sessions
-from fleetgauge.plans import etl, exports, maintenance
+from fleetgauge.plans import archive, etl, exports, maintenance
 from fleetgauge.schemas import LOG_COLUMNS
 from fleetgauge.sources.raw_folders import read_uploads
 from fleetgauge.sources.store import scratch_store
@@ -32,6 +32,14 @@ def publish_raw_folder(
     return exports.publish_raw_folder(DataFolder(spark, data_dir), out, generated_at)
 
 
+def telemetry_retention(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01"
+) -> DataFrame:
+    """Keep recent rows and focus windows in full, and return the minute summaries of the rest."""
+    out = scratch_store(spark, "retention")
+    return archive.apply_retention(DataFolder(spark, data_dir), cutoff, out)
+
+
 def normalize_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row in standard form: unusable readings as null, a null reason as ''."""
     return raw_logs.normalize_telemetry(read_telemetry(spark, data_dir))

@@ -27,7 +27,8 @@ def header_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which folders can be loaded, and why the others cannot."""
-    return raw_logs.validate_folders(*read_uploads(spark, data_dir))
+    raw = read_uploads(spark, data_dir)
+    return raw_logs.validate_folders(raw.log_files, raw.manifests)
 
 
 def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:

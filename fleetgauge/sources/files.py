@@ -3,9 +3,11 @@
 import re
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_LISTED_FILES = 1_000
+
 
 def literal_path(path: str) -> str:
     """``path`` escaped for Spark's readers, which take brackets, braces and stars as patterns."""
@@ -18,6 +20,34 @@ def path_of(uri: Column) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
+def source_path() -> Column:
+    """The plain path of the file that a row of a scan comes from."""
+    return path_of(F.col("_metadata.file_path")).alias("path")
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file of a scan, even the empty ones, which Spark never reads.
+
+    The list that Spark has made anyway becomes a table without leaving the JVM.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession.sparkContext._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(path_of(F.col("value")).alias("path"))
+
+
+def near_files(scan: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A scan that opens few files but the ``wanted`` ones, given by ``path`` and ``modified``.
+
+    A few files are named; of many, only the oldest one's time limits the scan.
+    """
+    listed = wanted.select("path").take(MAX_LISTED_FILES + 1)
+    if len(listed) <= MAX_LISTED_FILES:
+        return scan.filter(source_path().isin([row.path for row in listed]))
+    oldest = F.timestamp_micros(F.lit(wanted.agg(F.min(F.unix_micros("modified"))).first()[0]))
+    return scan.filter(F.col("_metadata.file_modification_time") >= oldest)
+
+
 class Files:
     """The few Hadoop file system calls that the DataFrame API has no counterpart for."""
 
@@ -42,6 +72,9 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def any_match(self, pattern: str) -> bool:
+        return len(self._system.globStatus(self._path(pattern)) or ()) > 0
+
     def size(self, folder: str) -> int:
         return self._system.getContentSummary(self._path(folder)).getLength()
 

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.schemas import INPUT_TABLES
-from fleetgauge.sources.files import Files, literal_path
+from fleetgauge.sources.files import Files, literal_path, source_path
 
 
 class Tables(Protocol):
@@ -32,6 +33,12 @@ class DataFolder:
             raise FileNotFoundError(f"{self.path} holds no table '{name}'")
         return read_table(self.spark, self.path, name)
 
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``size`` and ``modified`` time of each of a table's files. Opens none."""
+        found = self.spark.read.load(literal_path(f"{self.path}/{name}.parquet"), "binaryFile")
+        facts = F.col("length").alias("size"), F.col("modificationTime").alias("modified")
+        return found.select(source_path(), *facts)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))

@@ -14,8 +14,9 @@ from fleetgauge.operators.raw_logs import (
     session_logs,
     union_logs,
 )
+from fleetgauge.partitioning.joins import of_blocks
 from fleetgauge.runtime import stage
-from fleetgauge.sources.raw_folders import on_all_cores
+from fleetgauge.sources.raw_folders import on_all_cores, scan_raw_folders
 from fleetgauge.sources.store import Commit, Store
 from fleetgauge.streaming.runner import start
 
@@ -25,14 +26,24 @@ def ingest_raw_logs(log_files: DataFrame, store: Store, every: str | None = None
 
     ``loaded_files`` gets one row per log that says what those two tables took from it.
     """
+    return start("raw_logs", session_logs(log_files), store, _load, every)
 
-    def apply(files: DataFrame, commit: Commit) -> None:
-        lines = stage(parse_lines(on_all_cores(files)), "parsed-lines")
-        loaded = commit.append("telemetry", good_rows(lines))
-        refused = commit.append("quarantine", bad_lines(lines))
-        commit.append("loaded_files", _receipts(files, loaded, refused))
 
-    return start("raw_logs", session_logs(log_files), store, apply, every)
+def ingest_raw_folders(root: str, store: Store, every: str | None = None) -> StreamingQuery:
+    """``ingest_raw_logs`` for the files that land in and below ``root``.
+
+    Spark's file stream would miss empty logs and read long ones in one piece. So each trigger lists
+    the folders as a batch load does, and takes the logs that ``loaded_files`` lacks.
+    """
+
+    def apply(_: DataFrame, commit: Commit) -> None:
+        known = commit.read("loaded_files") if "loaded_files" in commit else None
+        logs = session_logs(scan_raw_folders(store.spark, root, known=known).log_files)
+        if known is None or not logs.isEmpty():
+            _load(logs, commit)
+
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start("raw_folders", ticks, store, apply, every)
 
 
 def upsert_telemetry(
@@ -40,16 +51,25 @@ def upsert_telemetry(
 ) -> StreamingQuery:
     """Keep the stored ``telemetry`` at the last received row of each session and second.
 
-    Arrival time is the row's version, so a batch is written without reading the table, and an
-    old delivery that is read late never wins.
+    Arrival time is the row's version, so an old delivery that is read late never wins. A batch
+    looks only at the stored blocks that it has rows in.
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.upsert("telemetry", unique_seconds(batch), SECOND, version=["received_at"])
+        rivals = of_blocks(commit.read("telemetry"), batch) if "telemetry" in commit else None
+        latest = unique_seconds(batch)
+        commit.upsert("telemetry", latest, SECOND, version=["received_at"], rivals=rivals)
 
     return start("telemetry", telemetry, store, apply, every)
 
 
+def _load(files: DataFrame, commit: Commit) -> None:
+    lines = stage(parse_lines(on_all_cores(files)), "parsed-lines")
+    loaded = commit.append("telemetry", good_rows(lines))
+    refused = commit.append("quarantine", bad_lines(lines))
+    commit.append("loaded_files", _receipts(files, loaded, refused))
+
+
 def _receipts(files: DataFrame, loaded: DataFrame, refused: DataFrame) -> DataFrame:
     rows = F.count("t_s")
     return (

@@ -6,6 +6,7 @@ import pytest
 
 from fleetgauge.cli import main
 from tests.small_fleet import write_raw_folder
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -28,6 +29,10 @@ def test_from_a_raw_folder_to_the_dashboard(run, store, odd_data, tmp_path):
     assert "link_drop" in run("show", store.root, "failure_reason_share")
     exported = Path(run("export-focus", store.root, store.root, "--span", 1).strip())
     assert (exported / "export_name=S003_telemetry_window_1_3").is_dir()
+    page = run("drilldown", store.root, store.root, "--sessions", "S003", "--focus", 1)
+    assert "WARN_LINK" in page
+    assert rows_of(store.read("drilldown_timeline"), "t_s") == [(1,), (2,), (3,)]
+    assert "3.5 s" in run("filter", store.root, "--reasons", "link_drop", "--max-score", 40)
     assert "/telemetry/version-" in run("superseded", store.root)
 
 
@@ -37,6 +42,8 @@ def test_jobs_on_a_data_folder(run, store, test_data, tmp_path):
         run(command, data, store.root)
     run("export-windows", store.root, data, store.root)
     run("publish", store.root, store.root)
+    run("history", data, store.root)
+    run("retain", data, "2025-01-01", store.root)
     run("stream", "health", data, store.root)
     written = {
         "set_aside",
@@ -46,6 +53,8 @@ def test_jobs_on_a_data_folder(run, store, test_data, tmp_path):
         "window_exports",
         "raw_folder",
         "health_windows",
+        "risk_history",
+        "minute_summaries",
     }
     assert written <= store.snapshot().outputs.keys()
     run("query", "fleet_kpis", data, "--out", tmp_path / "kpis")

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 
 from fleetgauge.config import RiskFractions, Scoring
 from fleetgauge.operators.deliveries import SECOND, unique_seconds
+from fleetgauge.operators.manifests import manifest_entries
 from fleetgauge.plans import dashboard, etl, exports, maintenance, metrics, pipeline, refresh
 from fleetgauge.queries.catalog import sql_definitions
 from fleetgauge.schemas import LOG_COLUMNS, WINDOW_EXPORT, column_names
+from fleetgauge.sources import files
 from fleetgauge.sources.raw_folders import RawFolders, read_uploads, scan_raw_folders
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import DataFolder, read_telemetry
+from tests.odd_fleet import odd_tables
 from tests.small_fleet import write_raw_folder
 from tests.support import (
     HEADER,
     assert_same_rows,
+    deliver,
     rows_of,
     run_sql,
     second,
@@ -91,6 +96,8 @@ def test_pipeline_resumes_and_redoes_only_what_is_out_of_date(spark, store, tmp_
     assert run(scoring=Scoring(fractions=RiskFractions(0.5, 0.25))) == ["metrics_csv", "report"]
     (folder / "S009.csv").write_text(f"{HEADER}\nS009,0,16,18,30,55,0.9,OK,\n")
     assert run() == ["telemetry", "metrics_csv", "report"]
+    (folder / "S009.csv").write_text(f"{HEADER}\nS009,1,16,18,30,55,0.9,OK,\n")
+    assert run() == ["telemetry", "metrics_csv", "report"]
 
     exported = csv_rows(Path(store.location("metrics_csv")))
     assert len(exported) == 9 and {
@@ -134,7 +141,7 @@ def test_refused_profiles_are_reported(spark, store, odd_data):
 
 
 def test_refreshes_count_each_row_once_however_they_are_split(spark, store, odd_data):
-    delivered = read_telemetry(spark, odd_data)
+    delivered = DataFolder(spark, odd_data)
     for cutoff in ("2020-01-01", "2024-11-03 01:07:00", "2025-01-01", "2024-12-01", None):
         refresh.refresh_metrics(delivered, store, cutoff)
     repeated = refresh.refresh_metrics(delivered, store)
@@ -148,6 +155,33 @@ def test_refreshes_count_each_row_once_however_they_are_split(spark, store, odd_
         refresh.refresh_metrics(delivered, store, scoring=Scoring(fractions=RiskFractions(0.1)))
 
 
+@pytest.mark.parametrize("listed_files", [1_000, 0])
+def test_refreshes_miss_no_row_that_appears_late(spark, store, tmp_path, monkeypatch, listed_files):
+    monkeypatch.setattr(files, "MAX_LISTED_FILES", listed_files)
+    rows = odd_tables(seed=3)["telemetry"]
+    random.Random(0).shuffle(rows)
+    latest = max(row["received_at"] for row in rows)
+    tied = [second("S1", 0, "FAIL", received_at=latest), second("S2", 0, received_at=latest)]
+    source = DataFolder(spark, str(tmp_path / "arriving"))
+    for part, cutoff in [(rows[::2], None), (rows[1::2], "2025-01-01"), (tied, None)]:
+        deliver(Path(source.path), "telemetry", part)
+        refresh.refresh_metrics(source, store, cutoff)
+    assert set(rows_of(refresh.refresh_metrics(source, store), "outcome")) == {("unchanged",)}
+    whole = write_data_folder(tmp_path / "whole", {"telemetry": rows + tied})
+    shown = ["session_id", "rows_total", "reliability_score", "risk_class"]
+    expected = run_sql(whole, SQL["metrics_export"]).select(shown)
+    assert_same_rows(store.read(refresh.METRICS_TABLE).select(*shown), expected)
+
+
+def test_a_refresh_refuses_a_file_that_was_rewritten(spark, store, tmp_path):
+    rows = [second("S1", 0), second("S2", 1)]
+    source = DataFolder(spark, write_data_folder(tmp_path / "data", {"telemetry": rows[:1]}))
+    refresh.refresh_metrics(source, store)
+    write_data_folder(tmp_path / "data", {"telemetry": rows})
+    with pytest.raises(ValueError, match="has changed"):
+        refresh.refresh_metrics(source, store)
+
+
 def test_rebuilding_accounts_for_every_row_and_is_stable(spark, store, odd_data):
     delivered, delivery = read_telemetry(spark, odd_data), [*SECOND, "received_at"]
     maintenance.rebuild_store(delivered, store)
@@ -214,13 +248,12 @@ def test_published_logs_give_back_every_kept_row(spark, like_a_cluster, store, o
         expected,
     )
     folder = Path(store.location("raw_folder"))
-    (document,) = (
-        json.loads(path.read_text())
-        for path in folder.glob("manifest.json/*.json")
-        if path.stat().st_size
-    )
-    assert document["generated_at"] == "noon" and len(document["sessions"]) == len(expected)
-    for entry in document["sessions"]:
+    document = json.loads((folder / "manifest.json").read_text())
+    pages = sorted((folder / document["sessions_in"]).glob("*.json"))
+    listed = [json.loads(line) for page in pages for line in page.read_text().splitlines()]
+    assert document["generated_at"] == "noon" and document["session_count"] == len(expected)
+    assert len(pages) > 1 and [entry["entry_no"] - 1 for entry in listed] == [*range(len(expected))]
+    for entry in listed:
         rows = csv_rows(folder / entry["file"])
         times = [int(row["t_s"]) for row in rows]
         assert times == sorted(times) and len(rows) == entry["rows_written"]
@@ -231,13 +264,26 @@ def test_published_logs_give_back_every_kept_row(spark, like_a_cluster, store, o
     )
 
 
-def test_a_published_folder_can_be_loaded_again(spark, store, tmp_path):
+def test_a_published_folder_can_be_loaded_again(spark, like_a_cluster, store, tmp_path):
     etl.run_etl(scan_raw_folders(spark, str(write_raw_folder(tmp_path / "raw"))), store)
     stamp, receiver = datetime(2026, 1, 1).isoformat(), Store(spark, str(tmp_path / "receiver"))
-    exports.publish_raw_folder(store, store, stamp, entries_per_document=3)
+    exports.publish_raw_folder(store, store, stamp)
     published = scan_raw_folders(spark, store.location("raw_folder"))
     assert etl.run_etl(published, receiver) == etl.LoadReport(18, 8, 0)
     assert_same_rows(
         receiver.read("telemetry").drop("extras"), store.read("telemetry").drop("extras"), 0
     )
     assert set(rows_of(receiver.read("sessions"), "folder", "generated_at")) == {(".", stamp)}
+    assert published.manifests.count() == 1
+    entries = manifest_entries(published.manifests, published.session_lists)
+    assert rows_of(entries, "folder", "entry_no", "session_id", "generated_at") == [
+        (".", number, f"S00{number}", stamp) for number in range(1, 9)
+    ]
+
+
+def test_publishing_reports_rows_that_could_not_be_loaded_again(spark, store, tmp_path):
+    rows = [second("S1", 0), second("S2", 4, "FAIL", fail_reason="two\nlines")]
+    source = DataFolder(spark, write_data_folder(tmp_path / "data", {"telemetry": rows}))
+    exports.publish_raw_folder(source, store, "noon")
+    shown = "session_id", "multiline_rows", "first_multiline_t_s"
+    assert rows_of(store.read("unloadable_sessions"), *shown) == [("S2", 1, 4)]

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetgauge.operators import drilldown, sessions
+from fleetgauge.operators import cohorts, drilldown, sessions
 from fleetgauge.operators.deliveries import unique_seconds
 from fleetgauge.partitioning import blocks, joins, ordering
 from fleetgauge.partitioning.joins import of_sessions
@@ -17,7 +17,7 @@ from fleetgauge.queries.catalog import all_queries, sql_definitions
 from fleetgauge.runtime import small_table
 from fleetgauge.sources.csv_files import write_series_csvs
 from fleetgauge.sources.tables import read_telemetry
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, spark_settings, table
 
 QUERIES = all_queries()
 SQL = sql_definitions()
@@ -156,6 +156,70 @@ def test_sessions_are_fetched_by_filter_or_by_join(spark, odd_data):
     assert_same_rows(of_sessions(delivered, wanted, max_listed=1), of_sessions(delivered, wanted))
 
 
+def loads_per_task(rows) -> list[int]:
+    return [load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture
+def bench_rig(spark):
+    """One session with a row in each of 2,000 blocks, all in one input partition."""
+    rows = spark.range(2_000, numPartitions=1)
+    return rows.selectExpr("'S007' AS session_id", "id * 1024 AS t_s", "'OK' AS event")
+
+
+def test_many_sessions_are_fetched_by_block(spark, like_a_cluster, bench_rig):
+    wanted = spark.range(9).selectExpr("concat('S00', id) AS session_id")
+    loads = loads_per_task(of_sessions(bench_rig, wanted, max_listed=1))
+    assert sum(loads) == 2_000 and max(loads) < 400
+
+
+def test_wide_and_open_windows_spread_over_tasks(spark, like_a_cluster, bench_rig):
+    requests = [(n, "S007", None, None) for n in range(100)]
+    requests += [(100 + n, "S007", n * 1024, (n + 84) * 1024) for n in range(1_900)]
+    offered = blocks.with_block(bench_rig).select(*blocks.SESSION_BLOCK)
+    requests = table(spark, "window_requests", requests)
+    loads = loads_per_task(joins.covered_blocks(requests, "win_start", "win_end", offered))
+    assert sum(loads) == 100 * 2_000 + 1_900 * 85 and max(loads) < sum(loads) / 4
+
+
+def test_many_windows_on_one_block_spread_over_tasks(spark):
+    rows = spark.range(100, numPartitions=1).selectExpr("'S1' session_id", "id t_s", "'OK' event")
+    requests = table(spark, "window_requests", [(n, "S1", 10, 59) for n in range(12_000)])
+    loads = loads_per_task(drilldown.time_window(rows, requests))
+    assert sum(loads) == 12_000 * 50 and max(loads) < sum(loads) / 3
+
+
+def test_one_request_reaches_every_scan(spark, odd_data, monkeypatch):
+    plans, materialize = [], joins.materialize
+    monkeypatch.setattr(
+        joins, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows)
+    )
+    requests = table(spark, "window_requests", [(1, "S9", None, 5)])
+    plans.append(physical_plan(drilldown.time_window(read_telemetry(spark, odd_data), requests)))
+    scans = re.findall("PushedFilters: .*", "".join(plans))
+    assert len(scans) == 2 and all("EqualTo(session_id,S9)" in scan for scan in scans)
+
+
+def test_a_block_lookup_skips_a_long_sessions_history(spark, odd_data):
+    wanted = small_table(spark, [("S007", 70_000)], "session_id string, t_s bigint")
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(joins.of_blocks(read_telemetry(spark, odd_data), wanted))
+    assert "EqualTo(session_id,S007)" in plan and "GreaterThanOrEqual(t_s,65536)" in plan
+
+
+def test_sessions_are_not_shuffled_by_their_class(spark, like_a_cluster):
+    metrics = spark.range(99).selectExpr(
+        "string(id) risk_class", "id reliability_score", "0 had_fail", "'' fail_reason"
+    )
+    filters = table(spark, "cohort_filters", [("all", None, None, None, False)])
+    assert "hashpartitioning" not in physical_plan(cohorts.cohort_members(metrics, filters))
+
+
+def test_lateness_of_ordinary_sessions_takes_one_scan(spark, odd_data):
+    plan = physical_plan(QUERIES["late_arrival_report"](spark, odd_data))
+    assert len(re.findall("ReadSchema: .*t_s", plan)) == plan.count(") Exchange\n") == 1
+
+
 def test_features_come_from_one_pruned_scan(spark, odd_data):
     plan = physical_plan(sessions.session_features(read_telemetry(spark, odd_data)))
     (columns,) = re.findall(r"ReadSchema: (.*)", plan)
