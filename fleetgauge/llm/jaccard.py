@@ -6,8 +6,9 @@ then summed. What keeps this from being quadratic loses no link:
 
 - equal sets are joined once, and shingles that only one document has are counted but not stored;
 - two sets can only link if they share a shingle early in the order, early enough for their sizes;
-- grouping first tries every set against one likely partner, and then only those remaining pairs
-  that would connect two different groups.
+- grouping first tries the sets on each shingle against one likely partner, and then only those
+  remaining pairs that would connect two groups and that a parity bitmap cannot rule out (Sandes,
+  Teodoro and Melo, 2020).
 """
 
 from functools import partial
@@ -38,9 +39,10 @@ from fleetgauge.runtime import staging_scope
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
+_PARITY_WORDS = 4
 _PROFILE = (
-    "doc_id bigint, text_hash bigint, size bigint, set_key binary, "
-    "segments array<struct<fragment int, shingles array<bigint>>>"
+    "doc_id bigint, text_hash bigint, size bigint, shared bigint, set_key binary, "
+    "parity array<bigint>, segments array<struct<fragment int, shingles array<bigint>>>"
 )
 
 
@@ -131,6 +133,10 @@ def _profile(
     order = np.lexsort((frequency, doc))
     order = order[frequency[order] > 1]
     doc, shingles, fragment = doc[order], shingles[order], _fragment(frequency, shingles)[order]
+    parity = np.zeros((n_docs, _PARITY_WORDS), np.int64)
+    word, bit = np.divmod((shingles % (64 * _PARITY_WORDS)).astype(np.int64), 64)
+    np.bitwise_xor.at(parity, (doc, word), 1 << bit)
+
     starts = np.flatnonzero(run_starts(doc) | run_starts(fragment))
     segments = pa.StructArray.from_arrays(
         [fragment[starts], lists_of(shingles.view(np.int64), np.append(starts, len(doc)))],
@@ -141,7 +147,9 @@ def _profile(
             "doc_id": chunk.rows["doc_id"],
             "text_hash": chunk.rows["text_hash"],
             "size": size,
+            "shared": shared,
             "set_key": blobs_of(set_keys.ravel(), 2 * np.arange(n_docs + 1)),
+            "parity": lists_of(parity.ravel(), _PARITY_WORDS * np.arange(n_docs + 1)),
             "segments": lists_of(segments, offsets_of(np.bincount(doc[starts], minlength=n_docs))),
         }
     )
@@ -165,8 +173,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
         .agg(
             F.min(precedence).alias("first"),
             F.count("*").alias("copies"),
-            F.first("size").alias("size"),
-            F.first("segments").alias("segments"),
+            *(F.first(name).alias(name) for name in ("size", "shared", "parity", "segments")),
         )
     )
     return settle(sets.withColumn("node", F.col("first.row")), "sets")
@@ -179,12 +186,14 @@ def _may_link() -> Column:
 def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     """The sets, without their segments, with the ``component`` of each."""
     postings = _shared_postings(sets, min_percent)
-    likely = postings.filter("partner IS NOT NULL").groupBy("node").agg(F.max_by("partner", "reach"))
-    labels = connected_components(_links(settle(likely.toDF("a", "b"), "pairs"), sets, min_percent))
-    members = _with_component(sets.drop("segments"), labels)
-    remaining = settle(_pairs_across_groups(postings, labels), "pairs")
+    ends = F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")
+    likely = settle(postings.dropna(subset="partner").select(*ends).distinct(), "pairs")
+    labelled = sets.join(connected_components(_links(likely, sets, min_percent)), "node", "left")
+    members = labelled.withColumn("component", F.coalesce("component", "node")).drop("segments")
+    members = settle(members, "members")
+    remaining = settle(_pairs_across_groups(postings, members, min_percent), "pairs")
     if remaining.isEmpty():
-        return settle(members, "members")
+        return members
     bridges = _links(remaining, sets, min_percent).select("a_component", "b_component")
     return settle(relabelled(members, connected_components(bridges.toDF("a", "b"))), "members")
 
@@ -195,15 +204,13 @@ def _shared_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     Only the rest of the set can then overlap, which limits the other's size to ``reach``. The
     ``partner``, if it is a possible one, is the set that has the shingle with the most to spare.
     """
-    size, shared = F.col("size"), F.flatten("segments.shingles")
-    least_overlap = F.expr(f"({min_percent} * size + 99) DIV 100")
-    prefix = F.slice(shared, 1, (F.size(shared) - least_overlap + 1).cast("int"))
-    reach = F.expr(f"{100 + min_percent}L * (shared - place) DIV {min_percent} - size")
-    postings = sets.select(
-        "node", "size", F.size(shared).alias("shared"), F.posexplode(prefix).alias("place", "shingle")
-    ).select("shingle", "node", "size", reach.alias("reach"))
-
-    spare = (F.col("reach") / size).alias("spare")
+    prefix_length = F.expr(f"int(shared - ({min_percent} * size + 99) DIV 100 + 1)")
+    prefix = F.posexplode(F.slice(F.flatten("segments.shingles"), 1, prefix_length))
+    reach = F.expr(f"{100 + min_percent} * (shared - place) DIV {min_percent} - size")
+    placed = sets.select("node", "size", "shared", prefix.alias("place", "shingle"))
+    postings = placed.select("shingle", "node", "size", reach.alias("reach"))
+
+    spare = (F.col("reach") / F.col("size")).alias("spare")
     lists = postings.groupBy("shingle").agg(
         F.count("*").alias("count"),
         F.min("size").alias("least_size"),
@@ -219,13 +226,14 @@ def _shared_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     return settle(hopeful, "postings")
 
 
-def _pairs_across_groups(postings: DataFrame, labels: DataFrame) -> DataFrame:
+def _pairs_across_groups(postings: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
     """Every possible pair of sets in different groups.
 
     One of the two lies outside the group that is largest on their shingle, so the members of a
     large group are never paired with one another.
     """
-    postings = settle(_with_component(postings.drop("partner"), labels), "postings")
+    facts = members.select("node", "component", "shared", "parity")
+    postings = settle(postings.drop("partner").join(facts, "node"), "postings")
     contested = (
         postings.groupBy("shingle", "component")
         .count()
@@ -239,13 +247,16 @@ def _pairs_across_groups(postings: DataFrame, labels: DataFrame) -> DataFrame:
     contested = settle(contested.filter("groups > 1"), "lists")
     lanes = hot_keys(contested, ["shingle"])
     listed = settle(salted_join(postings, contested, ["shingle"], lanes, "node"), "postings")
-    outsiders = listed.filter("component <> largest").select(
-        "shingle", F.struct("node", "size", "reach", "component").alias("other")
-    )
+    other = F.struct("size", "reach", *facts.columns).alias("other")
+    outsiders = listed.filter("component <> largest").select("shingle", other)
+    # Every bit that differs stands for a shared shingle that only one of the two sets has.
+    unequal = " + ".join(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_WORDS))
+    most_overlap = f"((shared + other.shared - ({unequal})) DIV 2)"
     return (
         salted_join(listed, outsiders, ["shingle"], lanes, "node")
         .filter("component = largest OR component < other.component")
         .filter("size <= other.reach AND other.size <= reach")
+        .filter(f"{100 + min_percent} * {most_overlap} >= {min_percent} * (size + other.size)")
         .select("other.node", "node", "other.component", "component")
         .toDF("a", "b", "a_component", "b_component")
         .distinct()
@@ -267,10 +278,6 @@ def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return summed.filter(f"100 * overlap >= {min_percent} * (sizes - overlap)")
 
 
-def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
 def _memberships(profiles: DataFrame, members: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("copies").alias("documents"), F.count("*").alias("count")

@@ -74,20 +74,33 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(found) == rows_of(documents(spark, [*kept, *set(ODD_ROWS)]))
 
 
-def test_a_large_family_is_not_paired_up(spark, monkeypatch):
-    verified, links = [], jaccard._links
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs had their overlaps counted, each time that some did."""
+    counts, links = [], jaccard._links
 
     def counted(pairs, *rest):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return links(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_links", counted)
+    return counts
+
+
+def test_a_large_family_is_not_paired_up(spark, verified):
     rows = [(n, edited(prose(150, "base"), n % 3, n)) for n in range(3_000)]
     groups = jaccard.near_duplicate_groups(documents(spark, rows))
     assert rows_of(groups.select("component_id", "component_size").distinct()) == [(0, 3_000)]
     assert sum(verified) < 2 * len(rows)
 
 
+def test_a_family_with_distant_members_is_not_paired_up(spark, verified):
+    rows = [(n, edited(prose(150, "base"), 1 + n % 7, n)) for n in range(700)]
+    groups = jaccard.near_duplicate_groups(documents(spark, rows))
+    assert rows_of(groups, *groups.columns[:4]) == brute_force(rows)
+    assert sum(verified) < 5 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "")]])
 def test_tables_without_words(spark, rows):
     groups = jaccard.near_duplicate_groups(documents(spark, rows))
