@@ -34,7 +34,7 @@ from fleetgauge.llm.words import (
     run_starts,
 )
 from fleetgauge.partitioning.salting import hot_keys, salted_join
-from fleetgauge.runtime import staging_scope
+from fleetgauge.runtime import materialize, staging_scope
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -60,8 +60,6 @@ def near_duplicate_groups(
     compared whole. Rows with the same id are separate documents, and a null id comes after all
     others. Other columns are ignored.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingles need a word, and the similarity must be from 1 to 100 percent")
     with staging_scope(docs.sparkSession) as scope:
         profiles = _profiles(docs, shingle_words, min_percent)
         sets = _distinct_sets(profiles)
@@ -70,6 +68,31 @@ def near_duplicate_groups(
     return groups
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: every link between two different sets, and the documents of each set.
+
+    Links have the sets ``a`` and ``b``, their ``overlap`` and their ``jaccard`` similarity. Members
+    have ``doc_id`` and ``set_id``; equal sets share one and are not paired with each other. Odd
+    rows count as in ``near_duplicate_groups``. Prefer that where groups are all that is needed: a
+    family of near copies has quadratically many links.
+    """
+    with staging_scope(docs.sparkSession):
+        profiles = _profiles(docs, shingle_words, min_percent)
+        sets = _distinct_sets(profiles)
+        apart = sets.withColumn("component", F.col("node"))
+        pairs = _pairs_across_groups(_shared_postings(sets, min_percent), apart, min_percent)
+        links = _links(settle(pairs, "pairs"), sets, min_percent)
+        similarity = F.expr("overlap / (sizes - overlap)").alias("jaccard")
+        lanes = hot_keys(sets, ["set_key"], "copies")
+        members = _with_set_facts(profiles, sets.select("set_key", "node"), lanes)
+        return (
+            materialize(links.select("a", "b", "overlap", similarity)),
+            materialize(members.select("doc_id", F.coalesce("node", "row").alias("set_id"))),
+        )
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
@@ -78,8 +101,9 @@ def drop_near_duplicates(
     Of several rows with the same id and text, one stays.
     """
     with staging_scope(docs.sparkSession):
-        groups = near_duplicate_groups(docs, shingle_words, min_percent).filter("component_size > 1")
-        verdicts = groups.groupBy("doc_id", "text_hash").agg(
+        groups = near_duplicate_groups(docs, shingle_words, min_percent)
+        copies = groups.filter("component_size > 1")
+        verdicts = copies.groupBy("doc_id", "text_hash").agg(
             F.bool_or("is_first").alias("stays"), F.bool_or(~F.col("is_first")).alias("goes")
         )
         surplus = settle(verdicts.filter("goes"), "surplus")
@@ -92,6 +116,8 @@ def drop_near_duplicates(
 
 def _profiles(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Per document its set's ``size`` and, if enough of it is shared, its key and segments."""
+    if shingle_words < 1 or not 0 < min_percent <= 100:
+        raise ValueError("shingles need a word, and the similarity must be from 1 to 100 percent")
     with staging_scope(docs.sparkSession) as scope:
         chunks = encode_chunks(id_and_text(docs, text_hash=text_hash()))
         frequencies = corpus_counts(chunks, partial(_tally, shingle_words=shingle_words))
@@ -250,8 +276,8 @@ def _pairs_across_groups(postings: DataFrame, members: DataFrame, min_percent: i
     other = F.struct("size", "reach", *facts.columns).alias("other")
     outsiders = listed.filter("component <> largest").select("shingle", other)
     # Every bit that differs stands for a shared shingle that only one of the two sets has.
-    unequal = " + ".join(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_WORDS))
-    most_overlap = f"((shared + other.shared - ({unequal})) DIV 2)"
+    unequal = [f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_WORDS)]
+    most_overlap = f"((shared + other.shared - {' - '.join(unequal)}) DIV 2)"
     return (
         salted_join(listed, outsiders, ["shingle"], lanes, "node")
         .filter("component = largest OR component < other.component")
@@ -270,7 +296,8 @@ def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     segments = sets.select("node", "size", F.inline("segments"))
     of_a = segments.toDF("node", "a_size", "fragment", "a_shingles")
     half = salted_join(pairs.withColumn("node", F.col("a")), of_a, ["node"], lanes, "b")
-    both = salted_join(half.withColumn("node", F.col("b")), segments, ["node", "fragment"], lanes, "a")
+    half = half.withColumn("node", F.col("b"))
+    both = salted_join(half, segments, ["node", "fragment"], lanes, "a")
     summed = both.groupBy(*pairs.columns).agg(
         F.sum(F.size(F.array_intersect("a_shingles", "shingles"))).alias("overlap"),
         F.max(F.col("a_size") + F.col("size")).alias("sizes"),
@@ -278,17 +305,23 @@ def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return summed.filter(f"100 * overlap >= {min_percent} * (sizes - overlap)")
 
 
+def _with_set_facts(profiles: DataFrame, facts: DataFrame, lanes: Column | None) -> DataFrame:
+    """Most documents can link to nothing; they get nulls without passing through the join."""
+    linkable = salted_join(profiles.filter(_may_link()), facts, ["set_key"], lanes, "row")
+    return linkable.unionByName(profiles.filter(~_may_link()), allowMissingColumns=True)
+
+
 def _memberships(profiles: DataFrame, members: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
-        F.min("first").alias("first"), F.sum("copies").alias("documents"), F.count("*").alias("count")
+        F.min("first").alias("first"),
+        F.sum("copies").alias("documents"),
+        F.count("*").alias("count"),
     )
     groups = settle(groups, "components")
     keyed = members.select("set_key", "component")
     named = salted_join(keyed, groups, ["component"], hot_keys(groups, ["component"]), "set_key")
     lanes = hot_keys(members, ["set_key"], "copies")
-    rows = profiles.drop("segments")
-    linkable = salted_join(rows.filter(_may_link()), named, ["set_key"], lanes, "row")
-    return linkable.unionByName(rows.filter(~_may_link()), allowMissingColumns=True).select(
+    return _with_set_facts(profiles, named, lanes).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),

@@ -24,7 +24,10 @@ def connected(size, links):
 
 def brute_force(rows, width=5, percent=75):
     texts = [ascii_words(text, lower=True) for _, text in rows]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, 1)) if w} for w in texts]
+    sets = [
+        {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1)) if words}
+        for words in texts
+    ]
     links = [
         (a, b)
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
@@ -39,6 +42,12 @@ def brute_force(rows, width=5, percent=75):
     )
 
 
+def few_letters(count, seed):
+    chance = random.Random(seed)
+    texts = (chance.choices("abcdefghijklmnop", k=chance.randint(1, 14)) for _ in range(count))
+    return list(enumerate(map(" ".join, texts)))
+
+
 def test_families_of_copies_match_brute_force(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(counting, "CHUNK_BYTES", 30_000)
     monkeypatch.setattr(counting, "BUCKET_WORDS", 10_000)
@@ -57,14 +66,26 @@ def test_families_of_copies_match_brute_force(spark, like_a_cluster, monkeypatch
 
 @pytest.mark.parametrize("width, percent", [(1, 75), (2, 30)])
 def test_dense_overlaps_match_brute_force(spark, width, percent):
-    chance = random.Random(percent)
-    rows = [(n, " ".join(chance.choices("abcdefghijklmnop", k=chance.randint(1, 14)))) for n in range(300)]
+    rows = few_letters(300, percent)
     expected = brute_force(rows, width, percent)
     assert 20 < len({row[2] for row in expected}) < 280
     groups = jaccard.near_duplicate_groups(documents(spark, rows), width, percent)
     assert rows_of(groups, *groups.columns[:4]) == expected
 
 
+def test_the_whole_join_loses_no_link(spark):
+    rows = few_letters(300, 0) + [(300, None), (301, None)]
+    links, members = jaccard.similar_pairs(documents(spark, rows), shingle_words=1)
+    set_of, sets = dict(members.collect()), [set(ascii_words(text)) for _, text in rows]
+    expected = {
+        (*sorted([set_of[a], set_of[b]]), len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if x != y and 4 * len(x & y) >= 3 * len(x | y)
+    }
+    assert len(set(set_of.values())) == len(set(map(frozenset, sets))) + 1
+    assert sorted((*sorted(link[:2]), *link[2:]) for link in links.collect()) == sorted(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     words = prose(200, 1).split()
     kept = [(1, " ".join(words[:44])), (3, " ".join(words[100:145])), (4, " ".join(words[100:134]))]
