@@ -450,4 +450,7 @@ def five_sessions(tmp_path_factory):
 )
 def test_query(spark, five_sessions, query, where, columns, expected):
     found = rows_of(all_queries()[query](spark, five_sessions).filter(where), *columns)
-    assert found == [pytest.approx(row) for row in expected]
+    assert found == [
+        tuple(pytest.approx(value) if isinstance(value, int | float) else value for value in row)
+        for row in expected
+    ]
