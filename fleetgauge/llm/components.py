@@ -38,11 +38,12 @@ def relabelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     lanes = hot_keys(members.groupBy("component").count(), ["component"])
     renames = labels.select(F.col("node").alias("component"), F.col("component").alias("renamed"))
     joined = salted_join(members, renames, ["component"], lanes, "node", "left")
-    return joined.withColumn("component", F.coalesce("renamed", "component")).select(members.columns)
+    renamed = joined.withColumn("component", F.coalesce("renamed", "component"))
+    return renamed.select(members.columns)
 
 
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    ends = (F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in "ab")
+    ends = (F.expr(f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)") for end in "ab")
     merged = (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("least"))
         .groupBy("node")

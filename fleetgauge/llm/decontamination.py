@@ -45,8 +45,8 @@ class Sensitivity:
 
     An n-gram is rare if its chance at any one place is at most ``max_chance`` and at most
     ``max_items`` different items have it. The rarer half of an item's n-grams always are. A leak
-    scores ``min_similarity`` of a verbatim copy, but never needs more than ``enough_words`` matching
-    words do; it must reach what ``least_words`` give, unless the whole item is shorter.
+    scores ``min_similarity`` of a verbatim copy, or what ``enough_words`` matching words give if
+    that is less. It must reach what ``least_words`` give, unless the whole item is shorter.
     """
 
     seed_words: int = 3
@@ -137,7 +137,7 @@ def _word_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, frequencies: np.ndarray, seed_words: int) -> DataFrame:
-    """Each item's ``words``, its n-grams with their chances, and the ``reach`` of its alignments."""
+    """Each item's words, its n-grams with their chances, and the ``reach`` of its alignments."""
     table = letter_table()
 
     def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,15 +157,16 @@ def _items(benchmark: DataFrame, frequencies: np.ndarray, seed_words: int) -> Da
                 }
             )
 
-    distinct = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    items = distinct.mapInArrow(
+    texts = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+    items = texts.distinct().mapInArrow(
         prepare,
         "item_id bigint, n_words bigint, item_words binary, "
         "grams array<struct<seed bigint, chance double>>",
     )
     # An alignment that skips more words than this has lost all that its matches can earn.
     reach = F.col("n_words") * (1 + MATCH // -GAP)
-    return settle(items.withColumns({"item": F.monotonically_increasing_id(), "reach": reach}), "items")
+    numbered = items.withColumns({"item": F.monotonically_increasing_id(), "reach": reach})
+    return settle(numbered, "items")
 
 
 def _rare_seeds(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
@@ -243,13 +244,14 @@ def _windows(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFra
         passages.select("passage", F.inline("hits"))
         .join(measured(seeds), "seed")
         .groupBy("passage", "item", F.floor(place / (4 * reach)))
-        .agg(F.greatest(F.min(place - reach), F.lit(0)).alias("low"), F.max(place + reach).alias("high"))
+        .agg(F.min(place - reach).alias("low"), F.max(place + reach).alias("high"))
     )
-    low, size = F.col("low"), F.col("high") - F.col("low")
-    window = F.substring("words", (low * _WORD_BYTES + 1).cast("int"), (size * _WORD_BYTES).cast("int"))
+    low = F.greatest("low", F.lit(0))
+    skipped, size = ((words * _WORD_BYTES).cast("int") for words in (low, F.col("high") - low))
+    window = F.substring("words", skipped + 1, size).alias("window")
     return (
         matches.join(passages, "passage")
-        .select("doc_id", "text_hash", "item", (F.col("start") + low).alias("start"), window.alias("window"))
+        .select("doc_id", "text_hash", "item", (F.col("start") + low).alias("start"), window)
         .join(measured(items.drop("grams")), "item")
     )
 

@@ -54,10 +54,13 @@ def letter_table() -> np.ndarray:
         category = unicodedata.category(character)
         if category in ("Cf", "Mn", "Me"):
             return "\0"
-        parts = [c for c in unicodedata.normalize("NFKD", character) if not unicodedata.combining(c)]
+        decomposed = unicodedata.normalize("NFKD", character)
+        parts = [part for part in decomposed if not unicodedata.combining(part)]
         base = parts[0] if len(parts) == 1 else character
+        if not base.isalnum() and category != "Mc":
+            return " "
         lower = base.lower()[0]
-        return latin.get(base, latin.get(lower, lower)) if base.isalnum() or category == "Mc" else " "
+        return latin.get(base, latin.get(lower, lower))
 
     return np.array([ord(plain(chr(point))) for point in range(_TABLE_SIZE)], np.uint32)
 

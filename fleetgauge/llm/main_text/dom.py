@@ -147,7 +147,7 @@ class _PageReader(HTMLParser):
                 self.handle_endtag(open_block)
         _, block, block_tag, in_link, unseen = self._open[-1]
         named = {name: value or "" for name, value in attrs}
-        if tag in _BLOCKS or "-" in tag:
+        if tag in _BLOCKS or ("-" in tag and block_tag != "p"):
             self._end_run()
             names = [named.get(name, "") for name in ("class", "id", "role", "itemprop")]
             cues = _TAG_BITS.get(tag, 0)
@@ -155,14 +155,16 @@ class _PageReader(HTMLParser):
                 cues |= _TOKEN_BITS.get(token.lower(), 0)
             block, block_tag = self._add(block, cues), tag
         hidden = tag in _UNSEEN or "hidden" in named or _HIDING_STYLE.search(named.get("style", ""))
-        self._open.append(_Open(tag, block, block_tag, in_link or tag == "a", unseen or bool(hidden)))
+        in_link, unseen = in_link or tag == "a", unseen or bool(hidden)
+        self._open.append(_Open(tag, block, block_tag, in_link, unseen))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        """Close what is open inside the element too, but no visible block for an inline tag."""
+        is_inline = tag not in _BLOCKS and "-" not in tag
         while self._open_tags[tag]:
-            if self._open[-1].tag in _BLOCKS and not (tag in _BLOCKS or self._open[-1].unseen or "-" in tag):
-                return
-            if self._close_last() == tag:
+            last = self._open[-1]
+            if (is_inline and last.tag in _BLOCKS and not last.unseen) or self._close_last() == tag:
                 return
 
     def handle_data(self, data: str) -> None:

@@ -34,11 +34,12 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = MAX_TRAINING_NODES) -> T
             lines = [set(text.split("\n")) - {""} for text in chunk["text"].to_pylist()]
             is_main = np.array([text in lines[own] for text, own in zip(forest.text, page)])
             values = np.ascontiguousarray(node_features(forest).T)
+            rows = np.arange(len(page) + 1) * values.shape[1]
             yield pa.record_batch(
                 {
                     "page": chunk["page"].take(page),
                     "node": places(borders),
-                    "features": blobs_of(values.ravel(), np.arange(len(page) + 1) * values.shape[1]),
+                    "features": blobs_of(values.ravel(), rows),
                     "label": forest.below(is_main) > 0,
                 }
             )

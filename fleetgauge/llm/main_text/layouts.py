@@ -103,8 +103,10 @@ class _Layout:
             lambda: self._clutter(self._random.choice(["advert", "sidebar"]), marked=True),
             lambda: self._clutter("menu"),
         ]
-        blocks = range(self._count(20))
-        return "".join(self._random.choice(rarer)() if self._maybe(0.2) else paragraph() for _ in blocks)
+        return "".join(
+            self._random.choice(rarer)() if self._maybe(0.2) else paragraph()
+            for _ in range(self._count(20))
+        )
 
     def _some(self, *parts: str, chance: float = 0.25, marked: bool = False) -> str:
         return "".join(self._clutter(part, marked) for part in parts if self._maybe(chance))
@@ -119,14 +121,17 @@ class _Layout:
             name = f"<h1>{self._filler(4)}</h1>" if self._maybe(0.3) else self._blurb(8)
             inner = name + self._some("menu", "form", chance=0.5)
         elif part == "comments":
-            said = (self._blurb(3) * self._maybe(0.6) + self._blurb(150) for _ in range(self._count(8)))
-            inner = heading + "".join(self._box("comment", c) if self._maybe(0.8) else c for c in said)
+            inner = heading + "".join(self._comment() for _ in range(self._count(8)))
         elif part in ("sidebar", "footer"):
             inner = heading + self._links() * self._maybe(0.6) + self._blurb(80) * self._maybe(0.7)
         else:
             inner = self._blurb(6 if part == "byline" else 50) + self._links() * self._maybe(0.15)
         return self._box(part, inner, marked)
 
+    def _comment(self) -> str:
+        said = self._blurb(3) * self._maybe(0.6) + self._blurb(150)
+        return self._box("comment", said) if self._maybe(0.8) else said
+
     def _box(self, part: str, inner: str, marked: bool = False) -> str:
         tags, names = (listed.split() for listed in _MARKUP[part])
         tag = self._random.choice(tags) if tags and self._maybe(self._semantic) else "div"
@@ -144,7 +149,8 @@ class _Layout:
         return "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
 
     def _blurb(self, longest: int) -> str:
-        return self._random.choice(["{}", "{}", "<p>{}</p>", "<div>{}</div>"]).format(self._filler(longest))
+        markup = self._random.choice(["{}", "{}", "<p>{}</p>", "<div>{}</div>"])
+        return markup.format(self._filler(longest))
 
     def _main(self, longest: int) -> str:
         line = self._filler(longest)
@@ -154,7 +160,8 @@ class _Layout:
 
     def _filler(self, longest: int) -> str:
         words = max(self._count(longest), self._count(longest))
-        return " ".join(self._random.randbytes(self._random.randint(1, 4)).hex() for _ in range(words))
+        sizes = (self._random.randint(1, 4) for _ in range(words))
+        return " ".join(self._random.randbytes(size).hex() for size in sizes)
 
     def _count(self, most: int) -> int:
         """From 1 to ``most``, evenly on a logarithmic scale."""

@@ -22,9 +22,7 @@ SEQUENCE_TOKENS = 2048
 PARTITION_PIECES = 50_000
 
 _PLACEMENT = ("sequence_id", "offset", "gap")
-_PLACED = (
-    "piece_id bigint, length bigint, sequence_id bigint, offset bigint, gap bigint, partition bigint"
-)
+_PLACED = ", ".join(f"{name} bigint" for name in ("piece_id", "length", *_PLACEMENT, "partition"))
 _MAX_STEPS = 20
 
 
@@ -85,7 +83,7 @@ def pack_pieces(
     if misfits:
         raise ValueError(f"{misfits} pieces do not have a length from 1 to {capacity}")
 
-    # Every piece starts in a sequence of its own, so the first packing is an exchange like the rest.
+    # Every piece starts in a sequence of its own, so the first packing is an exchange too.
     zero = F.lit(0).cast("bigint")
     placed = numbered.select("piece_id", "length").withColumns(
         {
@@ -112,7 +110,7 @@ def pack_pieces(
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence: its ``ids``, ``n_tokens``, and the ``doc_ids`` that begin at its ``offsets``."""
+    """Per sequence: its ``ids``, ``n_tokens``, and the ``doc_ids`` at its ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     gathered = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), in_order.alias("pieces")

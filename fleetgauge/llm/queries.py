@@ -93,7 +93,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong findings, counted and hashed, and all its spans as text."""
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", texts)
 
     def count_of(kind: str) -> Column:
         found = F.filter("spans", lambda span: span.kind == kind)

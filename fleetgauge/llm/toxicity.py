@@ -5,6 +5,7 @@ function of that. A hit inside an exception phrase does not count. ``learn_lexic
 and their weights in labelled documents; a lexicon may just as well be written by hand.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -85,7 +86,7 @@ def learn_lexicon(
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")).dropna()
     with staging_scope(docs.sparkSession):
         labelled = id_and_text(docs, text_hash=text_hash()).join(measured(verdicts), "doc_id")
-        labelled = settle(labelled.drop("doc_id").dropDuplicates(["text_hash", "toxic"]), "labelled")
+        labelled = settle(labelled.dropDuplicates(["text_hash", "toxic"]), "labelled")
         if not labelled.agg(F.min("toxic") < F.max("toxic")).first()[0]:
             return starter
         evidence = dict(_telling_terms(labelled).limit(max_terms).collect())
@@ -97,7 +98,7 @@ def learn_lexicon(
             .select("toxic", "terms", "counts", _per_hundred_words().alias("scale"))
             .toArrow()
         )
-    doubt = [0.0 if term in starter.weights else 0.5 / evidence[term] for term in candidates.weights]
+    doubt = [0 if term in starter.weights else 0.5 / evidence[term] for term in candidates.weights]
     weights, bias = _fit(examples, np.array(list(candidates.weights.values())), np.array(doubt))
     useful = {term: float(w) for term, w in zip(candidates.weights, weights) if w >= 0.05}
     return replace(starter, weights=useful, bias=bias)
@@ -148,7 +149,7 @@ def _hits(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             found = {
                 "n_words": [text.count(" ") - 1 for text in texts],
                 "n_hits": [own.total() for own in hits],
-                "weight": [sum((weights[term] * n for term, n in own.items()), 0.0) for own in hits],
+                "weight": [math.fsum(weights[term] for term in own.elements()) for own in hits],
                 "terms": pa.array([list(own) for own in hits], pa.list_(pa.int32())),
                 "counts": pa.array([list(own.values()) for own in hits], pa.list_(pa.int32())),
             }
@@ -171,7 +172,8 @@ def _telling_terms(labelled: DataFrame) -> DataFrame:
             vocabulary, codes, offsets = split_words(pa.array(fold(chunk["text"], table)))
             doc, code = distinct_pairs(owners(offsets), codes)
             in_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[doc]
-            toxic, clean = (np.bincount(code[kind], None, len(vocabulary)) for kind in (in_toxic, ~in_toxic))
+            toxic = np.bincount(code[in_toxic], minlength=len(vocabulary))
+            clean = np.bincount(code) - toxic
             yield pa.record_batch({"word": vocabulary, "toxic": toxic, "clean": clean})
 
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")

@@ -55,16 +55,19 @@ def test_any_conversation_reads_back_exactly(spark):
     roles = ["user", "assistant", "assistant", "system", "tool", None, "[SAYS]\\"]
 
     def text():
-        return "".join(chance.choices(pieces, k=chance.randrange(8))) if chance.random() > 0.1 else None
+        if chance.random() > 0.1:
+            return "".join(chance.choices(pieces, k=chance.randrange(8)))
 
-    rows = [
-        (chance.choice([None, *range(40)]), chance.choice([None, *range(9)]), chance.choice(roles), text())
-        for _ in range(300)
-    ]
+    choices = [None, *range(40)], [None, *range(9)], roles
+    rows = [(*map(chance.choice, choices), text()) for _ in range(300)]
     rows += [*rows[:20], (50, 0, "assistant", prose(50_000, 1) + "\\" * 20_001)]
     expected = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((n is None, n or 0, role or "", said or "") for c, n, role, said in rows if c == conv_id)
+        own = sorted(
+            (turn is None, turn or 0, role or "", said or "")
+            for number, turn, role, said in rows
+            if number == conv_id
+        )
         whole = "".join(f"{role}\n{said}\n" for *_, role, said in own)
         learned = "".join(said for *_, role, said in own if role == "assistant")
         digests = [sha256(value.encode()).hexdigest() for value in (whole, learned)]

@@ -28,8 +28,8 @@ def test_alignment_matches_the_textbook_table():
         table = np.zeros((len(item) + 1, len(passage) + 1), int)
         for i, a in enumerate(item):
             for j, b in enumerate(passage):
-                moves = table[i, j] + (2 if a == b else -1), table[i, j + 1] - 1, table[i + 1, j] - 1
-                table[i + 1, j + 1] = max(0, *moves)
+                diagonal = table[i, j] + (2 if a == b else -1)
+                table[i + 1, j + 1] = max(0, diagonal, table[i, j + 1] - 1, table[i + 1, j] - 1)
         found = decontamination.smith_waterman(np.array(item), np.array(passage))
         assert found == (table.max(), table.max(0).argmax())
 

@@ -26,7 +26,9 @@ def test_scores_match_brute_force(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(counting, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(counting, "BUCKET_WORDS", 9_000)
     learned, fit = [], language_model.fit_mixtures
-    monkeypatch.setattr(language_model, "fit_mixtures", lambda *a: learned.append(fit(*a)) or learned[0])
+    monkeypatch.setattr(
+        language_model, "fit_mixtures", lambda *cells: learned.append(fit(*cells)) or learned[0]
+    )
     chance, phrases = random.Random(0), [prose(4, n) for n in range(150)]
     rows = [(n, " ".join(chance.choices(phrases, k=n % 30)).title()) for n in range(300)] + ODD_ROWS
     scores = language_model.score_documents(documents(spark, rows), F.col("doc_id").between(0, 59))
@@ -39,7 +41,8 @@ def test_scores_match_brute_force(spark, like_a_cluster, monkeypatch):
     def probability(gram):
         seen = [start for start in (2, 1, 0) if contexts[gram[start:2]]]
         estimates = [counts[gram[start:]] / contexts[gram[start:2]] for start in seen]
-        weights = learned[0].reshape(4, 4, -1)[:, len(seen), contexts[gram[seen[-1] : 2]].bit_length() - 1]
+        octave = contexts[gram[seen[-1] : 2]].bit_length() - 1
+        weights = learned[0].reshape(4, 4, -1)[:, len(seen), octave]
         return sum(weight * p for weight, p in zip(weights, [1 / (vocabulary + 1), *estimates]))
 
     expected = []

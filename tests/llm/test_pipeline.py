@@ -18,7 +18,8 @@ ITEM = prose(30, "item")
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    small_table(spark, [(1, ITEM)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = small_table(spark, [(1, ITEM)], SCHEMAS["benchmark"])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

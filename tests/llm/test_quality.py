@@ -53,14 +53,13 @@ def test_each_rule_sets_its_own_bit(spark):
 
 def test_a_text_that_is_exactly_half_repeats_is_kept(spark):
     clean = prose(100, 1).split()
-    assert quality.keep_good_documents(documents(spark, [(1, " ".join(clean[:75] + clean[:25]))])).count()
+    docs = documents(spark, [(1, " ".join(clean[:75] + clean[:25]))])
+    assert quality.keep_good_documents(docs).count() == 1
 
 
 def test_policies_and_ablations_need_only_the_ledger(spark):
-    masks = [
-        quality.mask_of(*names.split())
-        for names in ("", "shouting", "shouting too_short", "long_words", "long_words repeated_lines")
-    ]
+    broken = ["", "shouting", "shouting too_short", "long_words", "long_words repeated_lines"]
+    masks = [quality.mask_of(*names.split()) for names in broken]
     ledger = small_table(spark, list(zip(masks, [1, 2, 4, 8, 16])), "fail_bits long, n_words long")
     assert rows_of(quality.apply_policy(ledger).filter("kept"), "n_words") == [(1,), (8,)]
     changes = quality.policy_changes(ledger, quality.BASE_POLICY, quality.CURRENT_POLICY)
@@ -83,7 +82,8 @@ def test_the_filter_hands_on_whole_rows_and_measures_once(spark, test_data):
 
 def test_verdicts_agree_with_the_sample_labels(spark, test_data):
     folder = str(test_data / "sf0.01")
-    judged = queries.quality_ledger(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    labels = read_corpus_table(spark, folder, "labels")
+    judged = queries.quality_ledger(spark, folder).join(labels, "doc_id")
     agrees = F.col("kept") == (F.col("quality") == 1)
     assert judged.filter("n_words >= 50").agg(F.avg(agrees.cast("int"))).first()[0] > 0.99
 

@@ -37,7 +37,7 @@ def as_ids(blob):
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_word):
     chance = random.Random(0)
     pieces = [*"aB.'sΣİ1😀́ \x1c\x85 \n\t\x0b", "<|endoftext|>", "'ll", "word", "  "]
-    texts = ["".join(chance.choices(pieces, k=n % 40)) for n in range(500)]
+    texts = ["".join(chance.choices(pieces, k=n % 40)) for n in range(500)] + ["a^b ^"]
     tokenizer = Tokenizer.from_file(tokenizing.tokenizer_file(name))
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
     encoder = tokenizing.Encoder(tokenizer)
@@ -101,7 +101,8 @@ def test_sequences_hold_every_token_once(spark, vocabulary, encoded):
             for start in range(0, len(ids) + 1, 256)
         ]
     )
-    sequences = {row.sequence_id: as_ids(row.ids) for row in packing.training_sequences(packed).collect()}
+    written = packing.training_sequences(packed).collect()
+    sequences = {row.sequence_id: as_ids(row.ids) for row in written}
     assert max(map(len, sequences.values())) == 256
     assert sum(map(len, sequences.values())) == sum(row.length for row in placed)
     for row in placed:
@@ -122,7 +123,8 @@ def test_the_bound_never_exceeds_the_optimum_and_beats_the_plain_sum():
         capacity = chance.randint(1, 30)
         lengths = [chance.randint(1, capacity) for _ in range(6)]
         optimum = min(bins_in_order(order, capacity) for order in permutations(lengths))
-        assert sum(lengths) / capacity <= packing.lower_bound(np.array(lengths), capacity) <= optimum
+        bound = packing.lower_bound(np.array(lengths), capacity)
+        assert sum(lengths) / capacity <= bound <= optimum
     assert packing.lower_bound(np.full(10, 34), 100) == 5
     assert packing.lower_bound(np.array([70] * 4 + [35] * 4), 100) == 6
 
@@ -134,7 +136,8 @@ def test_partitions_with_gaps_gain_by_exchanging(spark):
     once, again = (packing.pack_pieces(pieces, 100, 20, exchanges) for exchanges in (0, 3))
     first, last = (packed.select("sequence_id").distinct().count() for packed in (once, again))
     assert last < first and again.filter("gap > 0").count() < once.filter("gap > 0").count()
-    assert again.groupBy("sequence_id").agg(F.sum("length").alias("load")).filter("load > 100").isEmpty()
+    loads = again.groupBy("sequence_id").agg(F.sum("length").alias("load"))
+    assert loads.filter("load > 100").isEmpty()
     assert rows_of(again, "length", "piece_id") == sorted((n, "extra") for (n,) in lengths)
 
 

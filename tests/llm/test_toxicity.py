@@ -40,12 +40,14 @@ def test_hits_are_weighed_against_the_whole_length(spark):
     lexicon = toxicity.Lexicon({"grub": 3.0, "rotten egg*": 5.0}, bias=-4.0)
     rows = [(n, f"{prose(n - 3, 1)} grub rotten eggs") for n in (100, 39_900)]
     scores = toxicity.score_toxicity(documents(spark, rows), lexicon)
-    assert rows_of(scores) == [(100, 0.5, 100, 2), (39_900, pytest.approx(0.018343, 1e-4), 39_900, 2)]
+    diluted = pytest.approx(0.018343, 1e-4)
+    assert rows_of(scores) == [(100, 0.5, 100, 2), (39_900, diluted, 39_900, 2)]
 
 
 def test_odd_rows_get_the_lowest_score(spark):
     scores = toxicity.score_toxicity(documents(spark, ODD_ROWS))
-    assert rows_of(scores.filter("score < 0.02"), "doc_id") == in_order([row[:1] for row in ODD_ROWS])
+    harmless = rows_of(scores.filter("score < 0.02"), "doc_id")
+    assert harmless == in_order([row[:1] for row in ODD_ROWS])
 
 
 def test_a_learned_lexicon_finds_unseen_forms(spark):
@@ -77,4 +79,5 @@ def test_empty_tables(spark):
     lexicon = toxicity.learn_lexicon(nothing, small_table(spark, [], "doc_id long, toxic int"))
     assert lexicon == toxicity.STARTER_LEXICON
     assert toxicity.score_toxicity(nothing, lexicon).isEmpty()
-    assert toxicity.score_toxicity(documents(spark, [(1, "a")]), toxicity.Lexicon({})).first().n_hits == 0
+    no_terms = toxicity.Lexicon({})
+    assert toxicity.score_toxicity(documents(spark, [(1, "a")]), no_terms).first().n_hits == 0
