@@ -51,6 +51,9 @@ def node_features(forest: Forest) -> np.ndarray:
         above(~holds_core)[element],
         _share(above(branches_off * link_chars), above(branches_off * chars)),
         above(branches_off * below(cue["title"])),
+        above(branches_off * leaves),
+        above(branches_off * cue["paragraph"]),
+        _share(among_children(cue["paragraph"]), children)[core],
     ]
     for shared in (1, cue["article"], cue["content"]):
         around_core = above(holds_core * shared)
@@ -70,10 +73,12 @@ def _densest_container(
     promise = 2 * (forest.above(cue["article"]) > 0) + (forest.above(cue["content"]) > 0)
     weight = prose * 0.001 ** np.minimum(suspicion, 20) * 8.0**promise
     is_part = (cue["heading"] | cue["paragraph"] | cue["list"]) > 0
+    is_part |= (forest.below(prose > 0) <= 1) & (forest.cues == 0)
     container = parent
-    for _ in range(2):
+    for _ in range(4):
         container = np.where(is_part[container], parent[container], container)
-    score = np.bincount(container, weight, len(parent))
+    has_title = np.bincount(container, cue["title"], len(parent)) > 0
+    score = np.bincount(container, weight, len(parent)) * np.where(has_title, 16, 1)
     return np.lexsort((-score, root))[root]
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMPOSED_PAGES = 1_500
 
+_PARAGRAPHS = ("<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>")
+
 # For each part of a page, the elements and the class names that sites mark it with.
 _MARKUP = {
     "article": ("article article main", "content post entry-content story main article-body"),
@@ -61,7 +63,8 @@ class _Layout:
 
     def _boxes(self) -> str:
         middle = self._some("advert", "menu") + self._article()
-        middle += self._some("byline", "sidebar", "advert", "comments", "comments", "form")
+        middle += self._some("byline", "sidebar", "advert", "teasers")
+        middle += self._some("comments", "form", chance=0.4)
         for _ in range(self._random.choice([0, 0, 1, 1, 2, 3])):
             middle = self._box("wrapper", self._some("sidebar") + middle + self._some("sidebar"))
         top = self._some("notice", "header", "menu", "advert", "form", chance=0.5)
@@ -72,12 +75,13 @@ class _Layout:
         title = f"<h1>{self._main(12)}</h1>" if self._maybe(0.85) else ""
         if self._maybe(0.15):
             title = self._box("headline", title + self._some("byline", chance=0.6, marked=True))
-        longest, tag = self._random.choice([3, 30, 150, 400]), "div" if self._maybe(0.1) else "p"
+        longest = self._random.choice([3, 30, 150, 400])
+        (markup,) = self._random.choices(_PARAGRAPHS, [8, 1, 1])
         if self._maybe(0.3):
             sections = range(self._count(4))
-            body = "".join(self._box("section", self._blocks(longest, tag)) for _ in sections)
+            body = "".join(self._box("section", self._blocks(longest, markup)) for _ in sections)
         else:
-            body = self._blocks(longest, tag)
+            body = self._blocks(longest, markup)
         body += self._some("byline", "footer", "comments", "form", chance=0.12, marked=True)
         if self._maybe(loose):
             return title + body
@@ -85,9 +89,9 @@ class _Layout:
             return title + self._box("article", body)
         return self._box("article", title + body)
 
-    def _blocks(self, longest: int, tag: str) -> str:
+    def _blocks(self, longest: int, markup: str) -> str:
         def paragraph() -> str:
-            return f"<{tag}>{self._main(longest)}</{tag}>"
+            return markup.format(self._main(longest))
 
         def cells(cell: str) -> str:
             return "".join(f"<{cell}>{self._main(12)}</{cell}>" for _ in range(self._count(5)))
@@ -113,6 +117,9 @@ class _Layout:
 
     def _clutter(self, part: str, marked: bool = False) -> str:
         heading = f"<h3>{self._filler(4)}</h3>" if self._maybe(0.4) else ""
+        if part == "teasers":
+            teaser = f"<h3><a>{self._filler(9)}</a></h3>{self._blurb(40)}"
+            return self._box("sidebar", self._box("article", teaser) * self._count(4))
         if part == "form":
             return f"<form>{heading}{self._blurb(15)}</form>"
         if part == "menu":
@@ -149,7 +156,7 @@ class _Layout:
         return "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
 
     def _blurb(self, longest: int) -> str:
-        markup = self._random.choice(["{}", "{}", "<p>{}</p>", "<div>{}</div>"])
+        markup = self._random.choice(["{}", "{}", "{}", *_PARAGRAPHS])
         return markup.format(self._filler(longest))
 
     def _main(self, longest: int) -> str:
