@@ -7,7 +7,7 @@ block, which spreads a long session over the cluster.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.partitioning.blocks import (
@@ -40,11 +40,7 @@ _MATCHES_PER_SIDE_ROW = 50
 
 def fits_broadcast(side: DataFrame) -> bool:
     """Whether a table, uncompressed, is small enough to send to every executor."""
-    flat = [name for name, kind in side.dtypes if kind in ("string", "binary")]
-    nested = [F.to_json(name) for name, kind in side.dtypes if "<" in kind]
-    lengths = [*map(F.octet_length, flat), *(8 * F.octet_length(text) for text in nested)]
-    sizes = side.agg(F.count("*") * 8 * (len(side.columns) + 1), *map(F.sum, lengths)).first()
-    return sum(size or 0 for size in sizes) <= MAX_BROADCAST_BYTES
+    return side.agg(_bytes_of(side)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def sized(side: DataFrame) -> DataFrame:
@@ -58,7 +54,8 @@ def measured(side: DataFrame) -> DataFrame:
     Spark guesses that a summary is about as large as its input, and would shuffle all telemetry
     before learning better.
     """
-    return sized(materialize(side))
+    side, fits = _weighed(side)
+    return F.broadcast(side) if fits else side.hint("merge")
 
 
 def near_sessions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -87,14 +84,14 @@ def of_blocks(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Sessions and times both reach the scan, so a lookup in a long session skips its old history.
     """
-    blocks = materialize(_blocks_of(wanted))
+    blocks, fits = _weighed(_blocks_of(wanted))
     near = near_sessions(rows, blocks)
     stretches = blocks.select(block_of(BLOCK, _STRETCH_BITS)).distinct()
     listed, size = stretches.take(_MAX_LISTED_STRETCHES + 1), 2 ** (BLOCK_BITS + _STRETCH_BITS)
     if len(listed) <= _MAX_LISTED_STRETCHES:
         tests = (F.col("t_s").between(n * size, (n + 1) * size - 1) for (n,) in listed)
         near = near.filter(reduce(or_, tests, F.lit(False)))
-    return _join_materialized(near, blocks, None, "left_semi", near).select(rows.columns)
+    return _join_weighed(near, blocks, fits, None, "left_semi", near).select(rows.columns)
 
 
 def join_by_block(
@@ -112,7 +109,7 @@ def join_by_block(
     the same seconds as ``rows`` that is cheaper to count.
     """
     counted = rows if scan is None else scan
-    return _join_materialized(rows, materialize(side), condition, how, counted)
+    return _join_weighed(rows, *_weighed(side), condition, how, counted)
 
 
 def pair_by_block(rows: DataFrame, side: DataFrame, condition: Column) -> DataFrame:
@@ -120,17 +117,17 @@ def pair_by_block(rows: DataFrame, side: DataFrame, condition: Column) -> DataFr
 
     The side's rows on a crowded block are dealt over several tasks, which each get that block.
     """
-    side = materialize(side)
+    side, fits = _weighed(side)
     pairs = F.col("count") * _MATCHES_PER_SIDE_ROW
     lanes = hot_keys(side.groupBy(*SESSION_BLOCK).count(), SESSION_BLOCK, pairs)
     if lanes is None:
-        return _join_materialized(rows, side, condition, "inner", rows)
+        return _join_weighed(rows, side, fits, condition, "inner", rows)
     crowded = lanes > 1
     if (flooded := in_flooded_block(with_block(rows).filter(crowded))) is not None:
         crowded &= ~flooded
     sides = side.filter(crowded), with_block(rows).filter(crowded)
     dealt = salted_join(*sides, SESSION_BLOCK, lanes, F.struct(*side.columns), multiplies=True)
-    calm = _join_materialized(rows, side.filter(~crowded), condition, "inner", rows)
+    calm = _join_weighed(rows, side.filter(~crowded), fits, condition, "inner", rows)
     return calm.unionByName(dealt.filter(condition))
 
 
@@ -214,8 +211,29 @@ def cut_into_blocks(intervals: DataFrame, first: str, last: str, rows: DataFrame
     )
 
 
-def _join_materialized(
-    rows: DataFrame, side: DataFrame, condition: Column | None, how: str, counted: DataFrame
+def _bytes_of(side: DataFrame) -> Column:
+    """Aggregate: an upper estimate of the table's size in memory."""
+    flat = [name for name, kind in side.dtypes if kind in ("string", "binary")]
+    nested = [F.to_json(name) for name, kind in side.dtypes if "<" in kind]
+    lengths = [*map(F.octet_length, flat), *(8 * F.octet_length(text) for text in nested)]
+    fixed = F.count("*") * 8 * (len(side.columns) + 1)
+    return sum((F.zeroifnull(F.sum(length)) for length in lengths), fixed).alias("bytes")
+
+
+def _weighed(side: DataFrame) -> tuple[DataFrame, bool]:
+    """``side`` computed now, and whether it fits a broadcast, which is counted in the same pass."""
+    size = Observation()
+    side = materialize(side.observe(size, _bytes_of(side)))
+    return side, size.get["bytes"] <= MAX_BROADCAST_BYTES
+
+
+def _join_weighed(
+    rows: DataFrame,
+    side: DataFrame,
+    fits: bool,
+    condition: Column | None,
+    how: str,
+    counted: DataFrame,
 ) -> DataFrame:
     blocked = with_block(rows)
     keys = {key: f"_side_{key}" for key in SESSION_BLOCK}
@@ -225,7 +243,7 @@ def _join_materialized(
     def joined(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right.withColumnsRenamed(keys), on, how).drop(*keys.values())
 
-    if _likes_broadcasts(rows) and fits_broadcast(side):
+    if fits and _likes_broadcasts(rows):
         return joined(blocked, F.broadcast(side))
     flooded = in_flooded_block(counted)
     if flooded is None:

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, physical_plan, run_sql, spark_settin
 QUERIES = all_queries()
 SQL = sql_definitions()
 NEED_LOGS = {"read_raw_logs", "union_logs", "etl_rebuild", "raw_logs_to_risk_classes"}
+FIXED_ROWS = {"weibull_life_fit": 6, "fleet_summary_report": 4, "adhoc_filter_report": 5}
 
 UNSCALABLE = {
     "a join without keys": "CartesianProduct|NestedLoopJoin",
@@ -66,7 +67,7 @@ def test_empty_tables(spark, empty_data, name):
     if name in SQL:
         assert_same_rows(result, run_sql(empty_data, SQL[name]))
     else:
-        assert result.count() == {"weibull_life_fit": 6, "fleet_summary_report": 4}.get(name, 0)
+        assert result.count() == FIXED_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_LOGS))
