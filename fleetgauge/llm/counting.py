@@ -3,7 +3,8 @@
 This is a group-by and a join back, with the rows packed into arrays. Each chunk counts its own
 n-grams and sends every range of their hashes to that range's bucket. A bucket adds them up and
 answers in the same order, so no key travels twice. However frequent an n-gram is, it costs one
-entry per chunk, and chunks and buckets both have a bounded size. Nothing is broadcast.
+entry per chunk, and chunks and buckets both have a bounded size. Nothing is broadcast. The more
+buckets a corpus needs, the fewer entries share a row; at worst each has one, as in a plain join.
 
 N-grams are told apart by 64-bit hashes. Among a trillion distinct ones, about one in twenty
 million shares its count with another.

@@ -294,7 +294,7 @@ def _alignment(item_words: bytes, window: bytes, needed: float) -> tuple[int, in
 
 
 def _as_array(cells: DataFrame, size: int) -> np.ndarray:
-    """Rows of a place and a number, at most ``size`` of them, as a dense array on the driver."""
+    """Rows of a place and a number, at most ``size`` of them, collected into a dense array."""
     place, value = (column.to_numpy() for column in cells.toArrow().columns)
     dense = np.zeros(size, np.int64)
     dense[place] = value

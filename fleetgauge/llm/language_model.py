@@ -101,7 +101,7 @@ def fit_mixtures(buckets: np.ndarray, tokens: np.ndarray, estimates: np.ndarray)
 
 
 def _learn_weights(deleted: DataFrame, counts: list[DataFrame], retained: _Sizes) -> np.ndarray:
-    """Every token of the deleted fold counts. The driver gets only their histogram.
+    """Every token of the deleted fold counts. Only their histogram is collected.
 
     A token's cell is its bucket and the ratios of its estimates in octaves. That makes about a
     million possible cells for trigrams, whatever the size of the corpus.

@@ -42,7 +42,7 @@ ODD_ROWS = [
     (9001, ""),
     (9002, " \t\r\n\x0b\x0c "),
     (9003, "One"),
-    (9004, "Ünï cödé 😀 ΣΑΣ İ é \x00 \x1c\x85 a b  it's <|endoftext|> 12,5"),
+    (9004, "Ünï\u00a0cödé 😀 ΣΑΣ İ e\u0301 \x00 \x1c\x85 a\u2028b  it's <|endoftext|> 12,5"),
     (9005, prose(30_000, "long")),
     (9006, "x" * 3_000),
     (9007, prose(70, "repeated row")),

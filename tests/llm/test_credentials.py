@@ -34,7 +34,7 @@ def strong_spans(text):
 
 def test_strong_findings_match_brute_force_and_no_text_is_skipped(spark):
     chance = random.Random(0)
-    pieces = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", " : ", "'", '"', " ", "😀"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "to\u212aen", "=", " : ", "'", '"', " ", "😀"]
     pieces += ["AKIA", "ABCDEF12", "0123456789ab", "x", "\n", "\x0b", "pwd", "user", "://", "@"]
     rows = [(n, "".join(chance.choices(pieces, k=40))) for n in range(600)] + ODD_ROWS
     rows.append((700, f"{prose(40_000, 1)} {KEY_ID}"))

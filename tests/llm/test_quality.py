@@ -26,7 +26,7 @@ def measure(doc_id, text):
 
 def test_measurements_match_brute_force(spark):
     chance = random.Random(0)
-    pieces = ["a", "b", "A", "é#", " ", " ", " ", "\n", "\n", "\t", "\r\n", " "]
+    pieces = ["a", "b", "A", "é#", " ", " ", " ", "\n", "\n", "\t", "\r\n", "\u00a0"]
     rows = [(n, "".join(chance.choices(pieces, k=n))) for n in range(200)]
     rows += [*ODD_ROWS, (300, "la " * 60_000), (301, "ab c d a bc d")]
     ledger = quality.rule_ledger(documents(spark, rows))

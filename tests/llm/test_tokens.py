@@ -36,7 +36,7 @@ def as_ids(blob):
 @pytest.mark.parametrize("name, by_word", [(VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_word):
     chance = random.Random(0)
-    pieces = [*"aB.'sΣİ1😀́ \x1c\x85 \n\t\x0b", "<|endoftext|>", "'ll", "word", "  "]
+    pieces = [*"aB.'sΣİ1😀\u0301\u00a0\x1c\x85 \n\t\x0b", "<|endoftext|>", "'ll", "word", "  "]
     texts = ["".join(chance.choices(pieces, k=n % 40)) for n in range(500)] + ["a^b ^"]
     tokenizer = Tokenizer.from_file(tokenizing.tokenizer_file(name))
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]

@@ -18,7 +18,7 @@ from tests.support import rows_of
     [
         ("You IDIOT!!", 1),
         ("1d10t, m0r0ns, $tupid, id!ot, b@stard, 1oser", 6),
-        ("іdіоt ｓｃｕｍ 𝐦𝐨𝐫𝐨𝐧 stúpíd lo​ser", 5),
+        ("іdіоt ｓｃｕｍ 𝐦𝐨𝐫𝐨𝐧 stúpi\u0301d lo\u200bser", 5),
         ("@loser scum$$$ loser loser", 4),
         ("shut \n UP", 1),
         ("closer scummy oxymoron", 0),
