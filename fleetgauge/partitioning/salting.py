@@ -18,8 +18,8 @@ def hot_keys(
 ) -> Column | None:
     """An expression for how many lanes a row's key needs, or ``None`` if no key is hot.
 
-    ``counted`` has the number of ``rows`` of each key. Only the ``MAX_HOT_KEYS`` largest come to
-    the driver; every other key holds less than a thousandth of all rows.
+    ``counted`` has the number of ``rows`` of each key. Only the ``MAX_HOT_KEYS`` largest are
+    collected; every other key holds less than a thousandth of all rows.
     """
     key = F.xxhash64(*keys)
     sizes = counted.select(key, rows).toDF("key", "rows").filter(F.col("rows") > HOT_KEY_ROWS)

@@ -33,7 +33,8 @@ def ingest_raw_folders(root: str, store: Store, every: str | None = None) -> Str
     """``ingest_raw_logs`` for the files that land in and below ``root``.
 
     Spark's file stream would miss empty logs and read long ones in one piece. So each trigger lists
-    the folders as a batch load does, and takes the logs that ``loaded_files`` lacks.
+    the folders as a batch load does, and takes the logs that ``loaded_files`` lacks. A log is read
+    once, so it must get its name only when it is complete.
     """
 
     def apply(_: DataFrame, commit: Commit) -> None:

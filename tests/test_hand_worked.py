@@ -62,7 +62,7 @@ TABLES = {
         (5, "S3", None, "unknown", START),
     ],
     "log_files": [
-        upload("a/S1.csv", f"﻿{HEADER}\r\nS1,0,ERR,1,2,3,0.9,OK,\r\nS5,1.9,16\r\n", at(1)),
+        upload("a/S1.csv", f"\ufeff{HEADER}\r\nS1,0,ERR,1,2,3,0.9,OK,\r\nS5,1.9,16\r\n", at(1)),
         upload("b/S1.csv", f"\n{HEADER}\nS1,0,15\n\n,1\nS1,x\nS1,2,,,,,,,,\n{HEADER}"),
         upload("c/S1.csv", ""),
         upload("c/S2.csv", "t_s,session_id,note\n0,S2,hi"),
