@@ -106,7 +106,8 @@ def pack_pieces(
         loose, has_partner = gaps.first()
         if not has_partner:
             break
-    return numbered.join(placed, "piece_id").select("piece.*", *_PLACEMENT)
+    # Placements grow with the corpus, so they are never broadcast. Hashing spares a wide sort.
+    return numbered.join(placed.hint("shuffle_hash"), "piece_id").select("piece.*", *_PLACEMENT)
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
