@@ -1,4 +1,4 @@
-"""Turning texts into token ids inside tasks, with a tokenizer that only the driver has on disk."""
+"""Turning texts into token ids inside tasks. Executors need no copy of the vocabulary file."""
 
 import os
 from itertools import batched
@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fleetgauge.llm.words import blobs_of, offsets_of, split_words, values_of
+from fleetgauge.llm.words import blobs_of, split_words, values_of
 
 ID_TYPE = "<u4"
 MAX_REMEMBERED_WORDS = 400_000
 
 _WORDS_PER_CALL = 500
-_PROBE = " It's  a\tprobe,\nof 12 words;\r\n naïve (OK) ?! e\u0301 \u0301x\x0b-\x0c'd "
+_SEPARATOR = " ^ "
+_PROBE = " It's  a\tprobe, ^ \nof 12 words;\r\n naïve (OK) ?! e\u0301 \u0301x\x0b-\x0c'd "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,6 +36,8 @@ class SharedTokenizer:
         """The ids of all texts, each followed by ``end_id``, and where each text begins."""
         state = self._per_worker.value
         if "encoder" not in state:
+            # Spark already runs one task on each core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = Encoder(Tokenizer.from_str(state["definition"]))
         return state["encoder"].encode(texts, end_id)
 
@@ -51,6 +54,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._remembered: dict[str, bytes] = {}
+        self._separator = np.frombuffer(self._text_ids(_SEPARATOR), ID_TYPE)
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         self.goes_by_word = all(len(content.split()) == 1 for content in added) and (
             self._text_ids(_PROBE) == b"".join(map(self._text_ids, _PROBE.split()))
@@ -68,7 +72,7 @@ class Encoder:
         return ids, starts[offsets + np.arange(len(offsets))]
 
     def _text_ids(self, text: str) -> bytes:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
@@ -76,12 +80,18 @@ class Encoder:
         unseen = [place for place, ids in enumerate(found) if ids is None]
         for group in batched(unseen, _WORDS_PER_CALL):
             asked = [words[place] for place in group]
-            encoding = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(asked))
-            encoded = blobs_of(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
-            answers = encoded.to_numpy(zero_copy_only=False).tolist()
+            answers = self._ask(asked)
             for place, ids in zip(group, answers):
                 found[place] = ids
             if len(self._remembered) < MAX_REMEMBERED_WORDS:
                 self._remembered.update(pair for pair in zip(asked, answers) if len(pair[0]) < 40)
         return found
+
+    def _ask(self, words: list[str]) -> list[bytes]:
+        """Many words as one text, cut at a separator; one by one if some word has that id too."""
+        ids = np.frombuffer(self._text_ids(_SEPARATOR.join([*words, ""])), ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words):
+            return list(map(self._text_ids, words))
+        encoded = blobs_of(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return encoded.to_numpy(zero_copy_only=False).tolist()
