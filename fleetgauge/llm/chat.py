@@ -88,7 +88,8 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     moves = _moves(rows, template).withColumnsRenamed({"conv_id": "of_conv", "turn": "of_turn"})
     same_turn = [F.col("conv_id").eqNullSafe(F.col("of_conv"))]
     same_turn += [F.col("turn").eqNullSafe(F.col("of_turn"))]
-    emitted = _segments(template).alias("segments")
+    spoken = _spoken(F.col("role"), F.col("text"), template)
+    emitted = F.concat(_on_leaving(F.col("state"), template), spoken).alias("segments")
     return rows.join(moves, same_turn).select(
         "conv_id", "turn", "role", "state", "next_state", "legal", emitted
     )
@@ -102,16 +103,23 @@ def validate_conversations(turns: DataFrame, template: Template = INSTRUCT) -> D
     return _moves(_turn_rows(turns), template).groupBy("conv_id").agg(*_verdict(template))
 
 
-def assemble(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """One training example per conversation of ``format_turns``: ``segments``, ``text``, verdict.
+def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """One training example per conversation: its ``segments``, their ``text``, and its verdict.
 
-    Rows that share a turn number go by role, then by text. An example is a single value, so this
-    is for conversations that fit in one; the rows of ``format_turns`` serve for all others.
+    The segments are those of ``format_turns`` in order, from a single shuffle of the text. Rows
+    that share a turn number go by role, then by text. An example is a single value, so this is for
+    conversations that fit in one; ``format_turns`` serves for all others.
     """
-    said = F.when(F.col("next_state") == UNKNOWN, unescape(F.element_at("segments", -2).text))
-    ordered = F.sort_array(F.collect_list(F.struct(_turn_order(), "role", said, "segments")))
-    examples = formatted.groupBy("conv_id").agg(
-        F.flatten(ordered.segments).alias("segments"), *_verdict(template)
+
+    def emit(step: Column) -> Column:
+        spoken = _spoken(step.role, step.text, template)
+        return F.when(step.state.isNull(), spoken).otherwise(_on_leaving(step.state, template))
+
+    rows = _turn_rows(turns)
+    steps = rows.unionByName(_moves(rows, template), allowMissingColumns=True)
+    ordered = F.sort_array(F.collect_list(F.struct(_turn_order(), "role", "text", "state")))
+    examples = steps.groupBy("conv_id").agg(
+        F.flatten(F.transform(ordered, emit)).alias("segments"), *_verdict(template)
     )
     return examples.withColumn("text", F.concat_ws("", F.col("segments.text")))
 
@@ -181,32 +189,31 @@ def _moves(rows: DataFrame, template: Template) -> DataFrame:
     )
 
 
-def _segments(template: Template) -> Column:
-    def segment(text: Column | str, loss: bool = False) -> Column:
-        return F.struct(F.lit(text).alias("text"), F.lit(loss).alias("loss"))
+def _on_leaving(state: Column, template: Template) -> Column:
+    return F.array_repeat(_segment(template.begin), (state == START).cast("int"))
+
+
+def _spoken(name: Column, text: Column, template: Template) -> Column:
+    body = escape(text, template)
+
+    def marked(role: Role) -> Column:
+        closing = _segment(role.closing, role.loss_on_closing)
+        return F.array(_segment(role.opening), _segment(body, role.loss), closing)
 
-    body = escape(F.col("text"), template)
     before_name, after_name, after_text = map(F.lit, template.unlisted)
-    header = F.concat(before_name, escape(F.col("role"), template), after_name)
-    listed = (
-        F.when(
-            F.col("role") == name,
-            F.array(
-                segment(role.opening),
-                segment(body, role.loss),
-                segment(role.closing, role.loss_on_closing),
-            ),
-        )
-        for name, role in template.roles.items()
-    )
-    spoken = F.coalesce(*listed, F.array(segment(header), segment(body), segment(after_text)))
-    begun = F.array_repeat(segment(template.begin), (F.col("state") == START).cast("int"))
-    return F.concat(begun, spoken)
+    header = F.concat(before_name, escape(name, template), after_name)
+    listed = (F.when(name == key, marked(role)) for key, role in template.roles.items())
+    return F.coalesce(*listed, F.array(*map(_segment, (header, body, after_text))))
+
+
+def _segment(text: Column | str, loss: bool = False) -> Column:
+    return F.struct(F.lit(text).alias("text"), F.lit(loss).alias("loss"))
 
 
 def _verdict(template: Template) -> list[Column]:
     illegal = F.count_if(~F.col("legal"))
-    complete = F.max_by("next_state", _turn_order()).isin(*template.final)
+    move_order = F.when(F.col("next_state").isNotNull(), _turn_order())
+    complete = F.max_by("next_state", move_order).isin(*template.final)
     return [illegal.alias("illegal_moves"), ((illegal == 0) & complete).alias("valid")]
 
 

@@ -40,7 +40,7 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read each one back: its turns, and its text under the loss."""
-    examples = chat.assemble(chat.format_turns(turns))
+    examples = chat.format_conversations(turns)
     under_loss = F.filter("segments", lambda segment: segment.loss).text
     read_back = examples.withColumns(
         {

@@ -19,10 +19,12 @@ def turns_of(spark, rows):
 
 def test_segments_and_loss_flags(spark):
     rows = [(1, 5, "assistant", "Hi </s>"), (1, 0, "system", "Be kind"), (1, 2, "user", "a\\b")]
-    (example,) = chat.assemble(chat.format_turns(turns_of(spark, rows))).collect()
+    (example,) = chat.format_conversations(turns_of(spark, rows)).collect()
     assert example.text == r"<s>[SYS]Be kind[/SYS][INST]a\\b[/INST][REPLY]Hi <\/s></s>"
     assert [segment.text for segment in example.segments if segment.loss] == [r"Hi <\/s>"]
     assert example.valid
+    by_turn = rows_of(chat.format_turns(turns_of(spark, rows)), "turn", "segments")
+    assert [segment for _, segments in by_turn for segment in segments] == example.segments
 
 
 def test_the_machine_judges_turn_order(spark):
@@ -47,6 +49,8 @@ def test_the_machine_judges_turn_order(spark):
     expected = [(number, *verdict) for number, verdict in enumerate(verdicts.values())]
     found = chat.validate_conversations(turns_of(spark, rows))
     assert rows_of(found) == [*expected, (20, 2, False), (21, 1, False)]
+    examples = chat.format_conversations(turns_of(spark, rows))
+    assert rows_of(examples, *found.columns) == rows_of(found)
 
 
 def test_any_conversation_reads_back_exactly(spark):
@@ -93,7 +97,7 @@ def test_another_template(spark):
     }
     template = chat.Template(roles, final=("bot",))
     turns = turns_of(spark, [(1, 0, "user", "<|bot|>"), (1, 1, "bot", "no")])
-    (example,) = chat.assemble(chat.format_turns(turns, template), template).collect()
+    (example,) = chat.format_conversations(turns, template).collect()
     assert example.text == r"<s><|user|><\|bot|><|end|><|bot|>no<|end|>" and example.valid
     assert [segment.text for segment in example.segments if segment.loss] == ["no", "<|end|>"]
 
