@@ -20,10 +20,10 @@ from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, moved, with_blo
 from fleetgauge.partitioning.joins import (
     covered_blocks,
     join_by_block,
-    near_sessions,
     of_sessions,
     pair_by_block,
     sized,
+    wanted_sessions,
 )
 from fleetgauge.partitioning.ordering import in_value_order
 from fleetgauge.runtime import materialize
@@ -103,12 +103,15 @@ def time_window(telemetry: DataFrame, requests: DataFrame) -> DataFrame:
     holds it. The requested sessions reach every scan as a filter, and a row is compared only with
     the requests that reach into its own block.
     """
-    telemetry = near_sessions(telemetry, requests)
-    windows = covered_blocks(requests, "win_start", "win_end", _blocks_with_bounds(telemetry))
+    requested = wanted_sessions(requests)
+    telemetry = telemetry.filter(requested.test)
+    blocks = _blocks_with_bounds(telemetry)
+    windows = covered_blocks(requests, "win_start", "win_end", blocks, requested.most_rows)
     resolved = windows.withColumns(
         {"win_start": F.coalesce("win_start", "t_min"), "win_end": F.coalesce("win_end", "t_max")}
     )
-    return pair_by_block(telemetry, _with_marker(resolved), _in_window("t_s")).drop(*_SESSION_FACTS)
+    rows = pair_by_block(telemetry, _with_marker(resolved), _in_window("t_s"), requested.most_rows)
+    return rows.drop(*_SESSION_FACTS)
 
 
 def event_timeline(window_rows: DataFrame) -> DataFrame:

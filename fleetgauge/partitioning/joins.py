@@ -5,7 +5,9 @@ block, which spreads a long session over the cluster.
 """
 
 from functools import reduce
+from math import inf
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,14 @@ _MAX_CELLS = 64
 _MATCHES_PER_SIDE_ROW = 50
 
 
+class WantedSessions(NamedTuple):
+    """A ``test`` that they all pass, whether only they do, and the ``most_rows`` that name one."""
+
+    test: Column
+    is_exact: bool
+    most_rows: int
+
+
 def fits_broadcast(side: DataFrame) -> bool:
     """Whether a table, uncompressed, is small enough to send to every executor."""
     return side.agg(_bytes_of(side)).first()[0] <= MAX_BROADCAST_BYTES
@@ -58,12 +68,25 @@ def measured(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits else side.hint("merge")
 
 
+def wanted_sessions(wanted: DataFrame, max_listed: int | None = None) -> WantedSessions:
+    """The sessions of ``wanted`` as a list of up to ``max_listed`` ids, or else as their range."""
+    max_listed = max_listed or MAX_LISTED_SESSIONS
+    counts = wanted.dropna(subset="session_id").groupBy("session_id").count()
+    listed = dict(counts.take(max_listed + 1))
+    if len(listed) > max_listed:
+        *bounds, most = counts.agg(F.min("session_id"), F.max("session_id"), F.max("count")).first()
+        return WantedSessions(F.col("session_id").between(*bounds), False, most)
+    # One SQL text is far quicker to hand to Spark than thousands of literals.
+    test = f"session_id IN ({', '.join(map(_sql_text, listed))})" if listed else "false"
+    return WantedSessions(F.expr(test), True, max(listed.values(), default=0))
+
+
 def near_sessions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``rows`` behind a filter that lets Parquet skip sessions that do not occur in ``wanted``.
 
     Other sessions may remain, so this is for rows that are joined or aggregated afterwards.
     """
-    return rows.filter(_session_filter(wanted, MAX_LISTED_SESSIONS)[0])
+    return rows.filter(wanted_sessions(wanted).test)
 
 
 def of_sessions(rows: DataFrame, wanted: DataFrame, max_listed: int | None = None) -> DataFrame:
@@ -71,7 +94,7 @@ def of_sessions(rows: DataFrame, wanted: DataFrame, max_listed: int | None = Non
 
     Up to ``max_listed`` ids become a filter. More are matched by session and block.
     """
-    test, is_exact = _session_filter(wanted, max_listed or MAX_LISTED_SESSIONS)
+    test, is_exact, _ = wanted_sessions(wanted, max_listed)
     near = rows.filter(test)
     if is_exact:
         return near
@@ -112,14 +135,17 @@ def join_by_block(
     return _join_weighed(rows, *_weighed(side), condition, how, counted)
 
 
-def pair_by_block(rows: DataFrame, side: DataFrame, condition: Column) -> DataFrame:
+def pair_by_block(
+    rows: DataFrame, side: DataFrame, condition: Column, most_per_block: float = inf
+) -> DataFrame:
     """An inner ``join_by_block`` for a side that may have any number of rows on one block.
 
     The side's rows on a crowded block are dealt over several tasks, which each get that block.
+    A low enough bound ``most_per_block`` spares the search for such blocks.
     """
     side, fits = _weighed(side)
-    pairs = F.col("count") * _MATCHES_PER_SIDE_ROW
-    lanes = hot_keys(side.groupBy(*SESSION_BLOCK).count(), SESSION_BLOCK, pairs)
+    pairs, most = (count * _MATCHES_PER_SIDE_ROW for count in (F.col("count"), most_per_block))
+    lanes = hot_keys(side.groupBy(*SESSION_BLOCK).count(), SESSION_BLOCK, pairs, most)
     if lanes is None:
         return _join_weighed(rows, side, fits, condition, "inner", rows)
     crowded = lanes > 1
@@ -155,12 +181,15 @@ def rows_around(
     return join_by_block(rows, reached, near).drop(BLOCK)
 
 
-def covered_blocks(intervals: DataFrame, first: str, last: str, blocks: DataFrame) -> DataFrame:
+def covered_blocks(
+    intervals: DataFrame, first: str, last: str, blocks: DataFrame, most_per_session: float = inf
+) -> DataFrame:
     """One row per interval and each of its session's ``blocks`` that it overlaps.
 
     Bounds are inclusive and null is open. An interval is first limited to its session's own blocks.
     A narrow one then names its blocks, and a wide one up to 64 cells of many blocks each. So the
     work follows the overlaps, a pause of years costs nothing, and wide intervals go to many tasks.
+    A low enough bound ``most_per_session`` spares the search for sessions with very many intervals.
     """
     session = Window.partitionBy("session_id")
     ends = {"_low": F.min(BLOCK).over(session), "_high": F.max(BLOCK).over(session)}
@@ -168,7 +197,8 @@ def covered_blocks(intervals: DataFrame, first: str, last: str, blocks: DataFram
     extents = blocks.filter(F.col(BLOCK) == F.col("_low")).select("session_id", *ends)
 
     forwards = intervals.filter(F.coalesce(F.col(first) <= F.col(last), F.lit(True)))
-    lanes = hot_keys(forwards.groupBy("session_id").count(), ["session_id"])
+    per_session = forwards.groupBy("session_id").count()
+    lanes = hot_keys(per_session, ["session_id"], at_most=most_per_session)
     salt, low, high = F.struct(*intervals.columns), F.col("_low"), F.col("_high")
     excess = F.length(F.bin(high - low)) - (_MAX_CELLS - 1).bit_length()
     level = F.greatest(F.ceil(excess / _LEVEL_BITS), F.lit(0)).cast("int")
@@ -256,16 +286,9 @@ def _blocks_of(rows: DataFrame) -> DataFrame:
     return with_block(rows).select(*SESSION_BLOCK).distinct()
 
 
-def _session_filter(wanted: DataFrame, max_listed: int) -> tuple[Column, bool]:
-    """A test that all wanted sessions pass, and whether only they do: a list, or else a range."""
-    ids = wanted.select("session_id").dropna().distinct()
-    listed = ids.take(max_listed + 1)
-    if len(listed) > max_listed:
-        bounds = ids.agg(F.min("session_id"), F.max("session_id")).first()
-        return F.col("session_id").between(*bounds), False
-    # One SQL text is far quicker to hand to Spark than thousands of literals.
-    literals = ", ".join(f"string(X'{row.session_id.encode().hex()}')" for row in listed)
-    return F.expr(f"session_id IN ({literals})" if listed else "false"), True
+def _sql_text(text: str) -> str:
+    """Escapes depend on the session's settings, so all but letters and digits go as bytes."""
+    return f"'{text}'" if text.isalnum() else f"string(X'{text.encode().hex()}')"
 
 
 def _likes_broadcasts(rows: DataFrame) -> bool:

@@ -1,6 +1,7 @@
 """Joins in which a few keys hold a large share of one side's rows."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,16 @@ _LANE = "_lane"
 
 
 def hot_keys(
-    counted: DataFrame, keys: Sequence[str], rows: str | Column = "count"
+    counted: DataFrame, keys: Sequence[str], rows: str | Column = "count", at_most: float = inf
 ) -> Column | None:
     """An expression for how many lanes a row's key needs, or ``None`` if no key is hot.
 
     ``counted`` has the number of ``rows`` of each key. Only the ``MAX_HOT_KEYS`` largest are
-    collected; every other key holds less than a thousandth of all rows.
+    collected; every other key holds less than a thousandth of all rows. No job is started if
+    the caller knows that a key has ``at_most`` too few rows to be hot.
     """
+    if at_most <= HOT_KEY_ROWS:
+        return None
     key = F.xxhash64(*keys)
     sizes = counted.select(key, rows).toDF("key", "rows").filter(F.col("rows") > HOT_KEY_ROWS)
     largest = sizes.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect()

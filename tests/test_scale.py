@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import cohorts, drilldown, sessions
 from fleetgauge.operators.deliveries import unique_seconds
-from fleetgauge.partitioning import blocks, joins, ordering
+from fleetgauge.partitioning import blocks, joins, ordering, salting
 from fleetgauge.partitioning.joins import of_sessions
 from fleetgauge.partitioning.spans import merge_spans
 from fleetgauge.queries.catalog import all_queries, sql_definitions
@@ -156,6 +156,20 @@ def test_sessions_are_fetched_by_filter_or_by_join(spark, odd_data):
     assert_same_rows(of_sessions(delivered, wanted, max_listed=1), of_sessions(delivered, wanted))
 
 
+@pytest.mark.parametrize("max_listed", [None, 1])
+def test_wanted_sessions_may_have_any_name(spark, max_listed):
+    names = ["S9", "S9", "S9", "", "Sö", "it's", "a\\n", "${x}"]
+    wanted = small_table(spark, [(name,) for name in [*names, None]], "session_id string")
+    found = joins.wanted_sessions(wanted, max_listed)
+    assert (found.is_exact, found.most_rows) == (max_listed is None, 3)
+    assert wanted.filter(found.test).count() == len(names)
+
+
+def test_keys_that_are_known_to_be_small_are_not_counted(spark):
+    unreadable = spark.range(1).selectExpr("id", "bigint(raise_error('counted')) AS count")
+    assert salting.hot_keys(unreadable, ["id"], at_most=salting.HOT_KEY_ROWS) is None
+
+
 def loads_per_task(rows) -> list[int]:
     return [load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()]
 
