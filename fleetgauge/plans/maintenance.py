@@ -1,17 +1,19 @@
 """Keeping a store of delivered telemetry unique, complete and corrected."""
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.config import Limits
+from fleetgauge.functions.events import is_failure
 from fleetgauge.operators.corrections import relabel_telemetry
 from fleetgauge.operators.deliveries import SECOND, kept_rows, sorted_deliveries, surplus_rows
-from fleetgauge.operators.sessions import session_outcomes
+from fleetgauge.operators.sessions import count_rows, merge_counters, with_outcome
 from fleetgauge.partitioning.joins import near_sessions, of_blocks
 from fleetgauge.plans.etl import accepted_rows, load_tables
-from fleetgauge.runtime import held
+from fleetgauge.runtime import held, materialize
 from fleetgauge.schemas import LOG_COLUMNS
 from fleetgauge.sources.raw_folders import RawFolders
 from fleetgauge.sources.store import Store
@@ -34,7 +36,9 @@ def rebuild_store(delivered: DataFrame, store: Store) -> DataFrame:
     with store.commit() as commit, sorted_once as deliveries:
         kept = commit.replace("telemetry", kept_rows(deliveries).withColumns(provenance), SECOND)
         set_aside = commit.replace("set_aside", surplus_rows(deliveries))
-        commit.replace("sessions", _sessions(kept, set_aside), ["session_id"])
+        surplus = set_aside.groupBy("session_id").agg(F.sum("copies").alias("rows_set_aside"))
+        counted = count_rows(kept, {"rows_kept": F.lit(True)})
+        commit.replace("sessions", _sessions(counted, surplus), ["session_id"])
     _, sessions = load_tables(store)
     totals = sessions.agg(F.count("*"), F.sum("rows_kept"), F.sum("rows_set_aside")).fillna(0)
     log.info("stored %d sessions with %d rows; set aside %d rows", *totals.first())
@@ -52,10 +56,10 @@ def upsert_uploads(raw: RawFolders, store: Store) -> DataFrame:
         if "outcome" not in stored.columns:
             raise ValueError(f"{store.root} takes no uploads; make it with rebuild_store")
         changes = _changes(stored, accepted_rows(raw, commit))
-        touched = commit.upsert("telemetry", changes, SECOND).select("session_id").distinct()
-        nearby = (near_sessions(commit.read(name), touched) for name in ("telemetry", "set_aside"))
-        commit.upsert("sessions", _sessions(*nearby).join(touched, "session_id"), ["session_id"])
-        log.info("merged the uploads; refused %d folders", commit.read("refused_folders").count())
+        written = commit.upsert("telemetry", changes, SECOND)
+        touched = _updated_sessions(commit.read("sessions"), written, commit.read("telemetry"))
+        commit.upsert("sessions", touched, ["session_id"])
+        log.info("merged the uploads; refused %d folders", commit.progress["refused_folders"])
     return store.read("telemetry")
 
 
@@ -94,18 +98,42 @@ def _changes(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
-def _sessions(telemetry: DataFrame, set_aside: DataFrame) -> DataFrame:
-    surplus = set_aside.groupBy("session_id").agg(F.sum("copies").alias("surplus"))
-    return (
-        session_outcomes(telemetry)
-        .join(surplus, "session_id", "left")
-        .select(
-            "session_id",
-            "duration_s",
-            "had_fail",
-            "fail_reason",
-            "first_fail_t_s",
-            F.col("rows_total").alias("rows_kept"),
-            F.coalesce("surplus", F.lit(0)).alias("rows_set_aside"),
+def _updated_sessions(sessions: DataFrame, changes: DataFrame, merged: DataFrame) -> DataFrame:
+    """The new summaries of the sessions that ``changes`` touch, worked out from their old ones.
+
+    An upload removes no second, so a session's history matters only if its first failure was
+    overwritten with another label. Just then are its FAIL rows looked up in ``merged``.
+    """
+    added = count_rows(changes, {"rows_kept": F.col("outcome") == "inserted"})
+    labels = changes.select(*SECOND, is_failure()).toDF("session_id", "first_fail_t_s", "fails_now")
+    known = materialize(
+        sessions.join(changes.select("session_id").distinct(), "session_id", "left_semi").join(
+            labels, ["session_id", "first_fail_t_s"], "left"
         )
     )
+    carried = known.select(
+        "session_id",
+        # A duration is null only if the last second is the greatest that a bigint holds.
+        F.coalesce(F.col("duration_s") - 1, F.lit(2**63 - 1)).alias("t_max"),
+        F.when(F.col("fails_now").isNull(), F.col("first_fail_t_s")).alias("first_fail_t_s"),
+        "fail_reason",
+        "rows_kept",
+        "rows_set_aside",
+    )
+    cleared = known.filter(~F.col("fails_now"))
+    failures = count_rows(near_sessions(merged, cleared).filter(is_failure()), {})
+    return _sessions(carried, added, failures.join(cleared, "session_id", "left_semi"))
+
+
+def _sessions(*counters: DataFrame) -> DataFrame:
+    """The stored summaries, from partial counters of which each may lack some columns."""
+    partials = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counters)
+    return with_outcome(merge_counters(partials)).select(
+        "session_id",
+        "duration_s",
+        "had_fail",
+        "fail_reason",
+        "first_fail_t_s",
+        "rows_kept",
+        F.zeroifnull("rows_set_aside").alias("rows_set_aside"),
+    )

@@ -29,6 +29,8 @@ from tests.support import (
     run_sql,
     second,
     table,
+    telemetry,
+    upload,
     write_data_folder,
 )
 
@@ -209,6 +211,58 @@ def test_uploads_can_be_merged_again_and_out_of_order(spark, store, odd_data):
     assert_same_rows(store.read("sessions").select(*expected.column_names), expected)
 
 
+def uploaded(spark, *seconds: tuple) -> RawFolders:
+    """One valid folder with a line for each session, second, event and reason."""
+    lines = (f"{name},{t_s},16,18,30,55,0.9,{event},{why}" for name, t_s, event, why in seconds)
+    logs = [upload("late/S1.csv", "\n".join([HEADER, *lines]))]
+    return RawFolders(table(spark, "log_files", logs), table(spark, "manifests", []))
+
+
+def test_uploads_move_clear_and_explain_first_failures(spark, store):
+    names = ["cleared", "earlier", "later", "longer", "reworded", "untouched"]
+    rows = [second(name, 0) for name in names]
+    rows += [second(name, 5, "FAIL", fail_reason="link_drop") for name in names]
+    rows += [second("later", 9_000, "FAIL", fail_reason="overheat"), second("longer", 0)]
+    rows += [second("endless", 2**63 - 1, received_at=datetime(2024, 5, 1))]
+    maintenance.rebuild_store(telemetry(spark, rows), store)
+    raw = uploaded(
+        spark,
+        ("cleared", 5, "", ""),
+        ("earlier", 2, "FAIL", "unknown"),
+        ("endless", 1, "OK", ""),
+        ("later", 5, "OK", ""),
+        ("longer", 7, "FAIL", "battery_sag"),
+        ("new", 3, "OK", ""),
+        ("reworded", 5, "FAIL", "overheat"),
+    )
+    for _ in range(2):
+        maintenance.upsert_uploads(raw, store)
+        assert rows_of(store.read("sessions")) == [
+            ("cleared", 6, 0, "", None, 2, 0),
+            ("earlier", 6, 1, "unknown", 2, 3, 0),
+            ("endless", None, 0, "", None, 2, 0),
+            ("later", 9_001, 1, "overheat", 9_000, 3, 0),
+            ("longer", 8, 1, "link_drop", 5, 3, 1),
+            ("new", 4, 0, "", None, 1, 0),
+            ("reworded", 6, 1, "overheat", 5, 2, 0),
+            ("untouched", 6, 1, "link_drop", 5, 2, 0),
+        ]
+
+
+def test_an_upload_does_not_count_a_long_sessions_history_again(spark, store, monkeypatch):
+    history = [second("S007", t_s, "FAIL" if t_s % 7 == 3 else "OK") for t_s in range(5_000)]
+    maintenance.rebuild_store(telemetry(spark, history), store)
+    counted, count_rows = [], maintenance.count_rows
+    monkeypatch.setattr(
+        maintenance,
+        "count_rows",
+        lambda rows, tests: counted.append(rows.count()) or count_rows(rows, tests),
+    )
+    maintenance.upsert_uploads(uploaded(spark, ("S007", 5_000, "OK", "")), store)
+    assert sum(counted) == 1
+    assert rows_of(store.read("sessions")) == [("S007", 5_001, 1, "", 3, 5_001, 0)]
+
+
 def test_equal_requests_get_ordered_exports_of_their_own_and_reruns_replace_them(
     spark, store, odd_data
 ):
