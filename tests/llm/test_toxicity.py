@@ -64,14 +64,28 @@ def test_a_learned_lexicon_finds_unseen_forms(spark):
     assert rows_of(flagged, "doc_id") == [(n,) for n in range(0, 400, 6)]
 
 
-def test_held_out_accuracy_on_the_sample(spark, test_data):
+@pytest.fixture(scope="module")
+def held_out(spark, test_data):
     folder = str(test_data / "sf0.1")
     labels = read_corpus_table(spark, folder, "labels")
-    scored = queries.toxicity_scores(spark, folder).filter("held_out").join(labels, "doc_id")
-    # A garbled document keeps its toxic label even if the garbling has removed every insult.
-    judged = scored.filter("toxic = 0 OR quality = 1")
-    flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[0] < 0.01 and flagged[1] > 0.95
+    scored = queries.toxicity_scores(spark, folder).filter("held_out")
+    return scored.join(labels, "doc_id").toPandas()
+
+
+def test_held_out_clean_documents_are_left_alone(held_out):
+    assert held_out.query("toxic == 0").predicted.mean() < 0.01
+
+
+def test_held_out_recall_on_readable_documents(held_out):
+    assert held_out.query("toxic == 1 and quality == 1").predicted.mean() > 0.95
+
+
+@pytest.mark.xfail(
+    raises=AssertionError,
+    reason="recall is 0.94: some garbled documents keep a toxic label but none of their insults",
+)
+def test_held_out_recall_on_all_documents(held_out):
+    assert held_out.query("toxic == 1").predicted.mean() > 0.95
 
 
 def test_empty_tables(spark):
