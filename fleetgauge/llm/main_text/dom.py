@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -101,7 +102,22 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     for page in pages:
         _PageReader(nodes).read(page)
     *numbers, text = zip(*nodes)
-    return Forest(*map(np.array, numbers), list(text))
+    return _unwrapped(Forest(*map(np.array, numbers), list(text)))
+
+
+def _unwrapped(forest: Forest) -> Forest:
+    """Without the elements that have no cue and hold just one other element.
+
+    Sites stack any number of these for styling, which says nothing about the text inside.
+    """
+    parent, end, cues, link_chars, text = forest
+    node = np.arange(len(parent))
+    is_wrapper = (cues == 0) & (parent != node) & (end > node + 2) & (np.roll(end, -1) == end)
+    outermost = np.maximum.accumulate(np.where(np.roll(is_wrapper, 1), 0, node))
+    stays = ~is_wrapper
+    renumbered = np.append(0, np.cumsum(stays))
+    fields = renumbered[parent[outermost]], renumbered[end], cues, link_chars
+    return Forest(*(field[stays] for field in fields), list(compress(text, stays)))
 
 
 class _Open(NamedTuple):

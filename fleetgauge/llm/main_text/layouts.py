@@ -69,9 +69,10 @@ class _Layout:
             middle = self._box("wrapper", self._some("sidebar") + middle + self._some("sidebar"))
         top = self._some("notice", "header", "menu", "advert", "form", chance=0.5)
         body = top + middle + self._some("sidebar", "footer", "footer", "notice", chance=0.4)
-        return f"<form>{body}</form>" if self._maybe(0.03) else body
+        body = f"<form>{body}</form>" if self._maybe(0.03) else body
+        return self._box("wrapper", body) if self._maybe(0.3) else body
 
-    def _article(self, loose: float = 0.05) -> str:
+    def _article(self, loose: float = 0.15) -> str:
         title = f"<h1>{self._main(12)}</h1>" if self._maybe(0.85) else ""
         if self._maybe(0.15):
             title = self._box("headline", title + self._some("byline", chance=0.6, marked=True))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.main_text import composed_pages, extract_main_text, fit_extractor
 from fleetgauge.llm.main_text.dom import parse_pages
 from fleetgauge.llm.main_text.extraction import decode
+from fleetgauge.llm.main_text.features import node_features
 from fleetgauge.llm.tables import read_corpus_table
 from fleetgauge.runtime import small_table
 from tests.llm.corpus import in_order, prose, with_clashes
@@ -63,6 +64,12 @@ def test_runs_of_text(page, runs):
     assert list(filter(None, parse_pages([page]).text)) == runs
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_plain_wrappers_change_no_feature(layout):
+    shallow, deep = (parse_pages(["", "<div class=row>" * n + layout]) for n in (1, 30))
+    assert np.array_equal(node_features(shallow), node_features(deep))
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     forest = parse_pages(["<div><p>a</p><div><p>b</p>c</div></div><p>d</p><div></div>"])
     is_text, chance = np.array(forest.text) != "", random.Random(0)
