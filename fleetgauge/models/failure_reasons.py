@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ def suggest_failure_reasons(telemetry: DataFrame, store: Store, cutoff: str) ->
         else:
             model = LogisticRegression(family="multinomial", regParam=0.02, tol=1e-4).fit(training)
             model.save(commit.folder("reason_model"))
-            others = model.transform(others)
+            # A fresh model's training summary holds the session, which tasks cannot always take.
+            others = LogisticRegressionModel.load(commit.location("reason_model")).transform(others)
             reason = F.lit(CAUSES)[F.col("prediction").cast("int")]
             confidence = F.array_max(vector_to_array(F.col("probability")))
         suggestions = commit.replace(

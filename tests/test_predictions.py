@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fleetgauge.models.failure_reasons import CAUSES, suggest_failure_reasons
@@ -94,6 +95,13 @@ def test_suggestions_with_one_example_or_none(spark, store, taught, expected):
     assert set(rows_of(suggested, "predicted_reason", "confidence")) == {expected}
 
 
+def test_suggestions_in_a_session_that_has_observed_metrics(spark, store):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = [second("S1", 0, "FAIL", fail_reason=CAUSES[0]), second("S2", 0, "FAIL")]
+    suggested = suggest_failure_reasons(telemetry(spark, rows), store, CUTOFF)
+    assert rows_of(suggested, "predicted_reason") == [(CAUSES[0],)]
+
+
 def test_motifs_find_the_planted_precursor_and_not_the_shared_shape(spark):
     rng, rows = random.Random(5), []
     for number in range(12):
