@@ -16,8 +16,8 @@ from fleetgauge.operators.drilldown import (
 from fleetgauge.partitioning.ordering import ranked
 from fleetgauge.runtime import materialize
 from fleetgauge.schemas import LOG_COLUMNS, SESSION_LOG, WINDOW_EXPORT, column_names
-from fleetgauge.sources.csv_files import read_csv, write_series_csvs
-from fleetgauge.sources.files import Files, literal_path, source_path
+from fleetgauge.sources.csv_files import read_csv, read_series_csvs, write_series_csvs
+from fleetgauge.sources.files import Files, literal_path
 from fleetgauge.sources.raw_folders import MANIFEST, SESSION_LIST
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import Tables
@@ -72,8 +72,8 @@ def publish_raw_folder(source: Tables, out: Store, generated_at: str) -> DataFra
     has_break = F.concat_ws("", "session_id", "event", "fail_reason").contains("\n")
     with out.commit() as commit:
         folder = commit.folder("raw_folder")
-        write_session_csvs(telemetry, f"{folder}/logs")
-        logs = read_session_csvs(out.spark, f"{folder}/logs").groupBy("session_id", "file")
+        files = write_session_csvs(telemetry, f"{folder}/logs")
+        logs = read_session_csvs(out.spark, f"{folder}/logs", files).groupBy("session_id", "file")
         entries = materialize(
             logs.agg(
                 F.try_add(F.max("t_s"), F.lit(1)).alias("duration_s"),
@@ -88,20 +88,19 @@ def publish_raw_folder(source: Tables, out: Store, generated_at: str) -> DataFra
         return write_manifest(entries, folder, generated_at)
 
 
-def write_session_csvs(telemetry: DataFrame, path: str) -> None:
+def write_session_csvs(telemetry: DataFrame, path: str) -> DataFrame | None:
     """One log per session, in a folder ``log=<session_id>.csv``, with the id on every line.
 
-    ``telemetry`` is unique by session and second.
+    ``telemetry`` is unique by session and second. Returns the files, as ``write_series_csvs`` does.
     """
     logs = telemetry.select(*LOG_COLUMNS, F.concat("session_id", F.lit(".csv")).alias("log"))
-    write_series_csvs(logs, path, ["log"], has_repeats=False)
+    return write_series_csvs(logs, path, ["log"], has_repeats=False)
 
 
-def read_session_csvs(spark: SparkSession, path: str) -> DataFrame:
+def read_session_csvs(spark: SparkSession, path: str, files: DataFrame | None = None) -> DataFrame:
     """The rows that ``write_session_csvs`` wrote, each with the ``file`` that locates its log."""
-    rows = read_csv(spark, path, f"{SESSION_LOG}, log string")
-    file = F.regexp_extract(source_path(), r"/([^/]+/[^/]+)/[^/]+\z", 1)
-    return rows.select(*column_names(SESSION_LOG), file.alias("file")).fillna(
+    rows = read_series_csvs(spark, path, f"{SESSION_LOG}, log string", files)
+    return rows.select(*column_names(SESSION_LOG), F.col("folder").alias("file")).fillna(
         "", ["session_id", "fail_reason"]
     )
 
