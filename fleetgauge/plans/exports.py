@@ -49,10 +49,11 @@ def export_focus_windows(
     window_rows = session_windows(source.read("telemetry"), focus_bounds(span))
     rows = telemetry_slice(window_rows, "session_id", important_only)
     with out.commit() as commit:
-        write_series_csvs(rows.drop("session_id"), commit.folder("focus_exports"), ["export_name"])
+        folder = commit.folder("focus_exports")
+        files = write_series_csvs(rows.drop("session_id"), folder, ["export_name"])
     session_id = F.regexp_replace("export_name", r"_telemetry_window_-?\d+_-?\d+\z", "")
     return (
-        read_csv(out.spark, out.location("focus_exports"), f"{WINDOW_EXPORT}, export_name string")
+        read_series_csvs(out.spark, folder, f"{WINDOW_EXPORT}, export_name string", files)
         .fillna("", "fail_reason")
         .withColumn("session_id", session_id)
         .select(*rows.columns)

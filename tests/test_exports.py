@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from fleetgauge.plans import exports
-from fleetgauge.runtime import small_table
+from fleetgauge.runtime import shuffle_tasks, small_table
 from fleetgauge.sources import csv_files, mounted_csvs
 from fleetgauge.sources.csv_files import read_series_csvs, write_series_csvs
 from fleetgauge.sources.tables import DataFolder
@@ -52,6 +52,14 @@ def test_published_logs_are_neither_moved_nor_listed_centrally(fleet, store, mon
     assert len(list(Path(store.location("raw_folder")).glob("logs/*/*"))) == len(SESSIONS)
 
 
+def test_focus_exports_are_read_back_unlisted_and_in_few_tasks(spark, fleet, store):
+    shown = exports.export_focus_windows(fleet, store)
+    assert shown.inputFiles() == [] and shown.rdd.getNumPartitions() <= shuffle_tasks(spark)
+    assert rows_of(shown, "session_id", "export_name", "t_s") == [
+        (name, f"{name}_telemetry_window_0_2", t) for name in SESSIONS for t in (1, 2)
+    ]
+
+
 @pytest.mark.parametrize("batch_bytes", [1, 100, 2**20])
 def test_series_come_back_whole_however_they_are_batched(
     spark, awkward_series, tmp_path, monkeypatch, batch_bytes
