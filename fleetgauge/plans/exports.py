@@ -16,7 +16,7 @@ from fleetgauge.operators.drilldown import (
 from fleetgauge.partitioning.ordering import ranked
 from fleetgauge.runtime import materialize
 from fleetgauge.schemas import LOG_COLUMNS, SESSION_LOG, WINDOW_EXPORT, column_names
-from fleetgauge.sources.csv_files import read_csv, read_series_csvs, write_series_csvs
+from fleetgauge.sources.csv_files import read_series_csvs, write_series_csvs
 from fleetgauge.sources.files import Files, literal_path
 from fleetgauge.sources.raw_folders import MANIFEST, SESSION_LIST
 from fleetgauge.sources.store import Store
@@ -36,9 +36,10 @@ def export_windows(source: Tables, requests: DataFrame, out: Store) -> DataFrame
     window_rows = time_window(source.read("telemetry"), requests)
     rows = telemetry_slice(window_rows, "request_id", important_only)
     with out.commit() as commit:
-        write_series_csvs(rows, commit.folder("window_exports"), ["export_name", "request_id"])
+        folder = commit.folder("window_exports")
+        files = write_series_csvs(rows, folder, ["export_name", "request_id"])
     schema = f"{WINDOW_EXPORT}, export_name string, request_id bigint"
-    written = read_csv(out.spark, out.location("window_exports"), schema)
+    written = read_series_csvs(out.spark, folder, schema, files)
     return written.fillna("", "fail_reason").select(*rows.columns)
 
 

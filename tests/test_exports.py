@@ -60,6 +60,14 @@ def test_focus_exports_are_read_back_unlisted_and_in_few_tasks(spark, fleet, sto
     ]
 
 
+def test_window_exports_are_read_back_unlisted_and_in_few_tasks(spark, fleet, store):
+    shown = exports.export_windows(fleet, fleet.read("window_requests"), store)
+    assert shown.inputFiles() == [] and shown.rdd.getNumPartitions() <= shuffle_tasks(spark)
+    assert rows_of(shown, "request_id", "export_name", "t_s") == [
+        (number, f"{name}_telemetry_window_0_1", 1) for number, name in enumerate(SESSIONS)
+    ]
+
+
 @pytest.mark.parametrize("batch_bytes", [1, 100, 2**20])
 def test_series_come_back_whole_however_they_are_batched(
     spark, awkward_series, tmp_path, monkeypatch, batch_bytes
