@@ -3,7 +3,7 @@
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.config import Limits
@@ -11,7 +11,9 @@ from fleetgauge.functions.events import is_failure
 from fleetgauge.operators.corrections import relabel_telemetry
 from fleetgauge.operators.deliveries import SECOND, kept_rows, sorted_deliveries, surplus_rows
 from fleetgauge.operators.sessions import count_rows, merge_counters, with_outcome
+from fleetgauge.partitioning.blocks import BLOCK, SESSION_BLOCK, with_block, within_block
 from fleetgauge.partitioning.joins import near_sessions, of_blocks
+from fleetgauge.partitioning.salting import hot_keys
 from fleetgauge.plans.etl import accepted_rows, load_tables
 from fleetgauge.runtime import held, materialize
 from fleetgauge.schemas import LOG_COLUMNS
@@ -79,20 +81,30 @@ def write_corrected_telemetry(
 def _changes(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     """The latest upload of each second, unless the stored row comes from one as late or later.
 
-    Files go by landing time, then path. A row that came by radio gives way to any upload.
+    Files go by landing time, then path. A row that came by radio gives way to any upload. One sort
+    by block settles both, and leaves the seconds of a block side by side for all later readers.
     """
     values = [column for column in LOG_COLUMNS if column not in SECOND]
-    upload = F.struct("landed_at", "file_path")
-    latest = uploads.groupBy(*SECOND).agg(
-        F.max(F.struct("landed_at", "file_path", *values)).alias("row")
-    )
-    existing = of_blocks(stored, uploads).select(*SECOND, upload.alias("stored_from"))
-    is_new = F.col("stored_from").isNull()
+    origin = ["landed_at", "file_path"]
+    offered = with_block(uploads.select(*SECOND, *origin, *values))
+    blocks = materialize(offered.groupBy(*SESSION_BLOCK).count())
+    if (lanes := hot_keys(blocks, SESSION_BLOCK)) is not None:
+        # A block that was uploaded very often is thinned before it meets in one task.
+        flooded = offered.filter(lanes > 1).groupBy(*SESSION_BLOCK, "t_s")
+        thinned = flooded.agg(F.max(F.struct(*origin, *values)).alias("row"))
+        offered = offered.filter(lanes <= 1).unionByName(thinned.select(*SECOND, BLOCK, "row.*"))
+    existing = of_blocks(stored, blocks).select(*SECOND, *origin, F.col("t_s").alias("stored_t_s"))
+    in_order = within_block(*origin, "stored_t_s", *values)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    was_stored = F.max("stored_t_s").over(so_far) == F.col("t_s")
+    verdict = {
+        "is_latest": ~F.lead("t_s").over(in_order).eqNullSafe(F.col("t_s")),
+        "outcome": F.when(was_stored, "updated").otherwise("inserted"),
+    }
     return (
-        latest.select(*SECOND, "row.*")
-        .join(existing, SECOND, "left")
-        .filter(is_new | (upload > F.col("stored_from")))
-        .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
+        offered.unionByName(with_block(existing), allowMissingColumns=True)
+        .withColumns(verdict)
+        .filter(F.col("is_latest") & F.col("stored_t_s").isNull())
         .withColumn("received_at", F.col("landed_at"))
         .select(*stored.columns)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetgauge.config import RiskFractions, Scoring
 from fleetgauge.operators.deliveries import SECOND, unique_seconds
 from fleetgauge.operators.manifests import manifest_entries
+from fleetgauge.partitioning import salting
 from fleetgauge.plans import dashboard, etl, exports, maintenance, metrics, pipeline, refresh
 from fleetgauge.queries.catalog import sql_definitions
 from fleetgauge.schemas import LOG_COLUMNS, WINDOW_EXPORT, column_names
@@ -24,6 +25,7 @@ from tests.small_fleet import write_raw_folder
 from tests.support import (
     HEADER,
     assert_same_rows,
+    at,
     deliver,
     rows_of,
     run_sql,
@@ -263,6 +265,34 @@ def test_an_upload_does_not_count_a_long_sessions_history_again(spark, store, mo
     assert rows_of(store.read("sessions")) == [("S007", 5_001, 1, "", 3, 5_001, 0)]
 
 
+def test_the_uploaded_seconds_of_a_flight_are_stored_side_by_side(spark, like_a_cluster, store):
+    maintenance.rebuild_store(telemetry(spark, [second("S1", 0)]), store)
+    maintenance.upsert_uploads(uploaded(spark, *(("S1", t, "OK", "") for t in range(200))), store)
+    changes = spark.read.parquet(store.location("telemetry"))
+    assert rows_of(changes.groupBy(F.input_file_name()).count(), "count") == [(200,)]
+
+
+@pytest.mark.parametrize("hot_rows", [10_000, 3])
+def test_the_latest_upload_wins_in_calm_and_flooded_blocks(spark, store, monkeypatch, hot_rows):
+    monkeypatch.setattr(salting, "HOT_KEY_ROWS", hot_rows)
+
+    def log(folder: str, landed: int, *seconds: int) -> dict:
+        lines = (f"S1,{t_s},16,18,30,55,0.9,OK,{folder}" for t_s in seconds)
+        return upload(f"{folder}/S1.csv", "\n".join([HEADER, *lines]), at(landed))
+
+    maintenance.rebuild_store(telemetry(spark, [second("S1", t_s) for t_s in (0, 1, 4)]), store)
+    logs = [log("a", 2, 1, 2), log("b", 2, 2, 5_000), log("c", -9, 1, 2, 3, 4)]
+    raw = RawFolders(table(spark, "log_files", logs), table(spark, "manifests", []))
+    assert rows_of(maintenance.upsert_uploads(raw, store), "t_s", "outcome", "fail_reason") == [
+        (0, "kept", ""),
+        (1, "updated", "a"),
+        (2, "inserted", "b"),
+        (3, "inserted", "c"),
+        (4, "updated", "c"),
+        (5_000, "inserted", "b"),
+    ]
+
+
 def test_equal_requests_get_ordered_exports_of_their_own_and_reruns_replace_them(
     spark, store, odd_data
 ):
